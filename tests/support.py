@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import contextlib
 import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.sources.filesystem import Location
 from starsift.sources.schemas import SCHEMAS
+from starsift.sources.store import TableStore
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -80,13 +84,15 @@ def sql_rows(folder: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    """Hold a result to a DuckDB statement in column names, types and rows."""
+def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
+    """Hold a result to a DuckDB statement in column names, types and rows, and count the rows."""
     with connect(folder) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
@@ -104,6 +110,29 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+@contextlib.contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Kill a job in its ``number``-th commit: with the files written, or just ``after`` it."""
+    commit, calls = TableStore.commit, itertools.count(1)
+
+    def failing_commit(store: TableStore, *writes, **options) -> None:
+        if next(calls) != number:
+            return commit(store, *writes, **options)
+        if after:
+            commit(store, *writes, **options)
+        else:
+            with mock.patch.object(Location, "new_file", side_effect=Stopped):
+                commit(store, *writes, **options)
+        raise Stopped
+
+    with mock.patch.object(TableStore, "commit", failing_commit):
+        yield
+
+
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
