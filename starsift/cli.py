@@ -31,14 +31,14 @@ from starsift.session import build_session
 from starsift.sources.store import MissingTableError, TableStore
 from starsift.sources.tables import MissingColumnError
 
-_QUERY_MODULES = (loading, words, classifiers, evaluation, tuning, venues, batch_jobs, streams, tpch)
+_MODULES = (loading, words, classifiers, evaluation, tuning, venues, batch_jobs, streams, tpch)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``starsift.plans``, by ``<module>.<function>``."""
     return {
         f"{module.__name__.rpartition('.')[2]}.{name}": function
-        for module in _QUERY_MODULES
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -15,6 +15,11 @@ def string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def number(value: float) -> str:
+    """A numeric literal. Without the suffix, Spark would read a float as a decimal."""
+    return f"{value!r}D" if isinstance(value, float) else str(value)
+
+
 def none_of(column: str, values: Iterable[str]) -> str:
     """The test that ``column`` holds none of ``values``, which Spark runs as one set lookup."""
     listed = ", ".join(string(value) for value in values)

@@ -31,9 +31,8 @@ def merge_feed(store: TableStore, batch: DataFrame) -> None:
     profile = Profile(**store.notes["profile"])
     history = store.read("versions") if store.notes["has_versions"] else None
     contributes = F.col("label").isin(*profile.classes) & ~F.col("is_deleted")
-    versions = batch.select(
-        "review_id", "revision", "is_deleted", "label", F.when(contributes, F.col("text")).alias("text")
-    )
+    text = F.when(contributes, F.col("text")).alias("text")
+    versions = batch.select("review_id", "revision", "is_deleted", "label", text)
     with scratch_scope(store.spark):
         accepted, superseded = newer_revisions(versions, history)
         if accepted.isEmpty():
@@ -51,7 +50,7 @@ def merge_feed(store: TableStore, batch: DataFrame) -> None:
 
 
 def merged_model(store: TableStore) -> Model:
-    """The model as of the last merge. Every batch moves all likelihoods, so they are derived here."""
+    """The model as of the last merge. Any batch moves all likelihoods, so they are not stored."""
     return fit(store.read("counts"), Profile(**store.notes["profile"]))
 
 

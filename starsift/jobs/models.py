@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.operators import naive_bayes
 from starsift.operators.corpus import with_review_ids
 from starsift.operators.counting import REVIEW_MARK
-from starsift.operators.lookup import row_bytes
+from starsift.operators.lookup import table_bytes
 from starsift.operators.naive_bayes import Model
 from starsift.operators.profiles import PRESENCE, Profile
 from starsift.sources.scratch import materialize
@@ -48,7 +48,7 @@ def load_model(store: TableStore) -> Model:
             *(F.expr(f"max(IF(score = {c}, p, NULL)) AS p_{c}") for c in profile.classes),
         )
     )
-    return Model(profile, table, table.agg(F.sum(row_bytes(table))).first()[0] or 0, by)
+    return Model(profile, table, table_bytes(table), by)
 
 
 def train_model(

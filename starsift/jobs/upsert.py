@@ -17,13 +17,16 @@ SCHEMAS = {
 }
 
 
-def upsert_predictions(store: TableStore, model: Model, load: DataFrame) -> None:
-    """Merge feed rows into ``predictions``: insert new reviews, update edited, remove deleted ones.
+def upsert_predictions(store: TableStore, model: Model, load: DataFrame, name: str) -> None:
+    """Merge feed rows into ``predictions``: insert new, update edited and remove deleted reviews.
 
-    Only the changed reviews are scored. ``last_action`` tells what the latest load that changed
-    anything did to a row. ``withdrawn`` keeps the revision of each review that has no prediction,
-    so that an older revision arriving late cannot bring it back.
+    Only the changed reviews are scored, and ``last_action`` tells what this load did to each row.
+    A load whose ``name`` was merged before is skipped. ``withdrawn`` keeps the revision of each
+    review that has no prediction, so that an older revision arriving late cannot bring it back.
     """
+    merged = store.notes.get("loads", [])
+    if name in merged:
+        return
     store.ensure(SCHEMAS)
     predictions, withdrawn = store.read("predictions"), store.read("withdrawn")
     history = predictions.selectExpr(*VERSION_KEY, "'updated' AS last_action").unionByName(
@@ -32,8 +35,6 @@ def upsert_predictions(store: TableStore, model: Model, load: DataFrame) -> None
     with scratch_scope(store.spark):
         versions = load.select(*VERSION_KEY, "is_deleted", "text")
         accepted, superseded = newer_revisions(versions, history)
-        if accepted.isEmpty():
-            return
         scored = model.predict(accepted.where("NOT is_deleted"))
         changes = materialize(
             accepted.select(*VERSION_KEY)
@@ -42,9 +43,11 @@ def upsert_predictions(store: TableStore, model: Model, load: DataFrame) -> None
             .fillna("inserted", ["last_action"])
         )
         changed = broadcast_if_small(changes.select("review_id"))
-        kept = predictions.join(changed, "review_id", "anti").withColumn("last_action", F.lit("kept"))
+        untouched = predictions.join(changed, "review_id", "anti")
+        kept = untouched.withColumn("last_action", F.lit("kept"))
         gone = changes.where("predicted_score IS NULL").select(*VERSION_KEY)
         store.commit(
             Replace("predictions", kept.unionByName(changes.where("predicted_score IS NOT NULL"))),
             Replace("withdrawn", withdrawn.join(changed, "review_id", "anti").unionByName(gone)),
+            notes={"loads": [*merged, name]},
         )

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import broadcast_if_small, row_bytes
+from starsift.operators.lookup import broadcast_if_small, row_bytes, table_bytes
 from starsift.sources.scratch import materialize
 
 VERSION_KEY = ("review_id", "revision")
@@ -45,12 +45,12 @@ def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
 
 
 def first_deliveries(batch: DataFrame, keys: Sequence[str], known: DataFrame | None) -> DataFrame:
-    """One stored copy of each row in ``batch`` whose keys are not in ``known`` yet."""
+    """One copy of each row in ``batch`` whose keys are not in ``known``. Cheap to read again."""
     distinct = materialize(batch.dropDuplicates(list(keys)))
     if known is None:
         return distinct
-    repeats, size = _matching(known.select(*keys), distinct, keys)
-    return materialize(distinct.join(broadcast_if_small(repeats, size), list(keys), "anti"))
+    repeats = materialize(matching_rows(known.select(*keys), distinct, keys))
+    return distinct.join(broadcast_if_small(repeats), list(keys), "anti")
 
 
 class Revisions(NamedTuple):
@@ -61,7 +61,7 @@ class Revisions(NamedTuple):
 
 
 def newer_revisions(batch: DataFrame, history: DataFrame | None) -> Revisions:
-    """Compare a batch with the versions accepted before. Both results are stored.
+    """Compare a batch with the versions accepted before. Both results are cheap to read again.
 
     ``history`` must keep deletions, or an older revision arriving late would revive its review.
     """
@@ -69,14 +69,14 @@ def newer_revisions(batch: DataFrame, history: DataFrame | None) -> Revisions:
     if history is None:
         return Revisions(latest, None)
     held = materialize(latest_revisions(matching_rows(history, latest, ["review_id"])))
+    size = table_bytes(latest.select(*VERSION_KEY))
 
-    def revisions(versions: DataFrame) -> DataFrame:
-        return versions.selectExpr("review_id AS other_id", "revision AS other_revision")
+    def compare(versions: DataFrame, relation: str, others: DataFrame, how: str) -> DataFrame:
+        keys = others.selectExpr("review_id AS other_id", "revision AS other_revision")
+        condition = F.expr(f"review_id = other_id AND revision {relation} other_revision")
+        return versions.join(broadcast_if_small(keys, size), condition, how)
 
-    same = "review_id = other_id"
-    accepted = latest.join(revisions(held), F.expr(f"{same} AND revision <= other_revision"), "anti")
-    superseded = held.join(revisions(latest), F.expr(f"{same} AND revision < other_revision"), "semi")
-    return Revisions(materialize(accepted), superseded)
+    return Revisions(compare(latest, "<=", held, "anti"), compare(held, "<", latest, "semi"))
 
 
 def signed_changes(accepted: DataFrame, superseded: DataFrame | None) -> DataFrame:
@@ -93,11 +93,7 @@ def matching_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     The range of the batch's first key is pushed into the scan, and while the batch's keys can be
     broadcast the history is filtered where it lies instead of being shuffled.
     """
-    return _matching(history, batch, keys)[0]
-
-
-def _matching(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     wanted = batch.select(*keys)
     size, low, high = wanted.agg(F.sum(row_bytes(wanted)), F.min(keys[0]), F.max(keys[0])).first()
     in_range = history.where(F.col(keys[0]).between(low, high))
-    return in_range.join(broadcast_if_small(wanted, size or 0), list(keys), "semi"), size or 0
+    return in_range.join(broadcast_if_small(wanted, size or 0), list(keys), "semi")

@@ -38,7 +38,7 @@ def class_counters(
 
 def labelled(reviews: DataFrame, profile: Profile) -> DataFrame:
     """The reviews whose label is one of the profile's classes."""
-    return reviews.where(F.col("label").isin(*profile.classes))
+    return reviews.where(f"label IN {profile.classes}")
 
 
 def count_words(
@@ -60,8 +60,9 @@ def count_words(
     )
     counted = F.lit(True) if profile.keep_wordless else text.has_word("text", profile.stopwords)
     mark = F.array(F.when(counted, REVIEW_MARK))
-    if profile.repeats_in_training and not profile.word_pairs:
-        found = _terms_by_fragment(weighted, profile, mark, by)
+    # Within small groups fragments hardly repeat, so counting them first would not pay.
+    if profile.repeats_in_training and not profile.word_pairs and not by:
+        found = _terms_by_fragment(weighted, profile, mark)
     else:
         found = _terms_by_review(weighted, profile, mark, profile.repeats_in_training)
     return add_up(found, keys=[*by, "word"])
@@ -91,17 +92,16 @@ def _terms_by_review(
     return _explode(reviews, F.concat(terms if repeats else F.array_distinct(terms), mark), profile)
 
 
-def _terms_by_fragment(
-    weighted: DataFrame, profile: Profile, mark: Column, by: Sequence[str]
-) -> DataFrame:
+def _terms_by_fragment(weighted: DataFrame, profile: Profile, mark: Column) -> DataFrame:
     """Count what lies between spaces first, then tokenize each distinct fragment only once.
 
     No token spans a space, so the counts are the same, but case folding and pattern matching, the
     bulk of the work, now grow with the vocabulary instead of the corpus.
     """
     fragments = F.concat(F.expr("split(coalesce(text, ''), ' ')"), mark)
-    distinct = add_up(weighted.withColumn("text", F.explode(fragments)), keys=[*by, "text"])
-    terms = F.when(F.col("text") == REVIEW_MARK, F.array("text")).otherwise(text.tokens("text"))
+    distinct = add_up(weighted.withColumn("text", F.explode(fragments)), keys=["text"])
+    is_mark = F.expr(f"text = {sql.string(REVIEW_MARK)}")
+    terms = F.when(is_mark, F.array("text")).otherwise(text.tokens("text"))
     return _explode(distinct, terms, profile)
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import measures
@@ -63,6 +63,15 @@ def accuracy_interval(predictions: DataFrame, confidence: float = 0.95) -> DataF
     return _tally(predictions).withColumns(bounds).drop("correct")
 
 
+def confusion_matrix(predictions: DataFrame) -> DataFrame:
+    """The ``reviews`` of each label and verdict that occur, and their share of that label."""
+    cells = predictions.groupBy("actual_score", "predicted_score").agg(
+        F.count("*").alias("reviews")
+    )
+    of_label = F.sum("reviews").over(Window.partitionBy("actual_score"))
+    return cells.withColumn("label_share", F.col("reviews") / of_label)
+
+
 def class_metrics(
     predictions: DataFrame, classes: Sequence[int] = (NEGATIVE, POSITIVE)
 ) -> DataFrame:
@@ -80,7 +89,8 @@ def class_metrics(
         "*",
         "try_divide(true_positives, true_positives + false_positives) AS precision_rate",
         "try_divide(true_positives, true_positives + false_negatives) AS recall_rate",
-        "try_divide(true_positives, true_positives + (false_positives + false_negatives) / 2) AS f1",
+        "try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives)"
+        " AS f1",
     )
 
 

@@ -9,6 +9,8 @@ from starsift.functions import records
 
 REVIEW_FIELDS = {"review_id": "bigint", "label": "int", "text": "string"}
 
+STATUSES = ("ok", "malformed", "no_label", "bad_label")
+
 
 def to_objects(rows: DataFrame) -> DataFrame:
     """One variant column ``data``, with an object per row that holds all its fields by name."""
@@ -28,26 +30,37 @@ def check_records(raw: DataFrame) -> DataFrame:
     The status is the first that applies of ``malformed`` (not exactly one JSON object),
     ``no_label``, ``bad_label`` (no rating from 0 to 4) and ``ok``, which needs no text.
     """
-    record, given = F.col("_record"), F.col("_given")
+    record, given = F.col("_record"), F.col("_label")
     status = (
         F.when(record.isNull(), "malformed")
         .when(given.isNull(), "no_label")
         .when(F.isnull("label"), "bad_label")
         .otherwise("ok")
     )
+    typed = {
+        "data_mode": records.data_mode(F.col("file_name")),
+        "label": records.as_rating(given),
+        "text": records.as_text(F.col("_text")),
+    }
     return (
         raw.withColumn("_record", records.parse_object(F.col("data")))
-        .withColumns({"_given": records.field(record, "label"), "text": records.field(record, "text")})
-        .select(
-            *raw.columns,
-            "_record",
-            "_given",
-            records.data_mode(F.col("file_name")).alias("data_mode"),
-            records.as_rating(given).alias("label"),
-            records.as_text(F.col("text")).alias("text"),
-        )
+        .withColumns({f"_{name}": records.field(record, name) for name in ("label", "text")})
+        .withColumns(typed)
         .withColumn("status", status)
-        .drop("_record", "_given")
+        .drop("_record", "_label", "_text")
+    )
+
+
+def file_quality(raw: DataFrame) -> DataFrame:
+    """How many rows each staged file repeats, and how many of its records end in each status.
+
+    Records are checked before their copies are removed, so that no raw data has to be shuffled.
+    """
+    distinct = check_records(raw).groupBy("file_name", "record_id", "status").count()
+    return distinct.groupBy("file_name").agg(
+        F.count("*").alias("records"),
+        F.sum(F.col("count") - 1).alias("repeated_rows"),
+        *(F.count_if(F.col("status") == status).alias(status) for status in STATUSES),
     )
 
 

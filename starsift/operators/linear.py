@@ -17,14 +17,15 @@ from starsift.operators.corpus import tokenize
 from starsift.operators.profiles import NEGATIVE, POSITIVE, RATINGS
 from starsift.sources.scratch import materialize
 
-FEATURES = 2**17
+FEATURES = 2**16
+ITERATIONS = 20
 
 
 def logistic_sentiment(
     train: DataFrame,
     test: DataFrame,
     penalty: float = 0.1,
-    iterations: int = 30,
+    iterations: int = ITERATIONS,
     features: int = FEATURES,
 ) -> DataFrame:
     """``probability_4`` and ``predicted_score`` of the test reviews labelled 0 or 4.
@@ -58,7 +59,7 @@ def rating_regression(
     train: DataFrame,
     test: DataFrame,
     penalty: float = 2.0,
-    iterations: int = 30,
+    iterations: int = ITERATIONS,
     features: int = FEATURES,
 ) -> DataFrame:
     """``predicted_rating`` from 0 to 4 for each rated test review, by ridge regression.

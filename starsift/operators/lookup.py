@@ -38,23 +38,43 @@ def row_bytes(table: DataFrame, further_columns: int = 0) -> Column:
     return F.expr(f"{fixed}L" + "".join(strings))
 
 
-def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark a table for broadcast if it fits; otherwise leave it to a shuffle join.
+def table_bytes(table: DataFrame, further_columns: int = 0) -> int:
+    """The memory a table takes when broadcast. This reads it, so it should be a stored one."""
+    return table.agg(F.sum(row_bytes(table, further_columns))).first()[0] or 0
 
-    Without a known ``size`` in bytes the table is measured, so it should be a stored one.
-    """
-    if size is None:
-        size = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if its ``size``, measured unless given, is within the limit."""
+    size = table_bytes(table) if size is None else size
     return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
 
 
-def join_groups(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join in which null is a key like any other, as it is when grouping."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    same = " AND ".join(f"{sql.identifier(a)} <=> {sql.identifier(b)}" for a, b in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(same), "left").drop(
-        *renamed.values()
+def hash_if_it_fits(table: DataFrame, size: int) -> DataFrame:
+    """Choose the join for a table with unique keys, which a shuffle is sure to spread evenly.
+
+    Beyond the broadcast limit it is hashed partition by partition, which spares the other side a
+    sort. Where even a partition is too large, sort-merge is the join that can spill.
+    """
+    spark = table.sparkSession
+    limit, partitions = broadcast_limit(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if size <= limit:
+        return F.broadcast(table)
+    return table.hint("shuffle_hash" if size <= limit * partitions else "merge")
+
+
+def join_groups(
+    rows: DataFrame, table: DataFrame, by: Sequence[str], on: Sequence[str] = ()
+) -> DataFrame:
+    """Left join on ``on`` within the groups of ``by``, where null is a group like any other."""
+    if not by:
+        return rows.join(table, list(on), "left")
+    renamed = {key: f"_other_{key}" for key in (*by, *on)}
+    same = " AND ".join(
+        f"{sql.identifier(key)} {'<=>' if key in by else '='} {sql.identifier(other)}"
+        for key, other in renamed.items()
     )
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same), "left")
+    return joined.drop(*renamed.values())
 
 
 @dataclass(frozen=True)
@@ -83,11 +103,7 @@ class WordWeights:
         keys = [name for name in terms.columns if name != "word"]
         if self.size > broadcast_limit(self.table.sparkSession):
             return self._sum_in_two_steps(terms, keys)
-        weighted = self._join(terms, F.broadcast(self.table))
-        return weighted.groupBy(*keys).agg(
-            F.count("*").alias("terms"),
-            *(F.sum(self._weight(name)).alias(name) for name in self.defaults),
-        )
+        return self._join(terms, F.broadcast(self.table)).groupBy(*keys).agg(*self._sums())
 
     def _sum_in_two_steps(self, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Settle common words from a broadcast, and shuffle only the rare ones to their weights.
@@ -101,14 +117,12 @@ class WordWeights:
             self._join(terms, F.broadcast(common))
             .withColumn("word", F.when(F.isnull("_settled"), F.col("word")))
             .groupBy(*keys, "word")
-            .agg(
-                F.count("*").alias("terms"),
-                *(F.sum(self._weight(name)).alias(f"_so_far_{name}") for name in self.defaults),
-            )
+            .agg(*self._sums(prefix="_so_far_"))
             # Settled sums pass through the join under scattered keys that match no word.
             .withColumn("word", F.coalesce("word", F.concat(F.lit("#"), F.xxhash64(*keys))))
         )
-        weighted = self._join(partly, self.table.where(~self._is_common).hint("merge"))
+        rare = hash_if_it_fits(self.table.where(~self._is_common), self.size)
+        weighted = self._join(partly, rare)
         return weighted.groupBy(*keys).agg(
             F.sum("terms").alias("terms"),
             *(
@@ -130,7 +144,11 @@ class WordWeights:
         return F.lit(True)
 
     def _join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        return join_groups(rows, table.drop("uses"), [*self.by, "word"])
+        return join_groups(rows, table.drop("uses"), self.by, on=["word"])
 
-    def _weight(self, name: str) -> Column:
-        return F.coalesce(name, F.lit(self.defaults[name]))
+    def _sums(self, prefix: str = "") -> list[Column]:
+        sums = (
+            f"sum(coalesce({name}, {sql.number(default)})) AS {prefix}{name}"
+            for name, default in self.defaults.items()
+        )
+        return [F.expr(total) for total in ("count(*) AS terms", *sums)]

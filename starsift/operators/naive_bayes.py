@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions import text
+from starsift.functions import sql, text
 from starsift.operators.counting import (
     IS_MARK,
     class_counters,
@@ -116,15 +116,16 @@ class Model:
         counts = count_columns(self.profile)
         floor = math.log(self.profile.unseen_probability)
         enough = "least" if self.profile.require_every_class else "greatest"
+        if_unseen = f"IF({IS_MARK}, double('-inf'), {sql.number(floor)})"
         logs = (
-            F.expr(f"coalesce(ln(p_{label}), IF({IS_MARK}, double('-inf'), {floor!r}D))").alias(name)
+            f"coalesce(ln(p_{label}), {if_unseen}) AS {name}"
             for label, name in zip(self.profile.classes, score_columns(self.profile))
         )
-        table = self.table.select(
-            *self.by,
+        table = self.table.selectExpr(
+            *map(sql.identifier, self.by),
             "word",
-            F.expr(" + ".join(counts)).alias("uses"),
-            F.expr(f"int({IS_MARK} AND {enough}({', '.join(counts)}) > 0)").alias("marks"),
+            f"{' + '.join(counts)} AS uses",
+            f"int({IS_MARK} AND {enough}({', '.join(counts)}) > 0) AS marks",
             *logs,
         )
         defaults = {"marks": 0, **dict.fromkeys(score_columns(self.profile), floor)}
@@ -170,7 +171,7 @@ def fit(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> Model:
     size = F.coalesce(F.sum(row_bytes(counts, further_columns=1)), F.lit(0)).alias("size")
     if not by:
         totals = counts.agg(size, *_totals(profile)).first().asDict()
-        table = counts.withColumns({name: F.lit(n or 0).cast("long") for name, n in totals.items()})
+        table = counts.selectExpr("*", *(f"{n or 0}L AS {name}" for name, n in totals.items()))
         return Model(profile, with_probabilities(table, profile), totals["size"])
 
     groups = materialize(counts.groupBy(*by).agg(size, *_totals(profile)))
@@ -182,13 +183,12 @@ def fit(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> Model:
 def with_probabilities(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> DataFrame:
     """A model table from counts that carry ``reviews``, ``v`` and each ``words_<label>``."""
     probabilities = (
-        F.expr(
-            f"CASE WHEN n_{c} <= 0 THEN NULL WHEN {IS_MARK} THEN n_{c} / reviews"
-            f" ELSE (n_{c} + 1) / (words_{c} + v) END"
-        ).alias(f"p_{c}")
+        f"CASE WHEN n_{c} <= 0 THEN NULL WHEN {IS_MARK} THEN n_{c} / reviews"
+        f" ELSE (n_{c} + 1) / (words_{c} + v) END AS p_{c}"
         for c in profile.classes
     )
-    return counts.select(*by, "word", *count_columns(profile), *probabilities)
+    kept = map(sql.identifier, [*by, "word", *count_columns(profile)])
+    return counts.selectExpr(*kept, *probabilities)
 
 
 def class_word_totals(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> DataFrame:
@@ -226,7 +226,7 @@ def class_priors(reviews: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
 def _totals(profile: Profile) -> list[Column]:
     uses = " + ".join(count_columns(profile))
     return [
-        F.expr(f"sum(IF({IS_MARK}, {uses}, 0))").alias("reviews"),
-        F.expr(f"count_if(NOT {IS_MARK} AND {uses} > 0)").alias("v"),
-        *(F.expr(f"sum(IF({IS_MARK}, 0, n_{c}))").alias(f"words_{c}") for c in profile.classes),
+        F.expr(f"sum(IF({IS_MARK}, {uses}, 0)) AS reviews"),
+        F.expr(f"count_if(NOT {IS_MARK} AND {uses} > 0) AS v"),
+        *(F.expr(f"sum(IF({IS_MARK}, 0, n_{c})) AS words_{c}") for c in profile.classes),
     ]

@@ -24,11 +24,12 @@ def prediction_reasons(model: Model, reviews: DataFrame, count: int = 3) -> Data
     per_word = model.weights.sum_over(terms).withColumnRenamed("_word", "word")
 
     review = Window.partitionBy("review_id")
+    direction = F.expr(f"IF(predicted_score = {profile.classes[1]}, 1, -1)")
     judged = (
         per_word.withColumn("lead", F.expr(f"{upper} - {lower}"))
         .withColumns({name: F.sum(name).over(review) for name in ("marks", *scores)})
         .withColumn("predicted_score", winner(profile))
-        .withColumn("contribution", F.expr(f"IF(predicted_score = {profile.classes[1]}, 1, -1) * lead"))
+        .withColumn("contribution", direction * F.col("lead"))
         .where(f"marks = 1 AND contribution > 0 AND NOT {IS_MARK}")
     )
     order = [F.round("contribution", MARGIN_DECIMALS).desc(), "word"]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.operators import naive_bayes
 from starsift.operators.counting import add_up, count_words, labelled
-from starsift.operators.lookup import broadcast_if_small
+from starsift.operators.evaluation import accuracy
+from starsift.operators.lookup import broadcast_if_small, join_groups
 from starsift.operators.profiles import FREQUENCY, Profile
 from starsift.operators.ranking import with_row_ids
 from starsift.sources.scratch import materialize
@@ -77,3 +78,29 @@ def predict_with_local_models(
     keep = ["review_id", "is_local"]
     by_local = local.predict_labelled(test.where("is_local"), keep).drop("_local")
     return by_local.unionByName(overall.predict_labelled(test.where("NOT is_local"), keep))
+
+
+def compare_with_pooled_model(
+    tagged: DataFrame, segment: str, profile: Profile = FREQUENCY
+) -> DataFrame:
+    """Whether a segment of a tagged table is better served by its own model or by a shared one.
+
+    For each segment with predictions: its ``test_reviews``, and its ``own_accuracy`` and
+    ``pooled_accuracy`` in percent. The former is null where the segment lacks a class.
+    """
+    reviews = labelled(tagged.withColumnRenamed("review", "text"), profile)
+    counts = materialize(count_words(reviews.where("data_mode = 'train'"), profile, by=[segment]))
+    models = {
+        "own": naive_bayes.fit(counts, profile, by=[segment]),
+        "pooled": naive_bayes.fit(materialize(add_up(counts.drop(segment))), profile),
+    }
+    test = with_row_ids(reviews.where("data_mode = 'test'"), "_row")
+    own, pooled = (
+        accuracy(model.predict_labelled(test, [segment, "_row"]), by=[segment]).withColumnRenamed(
+            "accuracy_percentage", f"{name}_accuracy"
+        )
+        for name, model in models.items()
+    )
+    return join_groups(pooled, own.drop("total_reviews"), [segment]).select(
+        segment, F.col("total_reviews").alias("test_reviews"), "own_accuracy", "pooled_accuracy"
+    )

@@ -143,7 +143,7 @@ def retrain_comparison(
 
 
 def _count_slices(reviews: DataFrame, profile: Profile, index: Column, slices: int) -> DataFrame:
-    """A stored count table with columns ``s<slice>_<label>``, for the slice that ``index`` gives."""
+    """A stored count table with columns ``s<slice>_<label>``; ``index`` gives the slice."""
     counters: dict[str, Column] = {}
     for number in range(slices):
         counters |= class_counters(profile, (index == number).cast("int"), prefix=f"s{number}")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starsift.functions import measures
+from starsift.functions import measures, sql
 from starsift.operators.counting import IS_MARK, labelled, scored_terms
 from starsift.operators.lookup import WordWeights, row_bytes
 from starsift.operators.profiles import TIE_TOLERANCE, Profile
@@ -65,7 +65,7 @@ class VariantSet:
         self._weights = WordWeights(table, dict.fromkeys(margins, 0.0), size or 0)
 
     def predict(self, reviews: DataFrame) -> DataFrame:
-        """``review_id, label`` and each variant's ``predicted_<index>``, null if it lacks a class."""
+        """``review_id, label`` and each variant's ``predicted_<index>``; null without a model."""
         profile = self._profile
         known = labelled(reviews, profile).select("review_id", "label", "text")
         sums = self._weights.sum_over(scored_terms(known, profile))
@@ -125,15 +125,16 @@ def _margin(variant: Variant, totals: Row) -> Column:
         return F.lit(0.0)
 
     def log_likelihood(count: str, words: int) -> str:
-        smoothed = f"ln(({count} + {variant.alpha!r}D) / {words + variant.alpha * totals.v!r}D)"
+        divisor = words + variant.alpha * totals.v
+        smoothed = f"ln(({count} + {sql.number(variant.alpha)}) / {sql.number(divisor)})"
         if variant.unseen_probability is None:
             return smoothed
-        return f"IF({count} > 0, {smoothed}, {math.log(variant.unseen_probability)!r}D)"
+        return f"IF({count} > 0, {smoothed}, {sql.number(math.log(variant.unseen_probability))})"
 
     counts = variant.kept_counts()
     lower, upper = map(log_likelihood, counts, totals.words)
     prior = math.log(totals.reviews[1] / totals.reviews[0])
     return F.expr(
-        f"CASE WHEN {IS_MARK} THEN {prior!r}D WHEN {' + '.join(counts)} = 0 THEN 0D"
+        f"CASE WHEN {IS_MARK} THEN {sql.number(prior)} WHEN {' + '.join(counts)} = 0 THEN 0D"
         f" ELSE {upper} - {lower} END"
     )

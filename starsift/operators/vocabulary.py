@@ -1,4 +1,4 @@
-"""What the words of a corpus say: which tell the classes apart, which are new, how many there are."""
+"""The words of a corpus: which tell the classes apart, which are new, and how many there are."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions import text
 from starsift.operators.corpus import explode_words
 from starsift.operators.counting import IS_MARK, count_words, labelled
-from starsift.operators.lookup import WordWeights, row_bytes
+from starsift.operators.lookup import WordWeights, table_bytes
 from starsift.operators.profiles import PRESENCE, Profile
 from starsift.operators.ranking import leaders
 from starsift.sources.scratch import materialize
@@ -62,6 +62,40 @@ def chi_square(reviews: DataFrame, profile: Profile = PRESENCE) -> DataFrame:
     )
 
 
+def polarity_drift(
+    reviews: DataFrame, min_z: float = 3.0, profile: Profile = PRESENCE
+) -> DataFrame:
+    """Words whose leaning between the two classes moved from one year of ``posted_at`` to the next.
+
+    ``log_odds`` compares a word's rate in the upper class with that in the lower, counting it once
+    per review and adding one half. ``drift_z`` is the change in standard errors; words are listed
+    where it reaches ``min_z`` either way. Many of them mean that an old model is going stale.
+    """
+    lower, upper = profile.classes
+    dated = reviews.where("posted_at IS NOT NULL").withColumn("year", F.year("posted_at"))
+    once_per_review = replace(profile, repeats_in_training=False, keep_wordless=True)
+    counts = materialize(count_words(dated, once_per_review, by=["year"]))
+    log_ratio = f"ln((n_{upper} + 0.5D) / (n_{lower} + 0.5D))"
+    one_per_year = counts.where(IS_MARK).selectExpr("year", f"{log_ratio} AS base")
+    leanings = counts.where(f"NOT {IS_MARK}").join(F.broadcast(one_per_year), "year")
+    yearly = leanings.selectExpr(
+        "word",
+        "year",
+        f"{log_ratio} - base AS log_odds",
+        f"1 / (n_{upper} + 0.5D) + 1 / (n_{lower} + 0.5D) AS variance",
+    )
+    before = F.lag(F.struct("year", "log_odds", "variance"))
+    steps = yearly.withColumn("before", before.over(Window.partitionBy("word").orderBy("year")))
+    changes = steps.where("before.year = year - 1").selectExpr(
+        "word",
+        "year",
+        "before.log_odds AS previous_log_odds",
+        "log_odds",
+        "(log_odds - before.log_odds) / sqrt(variance + before.variance) AS drift_z",
+    )
+    return changes.where(F.abs("drift_z") >= min_z)
+
+
 def unseen_word_rates(train: DataFrame, test: DataFrame, profile: Profile = PRESENCE) -> DataFrame:
     """How much of each test label's text was ``seen_in`` both, one or neither training class."""
     lower, upper = profile.classes
@@ -80,11 +114,9 @@ def unseen_word_rates(train: DataFrame, test: DataFrame, profile: Profile = PRES
         .groupBy("actual_score", "seen_in")
         .agg(F.count("*").alias("distinct_words"), F.sum("n").alias("occurrences"))
     )
-    flags = words.selectExpr(
-        "word", f"n_{lower} + n_{upper} AS uses", *(f"int(seen_in = '{k}') AS in_{k}" for k in kinds)
-    )
-    size = flags.agg(F.sum(row_bytes(flags))).first()[0] or 0
-    lookup = WordWeights(flags, {f"in_{kind}": 0 for kind in kinds}, size)
+    is_of_kind = (f"int(seen_in = '{kind}') AS in_{kind}" for kind in kinds)
+    flags = words.selectExpr("word", f"n_{lower} + n_{upper} AS uses", *is_of_kind)
+    lookup = WordWeights(flags, {f"in_{kind}": 0 for kind in kinds}, table_bytes(flags))
     found = (f"IF(in_{kind} > 0, '{kind}', NULL)" for kind in kinds)
     per_review = (
         lookup.sum_over(explode_words(labelled(test, profile), profile.stopwords))

@@ -69,6 +69,6 @@ def upserted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, model = TableStore.temporary(spark), trained_model(spark, sf_dir, FREQUENCY)
     feed = read_table(spark, sf_dir, "review_feed")
     is_early = F.col("received_at") < SECOND_LOAD_FROM
-    for load in (feed.where(is_early), feed.where(~is_early)):
-        upsert_predictions(store, model, load)
+    upsert_predictions(store, model, feed.where(is_early), name="early")
+    upsert_predictions(store, model, feed.where(~is_early), name="late")
     return store.read("predictions")

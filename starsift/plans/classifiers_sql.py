@@ -54,7 +54,7 @@ BINARIZED_SCORES = f"""
     SELECT review_id, actual_score, {SCORES}
     FROM {predictions(_binarized("review_train"), _binarized("review_test"), tie=4)}"""
 
-_RATED = [reviews(table, where="label BETWEEN 0 AND 4") for table in ("review_train", "review_test")]
+_RATED = [reviews(name, where="label BETWEEN 0 AND 4") for name in ("review_train", "review_test")]
 
 FIVE_STAR_PREDICTIONS = f"""
     SELECT review_id, label AS actual_score, best AS log_posterior, min(score) AS predicted_score
@@ -63,15 +63,17 @@ FIVE_STAR_PREDICTIONS = f"""
     GROUP BY review_id, label, best"""
 
 
-def _tagged(model: str) -> str:
+def tagged_predictions(model: str) -> str:
+    """The test rows of ``tagged_reviews``, predicted with a model for each value of ``model``."""
     source = "(SELECT *, review AS text FROM tagged_reviews WHERE label IN (0, 4))"
     splits = (reviews(source, where=f"data_mode = '{m}'", model=model) for m in ("train", "test"))
     return predictions(*splits)
 
 
-TAGGED_PREDICTIONS = f"SELECT review, actual_score, predicted_score FROM {_tagged('0')}"
+TAGGED_PREDICTIONS = f"SELECT review, actual_score, predicted_score FROM {tagged_predictions('0')}"
 
-MARKET_PREDICTIONS = f"SELECT market, review, actual_score, predicted_score FROM {_tagged('market')}"
+MARKET_PREDICTIONS = f"""
+    SELECT market, review, actual_score, predicted_score FROM {tagged_predictions("market")}"""
 
 _VENUE_TRAINING = """(
     SELECT label, text, NULL AS scope FROM review_train

@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators import evaluation, naive_bayes
+from starsift.operators import evaluation, naive_bayes, segments
 from starsift.operators.calibration import fit_calibration
 from starsift.operators.profiles import FREQUENCY, PRESENCE
+from starsift.plans.classifiers import FIVE_STARS
 from starsift.plans.inputs import held_out_predictions, review_splits
+from starsift.sources.tables import read_table, spread
 
 
 def class_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -18,6 +20,17 @@ def class_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.class_metrics(held_out_predictions(spark, sf_dir, FREQUENCY))
 
 
+def five_star_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which ratings the five-star classifier takes for which."""
+    return evaluation.confusion_matrix(held_out_predictions(spark, sf_dir, FIVE_STARS))
+
+
+def market_model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each market's accuracy with a model of its own and with one shared by all markets."""
+    tagged = spread(read_table(spark, sf_dir, "tagged_reviews"))
+    return segments.compare_with_pooled_model(tagged, "market")
+
+
 def accuracy_by_length(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy by review length, which shows where the classifier lacks evidence."""
     return evaluation.accuracy_by_length(held_out_predictions(spark, sf_dir, FREQUENCY))

@@ -1,5 +1,6 @@
 """What the evaluation queries return, in DuckDB SQL."""
 
+from starsift.plans.classifiers_sql import FIVE_STAR_PREDICTIONS, tagged_predictions
 from starsift.plans.inputs_sql import ACCURACY, FREQUENCY_PREDICTIONS, PRESENCE_PREDICTIONS
 
 _MARGINS = f"(SELECT actual_score, round(margin, 6) AS m FROM {FREQUENCY_PREDICTIONS})"
@@ -16,6 +17,19 @@ CLASS_METRICS = f"""
     FROM (VALUES (0), (4)) classes(score)
     LEFT JOIN {FREQUENCY_PREDICTIONS} ON score IN (actual_score, predicted_score) GROUP BY score"""
 
+FIVE_STAR_CONFUSION = f"""
+    SELECT actual_score, predicted_score, count(*) AS reviews,
+           count(*) / sum(count(*)) OVER (PARTITION BY actual_score) AS label_share
+    FROM ({FIVE_STAR_PREDICTIONS}) GROUP BY actual_score, predicted_score"""
+
+MARKET_ACCURACIES = f"""
+    SELECT market, count(*) FILTER (NOT own) AS test_reviews,
+           100 * avg((actual_score = predicted_score)::INT) FILTER (own) AS own_accuracy,
+           100 * avg((actual_score = predicted_score)::INT) FILTER (NOT own) AS pooled_accuracy
+    FROM (SELECT true AS own, * EXCLUDE model FROM {tagged_predictions("market")}
+          UNION ALL SELECT false, * EXCLUDE model FROM {tagged_predictions("0")})
+    GROUP BY market"""
+
 ACCURACY_BY_LENGTH = f"""
     SELECT if(len(words) = 0, 0, 2 ^ floor(log2(len(words) + 0.5)))::BIGINT AS length_band,
            {ACCURACY}

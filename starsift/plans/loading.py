@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import frequency, landing
 from starsift.operators import corpus
+from starsift.operators.landing import file_quality
 from starsift.plans.inputs import review_paths
 from starsift.sources.store import TableStore
 from starsift.sources.tables import read_table
@@ -31,6 +32,11 @@ def landing_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.extraction_report(store)
 
 
+def landing_file_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repeats and broken records per staged file, to trace bad data back to its delivery."""
+    return file_quality(read_table(spark, sf_dir, "review_landing"))
+
+
 def landing_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load half of the staged files, finish in a second run, and account for every file."""
     staged = read_table(spark, sf_dir, "review_landing")

@@ -14,5 +14,13 @@ LOADED_FILES = """
            coalesce(sum(strlen(data)), 0)::BIGINT AS data_bytes
     FROM (SELECT *, count(*) AS copies FROM review_landing GROUP BY ALL) GROUP BY file_name"""
 
+FILE_QUALITY = f"""
+    SELECT file_name, count(DISTINCT record_id) AS records, count(*) - records AS repeated_rows,
+           count(DISTINCT record_id) FILTER (status = 'ok') AS ok,
+           count(DISTINCT record_id) FILTER (status = 'malformed') AS malformed,
+           count(DISTINCT record_id) FILTER (status = 'no_label') AS no_label,
+           count(DISTINCT record_id) FILTER (status = 'bad_label') AS bad_label
+    FROM review_landing JOIN {CHECKED_RECORDS} USING (record_id) GROUP BY file_name"""
+
 COMBINED_REVIEWS = f"""
     SELECT data_mode, label, text AS review FROM ({LOADED_REVIEWS}) WHERE label IN (0, 4)"""

@@ -54,6 +54,11 @@ def word_chi_square(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vocabulary.chi_square(training_reviews(spark, sf_dir))
 
 
+def word_polarity_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that moved between praise and blame from one year to the next."""
+    return vocabulary.polarity_drift(training_reviews(spark, sf_dir))
+
+
 def unseen_word_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much test text is scored with the fallback probability in one or both classes."""
     return vocabulary.unseen_word_rates(*review_splits(spark, sf_dir))

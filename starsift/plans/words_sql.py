@@ -43,6 +43,24 @@ WORD_CHI_SQUARE = f"""
                  (SELECT count(*) FROM review_train WHERE label = 4) - b AS d
           FROM ({BAG_OF_WORDS}) GROUP BY word)"""
 
+POLARITY_DRIFT = f"""
+    WITH dated AS (
+        SELECT year(posted_at)::INT AS year, label, list_distinct({PRESENCE_WORDS}) AS words
+        FROM review_train WHERE label IN (0, 4)),
+    years AS (
+        SELECT year, count(*) FILTER (label = 0) + 0.5 AS all_0,
+               count(*) FILTER (label = 4) + 0.5 AS all_4
+        FROM dated GROUP BY year),
+    leanings AS (
+        SELECT word, year, count(*) FILTER (label = 0) + 0.5 AS n0,
+               count(*) FILTER (label = 4) + 0.5 AS n4, ln((n4 / all_4) / (n0 / all_0)) AS log_odds
+        FROM (SELECT year, label, unnest(words) AS word FROM dated) JOIN years USING (year)
+        GROUP BY word, year, all_0, all_4)
+    SELECT b.word, b.year, a.log_odds AS previous_log_odds, b.log_odds,
+           (b.log_odds - a.log_odds) / sqrt(1 / a.n0 + 1 / a.n4 + 1 / b.n0 + 1 / b.n4) AS drift_z
+    FROM leanings a JOIN leanings b ON b.word = a.word AND b.year = a.year + 1
+    WHERE abs(drift_z) >= 3"""
+
 UNSEEN_WORD_RATES = f"""
     WITH seen AS (
         SELECT word, CASE WHEN min(score) != max(score) THEN 'both' ELSE 'only_' || min(score) END

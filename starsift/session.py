@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column operation doubles the time to build a plan.
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -26,3 +27,19 @@ def build_session(
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings, and put them back on leaving."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

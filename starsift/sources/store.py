@@ -108,13 +108,13 @@ class TableStore:
         for table in self._state["tables"]:
             self.read(table).createOrReplaceTempView(prefix + table)
 
-    def create(self, schemas: Mapping[str, str]) -> None:
-        """Create empty tables with the given DDL schemas, replacing any of the same names."""
-        self._publish({table: {"schema": ddl, "parts": []} for table, ddl in schemas.items()}, {})
+    def create(self, schemas: Mapping[str, str | StructType]) -> None:
+        """Create empty tables, replacing any of the same names."""
+        self._publish({table: _empty_entry(schema) for table, schema in schemas.items()}, {})
 
-    def ensure(self, schemas: Mapping[str, str]) -> None:
+    def ensure(self, schemas: Mapping[str, str | StructType]) -> None:
         """Create those of the tables that do not exist yet."""
-        if missing := {table: ddl for table, ddl in schemas.items() if table not in self}:
+        if missing := {table: schema for table, schema in schemas.items() if table not in self}:
             self.create(missing)
 
     def commit(self, *writes: Write, notes: Mapping[str, Any] | None = None) -> None:
@@ -127,7 +127,7 @@ class TableStore:
             if entry and isinstance(write, Append):
                 rows = _fit_columns(write, StructType.fromDDL(entry["schema"]))
             else:
-                entry = {"schema": rows.schema.toNullable().toDDL(), "parts": []}
+                entry = _empty_entry(rows.schema)
             part = folder.path.removeprefix(self.root.path + "/")
             changed[write.table] = {**entry, "parts": [*entry["parts"], part]}
             frames.append(rows)
@@ -171,6 +171,11 @@ class TableStore:
             self._retired.popleft()[1].remove()
 
 
+def _empty_entry(schema: str | StructType) -> dict:
+    ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return {"schema": ddl, "parts": []}
+
+
 def _fit_columns(write: Append, schema: StructType) -> DataFrame:
     if set(write.rows.columns) != set(schema.names):
         raise ValueError(

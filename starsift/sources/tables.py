@@ -66,7 +66,8 @@ def stream_files(
     spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files arriving under ``path``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would skip a file that is moved in with a timestamp over a week old.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(path)

@@ -6,20 +6,22 @@ tasks before it touches the state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators import tpch
+from starsift.operators.counting import add_up
 from starsift.operators.lookup import broadcast_if_small
+from starsift.session import temporary_settings
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
 
+# Used for large state wherever the session leaves them open.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +39,12 @@ def track_pricing_summary(
 ) -> StreamingQuery:
     """Keep the table ``pricing_summary`` equal to query 1 over the lines so far."""
     report = tpch.pricing_report(tpch.pricing_totals(tpch.shipped(lineitem, shipped_by)))
-    return _mirror(report, store, "pricing_summary", interval)
+    store.ensure({"pricing_summary": report.schema})
+
+    def writes_for(whole_report: DataFrame) -> list[Write]:
+        return [Replace("pricing_summary", whole_report)]
+
+    return start_stream(report, store, writes_for, interval, output_mode="complete")
 
 
 def track_local_supplier_volume(
@@ -50,11 +57,19 @@ def track_local_supplier_volume(
 ) -> StreamingQuery:
     """Keep the table ``local_supplier_volume`` equal to query 5 over the lines so far.
 
-    Orders are matched with their customers once, before the stream starts, not in every batch.
+    Orders are matched with their customers once, before the stream starts. The lines are joined as
+    a batch job, since a stateful stream would lose adaptive execution and its handling of skew.
     """
     trade = tpch.local_trade(tables, region, start)
-    trade = trade._replace(orders=materialize(trade.orders))
-    return _mirror(trade.revenue(lineitem), store, "local_supplier_volume", interval)
+    trade = trade._replace(orders=broadcast_if_small(materialize(trade.orders)))
+    store.ensure({"local_supplier_volume": "n_name string, revenue double"})
+
+    def writes_for(batch: DataFrame) -> list[Write]:
+        totals = add_up(store.read("local_supplier_volume"), trade.revenue(batch), keys=["n_name"])
+        return [Replace("local_supplier_volume", totals)]
+
+    lines = lineitem.select("l_orderkey", "l_suppkey", "l_extendedprice", "l_discount")
+    return start_stream(lines, store, writes_for, interval)
 
 
 def track_large_orders(
@@ -78,7 +93,7 @@ def track_large_orders(
         .where(F.col("ceiling") > quantity)
         .drop("ceiling")
     )
-    store.ensure({"large_orders": candidates.schema.toNullable().toDDL()})
+    store.ensure({"large_orders": candidates.schema})
 
     def writes_for(batch: DataFrame) -> list[Write]:
         changed = materialize(batch)
@@ -87,28 +102,7 @@ def track_large_orders(
         large = changed.where(F.col("sum_quantity") > quantity)
         return [Replace("large_orders", others.unionByName(large))]
 
-    with _state_on_disk(store.spark):
+    spark = store.spark
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+    with temporary_settings(spark, settings):
         return start_stream(candidates, store, writes_for, interval, output_mode="update")
-
-
-def _mirror(
-    report: DataFrame, store: TableStore, table: str, interval: str | None
-) -> StreamingQuery:
-    """Replace ``table`` after every batch by the whole of a report of few rows."""
-    store.ensure({table: report.schema.toNullable().toDDL()})
-    return start_stream(
-        report, store, lambda rows: [Replace(table, rows)], interval, output_mode="complete"
-    )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for streams started inside."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -64,7 +64,7 @@ def track_hourly_sentiment(
     store.ensure(
         {
             "hourly_sentiment": f"window_start timestamp_ntz, {_VERDICTS_DDL}",
-            "set_aside": judged.schema.toNullable().toDDL(),
+            "set_aside": judged.schema,
         }
     )
 

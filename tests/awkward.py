@@ -39,7 +39,7 @@ def tables() -> dict[str, list[tuple]]:
     draw = random.Random(11)
     feed = _feed(draw)
     return {
-        "review_train": _reviews(draw, 260),
+        "review_train": _reviews(draw, 260) + _changing_slang(),
         "review_test": _reviews(draw, 90),
         "tagged_reviews": _tagged(draw),
         "review_landing": _landing(draw),
@@ -69,6 +69,15 @@ def _reviews(draw: random.Random, count: int) -> list[tuple]:
     ]
 
 
+def _changing_slang() -> list[tuple]:
+    """A word that is blame in one year and praise in the next."""
+    uses = [(0, "wicked", 2020), (4, "good", 2020), (4, "wicked", 2021), (0, "bad", 2021)] * 12
+    return [
+        (1000 + index, label, text, None, datetime(year, 6, 1))
+        for index, (label, text, year) in enumerate(uses)
+    ]
+
+
 def _with_repeats(draw: random.Random, rows: list[tuple]) -> list[tuple]:
     return rows + draw.choices(rows, k=len(rows) // 5)
 
@@ -148,7 +157,7 @@ def _orders(draw: random.Random) -> dict[str, list[tuple]]:
     return {
         "lineitem": _with_repeats(draw, lines),
         "orders": [
-            (key, or_null(draw.randrange(11)), or_null(key // 3 * 1.0), or_null(draw.choice(ordered)))
+            (key, *map(or_null, (draw.randrange(11), float(key // 3), draw.choice(ordered))))
             for key in range(40)
         ],
         "customer": [(key, or_null(f"Customer {key}"), or_null(key % 3)) for key in range(10)],

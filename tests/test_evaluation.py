@@ -105,7 +105,8 @@ def assert_best_curve(result, margins):
     [(total, slope, intercept, log_loss)] = result.collect()
     high = sum(label == 4 for label, _ in margins)
     targets = {4: (high + 1) / (high + 2), 0: 1 / (len(margins) - high + 2)}
-    points = [(targets[label], round(m, 6), slope * round(m, 6) + intercept) for label, m in margins]
+    rounded = [(targets[label], round(m, 6)) for label, m in margins]
+    points = [(target, m, slope * m + intercept) for target, m in rounded]
     errors = [((1 + math.tanh(z / 2)) / 2 - target, m) for target, m, z in points]
     losses = [max(z, 0) + math.log1p(math.exp(-abs(z))) - target * z for target, _, z in points]
     assert total == len(margins)

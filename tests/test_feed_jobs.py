@@ -23,7 +23,8 @@ def test_a_merged_model_equals_a_retrained_one_in_any_order(spark, store, order)
     for index in order:
         model_merge.merge_feed(store, frame(spark, BATCHES[index], "review_feed"))
     retrained = train(frame(spark, TRAINING + CURRENT), PRESENCE)
-    assert_same_rows(model_merge.merged_model(store).word_likelihoods(), retrained.word_likelihoods())
+    merged = model_merge.merged_model(store)
+    assert_same_rows(merged.word_likelihoods(), retrained.word_likelihoods())
     assert_same_rows(store.read("priors"), retrained.priors())
     assert_same_rows(store.read("class_word_totals"), [(0, 5), (4, 1)])
     assert_same_rows(store.read("vocabulary_size"), [(4,)])
@@ -39,16 +40,16 @@ def test_starting_the_model_again_forgets_the_feed(spark, store):
 def test_upserts_insert_update_delete_and_ignore_what_is_stale(spark, store):
     model = train(frame(spark, TRAINING), FREQUENCY)
 
-    def load(*versions):
+    def load(name, *versions):
         rows = [(key, revision, text is None, None, text) for key, revision, text in versions]
-        upsert_predictions(store, model, frame(spark, rows, "review_feed"))
+        upsert_predictions(store, model, frame(spark, rows, "review_feed"), name)
         return store.read("predictions")
 
-    first = load((1, 1, "good"), (2, 2, "good"), (3, 1, "bad"), (4, 2, None), (5, 1, None))
+    first = load("a", (1, 1, "good"), (2, 2, "good"), (3, 1, "bad"), (4, 2, None), (5, 1, None))
     assert_same_rows(first, [(1, 1, 4, "inserted"), (2, 2, 4, "inserted"), (3, 1, 0, "inserted")])
 
-    second = [(1, 2, "bad"), (1, 2, "bad"), (2, 1, "bad"), (3, 2, None), (4, 1, "x"), (5, 2, "good")]
+    second = [(1, 2, "bad"), (2, 1, "bad"), (3, 2, None), (4, 1, "x"), (5, 2, "good")] * 2
     expected = [(1, 2, 0, "updated"), (2, 2, 4, "kept"), (5, 2, 4, "inserted")]
-    assert_same_rows(load(*second), expected)
-    assert_same_rows(load(*second), expected)
-    assert_same_rows(load((3, 1, "bad")), expected)
+    assert_same_rows(load("b", *second), expected)
+    assert_same_rows(load("b", *second), expected)
+    assert_same_rows(load("c", *second, (3, 1, "bad")), [(*row[:3], "kept") for row in expected])

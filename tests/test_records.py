@@ -47,7 +47,8 @@ def test_each_record_gets_its_fields_and_status(spark):
 
 
 def test_the_mode_comes_from_the_start_of_the_file_name(spark):
-    modes = {"train_data/a": "train", "test_data/a": "test", "x/test_data/": None, "trainXdata/": None}
+    modes = {"train_data/a": "train", "test_data/a": "test"}
+    modes |= dict.fromkeys(["x/test_data/", "trainXdata/"])
     raw = frame(spark, [(1, name, "{}") for name in modes], "review_landing")
     assert_same_rows(landing.check_records(raw).select("file_name", "data_mode"), modes.items())
 

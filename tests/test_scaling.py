@@ -43,13 +43,15 @@ def test_scoring_with_a_small_model_shuffles_only_one_row_per_review(configure,
     assert plan.count("hashpartitioning") == plan.count("hashpartitioning(review_id") == 1
 
 
-@pytest.mark.parametrize("limit", [0, 20_000])
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(configure, reviews, limit):
+@pytest.mark.parametrize(
+    ("limit", "join"), [(0, "SortMergeJoin"), (5000, "SortMergeJoin"), (50_000, "ShuffledHashJoin")]
+)
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(configure, reviews, limit, join):
     expected = train(reviews, FREQUENCY).predict(reviews).collect()
     configure({BROADCAST_SETTING: limit})
     predictions = train(reviews, FREQUENCY).predict(reviews)
     plan = plan_of(predictions)
-    assert plan.count("regexp_extract_all") == plan.count("SortMergeJoin") == 1
+    assert plan.count("regexp_extract_all") == plan.count(join) == 1
     assert_same_rows(predictions, expected)
 
 
@@ -96,16 +98,16 @@ def test_large_orders_are_joined_without_moving_orders_or_customers(spark, confi
     assert "hashpartitioning" not in plan and "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("key", ["l_orderkey", "l_suppkey"])
-def test_an_order_or_supplier_with_most_lines_is_split_over_tasks(
-    spark, configure, typical_folder, key
+def test_an_order_and_a_supplier_with_half_the_lines_are_split_over_tasks(
+    spark, configure, typical_folder
 ):
     tables = order_tables(spark, typical_folder)
-    hot = tpch.local_trade(tables, start=REPORT_YEAR).lines(tables["lineitem"]).first()[key]
-    lines = tables["lineitem"].withColumn(key, F.expr(f"IF(l_quantity > 25, {hot}, {key})"))
-    tables["lineitem"] = materialize(lines.repartition(8))
+    hot = tpch.local_trade(tables, start=REPORT_YEAR).lines(tables["lineitem"]).first()
+    keys = ("l_orderkey", "l_suppkey")
+    skewed = {key: F.expr(f"IF(l_quantity > 25, {hot[key]}, {key})") for key in keys}
+    tables["lineitem"] = materialize(tables["lineitem"].withColumns(skewed).repartition(8))
     expected = tpch.local_supplier_volume(tables, start=REPORT_YEAR).collect()
     configure({BROADCAST_SETTING: 0, **EAGER_SKEW_HANDLING})
     result = tpch.local_supplier_volume(tables, start=REPORT_YEAR)
     assert_same_rows(result, expected)
-    assert "skew=true" in plan_of(result)
+    assert all(f"(skew=true) [{key}" in plan_of(result) for key in keys)

@@ -129,7 +129,7 @@ def test_a_load_that_dies_midway_skips_its_finished_files_next_time(spark, awkwa
 
 def test_a_loaded_model_has_the_rules_and_scores_of_the_fresh_one(spark, store):
     reviews = frame(spark, awkward.tables()["review_train"], "review_train")
-    profile = replace(FREQUENCY, stopwords=("food", "it's"), unseen_probability=1e-3, word_pairs=True)
+    profile = replace(FREQUENCY, stopwords=("it's",), unseen_probability=1e-3, word_pairs=True)
     fresh = train(reviews, profile, by=["venue_id"])
     save_model(fresh, store)
     loaded = load_model(TableStore(spark, store.root.path))

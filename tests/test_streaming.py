@@ -75,7 +75,8 @@ def test_ingest(arrivals, store, awkward_folder):
     store = run_with_stops(store, lambda store: ingest.ingest_records(raw, store))
     assert_matches_sql(store.read("tagged_reviews"), awkward_folder, streams_sql.TAGGED_RECORDS)
     broken = f"SELECT record_id, status FROM ({EXTRACTED_RECORDS}) WHERE status != 'ok'"
-    assert_matches_sql(store.read("quarantine").select("record_id", "status"), awkward_folder, broken)
+    quarantine = store.read("quarantine").select("record_id", "status")
+    assert_matches_sql(quarantine, awkward_folder, broken)
 
 
 def test_scoring(spark, arrivals, store, awkward_folder):
@@ -133,7 +134,7 @@ def test_online_learning_with_batches_that_end_within_a_day(spark, arrivals, sto
     assert_same_rows(learning.current_model(store).word_likelihoods(), retrained.word_likelihoods())
 
 
-def test_online_learning_takes_a_repeat_once_and_a_straggler_for_the_open_day(spark, tmp_path, store):
+def test_online_learning_skips_repeats_and_keeps_stragglers(spark, tmp_path, store):
     def version(key, label, text, day):
         return key, 1, False, label, text, None, None, datetime(2025, 1, day)
 
@@ -167,7 +168,8 @@ def test_local_supplier_volume(spark, arrivals, store, awkward_folder):
 def test_large_orders(spark, arrivals, store, awkward_folder):
     lines = arrivals("lineitem")
     store = run_with_stops(store, lambda store: orders.track_large_orders(lines, store))
-    assert_matches_sql(store.read("large_orders"), awkward_folder, streams_sql.LARGE_ORDER_QUANTITIES)
+    large = store.read("large_orders")
+    assert_matches_sql(large, awkward_folder, streams_sql.LARGE_ORDER_QUANTITIES)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

@@ -90,7 +90,8 @@ def test_stopwords_with_quotes_and_pattern_characters_are_taken_literally(spark)
 
 def test_word_pairs(spark):
     pairs = tokenize(reviews_of(spark, ["not, the good. food", "alone", None]))
-    assert_same_rows(pairs.select(text.word_pairs("words")), [(["not good", "good food"],), ([],), ([],)])
+    expected = [(["not good", "good food"],), ([],), ([],)]
+    assert_same_rows(pairs.select(text.word_pairs("words")), expected)
 
 
 def test_the_sql_function_can_be_replaced_and_exploded(spark):

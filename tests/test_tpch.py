@@ -77,7 +77,8 @@ def test_sampled_totals_lie_within_five_standard_errors(spark, request, folder):
                {", ".join(f"[sum(coalesce({t}, 0)), sum(coalesce({t}, 0) ^ 2)]" for t in terms)}
         FROM lineitem WHERE l_shipdate < '1998-09-03' GROUP BY ALL"""
     groups = {row[:2]: row[2:] for row in sql_rows(folder, exact)}
-    estimates = {row[:2]: row[2:] for row in reports.sampled_pricing_summary(spark, folder).collect()}
+    sampled = reports.sampled_pricing_summary(spark, folder)
+    estimates = {row[:2]: row[2:] for row in sampled.collect()}
     assert {key for key, sums in groups.items() if sums[0][0] >= 200} <= estimates.keys()
     for key, found in estimates.items():
         assert found[0] % 10 == 0
@@ -120,9 +121,14 @@ def test_a_sweep_records_each_run_with_its_setting(spark, tiny_folder, tmp_path)
 def test_the_scaling_report_compares_best_times(spark):
     times = [(1, 2, 8.0), (1, 2, 99.0), (1, 8, 4.0), (10, 2, 40.0), (10, 8, 10.0)]
     names = ("query_name", "scale_factor", "cores", "elapsed_seconds")
-    runs = literal_table(spark, [dict(zip(names, ("q1", *run))) for run in times], benchmark.RUN_SCHEMA)
-    report = benchmark.scaling_report(runs)
+    runs = [dict(zip(names, ("q1", *run))) for run in times]
+    report = benchmark.scaling_report(literal_table(spark, runs, benchmark.RUN_SCHEMA))
     assert_same_rows(
         report.select("scale_factor", "cores", "speedup", "core_efficiency", "cost_per_scale"),
-        [(1.0, 2, 1.0, 1.0, 1.0), (1.0, 8, 2.0, 0.5, 1.0), (10.0, 2, 1.0, 1.0, 0.5), (10.0, 8, 4.0, 1.0, 0.25)],
+        [
+            (1.0, 2, 1.0, 1.0, 1.0),
+            (1.0, 8, 2.0, 0.5, 1.0),
+            (10.0, 2, 1.0, 1.0, 0.5),
+            (10.0, 8, 4.0, 1.0, 0.25),
+        ],
     )
