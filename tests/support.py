@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import io
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
@@ -105,9 +104,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action on ``result``, the one that was really run."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().simpleString().split("== Initial Plan ==")[0]
 
 
 class Stopped(Exception):
