@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.counting import IS_MARK, count_columns, count_words
 from starsift.operators.evaluation import accuracy
-from starsift.operators.lookup import broadcast_if_small, row_bytes
+from starsift.operators.lookup import look_up, row_bytes
 from starsift.operators.naive_bayes import Model, with_probabilities
 from starsift.operators.profiles import FREQUENCY, Profile
 from starsift.operators.ranking import running_totals
@@ -49,7 +49,7 @@ def fit_walk_forward(counts: DataFrame, profile: Profile, period: str) -> Model:
     totals = periods.selectExpr(period, *(f"{name}_so_far - {name} AS {name}" for name in added))
     size, totals_size = periods.agg(F.sum("size"), F.sum(row_bytes(totals))).first()
 
-    table = history.join(broadcast_if_small(totals, totals_size or 0), period)
+    table = look_up(history, totals, [period], size=totals_size or 0)
     return Model(profile, with_probabilities(table, profile, [period]), size or 0, (period,))
 
 

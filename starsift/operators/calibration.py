@@ -23,6 +23,11 @@ from starsift.sources.tables import literal_table
 _SCHEMA = "total_reviews bigint, slope double, intercept double, log_loss double"
 _MAX_EVALUATIONS = 200
 
+# A step is taken if it brings this share of the gain it promised, allowing for rounding in the sum.
+_LEAST_SHARE_OF_GAIN = 1e-4
+_LOSS_NOISE = 1e-12
+_NEGLIGIBLE_GAIN = 1e-18
+
 
 class _Point(NamedTuple):
     loss: float
@@ -81,10 +86,10 @@ def _minimize(measure: Callable[[np.ndarray], _Point], at: np.ndarray) -> tuple[
     for _ in range(_MAX_EVALUATIONS):
         step = -np.linalg.solve(here.hessian * (1 + 1e-12 * np.eye(2)), here.gradient)
         gain = -float(here.gradient @ step)
-        if gain < 1e-13:
-            return at + step, here.loss - gain / 2
+        if gain < _NEGLIGIBLE_GAIN:
+            return at + step, here.loss
         there = measure(at + length * step)
-        if there.loss <= here.loss - 1e-4 * length * gain:
+        if there.loss <= here.loss - _LEAST_SHARE_OF_GAIN * length * gain + _LOSS_NOISE:
             at, here, length = at + length * step, there, 1.0
         else:
             length /= 2

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import broadcast_if_small, row_bytes, table_bytes
+from starsift.operators.lookup import broadcast_if_small, look_up, row_bytes, table_bytes
 from starsift.sources.scratch import materialize
 
 VERSION_KEY = ("review_id", "revision")
@@ -39,9 +39,9 @@ def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     if first is None:
         return []
     days = (last - first).days + 1
-    edges = sorted({first + timedelta(days=days * index // count) for index in range(count + 1)})
-    received = F.col("received_at")
-    return [feed.where((received >= start) & (received < end)) for start, end in pairwise(edges)]
+    starts = sorted({first + timedelta(days=days * index // count) for index in range(count)})
+    reached = [F.col("received_at") >= start for start in starts]
+    return [feed.where(own & ~later) for own, later in pairwise([*reached, F.lit(False)])]
 
 
 def first_deliveries(batch: DataFrame, keys: Sequence[str], known: DataFrame | None) -> DataFrame:
@@ -88,7 +88,7 @@ def signed_changes(accepted: DataFrame, superseded: DataFrame | None) -> DataFra
 
 
 def matching_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a long history that share their keys with a stored batch.
+    """The rows of a long history that share their keys with a stored batch of unique keys.
 
     The range of the batch's first key is pushed into the scan, and while the batch's keys can be
     broadcast the history is filtered where it lies instead of being shuffled.
@@ -96,4 +96,4 @@ def matching_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     wanted = batch.select(*keys)
     size, low, high = wanted.agg(F.sum(row_bytes(wanted)), F.min(keys[0]), F.max(keys[0])).first()
     in_range = history.where(F.col(keys[0]).between(low, high))
-    return in_range.join(broadcast_if_small(wanted, size or 0), list(keys), "semi")
+    return look_up(in_range, wanted, keys, how="semi", size=size or 0)

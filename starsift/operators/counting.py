@@ -8,6 +8,7 @@ model needs is then in one table, and tables can be added and subtracted row by
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +69,11 @@ def count_words(
     return add_up(found, keys=[*by, "word"])
 
 
+def count_words_only(reviews: DataFrame, profile: Profile) -> DataFrame:
+    """The count table without the review mark, for questions about the vocabulary alone."""
+    return count_words(reviews, replace(profile, keep_wordless=True)).where(f"NOT {IS_MARK}")
+
+
 def scored_terms(reviews: DataFrame, profile: Profile) -> DataFrame:
     """Replace ``text`` by a row per ``word`` that is scored, and one for the review's mark."""
     mark = F.array(F.lit(REVIEW_MARK))

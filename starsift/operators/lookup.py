@@ -6,14 +6,14 @@ says how much memory its copy may take on each executor.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions import sql
+from starsift.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.starsift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -21,6 +21,9 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # Bytes that a broadcast hash table spends on each row besides its values.
 _ROW_OVERHEAD = 88
 
+# The sketch that finds hot keys sees every key with at least this share of the rows.
+_HOT_SHARE = 1 / 500
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most memory that one broadcast table may take."""
@@ -43,112 +46,93 @@ def table_bytes(table: DataFrame, further_columns: int = 0) -> int:
     return table.agg(F.sum(row_bytes(table, further_columns))).first()[0] or 0
 
 
+def bytes_of_each(*tables: DataFrame) -> list[int]:
+    """The ``table_bytes`` of several tables, from one job."""
+    sized = (table.select(F.lit(index), row_bytes(table)) for index, table in enumerate(tables))
+    stacked = reduce(DataFrame.union, sized).toDF("table", "size")
+    sizes = dict(stacked.groupBy("table").sum("size").collect())
+    return [sizes.get(index, 0) for index in range(len(tables))]
+
+
 def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
-    """Mark a table for broadcast if its ``size``, measured unless given, is within the limit."""
+    """Mark a table for broadcast if its ``size``, measured unless given, is within the limit.
+
+    This is enough where keys are unique on both sides of a join; otherwise use ``look_up``.
+    """
     size = table_bytes(table) if size is None else size
     return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
 
 
-def hash_if_it_fits(table: DataFrame, size: int) -> DataFrame:
-    """Choose the join for a table with unique keys, which a shuffle is sure to spread evenly.
-
-    Beyond the broadcast limit it is hashed partition by partition, which spares the other side a
-    sort. Where even a partition is too large, sort-merge is the join that can spill.
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str] = (),
+    by: Sequence[str] = (),
+    how: str = "left",
+    size: int | None = None,
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows, any share of which may have the same key, to a table with one row per key.
+
+    A table within the limit is broadcast. Otherwise both sides are shuffled, and each key that
+    would fill a partition by itself is salted: its rows are dealt out to all partitions, and its
+    one table row is copied to each.
+
+    Args:
+        on: Key columns of both sides.
+        by: Further key columns, in which null matches null as it does when grouping.
+        how: ``left``, ``inner`` or ``semi``.
+        size: The bytes of ``table``, or a bound on them. Measured if not given.
+        origin: A cheaper DataFrame that has all the keys of ``rows``, to find hot keys in.
     """
-    spark = table.sparkSession
-    limit, partitions = broadcast_limit(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = table_bytes(table) if size is None else size
+    limit = broadcast_limit(table.sparkSession)
     if size <= limit:
-        return F.broadcast(table)
-    return table.hint("shuffle_hash" if size <= limit * partitions else "merge")
+        return join_groups(rows, F.broadcast(table), on, by, how)
+
+    lanes = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = (rows if origin is None else origin).select(*by, *on)
+    digest = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in keys.dtypes))
+    keys_size, hot = _inspect_keys(keys, digest, lanes)
+    if keys_size <= limit and not by:
+        # Few rows against a large table, as in a micro-batch: fetch their part of it in place.
+        table = materialize(table.join(F.broadcast(keys), list(on), "semi"))
+        size = table_bytes(table)
+        if size <= limit:
+            return join_groups(rows, F.broadcast(table), on, by, how)
+    if hot:
+        copies = F.when(digest.isin(hot), lanes).otherwise(1)
+        rows = rows.withColumn("_lane", F.spark_partition_id() % copies)
+        table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), copies - 1)))
+        on = [*on, "_lane"]
+    # Hashing a partition of the table spares the rows a sort, but only sort-merge can spill.
+    table = table.hint("shuffle_hash" if size <= limit * lanes else "merge")
+    return join_groups(rows, table, on, by, how).drop("_lane")
 
 
 def join_groups(
-    rows: DataFrame, table: DataFrame, by: Sequence[str], on: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str] = (),
+    by: Sequence[str] = (),
+    how: str = "left",
 ) -> DataFrame:
-    """Left join on ``on`` within the groups of ``by``, where null is a group like any other."""
+    """Join on ``on`` within the groups of ``by``, where null is a group like any other."""
     if not by:
-        return rows.join(table, list(on), "left")
+        return rows.join(table, list(on), how)
     renamed = {key: f"_other_{key}" for key in (*by, *on)}
     same = " AND ".join(
         f"{sql.identifier(key)} {'<=>' if key in by else '='} {sql.identifier(other)}"
         for key, other in renamed.items()
     )
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same), "left")
-    return joined.drop(*renamed.values())
-
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
-@dataclass(frozen=True)
-class WordWeights:
-    """Numbers per word, to be summed over the words of each review.
 
-    Attributes:
-        table: A row per ``by`` group and ``word`` with the weights, and ``uses``, which says how
-            often the word is expected to be looked up.
-        defaults: Each weight column, with its value for words that have no row.
-        size: Bytes that the whole table would take when broadcast.
-        by: Columns that select one of several weight sets.
-    """
-
-    table: DataFrame
-    defaults: Mapping[str, float]
-    size: int
-    by: tuple[str, ...] = ()
-
-    def sum_over(self, terms: DataFrame) -> DataFrame:
-        """Sum the weights of ``word`` and count the ``terms``, by all other columns of ``terms``.
-
-        The words of one review are neighbours in one task, so with a broadcast table they collapse
-        into one row before anything is shuffled.
-        """
-        keys = [name for name in terms.columns if name != "word"]
-        if self.size > broadcast_limit(self.table.sparkSession):
-            return self._sum_in_two_steps(terms, keys)
-        return self._join(terms, F.broadcast(self.table)).groupBy(*keys).agg(*self._sums())
-
-    def _sum_in_two_steps(self, terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Settle common words from a broadcast, and shuffle only the rare ones to their weights.
-
-        A plain shuffle join would move every word occurrence, and send all those of a common word
-        to one task. Should a word be rare in the table but common in these reviews, it is down to
-        one row per review by then, and adaptive execution splits its partition.
-        """
-        common = self.table.where(self._is_common).withColumn("_settled", F.lit(True))
-        partly = (
-            self._join(terms, F.broadcast(common))
-            .withColumn("word", F.when(F.isnull("_settled"), F.col("word")))
-            .groupBy(*keys, "word")
-            .agg(*self._sums(prefix="_so_far_"))
-            # Settled sums pass through the join under scattered keys that match no word.
-            .withColumn("word", F.coalesce("word", F.concat(F.lit("#"), F.xxhash64(*keys))))
-        )
-        rare = hash_if_it_fits(self.table.where(~self._is_common), self.size)
-        weighted = self._join(partly, rare)
-        return weighted.groupBy(*keys).agg(
-            F.sum("terms").alias("terms"),
-            *(
-                F.expr(f"sum(coalesce(terms * {name}, _so_far_{name}))").alias(name)
-                for name in self.defaults
-            ),
-        )
-
-    @cached_property
-    def _is_common(self) -> Column:
-        """Picks the most used words that fit half the limit, from a histogram of 64 bars."""
-        magnitude = F.length(F.bin("uses"))
-        bars = self.table.groupBy(magnitude).agg(F.sum(row_bytes(self.table))).collect()
-        room = broadcast_limit(self.table.sparkSession) // 2
-        for bar, size in sorted(bars, reverse=True):
-            room -= size
-            if room < 0:
-                return magnitude > bar
-        return F.lit(True)
-
-    def _join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        return join_groups(rows, table.drop("uses"), self.by, on=["word"])
-
-    def _sums(self, prefix: str = "") -> list[Column]:
-        sums = (
-            f"sum(coalesce({name}, {sql.number(default)})) AS {prefix}{name}"
-            for name, default in self.defaults.items()
-        )
-        return [F.expr(total) for total in ("count(*) AS terms", *sums)]
+def _inspect_keys(keys: DataFrame, digest: Column, lanes: int) -> tuple[int, list[int]]:
+    """The bytes of all keys and the digests of the hot ones, from one pass without a shuffle."""
+    most = round(1 / _HOT_SHARE)
+    commonest = F.call_function("approx_top_k", digest, F.lit(most), F.lit(3 * most))
+    size, total, found = (
+        keys.coalesce(lanes).agg(F.sum(row_bytes(keys)), F.count("*"), commonest).first()
+    )
+    return size or 0, [key for key, count in found if count >= total * max(1 / lanes, _HOT_SHARE)]

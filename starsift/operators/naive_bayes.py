@@ -26,8 +26,9 @@ from starsift.operators.counting import (
     labelled,
     scored_terms,
 )
-from starsift.operators.lookup import WordWeights, broadcast_if_small, join_groups, row_bytes
+from starsift.operators.lookup import look_up, row_bytes
 from starsift.operators.profiles import TIE_TOLERANCE, Profile
+from starsift.operators.weights import WordWeights
 from starsift.sources.scratch import materialize
 
 
@@ -176,7 +177,7 @@ def fit(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> Model:
 
     groups = materialize(counts.groupBy(*by).agg(size, *_totals(profile)))
     model_size, groups_size = groups.agg(F.sum("size"), F.sum(row_bytes(groups))).first()
-    table = join_groups(counts, broadcast_if_small(groups, groups_size or 0), by)
+    table = look_up(counts, groups, by=by, size=groups_size or 0)
     return Model(profile, with_probabilities(table, profile, by), model_size or 0, tuple(by))
 
 

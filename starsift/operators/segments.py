@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.operators import naive_bayes
 from starsift.operators.counting import add_up, count_words, labelled
 from starsift.operators.evaluation import accuracy
-from starsift.operators.lookup import broadcast_if_small, join_groups
+from starsift.operators.lookup import join_groups, look_up, table_bytes
 from starsift.operators.profiles import FREQUENCY, Profile
 from starsift.operators.ranking import with_row_ids
 from starsift.sources.scratch import materialize
@@ -64,11 +64,12 @@ def predict_with_local_models(
     """
     smallest_class = F.least(*(F.count_if(F.col("label") == label) for label in profile.classes))
     sizes = train.where(F.isnotnull(segment)).groupBy(segment).agg(smallest_class.alias("reviews"))
-    earned = sizes.where(F.col("reviews") >= min_reviews).select(F.col(segment).alias("_local"))
-    earned = broadcast_if_small(materialize(earned))
+    earned = materialize(sizes.where(F.col("reviews") >= min_reviews).select(segment))
+    earned = earned.withColumn("_local", F.col(segment))
+    size = table_bytes(earned)
 
     def with_model_key(reviews: DataFrame) -> DataFrame:
-        return reviews.join(earned, F.col(segment) == F.col("_local"), "left")
+        return look_up(reviews, earned, [segment], size=size)
 
     counts = materialize(count_words(with_model_key(train), profile, by=["_local"]))
     local = naive_bayes.fit(counts.where("_local IS NOT NULL"), profile, by=["_local"])
@@ -101,6 +102,6 @@ def compare_with_pooled_model(
         )
         for name, model in models.items()
     )
-    return join_groups(pooled, own.drop("total_reviews"), [segment]).select(
+    return join_groups(pooled, own.drop("total_reviews"), by=[segment]).select(
         segment, F.col("total_reviews").alias("test_reviews"), "own_accuracy", "pooled_accuracy"
     )

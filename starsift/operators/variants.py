@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions import measures, sql
 from starsift.operators.counting import IS_MARK, labelled, scored_terms
-from starsift.operators.lookup import WordWeights, row_bytes
+from starsift.operators.lookup import row_bytes
 from starsift.operators.profiles import TIE_TOLERANCE, Profile
+from starsift.operators.weights import WordWeights
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.operators.corpus import explode_words
-from starsift.operators.counting import IS_MARK, count_words, labelled
-from starsift.operators.lookup import WordWeights, table_bytes
+from starsift.operators.counting import IS_MARK, count_words, count_words_only, labelled
+from starsift.operators.lookup import table_bytes
 from starsift.operators.profiles import PRESENCE, Profile
 from starsift.operators.ranking import leaders
+from starsift.operators.weights import WordWeights
 from starsift.sources.scratch import materialize
 
 # Sketches of one group are first merged in this many tasks, so that none has to merge them all.
@@ -29,7 +30,7 @@ def indicative_words(
         for label in profile.classes
     )
     candidates = (
-        _word_counts(reviews, profile)
+        count_words_only(reviews, profile)
         .selectExpr("word", f"inline(array({', '.join(sides)}))")
         .where(F.col("class_count") >= min_occurrences)
         .withColumn("count_ratio", F.expr("(class_count + 1) / (other_count + 1)"))
@@ -101,9 +102,9 @@ def unseen_word_rates(train: DataFrame, test: DataFrame, profile: Profile = PRES
     lower, upper = profile.classes
     kinds = ["both", f"only_{lower}", f"only_{upper}", "neither"]
     seen_in = f"CASE 0 WHEN n_{upper} THEN '{kinds[1]}' WHEN n_{lower} THEN '{kinds[2]}' END"
-    known = _word_counts(train, profile).selectExpr("word", f"nvl({seen_in}, 'both') AS seen_in")
+    known = count_words_only(train, profile).selectExpr("word", f"nvl({seen_in}, 'both') AS seen_in")
     words = materialize(
-        _word_counts(test, profile).join(known, "word", "left").fillna("neither", ["seen_in"])
+        count_words_only(test, profile).join(known, "word", "left").fillna("neither", ["seen_in"])
     )
 
     # Words and occurrences follow from the vocabulary alone; only reviews need the text again.
@@ -137,7 +138,7 @@ def frequent_words(
     Counting is combined within each task, so exact counts cost less here than a sketch would. At
     most ``1 / min_share`` words per class pass the filter, and nothing has to be sorted.
     """
-    counts = materialize(_word_counts(reviews, profile))
+    counts = materialize(count_words_only(reviews, profile))
     sums = (f"sum(n_{label}) AS n_{label}" for label in profile.classes)
     totals = counts.selectExpr(f"struct({', '.join(sums)})").scalar()
     sides = (
@@ -178,7 +179,3 @@ def vocabulary_growth(
         F.hll_sketch_estimate("sketch").alias("month_words"),
         F.hll_sketch_estimate(so_far).alias("cumulative_words"),
     )
-
-
-def _word_counts(reviews: DataFrame, profile: Profile) -> DataFrame:
-    return count_words(reviews, replace(profile, keep_wordless=True)).where(f"NOT {IS_MARK}")

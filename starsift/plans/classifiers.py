@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators import linear, naive_bayes, reasons, segments
 from starsift.operators.changes import current_reviews
-from starsift.operators.counting import count_words, labelled
+from starsift.operators.counting import count_words_only, labelled
 from starsift.operators.profiles import FREQUENCY, PRESENCE, RATINGS
 from starsift.operators.self_training import self_train
 from starsift.plans.inputs import (
@@ -35,13 +35,13 @@ def priors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def class_word_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word occurrences per class in the training reviews."""
-    counts = count_words(training_reviews(spark, sf_dir), PRESENCE)
+    counts = count_words_only(training_reviews(spark, sf_dir), PRESENCE)
     return naive_bayes.class_word_totals(counts, PRESENCE)
 
 
 def vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact number of distinct training words."""
-    counts = count_words(training_reviews(spark, sf_dir), PRESENCE)
+    counts = count_words_only(training_reviews(spark, sf_dir), PRESENCE)
     return naive_bayes.vocabulary_size(counts, PRESENCE)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +75,9 @@ def stream_files(
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder as a stream."""
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder).rstrip("/"))
-    return stream_files(spark, f"{literal_folder}/{{{name}.parquet}}", name)
+    # It also takes a pattern that matches nothing, so a batch reader checks the path first.
+    read_table(spark, folder, name)
+    return stream_files(spark, table_path(folder, f"{{{name}}}"), name)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

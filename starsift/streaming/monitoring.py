@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions import measures
 from starsift.operators.changes import first_deliveries, matching_rows
 from starsift.operators.counting import add_up, labelled
+from starsift.operators.lookup import look_up
 from starsift.operators.naive_bayes import Model
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, Replace, TableStore, Write
@@ -41,7 +42,7 @@ def track_rating_accuracy(
 
     def matches(verdicts: DataFrame, given: DataFrame) -> DataFrame:
         return (
-            given.join(verdicts, "review_id")
+            look_up(given, verdicts, ["review_id"], how="inner")
             .where(F.col("rated_at").between(written, written + F.lit(max_gap)))
             .selectExpr(
                 "date(rated_at) AS rated_day",
@@ -59,12 +60,13 @@ def track_rating_accuracy(
         given = batch.where("rating_id IS NOT NULL").select(*_RATING)
         given = first_deliveries(given, ["rating_id"], old_ratings)
 
-        found = [matches(verdicts, given)]
-        if old_verdicts is not None:
-            found.append(matches(matching_rows(old_verdicts, given, ["review_id"]), given))
-            found.append(matches(verdicts, matching_rows(old_ratings, verdicts, ["review_id"])))
+        # A review has one verdict, so no old rating fetched here can meet an old verdict again.
+        found = matches(
+            _with_partners(verdicts, old_verdicts, given),
+            _with_partners(given, old_ratings, verdicts),
+        )
         so_far = store.read("daily_accuracy").drop("accuracy_percentage")
-        daily = add_up(so_far, *found, keys=["rated_day"]).withColumn(
+        daily = add_up(so_far, found, keys=["rated_day"]).withColumn(
             "accuracy_percentage", measures.percentage(F.col("correct"), F.col("ratings"))
         )
         return [
@@ -79,3 +81,11 @@ def track_rating_accuracy(
         usable.select(*_RATING), allowMissingColumns=True
     )
     return start_stream(events, store, writes_for, interval)
+
+
+def _with_partners(new: DataFrame, old: DataFrame | None, other_side: DataFrame) -> DataFrame:
+    """One side's new rows, and those of its old rows that the other side's new rows need."""
+    if old is None:
+        return new
+    wanted = other_side.select("review_id").distinct()
+    return new.unionByName(materialize(matching_rows(old, wanted, ["review_id"])))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators import tpch
 from starsift.operators.counting import add_up
-from starsift.operators.lookup import broadcast_if_small
+from starsift.operators.lookup import broadcast_if_small, table_bytes
 from starsift.session import temporary_settings
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Replace, TableStore, Write
@@ -57,11 +57,12 @@ def track_local_supplier_volume(
 ) -> StreamingQuery:
     """Keep the table ``local_supplier_volume`` equal to query 5 over the lines so far.
 
-    Orders are matched with their customers once, before the stream starts. The lines are joined as
-    a batch job, since a stateful stream would lose adaptive execution and its handling of skew.
+    Orders are matched with their customers once, before the stream starts. Each micro-batch is
+    joined as a batch job, so that the join can be chosen by that batch's size and hot keys.
     """
     trade = tpch.local_trade(tables, region, start)
-    trade = trade._replace(orders=broadcast_if_small(materialize(trade.orders)))
+    orders = materialize(trade.orders)
+    trade = trade._replace(orders=orders, orders_size=table_bytes(orders))
     store.ensure({"local_supplier_volume": "n_name string, revenue double"})
 
     def writes_for(batch: DataFrame) -> list[Write]:

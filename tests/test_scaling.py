@@ -1,12 +1,14 @@
 """The shape of the plans that decides whether they still work on a very large corpus."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from starsift import FREQUENCY, PRESENCE, bag_of_words, train
 from starsift.operators import tpch
 from starsift.operators.counting import count_words
-from starsift.operators.lookup import BROADCAST_SETTING, WordWeights, broadcast_if_small
+from starsift.operators.lookup import BROADCAST_SETTING, broadcast_if_small, look_up
 from starsift.plans.inputs import order_tables
 from starsift.plans.tpch import REPORT_YEAR
 from starsift.sources.scratch import materialize
@@ -15,13 +17,12 @@ from tests.support import assert_same_rows, frame, plan_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
-# Lets a few kilobytes count as the skew that takes hundreds of megabytes by default.
-EAGER_SKEW_HANDLING = {
+# Leaves the spreading of hot keys to the library alone, and each partition in a task of its own.
+PLAIN_SHUFFLES = {
     **NO_AUTOMATIC_BROADCAST,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    BROADCAST_SETTING: 0,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.shuffle.partitions": 32,
 }
 
 
@@ -30,6 +31,11 @@ def reviews(spark, tiny_folder):
     return read_table(spark, tiny_folder, "review_train")
 
 
+def largest_task_share(rows):
+    tasks = Counter(row[-1] for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
 def test_training_reads_only_label_and_text_and_reads_them_once(reviews):
     plan = plan_of(count_words(reviews, PRESENCE))
     assert plan.count("FileScan") == plan.count("regexp_extract_all") == 1
@@ -43,28 +49,44 @@ def test_scoring_with_a_small_model_shuffles_only_one_row_per_review(configure,
     assert plan.count("hashpartitioning") == plan.count("hashpartitioning(review_id") == 1
 
 
+@pytest.mark.parametrize("limit", [0, 5000, 50_000])
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(configure, reviews, limit):
+    # Made up: a word that training never saw is in every scored review.
+    scored = reviews.withColumn("text", F.concat_ws(" ", "text", F.lit("zzqq")))
+    expected = train(reviews, FREQUENCY).predict(scored).collect()
+    configure({**PLAIN_SHUFFLES, BROADCAST_SETTING: limit})
+    assert_same_rows(train(reviews, FREQUENCY).predict(scored), expected)
+
+
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [(0, "SortMergeJoin"), (50_000, "ShuffledHashJoin"), (500_000, "BroadcastHashJoin")],
+)
+def test_the_join_follows_the_size_of_the_table(spark, configure, limit, join):
+    configure({**NO_AUTOMATIC_BROADCAST, BROADCAST_SETTING: limit})
+    plan = plan_of(look_up(spark.range(5000), spark.range(1000).selectExpr("id", "-id"), ["id"]))
+    assert join in plan and "_lane" not in plan
+
+
+def test_a_few_rows_fetch_their_part_of_a_large_table_without_shuffling_it(spark, configure):
+    configure({**NO_AUTOMATIC_BROADCAST, BROADCAST_SETTING: 1000})
+    joined = look_up(spark.range(-1, 2), spark.range(5000).selectExpr("id", "id + 7"), ["id"])
+    assert_same_rows(joined, [(-1, None), (0, 7), (1, 8)])
+    assert "hashpartitioning" not in plan_of(joined)
+    assert look_up(spark.range(0), spark.range(5000), ["id"]).collect() == []
+
+
 @pytest.mark.parametrize(
-    ("limit", "join"), [(0, "SortMergeJoin"), (5000, "SortMergeJoin"), (50_000, "ShuffledHashJoin")]
+    ("hot", "role"), [("7", "on"), ("-1", "on"), ("NULL", "on"), ("NULL", "by")]
 )
-def test_a_model_too_large_to_broadcast_gives_the_same_scores(configure, reviews, limit, join):
-    expected = train(reviews, FREQUENCY).predict(reviews).collect()
-    configure({BROADCAST_SETTING: limit})
-    predictions = train(reviews, FREQUENCY).predict(reviews)
-    plan = plan_of(predictions)
-    assert plan.count("regexp_extract_all") == plan.count(join) == 1
-    assert_same_rows(predictions, expected)
-
-
-def test_a_word_that_is_common_only_in_the_scored_text_is_split_over_tasks(spark, configure):
-    configure({BROADCAST_SETTING: 0, **EAGER_SKEW_HANDLING})
-    table = frame(spark, [("hot", 1, 2.0), ("other", 9, 1.0)], "word string, uses bigint, w double")
-    terms = spark.range(0, 40_000, 1, 8).withColumn(
-        "word", F.expr("IF(id % 3 = 0, 'hot', concat('w', id))")
-    )
-    sums = WordWeights(materialize(table), {"w": 0.5}, size=1).sum_over(terms)
-    total = sums.agg(F.sum("w"))
-    assert_same_rows(total, [(13_334 * 2.0 + 26_666 * 0.5,)])
-    assert "skew=true" in plan_of(total)
+def test_a_key_with_a_third_of_the_rows_is_dealt_out(spark, configure, hot, role):
+    rows = spark.range(0, 30_000, 1, 32).selectExpr("id", f"IF(id % 3 = 0, {hot}, id % 999) AS key")
+    table = spark.range(900).selectExpr("int(nullif(id, 1)) AS key", "-id AS value")
+    expected = look_up(rows, table, **{role: ["key"]}).collect()
+    configure(PLAIN_SHUFFLES)
+    joined = look_up(rows, table, **{role: ["key"]})
+    assert_same_rows(joined, expected)
+    assert largest_task_share(joined) < 0.1
 
 
 def test_a_table_is_broadcast_only_within_the_limit(spark, configure):
@@ -98,16 +120,14 @@ def test_large_orders_are_joined_without_moving_orders_or_customers(spark, confi
     assert "hashpartitioning" not in plan and "TakeOrderedAndProject" in plan
 
 
-def test_an_order_and_a_supplier_with_half_the_lines_are_split_over_tasks(
-    spark, configure, typical_folder
-):
+def test_an_order_with_half_the_lines_is_split_over_tasks(spark, configure, typical_folder):
     tables = order_tables(spark, typical_folder)
     hot = tpch.local_trade(tables, start=REPORT_YEAR).lines(tables["lineitem"]).first()
     keys = ("l_orderkey", "l_suppkey")
     skewed = {key: F.expr(f"IF(l_quantity > 25, {hot[key]}, {key})") for key in keys}
-    tables["lineitem"] = materialize(tables["lineitem"].withColumns(skewed).repartition(8))
+    tables["lineitem"] = materialize(tables["lineitem"].withColumns(skewed).repartition(32))
     expected = tpch.local_supplier_volume(tables, start=REPORT_YEAR).collect()
-    configure({BROADCAST_SETTING: 0, **EAGER_SKEW_HANDLING})
-    result = tpch.local_supplier_volume(tables, start=REPORT_YEAR)
-    assert_same_rows(result, expected)
-    assert all(f"(skew=true) [{key}" in plan_of(result) for key in keys)
+    configure({**PLAIN_SHUFFLES, "spark.sql.files.minPartitionNum": 32})
+    assert_same_rows(tpch.local_supplier_volume(tables, start=REPORT_YEAR), expected)
+    lines = tpch.local_trade(tables, start=REPORT_YEAR).lines(tables["lineitem"])
+    assert largest_task_share(lines) < 0.25

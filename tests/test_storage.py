@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starsift.sources import scratch
 from starsift.sources.store import Append, MissingTableError, Replace, TableStore
-from starsift.sources.tables import MissingColumnError, fingerprint, read_reviews
+from starsift.sources.tables import MissingColumnError, fingerprint, read_reviews, stream_table
+from starsift.streaming.sink import start_stream
 from tests.support import assert_same_rows, frame, write_file
 
 
@@ -120,3 +121,20 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     second = fingerprint(spark, str(tmp_path))
     write_file(tmp_path / "day=2" / "b.parquet", [])
     assert len({first, second, fingerprint(spark, str(tmp_path))}) == 3
+
+
+def test_a_table_of_several_files_streams_each_row_once(spark, tmp_path, store):
+    folder = tmp_path / "my tables"
+    for key in (1, 2):
+        write_file(folder / "supplier.parquet" / f"{key}.parquet", [(key, 0)], "supplier")
+    write_file(folder / "supplier.parquet.old", [(3, 0)], "supplier")
+    stream = stream_table(spark, str(folder), "supplier")
+    start_stream(stream, store, lambda batch: [Append("t", batch)]).awaitTermination()
+    assert_same_rows(store.read("t"), [(1, 0), (2, 0)])
+
+
+@pytest.mark.parametrize(("folder", "table"), [("plain", "nation"), ("batch [1]", "supplier")])
+def test_a_stream_refuses_a_path_that_a_batch_read_cannot_find(spark, tmp_path, folder, table):
+    write_file(tmp_path / folder / "supplier.parquet", [(1, 0)], "supplier")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path / folder), table)
