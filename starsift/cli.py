@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import models
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         command(build_session(), **options).show(rows, truncate=80)
-    except (MissingColumnError, MissingTableError) as error:
+    except (AnalysisException, MissingColumnError, MissingTableError) as error:
         print(f"starsift: {error}", file=sys.stderr)
         return 1
     return 0

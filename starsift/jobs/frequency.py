@@ -34,10 +34,8 @@ def landed_reviews(store: TableStore) -> list[DataFrame]:
 def combine_reviews(store: TableStore, train: DataFrame, test: DataFrame) -> DataFrame:
     """Start the table ``combined`` afresh, append both inputs under their tags, and return it."""
     store.create({"combined": COMBINED_SCHEMA})
-    store.commit(
-        Append("combined", tag_reviews(train, "train")),
-        Append("combined", tag_reviews(test, "test")),
-    )
+    for mode, reviews in zip(MODES, (train, test)):
+        store.commit(Append("combined", tag_reviews(reviews, mode)))
     return store.read("combined")
 
 

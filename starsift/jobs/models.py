@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import asdict
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +20,14 @@ from starsift.sources.tables import read_reviews
 MODEL_TABLES = ("priors", "class_word_totals", "vocabulary_size", "word_likelihoods")
 
 
-def save_model(model: Model, store: TableStore, notes: Mapping[str, Any] | None = None) -> None:
+def save_model(model: Model, store: TableStore, source: str | None = None) -> None:
     """Replace the four model tables at once, noting the profile with its stopwords and floor."""
     store.commit(
-        Replace("priors", model.priors()),
-        Replace("class_word_totals", model.class_word_totals()),
-        Replace("vocabulary_size", model.vocabulary_size()),
-        Replace("word_likelihoods", model.word_likelihoods()),
-        notes={"profile": asdict(model.profile), "model_by": model.by, "model_source": None}
-        | dict(notes or {}),
+        Replace("priors", model.priors(), source),
+        Replace("class_word_totals", model.class_word_totals(), source),
+        Replace("vocabulary_size", model.vocabulary_size(), source),
+        Replace("word_likelihoods", model.word_likelihoods(), source),
+        notes={"profile": asdict(model.profile), "model_by": model.by},
     )
 
 

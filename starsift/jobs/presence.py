@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs.models import load_model, save_model
+from starsift.jobs.models import MODEL_TABLES, load_model, save_model
 from starsift.operators import corpus, naive_bayes
 from starsift.operators.evaluation import accuracy
 from starsift.operators.naive_bayes import Model
@@ -20,9 +20,9 @@ STAGES = ("model", "scores", "predictions")
 class PresenceJob:
     """Trains on one Parquet input, predicts another, and keeps every step as a table.
 
-    Each stage is committed together with a stamp of the input files and the profile it came from.
-    A resumed run reuses a stage only if that stamp is still right, so it takes neither a
-    half-written table nor one from other inputs.
+    Each table is committed with a stamp of the input files and the profile it came from. A resumed
+    run reuses a table only if that stamp is still right, so it takes neither a half-written table
+    nor one from other inputs.
     """
 
     def __init__(
@@ -35,12 +35,12 @@ class PresenceJob:
     ):
         self.store = TableStore(spark, output)
         self._profile = profile
-        paths = dict(zip(corpus.MODES, (train_path, test_path)))
-        inputs = {mode: read_reviews(spark, path) for mode, path in paths.items()}
-        self._reviews = {m: corpus.prepare_reviews(rows, profile) for m, rows in inputs.items()}
-        trained = _stamp(profile, fingerprint(spark, train_path))
-        scored = _stamp(trained, fingerprint(spark, test_path))
-        self._stamps = {"model": trained, "scores": scored, "predictions": scored}
+        self._reviews = {
+            mode: corpus.prepare_reviews(read_reviews(spark, path), profile)
+            for mode, path in zip(corpus.MODES, (train_path, test_path))
+        }
+        self._model_source = _stamp(profile, fingerprint(spark, train_path))
+        self._scores_source = _stamp(self._model_source, fingerprint(spark, test_path))
         self._model: Model | None = None
 
     def register_views(self) -> None:
@@ -56,12 +56,16 @@ class PresenceJob:
 
     def run(self, resume: bool = False, until: str = STAGES[-1]) -> list[str]:
         """Build the stages up to ``until``, all anew unless ``resume``. Returns those it built."""
-        builders = {"model": self._train, "scores": self._score, "predictions": self._decide}
+        stages = {
+            "model": (self._train, self._model_source, MODEL_TABLES),
+            "scores": (self._score, self._scores_source, ["scores"]),
+            "predictions": (self._decide, self._scores_source, ["predictions"]),
+        }
         built = []
         for stage in STAGES[: STAGES.index(until) + 1]:
-            note = f"{stage}_source"
-            if built or not resume or self.store.notes.get(note) != self._stamps[stage]:
-                builders[stage]({note: self._stamps[stage]})
+            build, source, tables = stages[stage]
+            if not (resume and self.store.made_from(source, *tables)):
+                build()
                 built.append(stage)
         return built
 
@@ -69,20 +73,20 @@ class PresenceJob:
         """The stored ``review_id, actual_score, predicted_score``."""
         return self.store.read("predictions")
 
-    def _train(self, notes: dict[str, str]) -> None:
+    def _train(self) -> None:
         self._model = naive_bayes.train(self._reviews["train"], self._profile)
-        save_model(self._model, self.store, notes)
+        save_model(self._model, self.store, self._model_source)
 
-    def _score(self, notes: dict[str, str]) -> None:
+    def _score(self) -> None:
         model = self._model or load_model(self.store)
         test = self._reviews["test"].withColumnRenamed("label", "actual_score")
         scores = model.score(test, keep=["review_id", "actual_score"]).drop("scored_words")
-        self.store.commit(Replace("scores", scores), notes=notes)
+        self.store.commit(Replace("scores", scores, self._scores_source))
 
-    def _decide(self, notes: dict[str, str]) -> None:
+    def _decide(self) -> None:
         verdict = naive_bayes.winner(self._profile).alias("predicted_score")
         predictions = self.store.read("scores").select("review_id", "actual_score", verdict)
-        self.store.commit(Replace("predictions", predictions), notes=notes)
+        self.store.commit(Replace("predictions", predictions, self._scores_source))
 
 
 def run_presence_job(

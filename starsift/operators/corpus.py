@@ -11,15 +11,29 @@ from pyspark.sql import functions as F
 from starsift.functions import text
 from starsift.functions.text import STOPWORDS
 from starsift.operators.counting import labelled
+from starsift.operators.lookup import look_up
 from starsift.operators.profiles import PRESENCE, Profile
-from starsift.operators.ranking import number_rows
+from starsift.operators.ranking import number_rows, running_totals
 
 MODES = ("train", "test")
 
 
 def with_review_ids(reviews: DataFrame) -> DataFrame:
-    """Number the reviews from 1 as ``review_id``, unless they have that key already."""
-    return reviews if "review_id" in reviews.columns else number_rows(reviews, "review_id")
+    """Give the reviews a ``review_id`` from 1 up, unless they have one.
+
+    Reviews that know their ``source_file`` and ``source_row`` are numbered by those, which copies
+    no text and gives the same ids in every run. All others are numbered without gaps and stored.
+    """
+    if "review_id" in reviews.columns:
+        return reviews
+    if "source_row" not in reviews.columns:
+        return number_rows(reviews, "review_id")
+    files = reviews.groupBy("source_file").agg(F.expr("max(source_row) + 1 AS span"))
+    starts = running_totals(files, F.col("source_file"), ["span"]).selectExpr(
+        "source_file", "span_so_far - span + 1 AS first_id"
+    )
+    placed = look_up(reviews, starts, ["source_file"])
+    return placed.withColumn("review_id", F.expr("first_id + source_row")).drop("first_id")
 
 
 def prepare_reviews(reviews: DataFrame, profile: Profile = PRESENCE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.counting import add_up, count_words
+from starsift.operators.lookup import broadcast_if_small, table_bytes
 from starsift.operators.naive_bayes import Model, fit, score_columns
 from starsift.operators.profiles import FREQUENCY, Profile
 from starsift.sources.scratch import materialize
@@ -26,10 +27,12 @@ def self_train(
     """
     base = materialize(count_words(rated, profile))
     pool = materialize(unrated.select("review_id", "text"))
+    labels_size = table_bytes(pool.select("review_id"), further_columns=1)
     ranked = F.sort_array(F.array(*score_columns(profile)), asc=False)
     model = fit(base, profile)
     for _ in range(passes):
         sure = model.predict(pool).where(ranked[0] - ranked[1] >= min_lead)
-        selected = pool.join(sure.selectExpr("review_id", "predicted_score AS label"), "review_id")
+        labels = sure.selectExpr("review_id", "predicted_score AS label")
+        selected = pool.join(broadcast_if_small(labels, labels_size), "review_id")
         model = fit(materialize(add_up(base, count_words(selected, profile))), profile)
     return model

@@ -9,7 +9,7 @@ from starsift.operators import corpus
 from starsift.operators.landing import file_quality
 from starsift.plans.inputs import review_paths
 from starsift.sources.store import TableStore
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_table, spread
 
 
 def review_files_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def landing_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def landing_file_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repeats and broken records per staged file, to trace bad data back to its delivery."""
-    return file_quality(read_table(spark, sf_dir, "review_landing"))
+    return file_quality(spread(read_table(spark, sf_dir, "review_landing")))
 
 
 def landing_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:

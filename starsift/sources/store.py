@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import time
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
@@ -22,16 +22,20 @@ from starsift.sources.filesystem import Location, OwnLocation
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import literal_table
 
+# This many appends are packed into one folder, that many of those again, and so on.
+PACK_EVERY = 16
+
 
 class MissingTableError(LookupError):
     """A table that was asked for has never been committed, or is gone."""
 
 
 class Replace(NamedTuple):
-    """Make ``rows`` the whole content of ``table``."""
+    """Make ``rows`` the whole content of ``table``. ``source`` may say what they were made from."""
 
     table: str
     rows: DataFrame
+    source: str | None = None
 
 
 class Append(NamedTuple):
@@ -44,6 +48,13 @@ class Append(NamedTuple):
 Write = Replace | Append
 
 
+class _Table(NamedTuple):
+    schema: str
+    parts: Sequence[str] = ()
+    writes: int = 0
+    source: str | None = None
+
+
 class TableStore:
     """The tables under one folder, as of the last commit when it was opened or made through it.
 
@@ -60,11 +71,10 @@ class TableStore:
         self._retired: deque[tuple[float, OwnLocation]] = deque()
         self._log = self.root / "_commits"
         commits = [name for name in self._log.names() if name.endswith(".json")]
-        self._state = (
-            json.loads((self._log / commits[-1]).read_text())
-            if commits
-            else {"version": 0, "tables": {}, "notes": {}}
-        )
+        last = json.loads((self._log / commits[-1]).read_text()) if commits else {}
+        self._version = last.get("version", 0)
+        self._tables = {name: _Table(**table) for name, table in last.get("tables", {}).items()}
+        self.notes: Mapping[str, Any] = last.get("notes", {})
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> TableStore:
@@ -72,18 +82,13 @@ class TableStore:
         return cls(spark, scratch_path(spark, "tables"))
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
-
-    @property
-    def notes(self) -> Mapping[str, Any]:
-        """The values saved with the commits so far."""
-        return self._state["notes"]
+        return table in self._tables
 
     def paths(self, table: str) -> list[str]:
         """The Parquet folders that make up a table now. Any engine can read them."""
         if table not in self:
             raise MissingTableError(f"there is no table {table!r} in {self.root.path}")
-        return [f"{self.root.path}/{part}" for part in self._state["tables"][table]["parts"]]
+        return [f"{self.root.path}/{part}" for part in self._tables[table].parts]
 
     def require(self, *tables: str) -> None:
         """Raise ``MissingTableError`` unless each table is committed and its folders are there."""
@@ -91,10 +96,18 @@ class TableStore:
             if not all(Location(self.spark, path).exists() for path in self.paths(table)):
                 raise MissingTableError(f"table {table!r} in {self.root.path} has lost its files")
 
+    def made_from(self, source: str, *tables: str) -> bool:
+        """Whether all these tables are there, and were last written from ``source``."""
+        try:
+            self.require(*tables)
+        except MissingTableError:
+            return False
+        return all(self._tables[table].source == source for table in tables)
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later commits do not change the result."""
         paths = self.paths(table)
-        schema = self._state["tables"][table]["schema"]
+        schema = self._tables[table].schema
         if not paths:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -105,12 +118,12 @@ class TableStore:
 
     def register_views(self, prefix: str = "") -> None:
         """Offer every table to SQL as the temporary view ``<prefix><table>``."""
-        for table in self._state["tables"]:
+        for table in self._tables:
             self.read(table).createOrReplaceTempView(prefix + table)
 
     def create(self, schemas: Mapping[str, str | StructType]) -> None:
         """Create empty tables, replacing any of the same names."""
-        self._publish({table: _empty_entry(schema) for table, schema in schemas.items()}, {})
+        self._publish({table: _Table(_ddl(schema)) for table, schema in schemas.items()}, {})
 
     def ensure(self, schemas: Mapping[str, str | StructType]) -> None:
         """Create those of the tables that do not exist yet."""
@@ -118,52 +131,57 @@ class TableStore:
             self.create(missing)
 
     def commit(self, *writes: Write, notes: Mapping[str, Any] | None = None) -> None:
-        """Run the writes side by side, then make all of them and the notes visible at once."""
-        folders = [(self.root / write.table).new_folder("part") for write in writes]
-        changed: dict[str, dict] = {}
-        frames = []
-        for write, folder in zip(writes, folders):
-            rows, entry = write.rows, {**self._state["tables"], **changed}.get(write.table)
-            if entry and isinstance(write, Append):
-                rows = _fit_columns(write, StructType.fromDDL(entry["schema"]))
-            else:
-                entry = _empty_entry(rows.schema)
-            part = folder.path.removeprefix(self.root.path + "/")
-            changed[write.table] = {**entry, "parts": [*entry["parts"], part]}
-            frames.append(rows)
-
+        """Write several tables side by side, then make them and the notes visible at once."""
+        if len({write.table for write in writes}) < len(writes):
+            raise ValueError("a commit can write each table only once")
+        in_callers_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(rows.write.parquet), folder.path)
-                for rows, folder in zip(frames, folders)
-            ]
-        for job in running:
-            job.result()
-        self._written.update({folder.path: folder for folder in folders})
-        self._publish(changed, notes or {})
+            running = {w.table: pool.submit(in_callers_job_group(self._write), w) for w in writes}
+        self._publish({table: job.result() for table, job in running.items()}, notes or {})
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the owner to clear while no job runs."""
         return [
             path
-            for table in self._state["tables"]
+            for table in self._tables
             for name in (self.root / table).names()
             if (path := f"{self.root.path}/{table}/{name}") not in self.paths(table)
         ]
 
-    def _publish(self, tables: Mapping[str, dict], notes: Mapping[str, Any]) -> None:
-        version = self._state["version"] + 1
-        state = json.dumps(
-            {
-                "version": version,
-                "tables": {**self._state["tables"], **tables},
-                "notes": {**self.notes, **notes},
-            }
-        )
-        commit_file = self._log.new_file(f"{version:012d}.json", state)
-        self._state = json.loads(state)
-
-        in_use = {path for table in self._state["tables"] for path in self.paths(table)}
+    def _write(self, write: Write) -> _Table:
+        if isinstance(write, Replace):
+            table, rows = _Table(_ddl(write.rows.schema), source=write.source), write.rows
+        else:
+            table, rows = self._prepare_append(write)
+        folder = (self.root / write.table).new_folder("part")
+        rows.write.parquet(folder.path)
+        self._written[folder.path] = folder
+        part = folder.path.removeprefix(f"{self.root.path}/")
+        return table._replace(parts=[*table.parts, part], writes=table.writes + 1)
+
+    def _prepare_append(self, write: Append) -> tuple[_Table, DataFrame]:
+        """The parts that stay, and the rows of the new one, which now and then takes in others."""
+        table = self._tables.get(write.table) or _Table(_ddl(write.rows.schema))
+        schema = StructType.fromDDL(table.schema)
+        if set(write.rows.columns) != set(schema.names):
+            raise ValueError(f"cannot append {write.rows.columns} to {write.table}{schema.names}")
+        rows, staying, number = write.rows.to(schema), len(table.parts), table.writes + 1
+        while number % PACK_EVERY == 0:
+            staying, number = staying - (PACK_EVERY - 1), number // PACK_EVERY
+        if staying < len(table.parts):
+            packed = self.paths(write.table)[staying:]
+            rows = rows.union(self.spark.read.schema(schema).parquet(*packed))
+        return table._replace(parts=table.parts[:staying], source=None), rows
+
+    def _publish(self, changed: Mapping[str, _Table], notes: Mapping[str, Any]) -> None:
+        version, tables = self._version + 1, {**self._tables, **changed}
+        notes = {**self.notes, **notes}
+        listed = {name: table._asdict() for name, table in tables.items()}
+        content = json.dumps({"version": version, "tables": listed, "notes": notes})
+        commit_file = self._log.new_file(f"{version:012d}.json", content)
+        self._version, self._tables, self.notes = version, tables, notes
+
+        in_use = {path for table in tables for path in self.paths(table)}
         now = time.monotonic()
         self._retired.extend((now, self._written.pop(path)) for path in set(self._written) - in_use)
         self._written[commit_file.path] = commit_file
@@ -171,14 +189,5 @@ class TableStore:
             self._retired.popleft()[1].remove()
 
 
-def _empty_entry(schema: str | StructType) -> dict:
-    ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-    return {"schema": ddl, "parts": []}
-
-
-def _fit_columns(write: Append, schema: StructType) -> DataFrame:
-    if set(write.rows.columns) != set(schema.names):
-        raise ValueError(
-            f"cannot append columns {write.rows.columns} to {write.table!r} with {schema.names}"
-        )
-    return write.rows.to(schema)
+def _ddl(schema: str | StructType) -> str:
+    return schema if isinstance(schema, str) else schema.toNullable().toDDL()

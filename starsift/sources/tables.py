@@ -38,13 +38,18 @@ def read_reviews(
     """Whichever of ``review_id``, ``label`` and ``text`` the Parquet files at ``path`` have.
 
     A declared schema turns a missing column into nulls without a word, so the files' own columns
-    are checked against ``required`` first. Labels may be stored in 32 or 64 bits.
+    are checked against ``required`` first. Labels may be stored in 32 or 64 bits. Rows without a
+    ``review_id`` get their ``source_file`` and ``source_row`` in its place.
     """
     files = spark.read.parquet(path)
     require_columns(files, required, path)
     found = files.columns
     schema = ", ".join(f"{n} {kind}" for n, kind in REVIEW_FILE_COLUMNS.items() if n in found)
     reviews = spark.read.schema(schema).parquet(path)
+    if "review_id" not in found:
+        reviews = reviews.selectExpr(
+            "*", "_metadata.file_path AS source_file", "_metadata.row_index AS source_row"
+        )
     if "label" in found:
         reviews = reviews.withColumn("label", F.col("label").try_cast("int"))
     return spread(reviews)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starsift.operators.corpus import with_review_ids
 from starsift.sources import scratch
 from starsift.sources.store import Append, MissingTableError, Replace, TableStore
 from starsift.sources.tables import MissingColumnError, fingerprint, read_reviews, stream_table
@@ -34,15 +35,31 @@ def test_replacing_leaves_earlier_reads_alone(spark, store):
 def test_appending_goes_by_column_name(spark, store):
     store.create({"t": "a bigint, b string"})
     assert store.read("t").collect() == [] and store.get("t") is None
-    store.commit(
-        Append("t", frame(spark, [("x", 1)], "b string, a int")),
-        Append("t", frame(spark, [(2, "y")], "a bigint, b string")),
-    )
+    store.commit(Append("t", frame(spark, [("x", 1)], "b string, a int")))
+    store.commit(Append("t", frame(spark, [(2, "y")], "a bigint, b string")))
     assert_same_rows(reopened(store).read("t"), [(1, "x"), (2, "y")])
     with pytest.raises(ValueError, match="cannot append"):
         store.commit(Append("t", spark.range(1)))
 
 
+def test_appends_are_packed_as_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr("starsift.sources.store.PACK_EVERY", 3)
+    folders = []
+    for number in range(10):
+        reopened(store).commit(Append("t", spark.range(number, number + 1)))
+        folders.append(len(reopened(store).paths("t")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert ids(store, "t") == list(range(10))
+
+
+def test_a_table_forgets_its_source_with_any_other_write(spark, store):
+    for other in (Append, Replace):
+        store.commit(Replace("t", spark.range(1), source="first input"))
+        assert store.made_from("first input", "t") and not store.made_from("first input", "t", "u")
+        store.commit(other("t", spark.range(1)))
+        assert not reopened(store).made_from("first input", "t")
+
+
 def test_one_failed_write_keeps_the_whole_commit_out(spark, store):
     store.commit(Replace("a", spark.range(1)), notes={"step": 1})
     failing = spark.range(3).where(F.assert_true(F.col("id") < 2).isNull())
@@ -102,11 +119,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_review_files_may_have_wide_labels_and_no_key(spark, tmp_path):
     rows = [(4, "good"), (2**32, "huge")]
     path = write_file(tmp_path / "r.parquet", rows, "label bigint, text string")
-    reviews = read_reviews(spark, path)
+    reviews = read_reviews(spark, path).select("label", "text")
     assert reviews.dtypes == [("label", "int"), ("text", "string")]
     assert_same_rows(reviews, [(4, "good"), (None, "huge")])
 
 
+def test_keyless_files_are_numbered_in_the_order_of_their_names_and_rows(spark, tmp_path):
+    for name, texts in (("b", "xyz"), ("a", "vw"), ("aa", ""), ("c", "z")):
+        write_file(tmp_path / f"{name}.parquet", [(text,) for text in texts], "text string")
+    numbered = with_review_ids(read_reviews(spark, str(tmp_path), required=["text"]))
+    assert_same_rows(numbered.select("review_id", "text"), enumerate("vwxyzz", start=1))
+
+
 def test_a_review_file_without_text_is_refused(spark, tmp_path):
     path = write_file(tmp_path / "r.parquet", [(4, "good")], "label int, body string")
     with pytest.raises(MissingColumnError, match=r"r.parquet lacks \['text'\]"):

@@ -15,8 +15,8 @@ from starsift.operators.counting import REVIEW_MARK, count_words
 from tests.support import assert_same_rows, frame
 
 EXAMPLES = {
-    "WOW. This is a tiny test, with some punctuation! it's it' i": "wow tiny test some "
-    "punctuation it's",
+    "The SOUP was cold; we left.": "soup cold left",
+    "she's she' 'she": "she's",
     "Rock'n'roll isn't 'dead'": "rock'n'roll isn't dead",
     "x''y": "x y",
     "it’s café 5star": "s caf star",
