@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.changes import newer_revisions, signed_changes
-from starsift.operators.counting import add_up, class_counters, count_columns, count_words
+from starsift.operators.counting import class_counters, count_columns, count_words
 from starsift.operators.naive_bayes import Model, fit
 from starsift.operators.profiles import PRESENCE, Profile
+from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.store import Append, Replace, TableStore, Write
 
@@ -40,7 +41,7 @@ def merge_feed(store: TableStore, batch: DataFrame) -> None:
         counters = class_counters(profile, F.col("sign"))
         change = count_words(signed_changes(accepted, superseded), profile, counters=counters)
         in_use = " + ".join(count_columns(profile)) + " > 0"
-        counts = add_up(store.read("counts"), change).where(in_use)
+        counts = add_up(store.read("counts"), change, keys=["word"]).where(in_use)
         remember = Replace if history is None else Append
         store.commit(
             remember("versions", accepted),

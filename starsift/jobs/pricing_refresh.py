@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import tpch
-from starsift.operators.counting import add_up
+from starsift.operators.totals import add_up
 from starsift.sources.store import Replace, TableStore
 
 

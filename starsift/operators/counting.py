@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import sql, text
 from starsift.operators.profiles import Profile
+from starsift.operators.totals import add_up
 
 # With both brackets and a space, it can equal no word, word pair, hash bucket or text fragment.
 REVIEW_MARK = "<a review>"
@@ -80,13 +80,6 @@ def scored_terms(reviews: DataFrame, profile: Profile) -> DataFrame:
     return _terms_by_review(reviews, profile, mark, profile.repeats_in_scoring)
 
 
-def add_up(*tables: DataFrame | None, keys: Sequence[str] = ("word",)) -> DataFrame:
-    """Sum all other columns of the tables by ``keys``. ``None`` stands for an empty table."""
-    stacked = reduce(DataFrame.unionByName, (table for table in tables if table is not None))
-    sums = (F.sum(name).alias(name) for name in stacked.columns if name not in keys)
-    return stacked.groupBy(*keys).agg(*sums)
-
-
 def _terms_by_review(
     reviews: DataFrame, profile: Profile, mark: Column, repeats: bool
 ) -> DataFrame:

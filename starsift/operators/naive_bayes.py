@@ -28,6 +28,7 @@ from starsift.operators.counting import (
 )
 from starsift.operators.lookup import look_up, row_bytes
 from starsift.operators.profiles import TIE_TOLERANCE, Profile
+from starsift.operators.totals import add_up
 from starsift.operators.weights import WordWeights
 from starsift.sources.scratch import materialize
 
@@ -169,18 +170,24 @@ def train_together(reviews: DataFrame, profiles: Sequence[Profile]) -> list[Mode
 
 def fit(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> Model:
     """The model of a count table, which is read several times and so should be a stored one."""
-    size = F.coalesce(F.sum(row_bytes(counts, further_columns=1)), F.lit(0)).alias("size")
+    size = F.coalesce(F.sum(row_bytes(counts, further_columns=1)), F.lit(0)).alias("_bytes")
     if not by:
         totals = counts.agg(size, *_totals(profile)).first().asDict()
         table = counts.selectExpr("*", *(f"{n or 0}L AS {name}" for name, n in totals.items()))
-        return Model(profile, with_probabilities(table, profile), totals["size"])
+        return Model(profile, with_probabilities(table, profile), totals["_bytes"])
 
     groups = materialize(counts.groupBy(*by).agg(size, *_totals(profile)))
-    model_size, groups_size = groups.agg(F.sum("size"), F.sum(row_bytes(groups))).first()
+    model_size, groups_size = groups.agg(F.sum("_bytes"), F.sum(row_bytes(groups))).first()
     table = look_up(counts, groups, by=by, size=groups_size or 0)
     return Model(profile, with_probabilities(table, profile, by), model_size or 0, tuple(by))
 
 
+def fit_sum(*parts: DataFrame, profile: Profile) -> Model:
+    """One model from all rows of several count tables, whatever groups they were counted in."""
+    counts = (part.select("word", *count_columns(profile)) for part in parts)
+    return fit(materialize(add_up(*counts, keys=["word"])), profile)
+
+
 def with_probabilities(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> DataFrame:
     """A model table from counts that carry ``reviews``, ``v`` and each ``words_<label>``."""
     probabilities = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators import naive_bayes
-from starsift.operators.counting import add_up, count_words, labelled
+from starsift.operators.counting import count_words, labelled
 from starsift.operators.evaluation import accuracy
 from starsift.operators.lookup import join_groups, look_up, table_bytes
 from starsift.operators.profiles import FREQUENCY, Profile
@@ -73,7 +73,7 @@ def predict_with_local_models(
 
     counts = materialize(count_words(with_model_key(train), profile, by=["_local"]))
     local = naive_bayes.fit(counts.where("_local IS NOT NULL"), profile, by=["_local"])
-    overall = naive_bayes.fit(materialize(add_up(counts.drop("_local"))), profile)
+    overall = naive_bayes.fit_sum(counts, profile=profile)
 
     test = with_model_key(test).withColumn("is_local", F.isnotnull("_local"))
     keep = ["review_id", "is_local"]
@@ -93,7 +93,7 @@ def compare_with_pooled_model(
     counts = materialize(count_words(reviews.where("data_mode = 'train'"), profile, by=[segment]))
     models = {
         "own": naive_bayes.fit(counts, profile, by=[segment]),
-        "pooled": naive_bayes.fit(materialize(add_up(counts.drop(segment))), profile),
+        "pooled": naive_bayes.fit_sum(counts, profile=profile),
     }
     test = with_row_ids(reviews.where("data_mode = 'test'"), "_row")
     own, pooled = (

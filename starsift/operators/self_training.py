@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.counting import add_up, count_words
+from starsift.operators.counting import count_words
 from starsift.operators.lookup import broadcast_if_small, table_bytes
-from starsift.operators.naive_bayes import Model, fit, score_columns
+from starsift.operators.naive_bayes import Model, fit, fit_sum, score_columns
 from starsift.operators.profiles import FREQUENCY, Profile
 from starsift.sources.scratch import materialize
 
@@ -34,5 +34,5 @@ def self_train(
         sure = model.predict(pool).where(ranked[0] - ranked[1] >= min_lead)
         labels = sure.selectExpr("review_id", "predicted_score AS label")
         selected = pool.join(broadcast_if_small(labels, labels_size), "review_id")
-        model = fit(materialize(add_up(base, count_words(selected, profile))), profile)
+        model = fit_sum(base, count_words(selected, profile), profile=profile)
     return model

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starsift.functions import text
 from starsift.operators.corpus import explode_words
 from starsift.operators.counting import IS_MARK, count_words, count_words_only, labelled
-from starsift.operators.lookup import table_bytes
+from starsift.operators.lookup import look_up, table_bytes
 from starsift.operators.profiles import PRESENCE, Profile
 from starsift.operators.ranking import leaders
 from starsift.operators.weights import WordWeights
@@ -63,46 +63,45 @@ def chi_square(reviews: DataFrame, profile: Profile = PRESENCE) -> DataFrame:
     )
 
 
-def polarity_drift(
-    reviews: DataFrame, min_z: float = 3.0, profile: Profile = PRESENCE
-) -> DataFrame:
-    """Words whose leaning between the two classes moved from one year of ``posted_at`` to the next.
+def rising_words(reviews: DataFrame, min_z: float = 4.0, profile: Profile = PRESENCE) -> DataFrame:
+    """Words that a ``year`` of ``posted_at`` uses far more than the year before, such as new slang.
 
-    ``log_odds`` compares a word's rate in the upper class with that in the lower, counting it once
-    per review and adding one half. ``drift_z`` is the change in standard errors; words are listed
-    where it reaches ``min_z`` either way. Many of them mean that an old model is going stale.
+    ``rise_z`` is the rise in the share of reviews that hold the word, in standard errors. A listed
+    word whose ``positive_share`` is near 0 or 1 is evidence that an older model lacks.
     """
     lower, upper = profile.classes
     dated = reviews.where("posted_at IS NOT NULL").withColumn("year", F.year("posted_at"))
     once_per_review = replace(profile, repeats_in_training=False, keep_wordless=True)
-    counts = materialize(count_words(dated, once_per_review, by=["year"]))
-    log_ratio = f"ln((n_{upper} + 0.5D) / (n_{lower} + 0.5D))"
-    one_per_year = counts.where(IS_MARK).selectExpr("year", f"{log_ratio} AS base")
-    leanings = counts.where(f"NOT {IS_MARK}").join(F.broadcast(one_per_year), "year")
-    yearly = leanings.selectExpr(
-        "word",
-        "year",
-        f"{log_ratio} - base AS log_odds",
-        f"1 / (n_{upper} + 0.5D) + 1 / (n_{lower} + 0.5D) AS variance",
+    counts = count_words(dated, once_per_review, by=["year"]).selectExpr(
+        "word", "year", f"n_{lower} + n_{upper} AS reviews", f"n_{upper} AS positives"
+    )
+    year_before = Window.partitionBy("word").orderBy("year").rangeBetween(-1, -1)
+    previous = F.zeroifnull(F.sum("reviews").over(year_before))
+    yearly = materialize(counts.withColumn("previous_reviews", previous))
+
+    years = yearly.where(IS_MARK).selectExpr("year", "reviews AS n", "previous_reviews AS m")
+    shares = look_up(yearly.where(f"NOT {IS_MARK}"), years, ["year"]).selectExpr(
+        "*",
+        "reviews / n - try_divide(previous_reviews, m) AS rise",
+        "(reviews + previous_reviews) / (n + m) AS pooled",
     )
-    before = F.lag(F.struct("year", "log_odds", "variance"))
-    steps = yearly.withColumn("before", before.over(Window.partitionBy("word").orderBy("year")))
-    changes = steps.where("before.year = year - 1").selectExpr(
+    tested = shares.selectExpr(
         "word",
         "year",
-        "before.log_odds AS previous_log_odds",
-        "log_odds",
-        "(log_odds - before.log_odds) / sqrt(variance + before.variance) AS drift_z",
+        "previous_reviews",
+        "reviews",
+        "positives / reviews AS positive_share",
+        "try_divide(rise, sqrt(pooled * (1 - pooled) * (1 / n + try_divide(1, m)))) AS rise_z",
     )
-    return changes.where(F.abs("drift_z") >= min_z)
+    return tested.where(F.col("rise_z") >= min_z)
 
 
 def unseen_word_rates(train: DataFrame, test: DataFrame, profile: Profile = PRESENCE) -> DataFrame:
     """How much of each test label's text was ``seen_in`` both, one or neither training class."""
     lower, upper = profile.classes
     kinds = ["both", f"only_{lower}", f"only_{upper}", "neither"]
-    seen_in = f"CASE 0 WHEN n_{upper} THEN '{kinds[1]}' WHEN n_{lower} THEN '{kinds[2]}' END"
-    known = count_words_only(train, profile).selectExpr("word", f"nvl({seen_in}, 'both') AS seen_in")
+    seen_in = f"IF(n_{upper} = 0, 'only_{lower}', IF(n_{lower} = 0, 'only_{upper}', 'both'))"
+    known = count_words_only(train, profile).selectExpr("word", f"{seen_in} AS seen_in")
     words = materialize(
         count_words_only(test, profile).join(known, "word", "left").fillna("neither", ["seen_in"])
     )

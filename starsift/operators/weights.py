@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import sql
-from starsift.operators.counting import add_up
 from starsift.operators.lookup import broadcast_limit, join_groups, look_up, row_bytes
+from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 
 

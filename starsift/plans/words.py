@@ -54,9 +54,9 @@ def word_chi_square(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vocabulary.chi_square(training_reviews(spark, sf_dir))
 
 
-def word_polarity_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words that moved between praise and blame from one year to the next."""
-    return vocabulary.polarity_drift(training_reviews(spark, sf_dir))
+def rising_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that came into use from one year to the next, which an older model cannot weigh."""
+    return vocabulary.rising_words(training_reviews(spark, sf_dir))
 
 
 def unseen_word_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -43,23 +43,23 @@ WORD_CHI_SQUARE = f"""
                  (SELECT count(*) FROM review_train WHERE label = 4) - b AS d
           FROM ({BAG_OF_WORDS}) GROUP BY word)"""
 
-POLARITY_DRIFT = f"""
+RISING_WORDS = f"""
     WITH dated AS (
         SELECT year(posted_at)::INT AS year, label, list_distinct({PRESENCE_WORDS}) AS words
         FROM review_train WHERE label IN (0, 4)),
-    years AS (
-        SELECT year, count(*) FILTER (label = 0) + 0.5 AS all_0,
-               count(*) FILTER (label = 4) + 0.5 AS all_4
-        FROM dated GROUP BY year),
-    leanings AS (
-        SELECT word, year, count(*) FILTER (label = 0) + 0.5 AS n0,
-               count(*) FILTER (label = 4) + 0.5 AS n4, ln((n4 / all_4) / (n0 / all_0)) AS log_odds
-        FROM (SELECT year, label, unnest(words) AS word FROM dated) JOIN years USING (year)
-        GROUP BY word, year, all_0, all_4)
-    SELECT b.word, b.year, a.log_odds AS previous_log_odds, b.log_odds,
-           (b.log_odds - a.log_odds) / sqrt(1 / a.n0 + 1 / a.n4 + 1 / b.n0 + 1 / b.n4) AS drift_z
-    FROM leanings a JOIN leanings b ON b.word = a.word AND b.year = a.year + 1
-    WHERE abs(drift_z) >= 3"""
+    years AS (SELECT year, count(*) AS total FROM dated GROUP BY year),
+    uses AS (
+        SELECT word, year, count(*) AS n, avg((label = 4)::INT) AS share
+        FROM (SELECT year, label, unnest(words) AS word FROM dated) GROUP BY ALL)
+    SELECT * EXCLUDE pooled FROM (
+        SELECT b.word, b.year, coalesce(a.n, 0) AS previous_reviews, b.n AS reviews,
+               b.share AS positive_share,
+               (reviews + previous_reviews) / (y.total + x.total) AS pooled,
+               (reviews / y.total - previous_reviews / x.total)
+                   / nullif(sqrt(pooled * (1 - pooled) * (1 / y.total + 1 / x.total)), 0) AS rise_z
+        FROM uses b JOIN years y ON y.year = b.year JOIN years x ON x.year = b.year - 1
+        LEFT JOIN uses a ON a.word = b.word AND a.year = x.year)
+    WHERE rise_z >= 4"""
 
 UNSEEN_WORD_RATES = f"""
     WITH seen AS (

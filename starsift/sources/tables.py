@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from starsift.sources.schemas import REVIEW_FILE_COLUMNS, SCHEMAS
 
+# As a limit on the bytes of a batch: take all files that are waiting.
+WHOLE_BACKLOG = 2**62
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job cannot do without."""
@@ -67,22 +70,27 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, table: str, max_files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving under ``path``, under the declared schema of ``table``."""
+    """The Parquet files arriving under ``path``, under the declared schema of ``table``.
+
+    A batch takes at least one file and, by default, about a gigabyte per core at most, so that a
+    large backlog is committed step by step.
+    """
+    most = max_batch_bytes or 2**30 * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", most)
     # By default Spark would skip a file that is moved in with a timestamp over a week old.
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None
+) -> DataFrame:
     """One table of a data folder as a stream."""
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     # It also takes a pattern that matches nothing, so a batch reader checks the path first.
     read_table(spark, folder, name)
-    return stream_files(spark, table_path(folder, f"{{{name}}}"), name)
+    return stream_files(spark, table_path(folder, f"{{{name}}}"), name, max_batch_bytes)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

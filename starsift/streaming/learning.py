@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.backtest import fit_walk_forward
 from starsift.operators.changes import first_deliveries
-from starsift.operators.counting import add_up, count_columns, count_words, labelled
-from starsift.operators.naive_bayes import Model, fit, score_columns
+from starsift.operators.counting import count_columns, count_words, labelled
+from starsift.operators.naive_bayes import Model, fit_sum, score_columns
 from starsift.operators.profiles import FREQUENCY, PRESENCE, Profile
+from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
@@ -32,10 +33,10 @@ def track_word_counts(
 
     Counts add up, so a batch usually writes only its own words and not the whole vocabulary.
     """
-    if "counts" not in store:
-        nothing = store.spark.range(0).selectExpr("0 AS label", "'' AS text")
-        empty = count_words(nothing, profile)
-        store.commit(Replace("counts", empty), notes={"profile": asdict(profile)})
+    columns = ", ".join(f"{name} bigint" for name in count_columns(profile))
+    store.ensure({"counts": f"word string, {columns}"})
+    if "profile" not in store.notes:
+        store.commit(notes={"profile": asdict(profile)})
     elif Profile(**store.notes["profile"]) != profile:
         raise ValueError(f"the counts in {store.root.path} were made under another profile")
 
@@ -43,7 +44,7 @@ def track_word_counts(
         counts = count_words(batch, profile)
         if len(store.paths("counts")) < FOLD_EVERY:
             return [Append("counts", counts)]
-        return [Replace("counts", add_up(store.read("counts"), counts))]
+        return [Replace("counts", add_up(store.read("counts"), counts, keys=["word"]))]
 
     texts = labelled(reviews, profile).select("label", "text")
     return start_stream(texts, store, writes_for, interval)
@@ -51,8 +52,7 @@ def track_word_counts(
 
 def current_model(store: TableStore) -> Model:
     """The model of all that either learning stream has stored so far."""
-    counts = materialize(add_up(store.read("counts").drop("day")))
-    return fit(counts, Profile(**store.notes["profile"]))
+    return fit_sum(store.read("counts"), profile=Profile(**store.notes["profile"]))
 
 
 def seed_online_model(store: TableStore, reviews: DataFrame, profile: Profile = FREQUENCY) -> None:

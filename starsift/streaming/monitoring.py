@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions import measures
 from starsift.operators.changes import first_deliveries, matching_rows
-from starsift.operators.counting import add_up, labelled
+from starsift.operators.counting import labelled
 from starsift.operators.lookup import look_up
 from starsift.operators.naive_bayes import Model
+from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
@@ -80,7 +81,7 @@ def track_rating_accuracy(
     events = originals.select(*_REVIEW).unionByName(
         usable.select(*_RATING), allowMissingColumns=True
     )
-    return start_stream(events, store, writes_for, interval)
+    return start_stream(events, store, writes_for, interval, rules=max_gap)
 
 
 def _with_partners(new: DataFrame, old: DataFrame | None, other_side: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators import tpch
-from starsift.operators.counting import add_up
 from starsift.operators.lookup import broadcast_if_small, table_bytes
+from starsift.operators.totals import add_up
 from starsift.session import temporary_settings
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Replace, TableStore, Write
@@ -44,7 +44,7 @@ def track_pricing_summary(
     def writes_for(whole_report: DataFrame) -> list[Write]:
         return [Replace("pricing_summary", whole_report)]
 
-    return start_stream(report, store, writes_for, interval, output_mode="complete")
+    return start_stream(report, store, writes_for, interval, "complete", rules=shipped_by)
 
 
 def track_local_supplier_volume(
@@ -70,7 +70,7 @@ def track_local_supplier_volume(
         return [Replace("local_supplier_volume", totals)]
 
     lines = lineitem.select("l_orderkey", "l_suppkey", "l_extendedprice", "l_discount")
-    return start_stream(lines, store, writes_for, interval)
+    return start_stream(lines, store, writes_for, interval, rules=(region, start))
 
 
 def track_large_orders(
@@ -106,4 +106,4 @@ def track_large_orders(
     spark = store.spark
     settings = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
     with temporary_settings(spark, settings):
-        return start_stream(candidates, store, writes_for, interval, output_mode="update")
+        return start_stream(candidates, store, writes_for, interval, "update", rules=quantity)

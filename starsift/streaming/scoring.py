@@ -18,9 +18,9 @@ from starsift.operators.changes import (
     newer_revisions,
     signed_changes,
 )
-from starsift.operators.counting import add_up
 from starsift.operators.naive_bayes import Model, score_columns
 from starsift.operators.profiles import NEGATIVE, POSITIVE
+from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
@@ -82,7 +82,7 @@ def track_hourly_sentiment(
             Append("seen_versions", new.select(*VERSION_KEY)),
         ]
 
-    return start_stream(judged, store, writes_for, interval)
+    return start_stream(judged, store, writes_for, interval, rules=max_delay)
 
 
 def track_venue_sentiment(

@@ -17,6 +17,7 @@ def start_stream(
     writes_for: Callable[[DataFrame], Sequence[Write]],
     interval: str | None = None,
     output_mode: str = "append",
+    rules: object = None,
 ) -> StreamingQuery:
     """Commit the writes for each micro-batch, together with the batch's number.
 
@@ -24,8 +25,12 @@ def start_stream(
     skipped; if not, none of its writes are visible and it is applied afresh.
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it ends once
-    it has caught up, and the next start goes on from there.
+    it has caught up, and the next start goes on from there. That start must have the same
+    ``rules``, the job's parameters, since totals made under different ones cannot be added.
     """
+    stated = repr(rules)
+    if store.notes.get("rules", stated) != stated:
+        raise ValueError(f"{store.root.path} was built with {store.notes['rules']}, not {stated}")
 
     def apply(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get("last_batch", -1):
@@ -33,7 +38,7 @@ def start_stream(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
-            store.commit(*writes_for(batch), notes={"last_batch": number})
+            store.commit(*writes_for(batch), notes={"last_batch": number, "rules": stated})
 
     progress = store.root / "_progress"
     if "last_batch" in store.notes and not progress.exists():

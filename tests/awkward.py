@@ -39,7 +39,7 @@ def tables() -> dict[str, list[tuple]]:
     draw = random.Random(11)
     feed = _feed(draw)
     return {
-        "review_train": _reviews(draw, 260) + _changing_slang(),
+        "review_train": _reviews(draw, 260) + _new_slang(),
         "review_test": _reviews(draw, 90),
         "tagged_reviews": _tagged(draw),
         "review_landing": _landing(draw),
@@ -69,9 +69,9 @@ def _reviews(draw: random.Random, count: int) -> list[tuple]:
     ]
 
 
-def _changing_slang() -> list[tuple]:
-    """A word that is blame in one year and praise in the next."""
-    uses = [(0, "wicked", 2020), (4, "good", 2020), (4, "wicked", 2021), (0, "bad", 2021)] * 12
+def _new_slang() -> list[tuple]:
+    """Words that are unknown in one year and common in the next."""
+    uses = [(0, "bad", 2020), (4, "good", 2020), (4, "wicked", 2021), (0, "naff", 2021)] * 14
     return [
         (1000 + index, label, text, None, datetime(year, 6, 1))
         for index, (label, text, year) in enumerate(uses)

@@ -24,7 +24,7 @@ class Inbox:
     def __init__(self, spark, folder, table):
         self.folder, self.table, self.files = folder / table, table, 0
         self.folder.mkdir()
-        self.stream = stream_files(spark, str(self.folder), table, max_files_per_batch=1)
+        self.stream = stream_files(spark, str(self.folder), table, max_batch_bytes=1)
 
     def deliver(self, rows):
         self.files += 1
@@ -163,6 +163,8 @@ def test_local_supplier_volume(spark, arrivals, store, awkward_folder):
     )
     revenue = store.read("local_supplier_volume")
     assert_matches_sql(revenue, awkward_folder, tpch_sql.LOCAL_SUPPLIER_VOLUME)
+    with pytest.raises(ValueError, match="was built with .'ASIA'"):
+        orders.track_local_supplier_volume(lines, tables, store, "AMERICA", REPORT_YEAR)
 
 
 def test_large_orders(spark, arrivals, store, awkward_folder):
