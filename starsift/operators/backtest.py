@@ -21,7 +21,8 @@ from starsift.sources.scratch import materialize
 def fit_walk_forward(counts: DataFrame, profile: Profile, period: str) -> Model:
     """A model per ``period`` of a count table, made from the counts of all earlier periods.
 
-    Every word to be scored needs a row in its period, if only with counts of zero.
+    Every word to be scored needs a row in its period, if only with counts of zero. Counts with a
+    null period come before all others and get no model of their own.
     """
     columns = count_columns(profile)
     # A word has one row per period, so even the commonest fills a window no longer than a calendar.
@@ -47,9 +48,10 @@ def fit_walk_forward(counts: DataFrame, profile: Profile, period: str) -> Model:
     )
     periods = running_totals(additions, F.col(period), counts=list(added))
     totals = periods.selectExpr(period, *(f"{name}_so_far - {name} AS {name}" for name in added))
-    size, totals_size = periods.agg(F.sum("size"), F.sum(row_bytes(totals))).first()
+    is_dated = F.isnotnull(period)
+    size, totals_size = periods.where(is_dated).agg(F.sum("size"), F.sum(row_bytes(totals))).first()
 
-    table = look_up(history, totals, [period], size=totals_size or 0)
+    table = look_up(history.where(is_dated), totals, [period], size=totals_size or 0)
     return Model(profile, with_probabilities(table, profile, [period]), size or 0, (period,))
 
 

@@ -40,7 +40,7 @@ def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
         return []
     days = (last - first).days + 1
     starts = sorted({first + timedelta(days=days * index // count) for index in range(count)})
-    reached = [F.col("received_at") >= start for start in starts]
+    reached = [F.expr(f"received_at >= DATE '{start}'") for start in starts]
     return [feed.where(own & ~later) for own, later in pairwise([*reached, F.lit(False)])]
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,9 +21,6 @@ from starsift.streaming.sink import start_stream
 # Batches append their own counts; after this many, all parts are summed into one.
 FOLD_EVERY = 16
 
-# The day under which counts are kept once no review can come before them any more.
-_SETTLED = date(1600, 1, 1)
-
 
 def track_word_counts(
     reviews: DataFrame, store: TableStore, profile: Profile = PRESENCE, interval: str | None = None
@@ -58,7 +54,7 @@ def current_model(store: TableStore) -> Model:
 def seed_online_model(store: TableStore, reviews: DataFrame, profile: Profile = FREQUENCY) -> None:
     """Store the counts that ``score_then_learn`` starts from, unless there are counts already."""
     if "counts" not in store:
-        counts = count_words(reviews, profile).withColumn("day", F.lit(_SETTLED))
+        counts = count_words(reviews, profile).withColumn("day", F.lit(None).cast("date"))
         store.commit(Replace("counts", counts), notes={"profile": asdict(profile)})
 
 
@@ -79,20 +75,17 @@ def score_then_learn(
     def writes_for(batch: DataFrame) -> list[Write]:
         stored = store.read("counts")
         new = first_deliveries(batch, ["review_id"], store.get("seen_reviews"))
-        new = new.withColumn("day", F.greatest("day", F.lit(_open_day(stored))))
+        new = new.withColumn("day", F.greatest("day", _open_day(stored)))
 
         # Unrated reviews add counts of zero, which gives their words a row in their day's model.
         added = count_words(new, profile, ["day"], labelled_only=False)
         counts = materialize(add_up(stored, added, keys=["day", "word"]))
         predictions = fit_walk_forward(counts, profile, "day").predict(new)
 
-        day = F.when(F.col("day") == _open_day(counts), F.col("day")).otherwise(_SETTLED)
-        in_use = " + ".join(count_columns(profile)) + " > 0"
-        folded = add_up(counts.withColumn("day", day), keys=["day", "word"])
         return [
             Append("predictions", predictions.drop("day", "scored_words")),
             Append("seen_reviews", new.select("review_id")),
-            Replace("counts", folded.where(F.expr(in_use) | (F.col("day") != _SETTLED))),
+            Replace("counts", _close_earlier_days(counts, profile)),
         ]
 
     originals = feed.where("revision = 1 AND NOT is_deleted").selectExpr(
@@ -101,5 +94,13 @@ def score_then_learn(
     return start_stream(originals, store, writes_for, interval)
 
 
-def _open_day(counts: DataFrame) -> date:
-    return counts.agg(F.max("day")).first()[0] or _SETTLED
+def _open_day(counts: DataFrame) -> Column:
+    """The newest day of the counts as a constant; null before the first."""
+    return F.lit(counts.selectExpr("string(max(day))").first()[0]).cast("date")
+
+
+def _close_earlier_days(counts: DataFrame, profile: Profile) -> DataFrame:
+    """Sum all days but the newest under the null day, so that the table does not grow with time."""
+    day = F.when(F.col("day") == _open_day(counts), F.col("day"))
+    summed = add_up(counts.withColumn("day", day), keys=["day", "word"])
+    return summed.where(f"day IS NOT NULL OR {' + '.join(count_columns(profile))} > 0")

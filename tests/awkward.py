@@ -100,7 +100,8 @@ def _landing(draw: random.Random) -> list[tuple]:
 def _feed(draw: random.Random) -> list[tuple]:
     day = timedelta(hours=24)
     delays = [timedelta(seconds=3)] * 5 + [day, day + timedelta(microseconds=1), 3 * day, -day]
-    rows = []
+    extremes = (datetime(1, 1, 9), datetime(1582, 10, 10), datetime(9999, 12, 20))
+    rows = [(-at.year, 1, False, 4, "tasty ancient", 7, at, at) for at in extremes]
     for review_id in range(70):
         for revision in draw.sample(range(1, 5), draw.randint(1, 4)):
             changed = datetime(2025, 1, 12) + timedelta(minutes=draw.randrange(0, 10000, 30))
