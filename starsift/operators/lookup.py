@@ -6,6 +6,7 @@ says how much memory its copy may take on each executor.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -21,8 +22,13 @@ DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # Bytes that a broadcast hash table spends on each row besides its values.
 _ROW_OVERHEAD = 88
 
-# The sketch that finds hot keys sees every key with at least this share of the rows.
-_HOT_SHARE = 1 / 500
+# The most of a shuffled table that one task has to hold as a hash table.
+PARTITION_BYTES = 128 * 2**20
+
+_SLOTS_PER_TASK = 32
+
+# Any slot beyond the heaviest of this many holds too small a share of the rows to be worth salting.
+_MOST_HOT_SLOTS = 512
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -70,44 +76,47 @@ def look_up(
     by: Sequence[str] = (),
     how: str = "left",
     size: int | None = None,
-    origin: DataFrame | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, any share of which may have the same key, to a table with one row per key.
 
-    A table within the limit is broadcast. Otherwise both sides are shuffled, and each key that
-    would fill a partition by itself is salted: its rows are dealt out to all partitions, and its
-    one table row is copied to each.
+    A table within the limit is broadcast. Otherwise both sides are shuffled into partitions small
+    enough to hash, and a key that would fill a partition by itself is salted: its rows are dealt
+    out to several, and its one table row is copied to each of them.
 
     Args:
         on: Key columns of both sides.
         by: Further key columns, in which null matches null as it does when grouping.
         how: ``left``, ``inner`` or ``semi``.
         size: The bytes of ``table``, or a bound on them. Measured if not given.
-        origin: A cheaper DataFrame that has all the keys of ``rows``, to find hot keys in.
+        keys: Where ``rows`` is costly to compute twice, one or more of its key columns from a
+            cheaper source that has all their values.
     """
     size = table_bytes(table) if size is None else size
     limit = broadcast_limit(table.sparkSession)
     if size <= limit:
         return join_groups(rows, F.broadcast(table), on, by, how)
 
-    lanes = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = (rows if origin is None else origin).select(*by, *on)
-    digest = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in keys.dtypes))
-    keys_size, hot = _inspect_keys(keys, digest, lanes)
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(*by, *on) if keys is None else keys
+    keys_size, lanes = _inspect_keys(keys, tasks)
     if keys_size <= limit and not by:
         # Few rows against a large table, as in a micro-batch: fetch their part of it in place.
-        table = materialize(table.join(F.broadcast(keys), list(on), "semi"))
-        size = table_bytes(table)
-        if size <= limit:
+        table = materialize(table.join(F.broadcast(keys), keys.columns, "semi"))
+        if (size := table_bytes(table)) <= limit:
             return join_groups(rows, F.broadcast(table), on, by, how)
-    if hot:
-        copies = F.when(digest.isin(hot), lanes).otherwise(1)
-        rows = rows.withColumn("_lane", F.spark_partition_id() % copies)
-        table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), copies - 1)))
+
+    if lanes is not None:
+        rows = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+        table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         on = [*on, "_lane"]
-    # Hashing a partition of the table spares the rows a sort, but only sort-merge can spill.
-    table = table.hint("shuffle_hash" if size <= limit * lanes else "merge")
-    return join_groups(rows, table, on, by, how).drop("_lane")
+    if by:
+        # Nulls are equal inside a struct, and unlike a null-safe test this keeps the partitioning.
+        rows, table = (side.withColumn("_group", F.struct(*by)) for side in (rows, table))
+        table, on = table.drop(*by), [*on, "_group"]
+    partitions = max(tasks, math.ceil(size / PARTITION_BYTES))
+    table = table.repartition(partitions, *on).hint("shuffle_hash")
+    return rows.repartition(partitions, *on).join(table, list(on), how).drop("_lane", "_group")
 
 
 def join_groups(
@@ -128,11 +137,21 @@ def join_groups(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
-def _inspect_keys(keys: DataFrame, digest: Column, lanes: int) -> tuple[int, list[int]]:
-    """The bytes of all keys and the digests of the hot ones, from one pass without a shuffle."""
-    most = round(1 / _HOT_SHARE)
-    commonest = F.call_function("approx_top_k", digest, F.lit(most), F.lit(3 * most))
-    size, total, found = (
-        keys.coalesce(lanes).agg(F.sum(row_bytes(keys)), F.count("*"), commonest).first()
-    )
-    return size or 0, [key for key, count in found if count >= total * max(1 / lanes, _HOT_SHARE)]
+def _inspect_keys(keys: DataFrame, tasks: int) -> tuple[int, Column | None]:
+    """The bytes of all keys and, if any key is hot, how many lanes each key is dealt out to.
+
+    Load is summed by hash slot instead of by key, so that what is shuffled depends on the number
+    of tasks and not on the data. A hot key takes the few others of its slot along.
+    """
+    digest = F.hash(*(F.col(name).try_cast(kind) for name, kind in keys.dtypes))
+    slot = F.pmod(digest, _SLOTS_PER_TASK * tasks)
+    per_slot = keys.coalesce(tasks).groupBy(slot.alias("slot"))
+    loads = per_slot.agg(F.sum(row_bytes(keys)).alias("load"))
+    heaviest = f"slice(sort_array(collect_list(struct(load, slot)), false), 1, {_MOST_HOT_SLOTS})"
+    total, found = loads.selectExpr("coalesce(sum(load), 0)", heaviest).first()
+    # Lanes meet in a partition by chance, so there are four for each task's worth of rows.
+    hot = [(at, math.ceil(4 * load * tasks / total)) for load, at in found if load * tasks >= total]
+    if not hot:
+        return total, None
+    lanes = F.create_map(*(F.lit(number) for entry in hot for number in entry))
+    return total, F.coalesce(F.try_element_at(lanes, slot), F.lit(1))

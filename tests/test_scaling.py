@@ -58,14 +58,18 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(configure, reviews
     assert_same_rows(train(reviews, FREQUENCY).predict(scored), expected)
 
 
-@pytest.mark.parametrize(
-    ("limit", "join"),
-    [(0, "SortMergeJoin"), (50_000, "ShuffledHashJoin"), (500_000, "BroadcastHashJoin")],
-)
-def test_the_join_follows_the_size_of_the_table(spark, configure, limit, join):
-    configure({**NO_AUTOMATIC_BROADCAST, BROADCAST_SETTING: limit})
-    plan = plan_of(look_up(spark.range(5000), spark.range(1000).selectExpr("id", "-id"), ["id"]))
-    assert join in plan and "_lane" not in plan
+@pytest.mark.parametrize("role", ["on", "by"])
+def test_a_large_table_is_shuffled_once_into_partitions_that_fit(
+    spark, configure, monkeypatch, role
+):
+    configure({**NO_AUTOMATIC_BROADCAST, BROADCAST_SETTING: 50_000})
+    monkeypatch.setattr("starsift.operators.lookup.PARTITION_BYTES", 5000)
+    table = spark.range(1000).selectExpr("id", "-id")
+    joined = look_up(spark.range(5000), table, size=100_000, **{role: ["id"]})
+    plan = plan_of(joined)
+    assert plan.count("hashpartitioning") == plan.count(", 20), REPARTITION") == 2
+    assert "ShuffledHashJoin" in plan and "_lane" not in plan
+    assert_same_rows(joined, [(key, -key if key < 1000 else None) for key in range(5000)])
 
 
 def test_a_few_rows_fetch_their_part_of_a_large_table_without_shuffling_it(spark, configure):
