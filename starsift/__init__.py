@@ -8,6 +8,7 @@ from starsift.operators.naive_bayes import Model, train
 from starsift.operators.profiles import FREQUENCY, PRESENCE, Profile
 from starsift.operators.segments import train_and_predict
 from starsift.session import build_session
+from starsift.sources.scratch import scratch_scope
 from starsift.sources.store import TableStore
 
 __all__ = [
@@ -23,6 +24,7 @@ __all__ = [
     "load_model",
     "register_tokenizer",
     "save_model",
+    "scratch_scope",
     "tokenize",
     "train",
     "train_and_predict",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
+import logging
 import sys
+from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -53,6 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in ready_made_queries().items():
             print(f"{name:44}{inspect.getdoc(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("starsift").setLevel(logging.INFO)
     try:
         command(build_session(), **options).show(rows, truncate=80)
     except (AnalysisException, MissingColumnError, MissingTableError) as error:
@@ -77,12 +80,12 @@ def _show(spark: SparkSession, output: str, table: str) -> DataFrame:
     return TableStore(spark, output).read(table)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starsift", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable | None, purpose: str, *paths: str):
+    def add(name: str, command: Callable | None, purpose: str, *paths: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for path in paths:
@@ -100,9 +103,9 @@ def _parser() -> argparse.ArgumentParser:
     add("score", models.score_reviews, "use a stored model", "model_path", "reviews_path", "output")
 
     timing = add("benchmark", run_benchmark, "time TPC-H 1, 5 and 18", "data_folder", "output")
-    timing.add_argument("--scale-factor", type=float, default=argparse.SUPPRESS, help="to record")
+    timing.add_argument("--scale-factor", type=float, default=SUPPRESS, help="to record")
     timing.add_argument(
-        "--start", type=date.fromisoformat, default=argparse.SUPPRESS, help="first day of query 5"
+        "--start", type=date.fromisoformat, default=SUPPRESS, help="first day of query 5"
     )
 
     add("list", None, "list the ready-made queries")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from starsift.operators.profiles import PRESENCE, Profile
 from starsift.sources.store import Replace, TableStore
 from starsift.sources.tables import fingerprint, read_reviews
 
+_log = logging.getLogger(__name__)
+
 STAGES = ("model", "scores", "predictions")
 
 
@@ -64,9 +67,11 @@ class PresenceJob:
         built = []
         for stage in STAGES[: STAGES.index(until) + 1]:
             build, source, tables = stages[stage]
-            if not (resume and self.store.made_from(source, *tables)):
-                build()
-                built.append(stage)
+            if resume and self.store.made_from(source, *tables):
+                _log.info("reusing the stored %s", stage)
+                continue
+            build()
+            built.append(stage)
         return built
 
     def predictions(self) -> DataFrame:

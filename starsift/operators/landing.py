@@ -28,7 +28,8 @@ def check_records(raw: DataFrame) -> DataFrame:
     """Add ``data_mode, label, text, status`` to records with a ``file_name`` and JSON ``data``.
 
     The status is the first that applies of ``malformed`` (not exactly one JSON object),
-    ``no_label``, ``bad_label`` (no rating from 0 to 4) and ``ok``, which needs no text.
+    ``no_label``, ``bad_label`` (no rating from 0 to 4) and ``ok``, which needs no text. The raw
+    ``data`` is kept only where it will be quarantined.
     """
     record, given = F.col("_record"), F.col("_label")
     status = (
@@ -47,6 +48,7 @@ def check_records(raw: DataFrame) -> DataFrame:
         .withColumns({f"_{name}": records.field(record, name) for name in ("label", "text")})
         .withColumns(typed)
         .withColumn("status", status)
+        .withColumn("data", F.expr("IF(status = 'ok', NULL, data)"))
         .drop("_record", "_label", "_text")
     )
 

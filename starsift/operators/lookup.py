@@ -6,6 +6,7 @@ says how much memory its copy may take on each executor.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from starsift.functions import sql
 from starsift.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 BROADCAST_SETTING = "spark.starsift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
@@ -115,6 +118,7 @@ def look_up(
         rows, table = (side.withColumn("_group", F.struct(*by)) for side in (rows, table))
         table, on = table.drop(*by), [*on, "_group"]
     partitions = max(tasks, math.ceil(size / PARTITION_BYTES))
+    _log.info("shuffling a table of %d bytes into %d partitions by %s", size, partitions, on)
     table = table.repartition(partitions, *on).hint("shuffle_hash")
     return rows.repartition(partitions, *on).join(table, list(on), how).drop("_lane", "_group")
 

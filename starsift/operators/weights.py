@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +15,8 @@ from starsift.operators.lookup import broadcast_limit, join_groups, look_up, row
 from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WordWeights:
@@ -40,6 +43,7 @@ class WordWeights:
         """
         keys = [name for name in terms.columns if name != "word"]
         if self.size > broadcast_limit(self.table.sparkSession):
+            _log.info("weights of %d bytes: broadcasting only the common words", self.size)
             return self._sum_in_two_steps(terms, keys)
         return self._join_broadcast(terms, self.table).groupBy(*keys).agg(*self._sums())
 

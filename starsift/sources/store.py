@@ -8,6 +8,7 @@ tables intact, and the notes saved with a commit tell the next run where to go o
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections import deque
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,8 @@ from starsift.sources.filesystem import Location, OwnLocation
 from starsift.sources.scratch import scratch_path
 from starsift.sources.tables import literal_table
 
+_log = logging.getLogger(__name__)
+
 # This many appends are packed into one folder, that many of those again, and so on.
 PACK_EVERY = 16
 
@@ -69,9 +72,9 @@ class TableStore:
         self._retention_seconds = retention_seconds
         self._written: dict[str, OwnLocation] = {}
         self._retired: deque[tuple[float, OwnLocation]] = deque()
-        self._log = self.root / "_commits"
-        commits = [name for name in self._log.names() if name.endswith(".json")]
-        last = json.loads((self._log / commits[-1]).read_text()) if commits else {}
+        self._commits = self.root / "_commits"
+        commits = [name for name in self._commits.names() if name.endswith(".json")]
+        last = json.loads((self._commits / commits[-1]).read_text()) if commits else {}
         self._version = last.get("version", 0)
         self._tables = {name: _Table(**table) for name, table in last.get("tables", {}).items()}
         self.notes: Mapping[str, Any] = last.get("notes", {})
@@ -178,8 +181,9 @@ class TableStore:
         notes = {**self.notes, **notes}
         listed = {name: table._asdict() for name, table in tables.items()}
         content = json.dumps({"version": version, "tables": listed, "notes": notes})
-        commit_file = self._log.new_file(f"{version:012d}.json", content)
+        commit_file = self._commits.new_file(f"{version:012d}.json", content)
         self._version, self._tables, self.notes = version, tables, notes
+        _log.info("commit %d of %s wrote %s", version, self.root.path, list(changed))
 
         in_use = {path for table in tables for path in self.paths(table)}
         now = time.monotonic()

@@ -9,7 +9,6 @@ from starsift.operators import landing
 from starsift.operators.changes import first_deliveries
 from starsift.operators.counting import labelled
 from starsift.operators.profiles import FREQUENCY, Profile
-from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, TableStore, Write
 from starsift.streaming.sink import start_stream
 
@@ -35,7 +34,7 @@ def ingest_records(
         known = None
         if (tagged := store.get("tagged_reviews")) is not None:
             known = tagged.select("record_id").union(store.read("quarantine").select("record_id"))
-        checked = materialize(landing.check_records(first_deliveries(batch, ["record_id"], known)))
+        checked = first_deliveries(landing.check_records(batch), ["record_id"], known)
         usable = labelled(landing.accepted(checked), profile).where("data_mode IS NOT NULL")
         return [
             Append("tagged_reviews", usable.withColumnRenamed("text", "review")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.sources.scratch import scratch_scope
 from starsift.sources.store import TableStore, Write
 
+_log = logging.getLogger(__name__)
+
 
 def start_stream(
     stream: DataFrame,
@@ -34,6 +37,7 @@ def start_stream(
 
     def apply(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get("last_batch", -1):
+            _log.info("batch %d is already in %s", number, store.root.path)
             # A stateful stream saves its state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return

@@ -41,9 +41,12 @@ RECORDS = {
 
 
 def test_each_record_gets_its_fields_and_status(spark):
-    raw = frame(spark, [(1, "train_data/a", data) for data in RECORDS], "review_landing")
-    checked = landing.check_records(raw).select("data", "label", "text", "status")
-    assert_same_rows(checked, [(data, *outcome) for data, outcome in RECORDS.items()])
+    raw = frame(spark, [(key, "a", data) for key, data in enumerate(RECORDS)], "review_landing")
+    checked = landing.check_records(raw)
+    expected = [(key, *outcome) for key, outcome in enumerate(RECORDS.values())]
+    assert_same_rows(checked.select("record_id", "label", "text", "status"), expected)
+    broken = [(data, status) for data, (_, _, status) in RECORDS.items() if status != "ok"]
+    assert_same_rows(landing.rejected(checked).select("data", "status"), broken)
 
 
 def test_the_mode_comes_from_the_start_of_the_file_name(spark):
