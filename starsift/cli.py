@@ -8,15 +8,18 @@ import sys
 from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import models
-from starsift.jobs.benchmark import run_benchmark
+from starsift.jobs.benchmark import run_benchmark, run_scaling_sweep
 from starsift.jobs.frequency import run_frequency_job
 from starsift.jobs.landing import run_landing_job
 from starsift.jobs.presence import run_presence_job
+from starsift.jobs.upsert import upsert_predictions
 from starsift.operators.profiles import PROFILES
 from starsift.plans import (
     batch_jobs,
@@ -30,12 +33,33 @@ from starsift.plans import (
     words,
 )
 from starsift.session import build_session
+from starsift.sources.schemas import SCHEMAS
 from starsift.sources.store import MissingTableError, TableStore
-from starsift.sources.tables import MissingColumnError
+from starsift.sources.tables import MissingColumnError, fingerprint, stream_files
+from starsift.streaming import ingest, learning, orders, scoring
 
 _MODULES = (loading, words, classifiers, evaluation, tuning, venues, batch_jobs, streams, tpch)
 
 
+class _Stream(NamedTuple):
+    start: Callable
+    reads: str
+    keeps: str
+    needs_model: bool = False
+
+
+# The streams with one input; those with several are started from Python.
+_STREAMS = {
+    "ingest": _Stream(ingest.ingest_records, "review_landing", "tagged_reviews"),
+    "train": _Stream(learning.track_word_counts, "review_train", "counts"),
+    "score": _Stream(scoring.score_versions, "review_feed", "predictions", True),
+    "hours": _Stream(scoring.track_hourly_sentiment, "review_feed", "hourly_sentiment", True),
+    "venues": _Stream(scoring.track_venue_sentiment, "review_feed", "venue_sentiment", True),
+    "pricing": _Stream(orders.track_pricing_summary, "lineitem", "pricing_summary"),
+    "orders": _Stream(orders.track_large_orders, "lineitem", "large_orders"),
+}
+
+
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``starsift.plans``, by ``<module>.<function>``."""
     return {
@@ -68,6 +92,32 @@ def _train(spark: SparkSession, train_path: str, model_path: str, profile: str)
     return models.train_model(spark, train_path, model_path, PROFILES[profile]).read("priors")
 
 
+def _upsert(spark: SparkSession, model_path: str, load_path: str, output: str) -> DataFrame:
+    store, model = TableStore(spark, output), models.load_model(TableStore(spark, model_path))
+    load = spark.read.schema(SCHEMAS["review_feed"]).parquet(load_path)
+    upsert_predictions(store, model, load, name=fingerprint(spark, load_path))
+    return store.read("predictions")
+
+
+def _sweep(spark: SparkSession, output: str, scales: Sequence[tuple], **options) -> DataFrame:
+    return run_scaling_sweep(spark, dict(scales), output, **options)
+
+
+def _scale_and_folder(argument: str) -> tuple[float, str]:
+    scale_factor, folder = argument.split("=", 1)
+    return float(scale_factor), folder
+
+
+def _follow(
+    job: _Stream, spark: SparkSession, inbox: str, output: str, model_path: str = "", **options
+) -> DataFrame:
+    store = TableStore(spark, output)
+    if job.needs_model:
+        options["model"] = models.load_model(TableStore(spark, model_path))
+    job.start(stream_files(spark, inbox, job.reads), store=store, **options).awaitTermination()
+    return store.read(job.keeps)
+
+
 def _query(spark: SparkSession, name: str, data_folder: str, output: str | None) -> DataFrame:
     result = ready_made_queries()[name](spark, data_folder)
     if output is None:
@@ -101,12 +151,19 @@ def _parser() -> ArgumentParser:
     train = add("train", _train, "train and store a model", "train_path", "model_path")
     train.add_argument("--profile", choices=PROFILES, default="presence")
     add("score", models.score_reviews, "use a stored model", "model_path", "reviews_path", "output")
+    add("upsert", _upsert, "merge feed rows into predictions", "model_path", "load_path", "output")
 
     timing = add("benchmark", run_benchmark, "time TPC-H 1, 5 and 18", "data_folder", "output")
     timing.add_argument("--scale-factor", type=float, default=SUPPRESS, help="to record")
-    timing.add_argument(
-        "--start", type=date.fromisoformat, default=SUPPRESS, help="first day of query 5"
-    )
+    sweep = add("sweep", _sweep, "time them by data size and share of the cores", "output")
+    sweep.add_argument("scales", nargs="+", type=_scale_and_folder, metavar="SCALE=FOLDER")
+    for timed in (timing, sweep):
+        timed.add_argument("--start", type=date.fromisoformat, default=SUPPRESS, help="of query 5")
+
+    for name, job in _STREAMS.items():
+        paths = ("model_path", "inbox", "output") if job.needs_model else ("inbox", "output")
+        follow = add(f"stream-{name}", partial(_follow, job), f"keep {job.keeps} current", *paths)
+        follow.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
 
     add("list", None, "list the ready-made queries")
     query = add("query", _query, "run a ready-made query")

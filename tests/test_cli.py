@@ -2,8 +2,12 @@
 
 import pytest
 
+from starsift import TableStore
 from starsift.cli import main
+from starsift.plans import streams_sql
 from starsift.plans.inputs import review_paths
+from tests import awkward
+from tests.support import assert_matches_sql, write_file
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -29,3 +33,15 @@ def test_a_listed_query_can_be_written_out(spark, tiny_folder, tmp_path, capsys)
 def test_a_missing_model_ends_with_a_message(tiny_folder, tmp_path, capsys):
     assert main(["score", str(tmp_path), review_paths(tiny_folder)[1], str(tmp_path / "out")]) == 1
     assert "no table 'priors'" in capsys.readouterr().err
+
+
+def test_a_stored_model_follows_a_feed(spark, awkward_folder, tmp_path):
+    model, inbox, venues, table = (str(tmp_path / name) for name in ("m", "in", "venues", "table"))
+    write_file(tmp_path / "in" / "1.parquet", awkward.tables()["review_feed"], "review_feed")
+    assert main(["train", review_paths(awkward_folder)[0], model, "--profile", "frequency"]) == 0
+    assert main(["stream-venues", model, inbox, venues]) == 0
+    assert main(["upsert", model, inbox, table]) == 0
+    totals = TableStore(spark, venues).read("venue_sentiment")
+    assert_matches_sql(totals, awkward_folder, streams_sql.VENUE_SENTIMENT)
+    reviews = sum(row.negative_reviews + row.positive_reviews for row in totals.collect())
+    assert TableStore(spark, table).read("predictions").count() == reviews
