@@ -28,6 +28,7 @@ _ROW_OVERHEAD = 88
 # The most of a shuffled table that one task has to hold as a hash table.
 PARTITION_BYTES = 128 * 2**20
 
+# Hot keys are found by hash slot. At this many, salting copies about an eighth of a table at most.
 _SLOTS_PER_TASK = 32
 
 # Any slot beyond the heaviest of this many holds too small a share of the rows to be worth salting.

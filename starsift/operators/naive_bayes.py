@@ -26,7 +26,7 @@ from starsift.operators.counting import (
     labelled,
     scored_terms,
 )
-from starsift.operators.lookup import look_up, row_bytes
+from starsift.operators.lookup import broadcast_limit, look_up, row_bytes
 from starsift.operators.profiles import TIE_TOLERANCE, Profile
 from starsift.operators.totals import add_up
 from starsift.operators.weights import WordWeights
@@ -149,9 +149,8 @@ def train(reviews: DataFrame, profile: Profile, by: Sequence[str] = ()) -> Model
 
 def train_together(reviews: DataFrame, profiles: Sequence[Profile]) -> list[Model]:
     """Train several profiles in one pass. They may differ in stopwords and in how they score."""
-    if len({(p.classes, p.repeats_in_training) for p in profiles}) > 1 or any(
-        p.word_pairs or p.buckets for p in profiles
-    ):
+    ways_of_counting = {(profile.classes, profile.repeats_in_training) for profile in profiles}
+    if len(ways_of_counting) > 1 or any(p.word_pairs or p.buckets for p in profiles):
         raise ValueError("only profiles that count the same single words can share a pass")
     counters: dict[str, Column] = {}
     for index, profile in enumerate(profiles):
@@ -177,9 +176,13 @@ def fit(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> Model:
         return Model(profile, with_probabilities(table, profile), totals["_bytes"])
 
     groups = materialize(counts.groupBy(*by).agg(size, *_totals(profile)))
-    model_size, groups_size = groups.agg(F.sum("_bytes"), F.sum(row_bytes(groups))).first()
-    table = look_up(counts, groups, by=by, size=groups_size or 0)
-    return Model(profile, with_probabilities(table, profile, by), model_size or 0, tuple(by))
+    sizes = groups.agg(F.sum("_bytes"), F.sum(row_bytes(groups)))
+    model_size, groups_size = (size or 0 for size in sizes.first())
+    table = with_probabilities(look_up(counts, groups, by=by, size=groups_size), profile, by)
+    if groups_size > broadcast_limit(counts.sparkSession):
+        # Otherwise every use of the model would repeat the shuffle of that join.
+        table = materialize(table)
+    return Model(profile, table, model_size, tuple(by))
 
 
 def fit_sum(*parts: DataFrame, profile: Profile) -> Model:

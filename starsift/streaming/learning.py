@@ -81,7 +81,6 @@ def score_then_learn(
         added = count_words(new, profile, ["day"], labelled_only=False)
         counts = materialize(add_up(stored, added, keys=["day", "word"]))
         predictions = fit_walk_forward(counts, profile, "day").predict(new)
-
         return [
             Append("predictions", predictions.drop("day", "scored_words")),
             Append("seen_reviews", new.select("review_id")),
