@@ -23,11 +23,23 @@ class Location:
         """Whether anything is stored here."""
         return self._fs.exists(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
+    def make_folder(self) -> None:
+        """Create this folder and any missing ones above it."""
+        self._fs.mkdirs(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is missing."""
         entries = self._fs.listStatus(self._hadoop_path) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._hadoop_path)
@@ -40,12 +52,12 @@ class Location:
         """A folder in this one, under a name that nothing else can have."""
         return OwnLocation(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
 
-    def new_file(self, name: str, text: str) -> OwnLocation:
+    def new_file(self, name: str, content: str | bytes) -> OwnLocation:
         """Add a small file that appears whole or not at all. An existing one is never replaced."""
         draft = self / f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         target = self / name
@@ -63,5 +75,5 @@ class OwnLocation(Location):
 
     def remove_at_exit(self) -> None:
         """Create the folder now, and have it removed when the application ends."""
-        self._fs.mkdirs(self._hadoop_path)
+        self.make_folder()
         self._fs.deleteOnExit(self._hadoop_path)

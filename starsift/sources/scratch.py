@@ -28,6 +28,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return parent.new_folder(purpose).path
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the application ends, even inside a ``scratch_scope``."""
+    return _run_folder(spark, _shared_folder(spark)).new_folder(purpose).path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, once, and return the stored rows in place of its lineage."""
     spark = frame.sparkSession
