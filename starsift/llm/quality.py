@@ -49,11 +49,11 @@ class DivergenceRules:
 
     A histogram of fewer than ``min_chars`` characters or ``min_words`` words is not judged. Above
     that, a limit is widened by ``noise_margin`` times the divergence that chance alone gives a
-    sample of that size.
+    sample of that size. A text without any common word is about 0.35 from its language's words.
     """
 
     max_char_distance: float = 0.3
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.2
     min_chars: int = 200
     min_words: int = 80
     noise_margin: float = 1.5

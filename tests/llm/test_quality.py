@@ -111,7 +111,7 @@ def test_without_references_only_the_base_rules_apply(spark):
     assert all(row.kept != row.base_failed and row.char_distance is None for row in rows)
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, typical_folder):
+def test_verdicts_agree_with_the_labels(spark, typical_folder):
     judged = queries.quality(spark, typical_folder)
     assert not re.search("Python|Arrow|Pandas|Join", plan_of(judged))
     labelled = judged.join(spark.read.parquet(f"{typical_folder}/labels.parquet"), "doc_id")
