@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm import warc
 from starsift.llm.decontamination import find_contamination
+from starsift.llm.domains import train_domain_classifier
+from starsift.llm.language_model import score_texts, train_language_model
+from starsift.llm.mixing import Mixture, Recipe, fit_mixture
 from starsift.llm.near_duplicates import find_near_duplicates
+from starsift.llm.personal_data import PATTERN_KINDS, find_personal_data
 from starsift.llm.quality import fit_references, judge_quality
+from starsift.llm.repeats import remove_repeats
+from starsift.llm.tagger import train_tagger
+from starsift.llm.token_files import read_token_files, write_token_files
 from starsift.sources.filesystem import Location
+from starsift.sources.scratch import scratch_path, scratch_scope
 from starsift.sources.tables import table_path
 
+# The tokenizer's file in the folder that TOKENIZER_DIR names, and the id that ends a document.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
+
+# Less English than a crawl has, nothing toxic, and no document twice.
+RECIPE = Recipe({"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11, "toxic": 0}, size=0.7, max_rate=1)
+
 # Spark gives a table fewer tasks than there are cores if it has less than this for each.
 _BYTES_PER_CORE = 4 * 2**20
 
@@ -47,3 +65,87 @@ def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, against references from the corpus itself."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     return judge_quality(docs, fit_references(docs))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's passages of 50 words that occur twice, and its text without later copies."""
+    return remove_repeats(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place, length and checksum, as read back from token files."""
+    return token_checksums(spark.read.parquet(table_path(sf_dir, "documents")))
+
+
+def token_checksums(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write token files, by default into the scratch folder, and report what they hold."""
+    spark = docs.sparkSession
+    folder = folder or scratch_path(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(docs, folder, tokenizer, END_ID)
+    stored = read_token_files(spark, folder, as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's record, as read back from web archives that were written and then normalised."""
+    folder = scratch_path(spark, "archives")
+    with scratch_scope(spark):
+        pages = read_corpus_table(spark, sf_dir, "pages")
+        report = warc.normalise(warc.write_archives(pages, scratch_path(spark, "streams")), folder)
+        if damaged := report.where("damage IS NOT NULL").count():
+            raise OSError(f"{damaged} archives could not be read to their end")
+    records = warc.read_records(warc.read_index(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a model of six sevenths of them."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's domain posteriors, its rate in the mixture, and whether it is drawn."""
+    return labelled_mixture(read_corpus_table(spark, sf_dir, "documents"), sf_dir).rates()
+
+
+def labelled_mixture(docs: DataFrame, sf_dir: str, recipe: Recipe = RECIPE) -> Mixture:
+    """Fit ``docs`` to domains learned from a folder's labelled documents: toxic, or a language."""
+    corpus, labels = (
+        docs.sparkSession.read.parquet(table_path(sf_dir, name)) for name in ("documents", "labels")
+    )
+    labelled = labels.select("doc_id", "toxic").dropna().distinct()
+    labelled = labelled.join(corpus.select("doc_id", "lang").distinct(), "doc_id")
+    domains = labelled.selectExpr("doc_id", "if(toxic = 1, 'toxic', lang) AS domain")
+    return fit_mixture(docs, train_domain_classifier(corpus, domains), recipe)
+
+
+def personal_data_report(docs: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each document's counts and spans of personal data, with a tagger trained on ``examples``."""
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(docs, train_tagger(examples)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
