@@ -48,6 +48,12 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Rename this to a path that is not in use."""
+        self._fs.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{target.path} was written by someone else")
+
     def new_folder(self, prefix: str) -> OwnLocation:
         """A folder in this one, under a name that nothing else can have."""
         return OwnLocation(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
@@ -60,10 +66,8 @@ class Location:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        target = self / name
-        if target.exists() or not self._fs.rename(draft._hadoop_path, target._hadoop_path):
-            raise FileExistsError(f"{target.path} was written by someone else")
-        return OwnLocation(self.spark, target.path)
+        draft.move_to(self / name)
+        return OwnLocation(self.spark, f"{self.path}/{name}")
 
 
 class OwnLocation(Location):

@@ -7,7 +7,8 @@ Unlike a cache, it survives the loss of any executor and tells the optimizer its
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -22,10 +23,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[OwnLocation | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnLocation:
+    """An unused folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
     parent = _scope.get() or _run_folder(spark, _shared_folder(spark))
-    return parent.new_folder(purpose).path
+    return parent.new_folder(purpose)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """The path of a new ``scratch_folder``."""
+    return scratch_folder(spark, purpose).path
 
 
 def lasting_path(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +47,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """As ``materialize``, but dealt out by ``keys`` so that no join on them shuffles it again."""
+    spark, name = frame.sparkSession, f"starsift_{uuid.uuid4().hex}"
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
+    # Only the catalog can declare buckets. The frame keeps them, and the files outlast the entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove on leaving whatever was materialized inside, so that long runs do not pile it up."""

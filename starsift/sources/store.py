@@ -16,7 +16,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources.filesystem import Location, OwnLocation
@@ -28,6 +29,10 @@ _log = logging.getLogger(__name__)
 # This many appends are packed into one folder, that many of those again, and so on.
 PACK_EVERY = 16
 
+# The most rows in one range of a table that is kept in key order.
+RANGE_SETTING = "spark.starsift.rangeRows"
+DEFAULT_RANGE_ROWS = 2**20
+
 
 class MissingTableError(LookupError):
     """A table that was asked for has never been committed, or is gone."""
@@ -48,7 +53,24 @@ class Append(NamedTuple):
     rows: DataFrame
 
 
-Write = Replace | Append
+class KeyRanges(NamedTuple):
+    """Some ranges of a table that is kept in order of the integer ``key``, one file for each.
+
+    As a write, it makes ``rows`` the content of these ranges, or of all if ``numbers`` is ``None``,
+    and leaves the other files as they are.
+    """
+
+    table: str
+    rows: DataFrame
+    key: str
+    numbers: frozenset[int] | None = None
+
+    def holding(self, rows: DataFrame) -> KeyRanges:
+        """The same ranges with other rows, whose keys must fall into them."""
+        return self._replace(rows=rows)
+
+
+Write = Replace | Append | KeyRanges
 
 
 class _Table(NamedTuple):
@@ -56,6 +78,7 @@ class _Table(NamedTuple):
     parts: Sequence[str] = ()
     writes: int = 0
     source: str | None = None
+    first_keys: Sequence[int] = ()
 
 
 class TableStore:
@@ -109,11 +132,16 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later commits do not change the result."""
-        paths = self.paths(table)
-        schema = self._tables[table].schema
-        if not paths:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._read(table, self.paths(table))
+
+    def ranges_of(self, table: str, key: str, wanted: DataFrame) -> KeyRanges:
+        """The ranges into which the ``key`` values of ``wanted`` fall. No others are read."""
+        paths, first_keys = self.paths(table), self._tables[table].first_keys
+        if len(first_keys) != len(paths):
+            raise ValueError(f"table {table!r} in {self.root.path} is not kept in key ranges")
+        hit = wanted.select(_range_of(key, first_keys)).distinct().collect() if paths else ()
+        numbers = frozenset(number for (number,) in hit)
+        return KeyRanges(table, self._read(table, [paths[n] for n in numbers]), key, numbers)
 
     def get(self, table: str) -> DataFrame | None:
         """The table, or ``None`` if nothing has been written to it yet."""
@@ -144,14 +172,27 @@ class TableStore:
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the owner to clear while no job runs."""
+        in_use = self._folders_in_use()
         return [
             path
             for table in self._tables
             for name in (self.root / table).names()
-            if (path := f"{self.root.path}/{table}/{name}") not in self.paths(table)
+            if (path := f"{self.root.path}/{table}/{name}") not in in_use
         ]
 
+    def _folders_in_use(self) -> set[str]:
+        parts = (part.split("/") for table in self._tables.values() for part in table.parts)
+        return {"/".join([self.root.path, *part[:2]]) for part in parts}
+
+    def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
+        schema = self._tables[table].schema
+        if not paths:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _write(self, write: Write) -> _Table:
+        if isinstance(write, KeyRanges):
+            return self._write_ranges(write)
         if isinstance(write, Replace):
             table, rows = _Table(_ddl(write.rows.schema), source=write.source), write.rows
         else:
@@ -162,6 +203,24 @@ class TableStore:
         part = folder.path.removeprefix(f"{self.root.path}/")
         return table._replace(parts=[*table.parts, part], writes=table.writes + 1)
 
+    def _write_ranges(self, write: KeyRanges) -> _Table:
+        afresh = write.numbers is None
+        table = _Table(_ddl(write.rows.schema)) if afresh else self._tables[write.table]
+        folder = (self.root / write.table).new_folder("part")
+        most = self.spark.conf.get(RANGE_SETTING, str(DEFAULT_RANGE_ROWS))
+        # Kept apart by their old range, new files cannot reach across one that stays.
+        rows = write.rows.withColumn("range", _range_of(write.key, table.first_keys))
+        rows = rows.repartitionByRange(write.key).sortWithinPartitions("range", write.key)
+        rows.write.option("maxRecordsPerFile", most).parquet(folder.path, partitionBy="range")
+        self._written[folder.path] = folder
+
+        written = self.spark.read.schema(table.schema).parquet(folder.path)
+        files = written.groupBy(F.substring_index("_metadata.file_path", "/", -3)).min(write.key)
+        ranges = [(first, f"{write.table}/{file}") for file, first in files.collect()]
+        old = enumerate(zip(table.first_keys, table.parts))
+        ranges = dict(sorted([*ranges, *(entry for n, entry in old if n not in write.numbers)]))
+        return table._replace(first_keys=list(ranges), parts=list(ranges.values()))
+
     def _prepare_append(self, write: Append) -> tuple[_Table, DataFrame]:
         """The parts that stay, and the rows of the new one, which now and then takes in others."""
         table = self._tables.get(write.table) or _Table(_ddl(write.rows.schema))
@@ -185,7 +244,7 @@ class TableStore:
         self._version, self._tables, self.notes = version, tables, notes
         _log.info("commit %d of %s wrote %s", version, self.root.path, list(changed))
 
-        in_use = {path for table in tables for path in self.paths(table)}
+        in_use = self._folders_in_use()
         now = time.monotonic()
         self._retired.extend((now, self._written.pop(path)) for path in set(self._written) - in_use)
         self._written[commit_file.path] = commit_file
@@ -193,5 +252,16 @@ class TableStore:
             self._retired.popleft()[1].remove()
 
 
+def _range_of(key: str, first_keys: Sequence[int]) -> Column:
+    """By binary search, the last range that begins at or before ``key``, or else the first."""
+    known = F.from_json(F.lit(json.dumps(first_keys)), "array<bigint>")
+    strides = F.lit([2**power for power in range(len(first_keys).bit_length(), -1, -1)])
+
+    def advance(at: Column, stride: Column) -> Column:
+        return F.when(F.get(known, at + stride) <= F.col(key), at + stride).otherwise(at)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _ddl(schema: str | StructType) -> str:
     return schema if isinstance(schema, str) else schema.toNullable().toDDL()

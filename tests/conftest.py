@@ -45,13 +45,20 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def tiny_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folders():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def typical_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_folder(data_folders):
+    return str(data_folders / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def typical_folder(data_folders):
+    return str(data_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")

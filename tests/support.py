@@ -5,14 +5,15 @@ from __future__ import annotations
 import contextlib
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from starsift.sources.filesystem import Location
 from starsift.sources.schemas import SCHEMAS
@@ -107,6 +108,35 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().simpleString().split("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, job_group: str) -> int:
+    """The rows that all jobs of a group have read from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@contextlib.contextmanager
+def watching_plans(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show ``inspect`` the plan of every frame that is written or collected, in any thread."""
+    write, collect = DataFrameWriter.parquet, ClassicFrame.collect
+
+    def watched_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        inspect(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def watched_collect(rows: DataFrame) -> list:
+        inspect(plan_of(rows))
+        return collect(rows)
+
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", watched_write),
+        mock.patch.object(ClassicFrame, "collect", watched_collect),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands for the death of a job."""
 
