@@ -1,97 +1,160 @@
 """Linear models on the same words, as learned rivals to Naive Bayes.
 
-Words are hashed into a fixed number of features, so the coefficients that MLlib broadcasts and the
-gradients that it sums keep their size however large the vocabulary grows.
+A review's margin is the intercept plus the weights of its distinct words, divided by the root of
+their number so that long reviews do not rule. Every word has a weight of its own, in a table that is
+joined like any other model's; the intercept is the weight of the review mark.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.corpus import tokenize
+from starsift.functions import measures, text
+from starsift.operators.counting import IS_MARK, REVIEW_MARK
+from starsift.operators.descent import minimize
+from starsift.operators.lookup import broadcast_if_small, row_bytes, table_bytes
 from starsift.operators.profiles import NEGATIVE, POSITIVE, RATINGS
+from starsift.operators.ranking import with_row_ids
+from starsift.operators.weights import WordWeights
 from starsift.sources.scratch import materialize
 
-FEATURES = 2**16
-ITERATIONS = 20
+TOLERANCE = 1e-4
+MAX_PASSES = 500
+
+
+class Loss(NamedTuple):
+    """A loss and its slope by margin and target, its usual curvature, and the margin of a mean."""
+
+    value: Callable[[Column, Column], Column]
+    slope: Callable[[Column, Column], Column]
+    curvature: float
+    link: Callable[[float], float]
+
+
+LOGISTIC = Loss(
+    value=lambda margin, target: measures.softplus(margin) - target * margin,
+    slope=lambda margin, target: measures.sigmoid(margin) - target,
+    curvature=0.1,
+    link=lambda mean: math.log(mean / (1 - mean)),
+)
+
+SQUARED = Loss(
+    value=lambda margin, target: (margin - target) ** 2 / 2,
+    slope=lambda margin, target: margin - target,
+    curvature=1.0,
+    link=float,
+)
+
+
+class LinearModel(NamedTuple):
+    """A table of each ``word``'s ``weight`` and ``uses``, and its bytes when broadcast."""
+
+    words: DataFrame
+    size: int
+
+    def margins(self, reviews: DataFrame) -> DataFrame:
+        """Replace each review's ``terms`` by its ``margin``; the other columns must identify it."""
+        table = self.words.selectExpr(
+            "word",
+            "uses",
+            f"IF({IS_MARK}, 0D, weight) AS weights",
+            f"IF({IS_MARK}, weight, 0D) AS intercept",
+        )
+        lookup = WordWeights(table, {"weights": 0.0, "intercept": 0.0}, self.size)
+        sums = lookup.sum_over(reviews.withColumn("word", F.explode("terms")).drop("terms"))
+        margin = F.expr("intercept + weights / sqrt(greatest(terms - 1, 1))")
+        return sums.withColumn("margin", margin).drop("terms", "weights", "intercept")
+
+
+def fit_linear(
+    reviews: DataFrame,
+    loss: Loss,
+    penalty: float,
+    tolerance: float = TOLERANCE,
+    max_passes: int = MAX_PASSES,
+) -> LinearModel:
+    """Fit the ``target`` of reviews from their ``text``, or raise ``NotConvergedError``.
+
+    ``penalty`` weighs the squared weights against the summed loss, so it fades as the corpus grows.
+    """
+    examples = with_row_ids(reviews.select(F.col("target").cast("double"), _terms()), "row")
+    mean, margins_size = examples.agg(F.avg("target"), F.sum(row_bytes(examples))).first()
+    value = F.expr(f"IF({IS_MARK}, 1D, 1 / sqrt(greatest(length - 1, 1)))")
+
+    def by_word(rows: DataFrame, *sums: Column) -> DataFrame:
+        uses = rows.withColumn("length", F.size("terms")).withColumn("word", F.explode("terms"))
+        return uses.groupBy("word").agg(*sums)
+
+    words = materialize(by_word(examples, F.count("*").alias("uses"), F.sum(value**2).alias("mass")))
+    size = table_bytes(words, further_columns=1)
+
+    def losses(weights: DataFrame) -> DataFrame:
+        margins = LinearModel(weights, size).margins(examples.drop("target"))
+        at = F.col("margin"), F.col("target")
+        fitted = examples.join(broadcast_if_small(margins, margins_size), "row").select(
+            "terms", loss.slope(*at).alias("slope"), loss.value(*at).alias("loss")
+        )
+        own_loss = F.expr(f"sum(IF({IS_MARK}, loss, 0D)) AS loss")
+        return by_word(fitted, F.sum(F.col("slope") * value).alias("slope"), own_loss)
+
+    penalties = F.when(F.expr(IS_MARK), 0.0).otherwise(float(penalty))
+    start = words.select(
+        "word",
+        "uses",
+        F.when(F.expr(IS_MARK), loss.link(mean)).otherwise(0.0).alias("weight"),
+        penalties.alias("penalty"),
+        (1 / F.sqrt(loss.curvature * F.col("mass") + penalties)).alias("scale"),
+    )
+    return LinearModel(minimize(start, losses, tolerance, max_passes).words, size)
 
 
 def logistic_sentiment(
-    train: DataFrame,
-    test: DataFrame,
-    penalty: float = 0.1,
-    iterations: int = ITERATIONS,
-    features: int = FEATURES,
+    train: DataFrame, test: DataFrame, penalty: float = 0.1, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """``probability_4`` and ``predicted_score`` of the test reviews labelled 0 or 4.
 
-    ``penalty`` weighs the squared coefficients against the summed loss, so it fades as the corpus
-    grows. There are no rows unless both classes have training reviews.
+    There are no rows unless both classes have training reviews.
     """
     is_known = F.col("label").isin(NEGATIVE, POSITIVE)
-    target = (F.col("label") == POSITIVE).cast("double")
-    examples = _examples(train.where(is_known).withColumn("label", target), features)
-    total, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-
-    scored = _vectorize(test.where(is_known), features)
-    if 0 < positives < total:
-        learner = LogisticRegression(
-            regParam=penalty / total, maxIter=iterations, standardization=False
-        )
-        scored = learner.fit(examples).transform(scored)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        scored, probability = scored.limit(0), F.lit(None).cast("double")
-    return scored.select(
+    known = train.where(is_known).withColumn("target", F.col("label") == POSITIVE)
+    both_classes = known.select("target").distinct().count() == 2
+    model = fit_linear(known, LOGISTIC, penalty, tolerance) if both_classes else None
+    probability = measures.sigmoid(F.col("margin"))
+    return _test_margins(test.where(is_known), model).select(
         "review_id",
-        F.col("label").alias("actual_score"),
+        "actual_score",
         probability.alias(f"probability_{POSITIVE}"),
         F.when(probability >= 0.5, POSITIVE).otherwise(NEGATIVE).alias("predicted_score"),
     )
 
 
 def rating_regression(
-    train: DataFrame,
-    test: DataFrame,
-    penalty: float = 2.0,
-    iterations: int = ITERATIONS,
-    features: int = FEATURES,
+    train: DataFrame, test: DataFrame, penalty: float = 2.0, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """``predicted_rating`` from 0 to 4 for each rated test review, by ridge regression.
 
     There are no rows without training reviews.
     """
     is_rated = F.col("label").isin(*RATINGS)
-    examples = _examples(train.where(is_rated), features)
-    total = examples.count()
-
-    scored = _vectorize(test.where(is_rated), features)
-    if total:
-        learner = LinearRegression(
-            regParam=penalty / total, maxIter=iterations, standardization=False, solver="l-bfgs"
-        )
-        scored = learner.fit(examples).transform(scored)
-        rating = F.least(F.greatest("prediction", F.lit(NEGATIVE)), F.lit(POSITIVE))
-    else:
-        scored, rating = scored.limit(0), F.lit(None).cast("double")
-    return scored.select(
-        "review_id", F.col("label").alias("actual_score"), rating.alias("predicted_rating")
+    rated = train.where(is_rated).withColumn("target", F.col("label"))
+    model = None if rated.isEmpty() else fit_linear(rated, SQUARED, penalty, tolerance)
+    rating = F.least(F.greatest("margin", F.lit(NEGATIVE)), F.lit(POSITIVE))
+    return _test_margins(test.where(is_rated), model).select(
+        "review_id", "actual_score", rating.alias("predicted_rating")
     )
 
 
-def _vectorize(reviews: DataFrame, features: int) -> DataFrame:
-    """Add ``features``: which words occur, scaled to length 1 so that long reviews do not rule."""
-    hasher = HashingTF(inputCol="words", outputCol="present", numFeatures=features, binary=True)
-    scaler = Normalizer(inputCol="present", outputCol="features")
-    return scaler.transform(hasher.transform(tokenize(reviews)))
+def _test_margins(test: DataFrame, model: LinearModel | None) -> DataFrame:
+    reviews = test.select("review_id", F.col("label").alias("actual_score"), _terms())
+    if model is None:
+        return reviews.limit(0).withColumn("margin", F.lit(0.0))
+    return model.margins(reviews)
 
 
-def _examples(reviews: DataFrame, features: int) -> DataFrame:
-    """Stored training vectors in one partition per core, as each partition sends a gradient."""
-    cores = reviews.sparkSession.sparkContext.defaultParallelism
-    return materialize(_vectorize(reviews, features).select("label", "features")).coalesce(cores)
+def _terms() -> Column:
+    return F.array_append(F.array_distinct(text.words("text")), REVIEW_MARK).alias("terms")

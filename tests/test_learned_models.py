@@ -1,10 +1,16 @@
 """Models without a fixed output, judged by what they achieve on held-out reviews."""
 
+from itertools import islice, product
 from statistics import fmean
+from string import ascii_lowercase
 
+import numpy as np
 import pytest
 
 from starsift.operators import linear
+from starsift.operators.counting import REVIEW_MARK
+from starsift.operators.descent import NotConvergedError
+from starsift.operators.lookup import BROADCAST_SETTING
 from starsift.plans import classifiers
 from starsift.plans.batch_jobs_sql import FREQUENCY_ACCURACY
 from tests.support import assert_same_rows, frame, sql_rows
@@ -66,3 +72,27 @@ def test_without_enough_to_learn_from_there_are_no_rows(spark):
 def test_regression_falls_back_to_the_mean_where_words_tell_nothing(spark, training):
     estimates = linear.rating_regression(frame(spark, training), frame(spark, TESTS[:1]))
     assert_same_rows(estimates, [(1, 4, 3.0)])
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_weight(spark):
+    words = ["zz" + "".join(end) for end in islice(product(ascii_lowercase, repeat=4), 70_000)]
+    rows = [(key % 2, " ".join(words[key::700])) for key in range(700)]
+    model = linear.fit_linear(frame(spark, rows, "target int, text string"), linear.LOGISTIC, 0.1)
+    weights = dict(model.words.select("word", "weight").collect())
+    assert all((weights[word] > 0) == index % 2 for index, word in enumerate(words))
+
+
+def test_a_fit_without_broadcasts_converges_to_the_exact_solution_or_says_so(spark, configure):
+    configure({BROADCAST_SETTING: 0})
+    rows = [(4, "good food"), (0, "bad food"), (3, "good"), (1, "bad bad good"), (2, None)]
+    words = ["good", "bad", "food"]
+    present = np.array([[word in (text or "") for word in words] for _, text in rows], float)
+    design = np.c_[present / np.sqrt(np.maximum(present.sum(1, keepdims=True), 1)), np.ones(5)]
+    exact = np.linalg.solve(design.T @ design + np.diag([2, 2, 2, 0]), design.T @ [4, 0, 3, 1, 2])
+
+    reviews = frame(spark, rows, "target int, text string")
+    fitted = linear.fit_linear(reviews, linear.SQUARED, 2, tolerance=1e-8).words
+    expected = dict(zip([*words, REVIEW_MARK], exact))
+    assert dict(fitted.select("word", "weight").collect()) == pytest.approx(expected, abs=1e-3)
+    with pytest.raises(NotConvergedError):
+        linear.fit_linear(reviews, linear.SQUARED, 2, max_passes=1)
