@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from starsift import FREQUENCY, PRESENCE, bag_of_words, train
 from starsift.operators import tpch
 from starsift.operators.counting import count_words
+from starsift.operators.key_filter import key_filter
 from starsift.operators.lookup import BROADCAST_SETTING, broadcast_if_small, look_up
 from starsift.plans.inputs import order_tables
 from starsift.plans.tpch import REPORT_YEAR
 from starsift.sources.scratch import materialize
 from starsift.sources.tables import read_table, spread
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, watching_plans
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -135,3 +136,29 @@ def test_an_order_with_half_the_lines_is_split_over_tasks(spark, configure, typi
     assert_same_rows(tpch.local_supplier_volume(tables, start=REPORT_YEAR), expected)
     lines = tpch.local_trade(tables, start=REPORT_YEAR).lines(tables["lineitem"])
     assert largest_task_share(lines) < 0.25
+
+
+def test_without_broadcasts_the_lines_are_read_once_and_filtered_before_any_shuffle(
+    spark, configure, tiny_folder
+):
+    configure({**PLAIN_SHUFFLES, "spark.sql.shuffle.partitions": 4})
+    plans = []
+    with watching_plans(plans.append):
+        tpch.local_supplier_volume(order_tables(spark, tiny_folder), start=REPORT_YEAR).collect()
+    [plan] = [plan for plan in plans if "lineitem.parquet" in plan]
+    above_the_scan, _ = plan.split("lineitem.parquet")
+    assert above_the_scan.rpartition("hashpartitioning")[2].count("getbit") == 2
+
+
+def test_the_prepared_side_of_a_stream_is_not_shuffled_again(spark, configure, tiny_folder):
+    configure({**PLAIN_SHUFFLES, "spark.sql.shuffle.partitions": 4})
+    tables = order_tables(spark, tiny_folder)
+    trade = tpch.local_trade(tables, start=REPORT_YEAR).for_repeated_use()
+    plan = plan_of(trade.lines(tables["lineitem"]))
+    assert plan.count("Bucketed: true") == plan.count("hashpartitioning") == 2
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    keys = spark.range(-2500, 2500).selectExpr("int(id) AS id")
+    passed = key_filter(keys, 5000 * 112).passing(spark.range(-2500, 50_000)).collect()
+    assert set(range(-2500, 2500)) <= {row.id for row in passed} and len(passed) < 7500
