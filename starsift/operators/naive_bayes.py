@@ -9,6 +9,7 @@ Unlike the textbook rule, a word that a class never used gets the profile's fixe
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -112,6 +113,13 @@ class Model:
         known = labelled(reviews, self.profile).withColumnRenamed("label", "actual_score")
         return self.predict(known, [*keep, "actual_score"])
 
+    @cached_property
+    def stamp(self) -> str:
+        """A digest of the profile and all counts, which storing and loading leave as it is."""
+        counts = (F.col(name).cast("bigint") for name in count_columns(self.profile))
+        digest = self.table.agg(F.bit_xor(F.xxhash64(*self.by, "word", *counts))).first()[0]
+        return hashlib.sha256(repr((self.profile, digest)).encode()).hexdigest()[:16]
+
     @cached_property
     def weights(self) -> WordWeights:
         """Log probabilities per word. ``marks`` sums to 1 for a review that has a whole model."""
@@ -234,6 +242,13 @@ def class_priors(reviews: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     return reviews.agg(*counts).select(F.inline(F.array(*rows))).where("reviews > 0")
 
 
+def words_per_class(reviews: DataFrame, profile: Profile) -> DataFrame:
+    """``score, total_word_count`` straight from the reviews, shuffling no word."""
+    words = F.sum(F.size(text.words("text", profile.stopwords))).alias("total_word_count")
+    totals = labelled(reviews, profile).groupBy(F.col("label").alias("score")).agg(words)
+    return totals.where("total_word_count > 0")
+
+
 def _totals(profile: Profile) -> list[Column]:
     uses = " + ".join(count_columns(profile))
     return [

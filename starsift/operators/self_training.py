@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starsift.operators.counting import count_words
 from starsift.operators.lookup import broadcast_if_small, table_bytes
-from starsift.operators.naive_bayes import Model, fit, fit_sum, score_columns
+from starsift.operators.naive_bayes import Model, fit, score_columns
 from starsift.operators.profiles import FREQUENCY, Profile
-from starsift.sources.scratch import materialize
+from starsift.operators.totals import add_up
+from starsift.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def self_train(
@@ -23,16 +24,21 @@ def self_train(
 
     A review is taken under its predicted class if that leads the next best score by ``min_lead``.
     Each pass selects afresh. The rated text is counted once, and every pass starts from stored
-    counts, so the plan does not grow with the passes.
+    counts, which it then replaces, so neither plan nor storage grows with the passes.
     """
-    base = materialize(count_words(rated, profile))
+    spark, base = rated.sparkSession, materialize(count_words(rated, profile))
     pool = materialize(unrated.select("review_id", "text"))
     labels_size = table_bytes(pool.select("review_id"), further_columns=1)
     ranked = F.sort_array(F.array(*score_columns(profile)), asc=False)
-    model = fit(base, profile)
+    model, outdated = fit(base, profile), None
     for _ in range(passes):
-        sure = model.predict(pool).where(ranked[0] - ranked[1] >= min_lead)
-        labels = sure.selectExpr("review_id", "predicted_score AS label")
-        selected = pool.join(broadcast_if_small(labels, labels_size), "review_id")
-        model = fit_sum(base, count_words(selected, profile), profile=profile)
+        folder = scratch_folder(spark, "counts")
+        with scratch_scope(spark):
+            sure = model.predict(pool).where(ranked[0] - ranked[1] >= min_lead)
+            labels = sure.selectExpr("review_id", "predicted_score AS label")
+            selected = pool.join(broadcast_if_small(labels, labels_size), "review_id")
+            add_up(base, count_words(selected, profile), keys=["word"]).write.parquet(folder.path)
+        if outdated is not None:
+            outdated.remove()
+        model, outdated = fit(spark.read.schema(base.schema).parquet(folder.path), profile), folder
     return model

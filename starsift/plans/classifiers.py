@@ -35,8 +35,7 @@ def priors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def class_word_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word occurrences per class in the training reviews."""
-    counts = count_words_only(training_reviews(spark, sf_dir), PRESENCE)
-    return naive_bayes.class_word_totals(counts, PRESENCE)
+    return naive_bayes.words_per_class(training_reviews(spark, sf_dir), PRESENCE)
 
 
 def vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
