@@ -15,14 +15,20 @@ from starsift.operators.lookup import look_up, row_bytes
 from starsift.operators.naive_bayes import Model, with_probabilities
 from starsift.operators.profiles import FREQUENCY, Profile
 from starsift.operators.ranking import running_totals
+from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 
 
-def fit_walk_forward(counts: DataFrame, profile: Profile, period: str) -> Model:
+def fit_walk_forward(
+    counts: DataFrame, profile: Profile, period: str, unlisted: DataFrame | None = None
+) -> Model:
     """A model per ``period`` of a count table, made from the counts of all earlier periods.
 
     Every word to be scored needs a row in its period, if only with counts of zero. Counts with a
     null period come before all others and get no model of their own.
+
+    Words that are not to be scored may be left out, if ``unlisted`` says what they add by period
+    to the vocabulary size ``v`` and to each class's ``words_<label>``.
     """
     columns = count_columns(profile)
     # A word has one row per period, so even the commonest fills a window no longer than a calendar.
@@ -46,6 +52,9 @@ def fit_walk_forward(counts: DataFrame, profile: Profile, period: str) -> Model:
         F.sum(row_bytes(history)).alias("size"),
         *(F.expr(total).alias(name) for name, total in added.items()),
     )
+    if unlisted is not None:
+        unlisted = unlisted.selectExpr("*", "0L AS size", "0L AS reviews")
+        additions = add_up(additions, unlisted, keys=[period])
     periods = running_totals(additions, F.col(period), counts=list(added))
     totals = periods.selectExpr(period, *(f"{name}_so_far - {name} AS {name}" for name in added))
     is_dated = F.isnotnull(period)

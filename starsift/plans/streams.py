@@ -9,8 +9,8 @@ from starsift.operators.profiles import FREQUENCY, PRESENCE
 from starsift.plans.inputs import order_tables, trained_model, training_reviews
 from starsift.plans.tpch import REPORT_YEAR
 from starsift.sources.store import TableStore
-from starsift.sources.tables import WHOLE_BACKLOG, stream_table
-from starsift.streaming import ingest, learning, monitoring, orders, scoring
+from starsift.sources.tables import read_table, stream_table
+from starsift.streaming import backlog, ingest, learning, monitoring, orders, scoring
 
 
 def landing_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,8 +66,7 @@ def score_then_learn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Online learning: each day's new reviews, predicted by the model of the days before."""
     store = TableStore.temporary(spark)
     learning.seed_online_model(store, training_reviews(spark, sf_dir))
-    # The files of a table at rest are in no order; within one batch the job sorts out the days.
-    feed = stream_table(spark, sf_dir, "review_feed", max_batch_bytes=WHOLE_BACKLOG)
+    feed = backlog.stream_by_day(read_table(spark, sf_dir, "review_feed"), store)
     learning.score_then_learn(feed, store).awaitTermination()
     return store.read("predictions")
 

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from starsift.sources.schemas import REVIEW_FILE_COLUMNS, SCHEMAS
 
-# As a limit on the bytes of a batch: take all files that are waiting.
-WHOLE_BACKLOG = 2**62
-
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job cannot do without."""

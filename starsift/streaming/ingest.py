@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators import landing
-from starsift.operators.changes import first_deliveries
 from starsift.operators.counting import labelled
 from starsift.operators.profiles import FREQUENCY, Profile
+from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, TableStore, Write
 from starsift.streaming.sink import start_stream
+from starsift.streaming.state import first_deliveries
 
 SCHEMAS = {
     "tagged_reviews": "record_id bigint, data_mode string, label int, review string",
@@ -31,14 +32,12 @@ def ingest_records(
     store.ensure(SCHEMAS)
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        known = None
-        if (tagged := store.get("tagged_reviews")) is not None:
-            known = tagged.select("record_id").union(store.read("quarantine").select("record_id"))
-        checked = first_deliveries(landing.check_records(batch), ["record_id"], known)
+        checked = materialize(batch)
         usable = labelled(landing.accepted(checked), profile).where("data_mode IS NOT NULL")
         return [
             Append("tagged_reviews", usable.withColumnRenamed("text", "review")),
             Append("quarantine", landing.rejected(checked)),
         ]
 
-    return start_stream(raw, store, writes_for, interval)
+    records = first_deliveries(landing.check_records(raw), ["record_id"])
+    return start_stream(records, store, writes_for, interval, rules=profile)

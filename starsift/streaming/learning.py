@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.backtest import fit_walk_forward
-from starsift.operators.changes import first_deliveries
-from starsift.operators.counting import count_columns, count_words, labelled
+from starsift.operators.changes import matching_rows
+from starsift.operators.counting import IS_MARK, count_columns, count_words, labelled
 from starsift.operators.naive_bayes import Model, fit_sum, score_columns
 from starsift.operators.profiles import FREQUENCY, PRESENCE, Profile
 from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
+from starsift.streaming.state import first_deliveries
 
 # Batches append their own counts; after this many, all parts are summed into one.
 FOLD_EVERY = 16
@@ -38,7 +39,7 @@ def track_word_counts(
 
     def writes_for(batch: DataFrame) -> list[Write]:
         counts = count_words(batch, profile)
-        if len(store.paths("counts")) < FOLD_EVERY:
+        if len(store.paths("counts")) + 1 < FOLD_EVERY:
             return [Append("counts", counts)]
         return [Replace("counts", add_up(store.read("counts"), counts, keys=["word"]))]
 
@@ -54,7 +55,9 @@ def current_model(store: TableStore) -> Model:
 def seed_online_model(store: TableStore, reviews: DataFrame, profile: Profile = FREQUENCY) -> None:
     """Store the counts that ``score_then_learn`` starts from, unless there are counts already."""
     if "counts" not in store:
-        counts = count_words(reviews, profile).withColumn("day", F.lit(None).cast("date"))
+        counts = count_words(reviews, profile).selectExpr(
+            "*", "date(NULL) AS day", f"bigint(NOT {IS_MARK}) AS first_use"
+        )
         store.commit(Replace("counts", counts), notes={"profile": asdict(profile)})
 
 
@@ -63,43 +66,62 @@ def score_then_learn(
 ) -> StreamingQuery:
     """Predict each new review from all that was rated before the day it came, then learn from it.
 
-    The feed must arrive in the order of ``received_at`` from batch to batch. A batch may hold many
-    days, which are scored in one job, or end within a day: the counts of the newest day are kept
-    apart until a later one begins. A straggler from a day already closed counts for the open day.
+    Days must not go back from batch to batch; ``backlog.stream_by_day`` sees to that for a table at
+    rest. A batch may hold many days, which are scored in one job, or end within a day: the counts
+    of the newest day are kept apart until a later one begins. A review from a day that is already
+    closed can only count for the open day, and is listed in ``stragglers`` with both days.
+
+    A batch fetches the counts of its own words and appends what it adds to them.
     """
     store.require("counts")
     profile = Profile(**store.notes["profile"])
     scores = ", ".join(f"{name} double" for name in score_columns(profile))
-    store.ensure({"predictions": f"review_id bigint, {scores}, predicted_score int"})
+    store.ensure(
+        {
+            "predictions": f"review_id bigint, {scores}, predicted_score int",
+            "stragglers": "review_id bigint, received_day date, day date",
+        }
+    )
 
     def writes_for(batch: DataFrame) -> list[Write]:
         stored = store.read("counts")
-        new = first_deliveries(batch, ["review_id"], store.get("seen_reviews"))
-        new = new.withColumn("day", F.greatest("day", _open_day(stored)))
+        open_day = F.lit(stored.selectExpr("string(max(day))").first()[0]).cast("date")
+        stored = stored.withColumn("day", F.when(F.col("day") == open_day, open_day))
+        new = materialize(batch).withColumn("day", F.greatest("received_day", open_day))
 
         # Unrated reviews add counts of zero, which gives their words a row in their day's model.
-        added = count_words(new, profile, ["day"], labelled_only=False)
-        counts = materialize(add_up(stored, added, keys=["day", "word"]))
-        predictions = fit_walk_forward(counts, profile, "day").predict(new)
+        added = materialize(count_words(new, profile, ["day"], labelled_only=False))
+        known = materialize(matching_rows(stored, added.select("word").distinct(), ["word"]))
+        counts = add_up(known.drop("first_use"), added, keys=["day", "word"])
+        unlisted = _contribution(stored, profile, 1).union(_contribution(known, profile, -1))
+        predictions = fit_walk_forward(counts, profile, "day", unlisted).predict(new)
+
+        learned: Write = Append("counts", _with_first_uses(added, known, profile))
+        if len(store.paths("counts")) + 1 >= FOLD_EVERY:
+            learned = Replace("counts", add_up(stored, learned.rows, keys=["day", "word"]))
         return [
             Append("predictions", predictions.drop("day", "scored_words")),
-            Append("seen_reviews", new.select("review_id")),
-            Replace("counts", _close_earlier_days(counts, profile)),
+            Append("stragglers", new.where("day > received_day").drop("label", "text")),
+            learned,
         ]
 
     originals = feed.where("revision = 1 AND NOT is_deleted").selectExpr(
-        "review_id", "label", "text", "date(received_at) AS day"
+        "review_id", "label", "text", "date(received_at) AS received_day"
     )
-    return start_stream(originals, store, writes_for, interval)
+    return start_stream(first_deliveries(originals, ["review_id"]), store, writes_for, interval)
 
 
-def _open_day(counts: DataFrame) -> Column:
-    """The newest day of the counts as a constant; null before the first."""
-    return F.lit(counts.selectExpr("string(max(day))").first()[0]).cast("date")
+def _contribution(counts: DataFrame, profile: Profile, sign: int) -> DataFrame:
+    """What each row of counts adds to the vocabulary size and the word totals, times ``sign``."""
+    totals = (f"{sign} * n_{label} AS words_{label}" for label in profile.classes)
+    return counts.where(f"NOT {IS_MARK}").selectExpr("day", f"{sign} * first_use AS v", *totals)
 
 
-def _close_earlier_days(counts: DataFrame, profile: Profile) -> DataFrame:
-    """Sum all days but the newest under the null day, so that the table does not grow with time."""
-    day = F.when(F.col("day") == _open_day(counts), F.col("day"))
-    summed = add_up(counts.withColumn("day", day), keys=["day", "word"])
-    return summed.where(f"day IS NOT NULL OR {' + '.join(count_columns(profile))} > 0")
+def _with_first_uses(added: DataFrame, known: DataFrame, profile: Profile) -> DataFrame:
+    """The counts worth keeping, with ``first_use`` 1 where a word enters the vocabulary."""
+    used = added.where(f"{IS_MARK} OR {' + '.join(count_columns(profile))} > 0")
+    both = used.unionByName(known, allowMissingColumns=True)
+    is_added = F.isnull("first_use")
+    leads = F.row_number().over(Window.partitionBy("word").orderBy(is_added, "day")) == 1
+    flagged = both.withColumn("leads", leads & ~F.expr(IS_MARK)).where(is_added)
+    return flagged.select(*added.columns, F.col("leads").cast("bigint").alias("first_use"))

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions import measures
-from starsift.operators.changes import first_deliveries, matching_rows
 from starsift.operators.counting import labelled
-from starsift.operators.lookup import look_up
 from starsift.operators.naive_bayes import Model
 from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
-from starsift.sources.store import Append, Replace, TableStore, Write
+from starsift.sources.store import Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
+from starsift.streaming.state import first_deliveries
 
 DAILY_SCHEMA = "rated_day date, ratings bigint, correct bigint, accuracy_percentage double"
 
-_REVIEW = ("review_id", "changed_at", "text")
-_RATING = ("rating_id", "review_id", "label", "rated_at")
-
 
 def track_rating_accuracy(
     feed: DataFrame,
@@ -30,63 +26,43 @@ def track_rating_accuracy(
     model: Model,
     store: TableStore,
     max_gap: timedelta = timedelta(hours=168),
+    lanes: int = 4,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``daily_accuracy``: how often the verdict on a review's first version met its ratings.
 
     A rating counts if it was given at most ``max_gap`` after the review was written. Either may
-    arrive first, however long before the other, so both sides are kept, without the text, and
-    each batch matches only the pairs in which it has a part.
+    arrive first, however long before the other, so the two streams are joined without a watermark.
+    Only reviews that get a rating are scored.
+
+    The ratings of one review are dealt out to ``lanes`` tasks, each of which keeps the review in
+    its state. Where no review draws a large share of the ratings, 1 saves that space.
     """
     store.ensure({"daily_accuracy": DAILY_SCHEMA})
-    written = F.col("changed_at")
-
-    def matches(verdicts: DataFrame, given: DataFrame) -> DataFrame:
-        return (
-            look_up(given, verdicts, ["review_id"], how="inner")
-            .where(F.col("rated_at").between(written, written + F.lit(max_gap)))
-            .selectExpr(
-                "date(rated_at) AS rated_day",
-                "1 AS ratings",
-                "int(label = predicted_score) AS correct",
-            )
-        )
+    pair = ["review_id", "label", "rated_day"]
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        old_verdicts, old_ratings = store.get("verdicts"), store.get("ratings")
-        reviews = batch.where("rating_id IS NULL").select(*_REVIEW)
-        reviews = first_deliveries(reviews, ["review_id"], old_verdicts)
-        scored = model.predict(reviews, ["review_id", "changed_at"])
-        verdicts = materialize(scored.select("review_id", "changed_at", "predicted_score"))
-        given = batch.where("rating_id IS NOT NULL").select(*_RATING)
-        given = first_deliveries(given, ["rating_id"], old_ratings)
-
-        # A review has one verdict, so no old rating fetched here can meet an old verdict again.
-        found = matches(
-            _with_partners(verdicts, old_verdicts, given),
-            _with_partners(given, old_ratings, verdicts),
+        rated = batch.groupBy(*pair).agg(F.count("*").alias("ratings"), F.min("text").alias("text"))
+        found = model.predict(materialize(rated), [*pair, "ratings"]).selectExpr(
+            "rated_day", "ratings", "IF(label = predicted_score, ratings, 0) AS correct"
         )
         so_far = store.read("daily_accuracy").drop("accuracy_percentage")
         daily = add_up(so_far, found, keys=["rated_day"]).withColumn(
             "accuracy_percentage", measures.percentage(F.col("correct"), F.col("ratings"))
         )
-        return [
-            Replace("daily_accuracy", daily),
-            Append("verdicts", verdicts),
-            Append("ratings", given),
-        ]
+        return [Replace("daily_accuracy", daily)]
 
     originals = feed.where("revision = 1 AND NOT is_deleted AND changed_at IS NOT NULL")
-    usable = labelled(ratings, model.profile).where("rated_at IS NOT NULL")
-    events = originals.select(*_REVIEW).unionByName(
-        usable.select(*_RATING), allowMissingColumns=True
-    )
-    return start_stream(events, store, writes_for, interval, rules=max_gap)
-
+    reviews = first_deliveries(originals.select("review_id", "changed_at", "text"), ["review_id"])
+    reviews = reviews.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    usable = labelled(ratings, model.profile).where("rated_at IS NOT NULL").drop("received_at")
+    given = first_deliveries(usable, ["rating_id"])
+    given = given.withColumn("lane", F.pmod(F.hash("rating_id"), F.lit(lanes)))
 
-def _with_partners(new: DataFrame, old: DataFrame | None, other_side: DataFrame) -> DataFrame:
-    """One side's new rows, and those of its old rows that the other side's new rows need."""
-    if old is None:
-        return new
-    wanted = other_side.select("review_id").distinct()
-    return new.unionByName(materialize(matching_rows(old, wanted, ["review_id"])))
+    written = F.col("changed_at")
+    matched = (
+        given.join(reviews, ["review_id", "lane"])
+        .where(F.col("rated_at").between(written, written + F.lit(max_gap)))
+        .selectExpr("review_id", "label", "date(rated_at) AS rated_day", "text")
+    )
+    return start_stream(matched, store, writes_for, interval, rules=(model.stamp, max_gap, lanes))

@@ -14,22 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators import tpch
-from starsift.operators.lookup import broadcast_if_small, table_bytes
+from starsift.operators.lookup import broadcast_if_small
 from starsift.operators.totals import add_up
-from starsift.session import temporary_settings
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
 
-# Used for large state wherever the session leaves them open.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def track_pricing_summary(
     lineitem: DataFrame,
@@ -57,12 +47,10 @@ def track_local_supplier_volume(
 ) -> StreamingQuery:
     """Keep the table ``local_supplier_volume`` equal to query 5 over the lines so far.
 
-    Orders are matched with their customers once, before the stream starts. Each micro-batch is
-    joined as a batch job, so that the join can be chosen by that batch's size and hot keys.
+    Orders are matched with their customers once, before the stream starts. A side that is too
+    large to broadcast is stored in buckets, so that a micro-batch shuffles only its own lines.
     """
-    trade = tpch.local_trade(tables, region, start)
-    orders = materialize(trade.orders)
-    trade = trade._replace(orders=orders, orders_size=table_bytes(orders))
+    trade = tpch.local_trade(tables, region, start).for_repeated_use()
     store.ensure({"local_supplier_volume": "n_name string, revenue double"})
 
     def writes_for(batch: DataFrame) -> list[Write]:
@@ -103,7 +91,4 @@ def track_large_orders(
         large = changed.where(F.col("sum_quantity") > quantity)
         return [Replace("large_orders", others.unionByName(large))]
 
-    spark = store.spark
-    settings = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
-    with temporary_settings(spark, settings):
-        return start_stream(candidates, store, writes_for, interval, "update", rules=quantity)
+    return start_stream(candidates, store, writes_for, interval, "update", rules=quantity)

@@ -1,8 +1,4 @@
-"""Scoring a feed of review versions with a fixed model, and keeping totals of the verdicts.
-
-A repeated or overtaken row may come any time later, so no watermark can bound what has to be
-remembered. That memory is kept in narrow stored tables, and each batch looks up only its own keys.
-"""
+"""Scoring a feed of review versions with a fixed model, and keeping totals of the verdicts."""
 
 from __future__ import annotations
 
@@ -12,18 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.operators.changes import (
-    VERSION_KEY,
-    first_deliveries,
-    newer_revisions,
-    signed_changes,
-)
+from starsift.operators.changes import VERSION_KEY
 from starsift.operators.naive_bayes import Model, score_columns
 from starsift.operators.profiles import NEGATIVE, POSITIVE
 from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, Replace, TableStore, Write
 from starsift.streaming.sink import start_stream
+from starsift.streaming.state import first_deliveries, revision_changes
 
 _VERSION_DDL = "review_id bigint, revision int"
 _VERDICTS_DDL = "negative_reviews bigint, positive_reviews bigint"
@@ -37,11 +29,11 @@ def score_versions(
     store.ensure({"predictions": f"{_VERSION_DDL}, {scores}, predicted_score int"})
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        new = first_deliveries(batch, VERSION_KEY, store.get("predictions"))
+        new = materialize(batch)
         return [Append("predictions", model.predict(new, VERSION_KEY).drop("scored_words"))]
 
-    texts = feed.where("NOT is_deleted").select(*VERSION_KEY, "text")
-    return start_stream(texts, store, writes_for, interval)
+    texts = first_deliveries(feed.where("NOT is_deleted").select(*VERSION_KEY, "text"), VERSION_KEY)
+    return start_stream(texts, store, writes_for, interval, rules=model.stamp)
 
 
 def track_hourly_sentiment(
@@ -60,7 +52,7 @@ def track_hourly_sentiment(
     reason = F.when(F.isnull("changed_at"), "undated").when(
         F.col("received_at") > deadline, "overdue"
     )
-    judged = feed.withColumn("reason", reason)
+    judged = first_deliveries(feed, VERSION_KEY).withColumn("reason", reason)
     store.ensure(
         {
             "hourly_sentiment": f"window_start timestamp_ntz, {_VERDICTS_DDL}",
@@ -69,7 +61,7 @@ def track_hourly_sentiment(
     )
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        new = first_deliveries(batch, VERSION_KEY, store.get("seen_versions"))
+        new = materialize(batch)
         timely = new.where("reason IS NULL AND NOT is_deleted").withColumn(
             "window_start", F.window("changed_at", "1 hour").start
         )
@@ -79,10 +71,9 @@ def track_hourly_sentiment(
         return [
             Replace("hourly_sentiment", totals),
             Append("set_aside", new.where("reason IS NOT NULL")),
-            Append("seen_versions", new.select(*VERSION_KEY)),
         ]
 
-    return start_stream(judged, store, writes_for, interval, rules=max_delay)
+    return start_stream(judged, store, writes_for, interval, rules=(model.stamp, max_delay))
 
 
 def track_venue_sentiment(
@@ -90,30 +81,20 @@ def track_venue_sentiment(
 ) -> StreamingQuery:
     """Keep ``venue_sentiment``: the verdicts on each venue's reviews as they stand now.
 
-    ``verdicts`` remembers where and how each accepted version was counted, so an edit, a move or a
-    deletion takes exactly that back, and no text is scored twice.
+    An edit, a move or a deletion takes back the version before it, which the same model judges as
+    it did when it was counted.
     """
     store.ensure({"venue_sentiment": f"venue_id bigint, {_VERDICTS_DDL}"})
 
     def writes_for(batch: DataFrame) -> list[Write]:
-        accepted, superseded = newer_revisions(batch, store.get("verdicts"))
-        scored = model.predict(accepted.where("NOT is_deleted"))
-        verdicts = materialize(
-            accepted.drop("text").join(
-                scored.select("review_id", "predicted_score"), "review_id", "left"
-            )
-        )
-        change = signed_changes(verdicts, superseded).select(
-            "venue_id", *_verdict_counts(F.col("sign"))
-        )
+        verdicts = model.predict(materialize(batch), [*VERSION_KEY, "venue_id", "sign"])
+        change = verdicts.select("venue_id", *_verdict_counts(F.col("sign")))
         totals = add_up(store.read("venue_sentiment"), change, keys=["venue_id"])
-        return [
-            Replace("venue_sentiment", totals.where("negative_reviews + positive_reviews > 0")),
-            Append("verdicts", verdicts),
-        ]
+        return [Replace("venue_sentiment", totals.where("negative_reviews + positive_reviews > 0"))]
 
     versions = feed.select(*VERSION_KEY, "is_deleted", "venue_id", "text")
-    return start_stream(versions, store, writes_for, interval)
+    changes = revision_changes(versions).where("NOT is_deleted")
+    return start_stream(changes, store, writes_for, interval, rules=model.stamp)
 
 
 def _verdict_counts(weight: Column) -> list[Column]:

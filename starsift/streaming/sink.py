@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.session import temporary_settings
 from starsift.sources.scratch import scratch_scope
 from starsift.sources.store import TableStore, Write
 
 _log = logging.getLogger(__name__)
 
+# State is kept in RocksDB and off the heap, wherever the session leaves these open.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A stream copies the session's settings as it starts, so two must not start at once.
+_starting = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -29,7 +43,7 @@ def start_stream(
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it ends once
     it has caught up, and the next start goes on from there. That start must have the same
-    ``rules``, the job's parameters, since totals made under different ones cannot be added.
+    ``rules``, the job's model and parameters, since totals made under others cannot be added.
     """
     stated = repr(rules)
     if store.notes.get("rules", stated) != stated:
@@ -48,10 +62,14 @@ def start_stream(
     if "last_batch" in store.notes and not progress.exists():
         raise RuntimeError(f"{progress.path} is gone, so the stream cannot tell where to go on")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", progress.path)
-        .trigger(**trigger)
-        .foreachBatch(apply)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress.path)
+    with _starting, temporary_settings(store.spark, _state_settings(store.spark)):
+        return writer.trigger(**trigger).foreachBatch(apply).start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.split("[")[0] == "local":
+        # Each partition opens stores of its own, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {name: spark.conf.get(name, default) for name, default in defaults.items()}

@@ -2,20 +2,28 @@
 
 import os
 import random
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starsift import FREQUENCY, PRESENCE, TableStore, train
+from starsift import FREQUENCY, PRESENCE, TableStore, load_model, save_model, train
 from starsift.plans import streams_sql, tpch_sql
 from starsift.plans.inputs import order_tables, trained_model, training_reviews
 from starsift.plans.loading_sql import EXTRACTED_RECORDS
 from starsift.plans.tpch import REPORT_YEAR
-from starsift.sources.tables import stream_files
-from starsift.streaming import ingest, learning, monitoring, orders, scoring
+from starsift.sources.tables import read_table, stream_files
+from starsift.streaming import backlog, ingest, learning, monitoring, orders, scoring
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, frame, stop_at_commit, write_file
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_read,
+    stop_at_commit,
+    write_file,
+)
 
 
 class Inbox:
@@ -55,7 +63,7 @@ def model(spark, awkward_folder):
     return trained_model(spark, awkward_folder, FREQUENCY)
 
 
-def run_with_stops(store, start):
+def run_with_stops(store, start, batches=3):
     """Die once before a batch's commit and once right after it, then run to the end."""
 
     def run():
@@ -66,7 +74,7 @@ def run_with_stops(store, start):
             run()
     run()
     finished = TableStore(store.spark, store.root.path)
-    assert finished.notes["last_batch"] == 2
+    assert finished.notes["last_batch"] == batches - 1
     return finished
 
 
@@ -147,6 +155,62 @@ def test_online_learning_skips_repeats_and_keeps_stragglers(spark, tmp_path, sto
     verdicts = store.read("predictions").select("review_id", "predicted_score")
     assert_same_rows(verdicts, [(1, 0), (2, 4), (3, 4), (4, 0)])
     assert_same_rows(learning.current_model(store).priors(), [(0, 2, 0.5), (4, 2, 0.5)])
+    assert_same_rows(store.read("stragglers"), [(3, date(2025, 1, 2), date(2025, 1, 3))])
+
+
+def test_online_learning_from_a_shuffled_backlog_in_small_batches(spark, store, awkward_folder):
+    learning.seed_online_model(store, training_reviews(spark, awkward_folder))
+    shuffled = read_table(spark, awkward_folder, "review_feed")
+    backlog.stream_by_day(shuffled, store, max_batch_bytes=15_000)
+    files = len(spark.read.parquet((store.root / store.notes["inbox"]).path).inputFiles())
+
+    def start(store):
+        return learning.score_then_learn(backlog.stream_by_day(shuffled, store, 1), store)
+
+    store = run_with_stops(store, start, batches=files)
+    assert_matches_sql(store.read("predictions"), awkward_folder, streams_sql.ONLINE_SCORES)
+    assert files > 2 and store.read("stragglers").isEmpty()
+
+
+@pytest.mark.parametrize("job", ["ingest", "score", "hours", "venues", "accuracy", "learn"])
+def test_a_batch_reads_no_more_rows_after_ten_times_the_history(spark, tmp_path, model, store, job):
+    feed, records, ratings = (
+        Inbox(spark, tmp_path, name) for name in ("review_feed", "review_landing", "late_ratings")
+    )
+    learning.seed_online_model(store, frame(spark, [(1, 0, "bad"), (2, 4, "good")]))
+    start = {
+        "ingest": partial(ingest.ingest_records, records.stream),
+        "score": partial(scoring.score_versions, feed.stream, model),
+        "hours": partial(scoring.track_hourly_sentiment, feed.stream, model),
+        "venues": partial(scoring.track_venue_sentiment, feed.stream, model),
+        "accuracy": partial(monitoring.track_rating_accuracy, feed.stream, ratings.stream, model),
+        "learn": partial(learning.score_then_learn, feed.stream),
+    }[job]
+
+    def run(keys):
+        now = datetime(2025, 1, 1)
+        feed.deliver([(key, 1, False, None, "good", 7, now, now) for key in keys])
+        records.deliver([(key, "train_data/a", '{"label": 4}') for key in keys])
+        ratings.deliver([(key, key, 4, now, now) for key in keys])
+        query = start(store)
+        query.awaitTermination()
+        return rows_read(spark, query.runId)
+
+    run([*range(100), *range(1000, 1100)])
+    early = run([1, 500, 1099])
+    run(range(2000, 3800))
+    assert 0 < run([2, 501, 3799]) < early + 20
+
+
+def test_a_restart_under_another_model_is_refused(spark, tmp_path, model, store):
+    inbox, saved = Inbox(spark, tmp_path, "review_feed"), TableStore.temporary(spark)
+    inbox.deliver([(1, 1, False, None, "good")])
+    scoring.score_versions(inbox.stream, model, store).awaitTermination()
+    save_model(model, saved)
+    assert load_model(saved).stamp == model.stamp
+    other = train(frame(spark, [(1, 0, "bad"), (2, 4, "good")]), FREQUENCY)
+    with pytest.raises(ValueError, match="was built with"):
+        scoring.score_versions(inbox.stream, other, store)
 
 
 def test_pricing_summary(arrivals, store, awkward_folder):
