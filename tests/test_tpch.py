@@ -12,6 +12,7 @@ from starsift.operators import tpch
 from starsift.plans import tpch as reports
 from starsift.plans import tpch_sql
 from starsift.plans.inputs import order_tables
+from starsift.sources.store import Append
 from starsift.sources.tables import literal_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows
 
@@ -107,14 +108,18 @@ def test_the_benchmark_reports_control_totals(spark, awkward_folder, barren_fold
         assert all(row.elapsed_seconds > 0 for row in runs.collect())
 
 
-def test_a_sweep_records_each_run_with_its_setting(spark, tiny_folder, tmp_path):
-    report = benchmark.run_scaling_sweep(spark, {0.001: tiny_folder}, str(tmp_path), [0.5, 1])
-    sizes = {max(1, round(spark.sparkContext.defaultParallelism * share)) for share in (0.5, 1)}
-    assert report.count() == 3 * len(sizes)
-    runs = TableStore(spark, str(tmp_path)).read("runs").where("query_name = 'q18'")
+def test_a_sweep_records_its_true_cores_and_reports_earlier_clusters_too(
+    spark, tiny_folder, store
+):
+    cores = spark.sparkContext.defaultParallelism
+    earlier = {"query_name": "q1", "scale_factor": 0.001, "cores": 999, "elapsed_seconds": 1.0}
+    store.commit(Append("runs", literal_table(spark, [earlier], benchmark.RUN_SCHEMA)))
+    report = benchmark.run_scaling_sweep(spark, {0.001: tiny_folder}, store.root.path)
+    assert sorted(row.cores for row in report.collect()) == [cores, cores, cores, 999]
+    runs = TableStore(spark, store.root.path).read("runs").where("query_name = 'q18'")
     assert_same_rows(
         runs.select("result_rows", "data_folder", "scale_factor", "engine_version", "cores"),
-        [(5, tiny_folder, 0.001, spark.version, cores) for cores in sizes],
+        [(5, tiny_folder, 0.001, spark.version, cores)],
     )
 
 
