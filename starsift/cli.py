@@ -18,8 +18,13 @@ from starsift.jobs import models
 from starsift.jobs.benchmark import run_benchmark, run_scaling_sweep
 from starsift.jobs.frequency import run_frequency_job
 from starsift.jobs.landing import run_landing_job
+from starsift.jobs.load_audit import run_load_audit
 from starsift.jobs.presence import run_presence_job
-from starsift.jobs.upsert import upsert_predictions
+from starsift.jobs.publishing import control_totals, publish_sentiment_tables
+from starsift.jobs.release import release_model
+from starsift.jobs.upsert import current_predictions, upsert_predictions
+from starsift.operators.changes import current_reviews
+from starsift.operators.corpus import with_review_ids
 from starsift.operators.profiles import PROFILES
 from starsift.plans import (
     batch_jobs,
@@ -33,9 +38,10 @@ from starsift.plans import (
     words,
 )
 from starsift.session import build_session
+from starsift.sources.publish import publish
 from starsift.sources.schemas import SCHEMAS
 from starsift.sources.store import MissingTableError, TableStore
-from starsift.sources.tables import MissingColumnError, fingerprint, stream_files
+from starsift.sources.tables import MissingColumnError, literal_table, read_reviews, stream_files
 from starsift.streaming import ingest, learning, orders, scoring
 
 _MODULES = (loading, words, classifiers, evaluation, tuning, venues, batch_jobs, streams, tpch)
@@ -94,9 +100,27 @@ def _train(spark: SparkSession, train_path: str, model_path: str, profile: str)
 
 def _upsert(spark: SparkSession, model_path: str, load_path: str, output: str) -> DataFrame:
     store, model = TableStore(spark, output), models.load_model(TableStore(spark, model_path))
-    load = spark.read.schema(SCHEMAS["review_feed"]).parquet(load_path)
-    upsert_predictions(store, model, load, name=fingerprint(spark, load_path))
-    return store.read("predictions")
+    upsert_predictions(store, model, _read_feed(spark, load_path))
+    return current_predictions(store)
+
+
+def _release(
+    spark: SparkSession, model_path: str, test_path: str, feed_path: str, output: str
+) -> DataFrame:
+    store, model = TableStore(spark, output), models.load_model(TableStore(spark, model_path))
+    test = with_review_ids(read_reviews(spark, test_path))
+    release_model(store, model, test, current_reviews(_read_feed(spark, feed_path)))
+    return store.read("decisions")
+
+
+def _tables(spark: SparkSession, output: str, load_paths: Sequence[str], **paths) -> DataFrame:
+    loads = [_read_feed(spark, path) for path in load_paths]
+    publish_sentiment_tables(spark, output=output, loads=loads, **paths)
+    return control_totals(spark, output)
+
+
+def _read_feed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["review_feed"]).parquet(path)
 
 
 def _sweep(spark: SparkSession, output: str, scales: Sequence[tuple], **options) -> DataFrame:
@@ -130,6 +154,12 @@ def _show(spark: SparkSession, output: str, table: str) -> DataFrame:
     return TableStore(spark, output).read(table)
 
 
+def _publish(spark: SparkSession, output: str, folder: str, tables: Sequence[str]) -> DataFrame:
+    store = TableStore(spark, output)
+    publish(spark, {table: store.read(table) for table in tables}, folder)
+    return literal_table(spark, [{"path": f"{folder}/{table}"} for table in tables], "path string")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starsift", description=__doc__)
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
@@ -152,10 +182,15 @@ def _parser() -> ArgumentParser:
     train.add_argument("--profile", choices=PROFILES, default="presence")
     add("score", models.score_reviews, "use a stored model", "model_path", "reviews_path", "output")
     add("upsert", _upsert, "merge feed rows into predictions", "model_path", "load_path", "output")
+    offered = ("model_path", "test_path", "feed_path", "output")
+    add("release", _release, "put a model into use if it tests no worse", *offered)
+    tables = add("tables", _tables, "publish model and predictions as plain folders", *splits)
+    tables.add_argument("load_paths", nargs="*", help="loads of the feed to merge in")
 
+    add("audit", run_load_audit, "load and check the order tables", "data_folder", "output")
     timing = add("benchmark", run_benchmark, "time TPC-H 1, 5 and 18", "data_folder", "output")
     timing.add_argument("--scale-factor", type=float, default=SUPPRESS, help="to record")
-    sweep = add("sweep", _sweep, "time them by data size and share of the cores", "output")
+    sweep = add("sweep", _sweep, "time them by data size, and compare all recorded runs", "output")
     sweep.add_argument("scales", nargs="+", type=_scale_and_folder, metavar="SCALE=FOLDER")
     for timed in (timing, sweep):
         timed.add_argument("--start", type=date.fromisoformat, default=SUPPRESS, help="of query 5")
@@ -171,4 +206,6 @@ def _parser() -> ArgumentParser:
     query.add_argument("data_folder")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     add("show", _show, "print a table that a job has stored", "output", "table")
+    shared = add("publish", _publish, "offer stored tables as plain folders", "output", "folder")
+    shared.add_argument("tables", nargs="+")
     return parser

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.jobs.models import save_model
 from starsift.operators import landing, naive_bayes
-from starsift.operators.changes import first_deliveries, matching_rows
+from starsift.operators.changes import matching_rows, unseen_rows
 from starsift.operators.profiles import PRESENCE
 from starsift.operators.ranking import number_rows
 from starsift.sources.schemas import SCHEMAS
@@ -43,7 +43,7 @@ def load_staged_files(
         files = queue.where(F.col("place").between(done + 1, last)).drop("place")
         with scratch_scope(store.spark):
             rows = matching_rows(staged, files, ["file_name"])
-            records = first_deliveries(rows, ["record_id"], store.get("landing"))
+            records = unseen_rows(rows, ["record_id"], store.get("landing"))
             store.commit(Append("landing", records), Append("loaded_files", files))
     return total
 

@@ -7,47 +7,48 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.changes import newer_revisions, signed_changes
+from starsift.operators.changes import newer_revisions, signed_changes, with_changes
 from starsift.operators.counting import class_counters, count_columns, count_words
 from starsift.operators.naive_bayes import Model, fit
 from starsift.operators.profiles import PRESENCE, Profile
 from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize, scratch_scope
-from starsift.sources.store import Append, Replace, TableStore, Write
+from starsift.sources.store import KeyRanges, Replace, TableStore, Write
+from starsift.sources.tables import literal_table
+
+_VERSIONS = "review_id bigint, revision int, is_deleted boolean, label int, text string"
 
 
 def start_model(store: TableStore, reviews: DataFrame, profile: Profile = PRESENCE) -> None:
     """Store the counts of a corpus, which is never read again, and forget any earlier feed."""
     with scratch_scope(store.spark):
         writes = _count_writes(count_words(reviews, profile), profile)
-        store.commit(*writes, notes={"profile": asdict(profile), "has_versions": False})
+        versions = KeyRanges("versions", literal_table(store.spark, [], _VERSIONS), "review_id")
+        store.commit(*writes, versions, notes={"profile": asdict(profile)})
 
 
 def merge_feed(store: TableStore, batch: DataFrame) -> None:
     """Add the counts of a batch's newer versions, and take back those of the versions they replace.
 
-    The table ``versions`` remembers each accepted version with what it contributed. Only a higher
-    revision is accepted, so batches may overlap, repeat or come in any order.
+    The table ``versions`` remembers each review's current version with what it contributed; only
+    the id ranges that the batch falls into are read and rewritten. Only a higher revision is
+    accepted, so batches may overlap, repeat or come in any order.
     """
     profile = Profile(**store.notes["profile"])
-    history = store.read("versions") if store.notes["has_versions"] else None
+    history = store.ranges_of("versions", "review_id", batch)
     contributes = F.col("label").isin(*profile.classes) & ~F.col("is_deleted")
     text = F.when(contributes, F.col("text")).alias("text")
     versions = batch.select("review_id", "revision", "is_deleted", "label", text)
     with scratch_scope(store.spark):
-        accepted, superseded = newer_revisions(versions, history)
+        accepted, superseded = newer_revisions(versions, history.rows)
         if accepted.isEmpty():
             return
         counters = class_counters(profile, F.col("sign"))
         change = count_words(signed_changes(accepted, superseded), profile, counters=counters)
         in_use = " + ".join(count_columns(profile)) + " > 0"
         counts = add_up(store.read("counts"), change, keys=["word"]).where(in_use)
-        remember = Replace if history is None else Append
-        store.commit(
-            remember("versions", accepted),
-            *_count_writes(counts, profile),
-            notes={"has_versions": True},
-        )
+        remembered = history.holding(with_changes(history.rows, accepted))
+        store.commit(remembered, *_count_writes(counts, profile))
 
 
 def merged_model(store: TableStore) -> Model:

@@ -5,49 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.changes import VERSION_KEY, newer_revisions
-from starsift.operators.lookup import broadcast_if_small
+from starsift.operators.changes import VERSION_KEY, newer_revisions, with_changes
 from starsift.operators.naive_bayes import Model
 from starsift.sources.scratch import materialize, scratch_scope
-from starsift.sources.store import Replace, TableStore
+from starsift.sources.store import Append, TableStore
+from starsift.sources.tables import literal_table
 
 SCHEMAS = {
-    "predictions": "review_id bigint, revision int, predicted_score int, last_action string",
+    "predictions": "review_id bigint, revision int, predicted_score int, action string, load int",
     "withdrawn": "review_id bigint, revision int",
+    "loads": "load int, digest string",
 }
 
 
-def upsert_predictions(store: TableStore, model: Model, load: DataFrame, name: str) -> None:
+def upsert_predictions(store: TableStore, model: Model, load: DataFrame) -> None:
     """Merge feed rows into ``predictions``: insert new, update edited and remove deleted reviews.
 
-    Only the changed reviews are scored, and ``last_action`` tells what this load did to each row.
-    A load whose ``name`` was merged before is skipped. ``withdrawn`` keeps the revision of each
-    review that has no prediction, so that an older revision arriving late cannot bring it back.
+    Only the changed reviews are scored, and only the id ranges that the load falls into are read
+    and rewritten. ``withdrawn`` keeps the revision of each review that has no prediction, so that
+    an older revision arriving late cannot bring it back. A load with the same versions as an
+    earlier one is skipped, and a model other than the table's is refused.
     """
-    merged = store.notes.get("loads", [])
-    if name in merged:
-        return
+    if store.notes.get("model", model.stamp) != model.stamp:
+        raise ValueError(f"the predictions in {store.root.path} were made by another model")
     store.ensure(SCHEMAS)
-    predictions, withdrawn = store.read("predictions"), store.read("withdrawn")
-    history = predictions.selectExpr(*VERSION_KEY, "'updated' AS last_action").unionByName(
-        withdrawn, allowMissingColumns=True
-    )
     with scratch_scope(store.spark):
+        keys = materialize(load.select(*VERSION_KEY).distinct())
+        entry = {"load": store.notes.get("last_load", 0) + 1, "digest": _digest(keys)}
+        if not store.read("loads").where(F.col("digest") == entry["digest"]).isEmpty():
+            return
+        predictions = store.ranges_of("predictions", "review_id", keys)
+        withdrawn = store.ranges_of("withdrawn", "review_id", keys)
+        history = predictions.rows.selectExpr(*VERSION_KEY, "'updated' AS action").unionByName(
+            withdrawn.rows, allowMissingColumns=True
+        )
         versions = load.select(*VERSION_KEY, "is_deleted", "text")
         accepted, superseded = newer_revisions(versions, history)
         scored = model.predict(accepted.where("NOT is_deleted"))
         changes = materialize(
-            accepted.select(*VERSION_KEY)
+            accepted.select(*VERSION_KEY, F.lit(entry["load"]).alias("load"))
             .join(scored.select("review_id", "predicted_score"), "review_id", "left")
-            .join(superseded.select("review_id", "last_action"), "review_id", "left")
-            .fillna("inserted", ["last_action"])
+            .join(superseded.select("review_id", "action"), "review_id", "left")
+            .fillna("inserted", ["action"])
         )
-        changed = broadcast_if_small(changes.select("review_id"))
-        untouched = predictions.join(changed, "review_id", "anti")
-        kept = untouched.withColumn("last_action", F.lit("kept"))
-        gone = changes.where("predicted_score IS NULL").select(*VERSION_KEY)
+        predicted = F.isnotnull("predicted_score")
         store.commit(
-            Replace("predictions", kept.unionByName(changes.where("predicted_score IS NOT NULL"))),
-            Replace("withdrawn", withdrawn.join(changed, "review_id", "anti").unionByName(gone)),
-            notes={"loads": [*merged, name]},
+            predictions.holding(with_changes(predictions.rows, changes, predicted)),
+            withdrawn.holding(with_changes(withdrawn.rows, changes, ~predicted)),
+            Append("loads", literal_table(store.spark, [entry], SCHEMAS["loads"])),
+            notes={"last_load": entry["load"], "model": model.stamp},
         )
+
+
+def current_predictions(store: TableStore) -> DataFrame:
+    """The predictions, with what the last load did to each: inserted, updated or kept it."""
+    action = f"IF(load = {store.notes.get('last_load', 0)}, action, 'kept') AS last_action"
+    return store.read("predictions").selectExpr(*VERSION_KEY, "predicted_score", action)
+
+
+def _digest(versions: DataFrame) -> str:
+    """The same for the same set of versions, in whatever files and order they come."""
+    count, mixed = versions.agg(F.count("*"), F.bit_xor(F.xxhash64(*VERSION_KEY))).first()
+    return f"{count}:{mixed}"

@@ -11,7 +11,7 @@ from datetime import timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import broadcast_if_small, look_up, row_bytes, table_bytes
@@ -44,7 +44,7 @@ def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     return [feed.where(own & ~later) for own, later in pairwise([*reached, F.lit(False)])]
 
 
-def first_deliveries(batch: DataFrame, keys: Sequence[str], known: DataFrame | None) -> DataFrame:
+def unseen_rows(batch: DataFrame, keys: Sequence[str], known: DataFrame | None) -> DataFrame:
     """One copy of each row in ``batch`` whose keys are not in ``known``. Cheap to read again."""
     distinct = materialize(batch.dropDuplicates(list(keys)))
     if known is None:
@@ -57,17 +57,15 @@ class Revisions(NamedTuple):
     """What a batch changes: the versions that now hold, and those they take the place of."""
 
     accepted: DataFrame
-    superseded: DataFrame | None
+    superseded: DataFrame
 
 
-def newer_revisions(batch: DataFrame, history: DataFrame | None) -> Revisions:
+def newer_revisions(batch: DataFrame, history: DataFrame) -> Revisions:
     """Compare a batch with the versions accepted before. Both results are cheap to read again.
 
     ``history`` must keep deletions, or an older revision arriving late would revive its review.
     """
     latest = materialize(latest_revisions(batch))
-    if history is None:
-        return Revisions(latest, None)
     held = materialize(latest_revisions(matching_rows(history, latest, ["review_id"])))
     size = table_bytes(latest.select(*VERSION_KEY))
 
@@ -79,12 +77,16 @@ def newer_revisions(batch: DataFrame, history: DataFrame | None) -> Revisions:
     return Revisions(compare(latest, "<=", held, "anti"), compare(held, "<", latest, "semi"))
 
 
-def signed_changes(accepted: DataFrame, superseded: DataFrame | None) -> DataFrame:
+def signed_changes(accepted: DataFrame, superseded: DataFrame) -> DataFrame:
     """Live versions with ``sign`` 1 where they come and -1 where they go, for keeping up totals."""
-    changes = accepted.withColumn("sign", F.lit(1))
-    if superseded is not None:
-        changes = changes.unionByName(superseded.withColumn("sign", F.lit(-1)))
-    return changes.where("NOT is_deleted")
+    coming, going = accepted.withColumn("sign", F.lit(1)), superseded.withColumn("sign", F.lit(-1))
+    return coming.unionByName(going).where("NOT is_deleted")
+
+
+def with_changes(rows: DataFrame, changes: DataFrame, belongs: Column | str = "true") -> DataFrame:
+    """``rows`` without the reviews in ``changes``, plus each change that ``belongs`` among them."""
+    untouched = rows.join(broadcast_if_small(changes.select("review_id")), "review_id", "anti")
+    return untouched.unionByName(changes.where(belongs).select(rows.columns))
 
 
 def matching_rows(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions import text
+from starsift.operators.naive_bayes import Model
 from starsift.operators.profiles import NEGATIVE, POSITIVE
+from starsift.operators.totals import add_up
+
+ASPECTS = ("food", "service", "staff", "price", "room")
 
 
 def venue_summary(predictions: DataFrame) -> DataFrame:
@@ -43,3 +50,28 @@ def venue_trend(predictions: DataFrame, days: int = 30) -> DataFrame:
         window_reviews.alias("window_reviews"),
         (F.sum("positives").over(recent) / window_reviews).alias("positive_share"),
     )
+
+
+def aspect_sentiment(
+    reviews: DataFrame,
+    model: Model,
+    aspects: Sequence[str] = ASPECTS,
+    key: Sequence[str] = ("review_id",),
+) -> DataFrame:
+    """For each ``venue_id`` and ``aspect``, the verdicts on the sentences that have it as a word.
+
+    Sentences end at ``.``, ``!``, ``?`` and line feeds, and each is predicted as if it were a
+    review. ``reviews`` counts the reviews, told apart by ``key``, that have such a sentence.
+    """
+    cut = F.posexplode(F.split("text", "[.!?\\n]")).alias("sentence", "text")
+    wanted = F.lit([name for name in aspects if name not in model.profile.stopwords])
+    mentions = reviews.select(*key, "venue_id", cut).withColumn(
+        "aspect", F.explode(F.array_intersect(text.tokens("text"), wanted))
+    )
+    verdicts = model.predict(mentions, [*key, "venue_id", "aspect", "sentence"])
+    by_review = verdicts.groupBy(*key, "venue_id", "aspect").agg(
+        F.lit(1).alias("reviews"),
+        F.expr(f"count_if(predicted_score = {NEGATIVE}) AS negative_sentences"),
+        F.expr(f"count_if(predicted_score = {POSITIVE}) AS positive_sentences"),
+    )
+    return add_up(by_review.drop(*key), keys=["venue_id", "aspect"])

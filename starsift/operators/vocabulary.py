@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.operators.corpus import explode_words
-from starsift.operators.counting import IS_MARK, count_words, count_words_only, labelled
+from starsift.operators.counting import (
+    IS_MARK,
+    class_counters,
+    count_words,
+    count_words_only,
+    labelled,
+)
 from starsift.operators.lookup import look_up, table_bytes
 from starsift.operators.profiles import PRESENCE, Profile
 from starsift.operators.ranking import leaders
@@ -63,18 +69,23 @@ def chi_square(reviews: DataFrame, profile: Profile = PRESENCE) -> DataFrame:
     )
 
 
-def rising_words(reviews: DataFrame, min_z: float = 4.0, profile: Profile = PRESENCE) -> DataFrame:
+def rising_words(
+    reviews: DataFrame, min_ratio: float = 2.0, min_z: float = 4.0, profile: Profile = PRESENCE
+) -> DataFrame:
     """Words that a ``year`` of ``posted_at`` uses far more than the year before, such as new slang.
 
-    ``rise_z`` is the rise in the share of reviews that hold the word, in standard errors. A listed
-    word whose ``positive_share`` is near 0 or 1 is evidence that an older model lacks.
+    All dated reviews count, whatever their label. The share of them that hold a listed word has
+    grown at least ``min_ratio`` times, and by ``rise_z`` standard errors, at least ``min_z``: the
+    first makes the rise large, and the second rules out chance.
+
+    ``positive_share`` is that of the upper class among the word's reviews in either class, or null.
+    A value near 0 or 1 is evidence that an older model lacks.
     """
     lower, upper = profile.classes
     dated = reviews.where("posted_at IS NOT NULL").withColumn("year", F.year("posted_at"))
     once_per_review = replace(profile, repeats_in_training=False, keep_wordless=True)
-    counts = count_words(dated, once_per_review, by=["year"]).selectExpr(
-        "word", "year", f"n_{lower} + n_{upper} AS reviews", f"n_{upper} AS positives"
-    )
+    counters = {"reviews": F.lit(1), **class_counters(profile)}
+    counts = count_words(dated, once_per_review, ["year"], counters, labelled_only=False)
     year_before = Window.partitionBy("word").orderBy("year").rangeBetween(-1, -1)
     previous = F.zeroifnull(F.sum("reviews").over(year_before))
     yearly = materialize(counts.withColumn("previous_reviews", previous))
@@ -85,12 +96,13 @@ def rising_words(reviews: DataFrame, min_z: float = 4.0, profile: Profile = PRES
         "reviews / n - try_divide(previous_reviews, m) AS rise",
         "(reviews + previous_reviews) / (n + m) AS pooled",
     )
-    tested = shares.selectExpr(
+    is_large = F.expr("double(reviews) * m") >= F.expr("double(previous_reviews) * n") * min_ratio
+    tested = shares.where(is_large).selectExpr(
         "word",
         "year",
         "previous_reviews",
         "reviews",
-        "positives / reviews AS positive_share",
+        f"try_divide(n_{upper}, n_{lower} + n_{upper}) AS positive_share",
         "try_divide(rise, sqrt(pooled * (1 - pooled) * (1 / n + try_divide(1, m)))) AS rise_z",
     )
     return tested.where(F.col("rise_z") >= min_z)

@@ -11,11 +11,15 @@ from starsift.jobs import model_merge, models
 from starsift.jobs.frequency import run_frequency_job
 from starsift.jobs.landing import run_landing_job
 from starsift.jobs.presence import PresenceJob, run_presence_job
-from starsift.jobs.upsert import upsert_predictions
-from starsift.operators.changes import arrival_batches
+from starsift.jobs.publishing import control_totals, publish_sentiment_tables
+from starsift.jobs.release import release_model
+from starsift.jobs.upsert import current_predictions, upsert_predictions
+from starsift.operators.changes import arrival_batches, current_reviews
+from starsift.operators.counting import count_words
+from starsift.operators.naive_bayes import fit, fit_sum
 from starsift.operators.profiles import FREQUENCY
-from starsift.plans.inputs import review_paths, trained_model, training_reviews
-from starsift.sources.scratch import scratch_path
+from starsift.plans.inputs import review_paths, review_splits, trained_model, training_reviews
+from starsift.sources.scratch import materialize, scratch_path, scratch_scope
 from starsift.sources.store import TableStore
 from starsift.sources.tables import read_table, table_path
 
@@ -67,8 +71,33 @@ def merged_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upserted_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of current predictions after two loads of the feed."""
     store, model = TableStore.temporary(spark), trained_model(spark, sf_dir, FREQUENCY)
+    for load in _feed_loads(spark, sf_dir):
+        upsert_predictions(store, model, load)
+    return current_predictions(store)
+
+
+def released_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed's predictions after a model that has also learned from it was offered for use."""
+    store, (train, test) = TableStore.temporary(spark), review_splits(spark, sf_dir)
+    with scratch_scope(spark):
+        feed = read_table(spark, sf_dir, "review_feed")
+        feed = feed.select("review_id", "revision", "is_deleted", "label", "text")
+        current, counts = map(materialize, (current_reviews(feed), count_words(train, FREQUENCY)))
+        retrained = fit_sum(counts, count_words(current, FREQUENCY), profile=FREQUENCY)
+        for model in (fit(counts, FREQUENCY), retrained):
+            release_model(store, model, test, current)
+    return store.read("predictions")
+
+
+def published_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a fresh session finds in the published tables after two runs and two loads."""
+    (train_path, test_path), output = review_paths(sf_dir), scratch_path(spark, "published")
+    publish_sentiment_tables(spark, test_path, train_path, output)
+    publish_sentiment_tables(spark, train_path, test_path, output, _feed_loads(spark, sf_dir))
+    return control_totals(spark.newSession(), output)
+
+
+def _feed_loads(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     feed = read_table(spark, sf_dir, "review_feed")
     is_early = F.col("received_at") < SECOND_LOAD_FROM
-    upsert_predictions(store, model, feed.where(is_early), name="early")
-    upsert_predictions(store, model, feed.where(~is_early), name="late")
-    return store.read("predictions")
+    return [feed.where(is_early), feed.where(~is_early)]

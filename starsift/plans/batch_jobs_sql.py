@@ -5,6 +5,7 @@ from starsift.plans.inputs_sql import (
     CHECKED_RECORDS,
     FREQUENCY_PREDICTIONS,
     PRESENCE_PREDICTIONS,
+    PRESENCE_TRAINING,
     PRESENCE_WORDS,
     SCORES,
     current_feed,
@@ -12,6 +13,7 @@ from starsift.plans.inputs_sql import (
     likelihoods,
     predictions,
     presence_predictions,
+    priors,
     reviews,
 )
 
@@ -45,3 +47,35 @@ CURRENT_PREDICTIONS = f"""
                 WHEN early.revision != latest.revision THEN 'updated' ELSE 'kept' END AS last_action
     FROM {frequency_predictions(current_feed(), where="true")} latest
     LEFT JOIN {current_feed("received_at < '2025-01-16'")} early USING (review_id)"""
+
+_RETRAINED = reviews(_WITH_FEED)
+
+RELEASED_PREDICTIONS = f"""
+    WITH first AS MATERIALIZED {frequency_predictions(current_feed(), where="true")},
+    second AS MATERIALIZED {predictions(_RETRAINED, reviews(current_feed(), where="true"))},
+    tested AS MATERIALIZED (
+        SELECT 1 AS version, actual_score = predicted_score AS hit FROM {FREQUENCY_PREDICTIONS}
+        UNION ALL SELECT 2, actual_score = predicted_score
+        FROM {predictions(_RETRAINED, reviews("review_test"))})
+    SELECT review_id, made.revision, model_version, made.predicted_score,
+           first.predicted_score AS first_prediction
+    FROM (SELECT review_id, revision, 1 AS model_version, predicted_score FROM first
+          UNION ALL SELECT review_id, revision, 2, predicted_score FROM second) made
+    LEFT JOIN first USING (review_id)
+    WHERE model_version = (
+        SELECT if(count(*) FILTER (version = 2) >= count(*) FILTER (version = 1), 2, 1)
+        FROM tested WHERE hit)"""
+
+PUBLISHED_TOTALS = f"""
+    WITH model AS MATERIALIZED {likelihoods(PRESENCE_TRAINING)},
+    scored AS MATERIALIZED {PRESENCE_PREDICTIONS}
+    SELECT 'priors' AS table_name, count(*) AS row_count, sum(score * prior) AS control_total
+    FROM {priors(PRESENCE_TRAINING)}
+    UNION ALL SELECT 'class_word_totals', count(DISTINCT score), sum(n) FROM model
+    UNION ALL SELECT 'vocabulary_size', 1, count(DISTINCT word) FROM model
+    UNION ALL SELECT 'word_likelihoods', count(*), sum(p) FROM model
+    UNION ALL SELECT 'posteriors', count(*), sum(log_posterior_score_0 + log_posterior_score_4)
+    FROM scored
+    UNION ALL SELECT 'predictions', count(*), sum(predicted_score) FROM scored
+    UNION ALL SELECT 'feed_predictions', count(*), sum(revision + predicted_score)
+    FROM ({CURRENT_PREDICTIONS})"""

@@ -54,3 +54,32 @@ CONTROL_TOTALS = f"""
     FROM ({PRICING_SUMMARY})
     UNION ALL SELECT 'q5', count(*), sum(revenue) FROM ({LOCAL_SUPPLIER_VOLUME})
     UNION ALL SELECT 'q18', count(*), sum(sum_quantity) FROM ({LARGE_VOLUME_CUSTOMERS})"""
+
+_MISSING = [
+    f"""SELECT '{table}' AS table_name, column_name, 'missing' AS finding,
+               (SELECT count(*) FROM {table}) AS table_rows, failing_rows
+        FROM (UNPIVOT (SELECT count(CASE WHEN COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE'
+                           AND NOT isfinite(try_cast(COLUMNS(*)::VARCHAR AS DOUBLE))) THEN 1 END)
+                       FROM {table})
+              ON COLUMNS(*) INTO NAME column_name VALUE failing_rows)"""
+    for table in ("customer", "orders", "lineitem", "supplier", "nation", "region")
+]
+
+_UNMATCHED = [
+    f"""SELECT '{table}', '{column}', 'unmatched', count(*), count({column}) FILTER (
+            NOT EXISTS (FROM {other} WHERE {key} = {column})) FROM {table}"""
+    for table, column, other, key in (
+        ("lineitem", "l_orderkey", "orders", "o_orderkey"),
+        ("orders", "o_orderkey", "lineitem", "l_orderkey"),
+        ("lineitem", "l_suppkey", "supplier", "s_suppkey"),
+        ("orders", "o_custkey", "customer", "c_custkey"),
+        ("customer", "c_nationkey", "nation", "n_nationkey"),
+        ("supplier", "s_nationkey", "nation", "n_nationkey"),
+    )
+]
+
+_REPEATED = """
+    SELECT 'lineitem', '*', 'repeated', count(*),
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM lineitem)) FROM lineitem"""
+
+LOAD_AUDIT = " UNION ALL ".join([*_MISSING, *_UNMATCHED, _REPEATED])

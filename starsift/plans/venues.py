@@ -9,6 +9,9 @@ from starsift.operators import naive_bayes, venues
 from starsift.operators.profiles import FREQUENCY
 from starsift.plans.inputs import review_splits
 
+# Each table numbers its reviews by itself, so the table is part of the key.
+_KEY = ("is_test", "review_id")
+
 
 def sentiment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each venue's predicted sentiment beside the ratings it was given."""
@@ -20,11 +23,19 @@ def sentiment_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return venues.venue_trend(_predict_corpus(spark, sf_dir, "posted_at"))
 
 
+def aspect_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each venue is praised and blamed for: food, service, staff, price or room."""
+    return venues.aspect_sentiment(*_corpus_and_model(spark, sf_dir), key=_KEY)
+
+
 def _predict_corpus(spark: SparkSession, sf_dir: str, detail: str) -> DataFrame:
+    reviews, model = _corpus_and_model(spark, sf_dir)
+    return model.predict(reviews, keep=[*_KEY, "venue_id", detail])
+
+
+def _corpus_and_model(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, naive_bayes.Model]:
     train, test = review_splits(spark, sf_dir)
-    # Each table numbers its reviews by itself, so the table is part of the key.
     reviews = train.withColumn("is_test", F.lit(False)).unionByName(
         test.withColumn("is_test", F.lit(True))
     )
-    model = naive_bayes.train(train, FREQUENCY)
-    return model.predict(reviews, keep=["is_test", "review_id", "venue_id", detail])
+    return reviews, naive_bayes.train(train, FREQUENCY)

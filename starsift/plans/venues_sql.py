@@ -2,7 +2,8 @@
 
 from starsift.plans.inputs_sql import frequency_predictions
 
-_SCORED = frequency_predictions("(FROM review_train UNION ALL FROM review_test)", where="true")
+_CORPUS = "(FROM review_train UNION ALL FROM review_test)"
+_SCORED = frequency_predictions(_CORPUS, where="true")
 
 VENUE_SUMMARY = f"""
     SELECT venue_id, count(*) AS reviews, avg((predicted_score = 4)::INT) AS positive_share,
@@ -18,3 +19,15 @@ VENUE_TREND = f"""
     JOIN scored s
       ON s.venue_id = d.venue_id AND s.posted_day BETWEEN d.posted_day - 29 AND d.posted_day
     GROUP BY ALL"""
+
+_SENTENCES = f"""(
+    SELECT review, venue_id, label, unnest(string_split_regex(text, '[.!?\\n]')) AS text
+    FROM (SELECT *, row_number() OVER () AS review FROM {_CORPUS}))"""
+
+ASPECT_SENTIMENT = f"""
+    SELECT venue_id, aspect, count(DISTINCT review) AS reviews,
+           count(*) FILTER (predicted_score = 0) AS negative_sentences,
+           count(*) FILTER (predicted_score = 4) AS positive_sentences
+    FROM {frequency_predictions(_SENTENCES, where="true")},
+         unnest(['food', 'service', 'staff', 'price', 'room']) AS named(aspect)
+    WHERE list_contains(words, aspect) GROUP BY ALL"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.functions.text import register_tokenizer
-from starsift.operators import corpus, vocabulary
+from starsift.operators import corpus, drift, vocabulary
 from starsift.plans.inputs import held_out_reviews, review_splits, training_reviews
+from starsift.sources.tables import read_table
 
 
 def text_tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +73,9 @@ def frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vocabulary_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimate of how the vocabulary grows month by month, to size a model before training."""
     return vocabulary.vocabulary_growth(training_reviews(spark, sf_dir))
+
+
+def feed_word_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each day's incoming wording lies from the training corpus."""
+    feed = read_table(spark, sf_dir, "review_feed")
+    return drift.daily_word_drift(training_reviews(spark, sf_dir), feed)

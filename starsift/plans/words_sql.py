@@ -46,10 +46,10 @@ WORD_CHI_SQUARE = f"""
 RISING_WORDS = f"""
     WITH dated AS (
         SELECT year(posted_at)::INT AS year, label, list_distinct({PRESENCE_WORDS}) AS words
-        FROM review_train WHERE label IN (0, 4)),
+        FROM review_train),
     years AS (SELECT year, count(*) AS total FROM dated GROUP BY year),
     uses AS (
-        SELECT word, year, count(*) AS n, avg((label = 4)::INT) AS share
+        SELECT word, year, count(*) AS n, avg((label = 4)::INT) FILTER (label IN (0, 4)) AS share
         FROM (SELECT year, label, unnest(words) AS word FROM dated) GROUP BY ALL)
     SELECT * EXCLUDE pooled FROM (
         SELECT b.word, b.year, coalesce(a.n, 0) AS previous_reviews, b.n AS reviews,
@@ -58,7 +58,8 @@ RISING_WORDS = f"""
                (reviews / y.total - previous_reviews / x.total)
                    / nullif(sqrt(pooled * (1 - pooled) * (1 / y.total + 1 / x.total)), 0) AS rise_z
         FROM uses b JOIN years y ON y.year = b.year JOIN years x ON x.year = b.year - 1
-        LEFT JOIN uses a ON a.word = b.word AND a.year = x.year)
+        LEFT JOIN uses a ON a.word = b.word AND a.year = x.year
+        WHERE b.n * x.total >= 2 * coalesce(a.n, 0) * y.total)
     WHERE rise_z >= 4"""
 
 UNSEEN_WORD_RATES = f"""
@@ -88,3 +89,23 @@ EXACT_VOCABULARY_GROWTH = f"""
     SELECT month_start, count(*) AS word_occurrences, count(DISTINCT word) AS month_words,
            (SELECT count(*) FROM firsts WHERE first_month <= month_start) AS cumulative_words
     FROM dated GROUP BY month_start"""
+
+DAILY_WORD_DRIFT = f"""
+    WITH versions AS MATERIALIZED (
+        SELECT received_at::DATE AS received_day, {PRESENCE_WORDS} AS words
+        FROM (SELECT DISTINCT * FROM review_feed WHERE NOT is_deleted)),
+    days AS (
+        SELECT received_day, count(*) AS versions, sum(len(words))::BIGINT AS word_occurrences
+        FROM versions GROUP BY ALL),
+    own AS (
+        SELECT received_day, word, count(*) / sum(count(*)) OVER (PARTITION BY received_day) AS p
+        FROM (SELECT received_day, unnest(words) AS word FROM versions)
+        GROUP BY received_day, word),
+    usual AS (
+        SELECT word, count(*) / sum(count(*)) OVER () AS q FROM ({WORD_OCCURRENCES}) GROUP BY word),
+    divergences AS (
+        SELECT received_day, (sum(p * log2(2 * p / (p + coalesce(q, 0))))
+                              + sum(q * log2(2 * q / (q + coalesce(p, 0))))) / 2 AS divergence
+        FROM own FULL JOIN (SELECT received_day, word, q FROM days, usual)
+        USING (received_day, word) GROUP BY received_day)
+    SELECT * FROM days LEFT JOIN divergences USING (received_day)"""

@@ -1,10 +1,13 @@
 """Batch jobs that follow a feed of edits and deletions. The reviews are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from starsift import FREQUENCY, PRESENCE, train
 from starsift.jobs import model_merge
-from starsift.jobs.upsert import upsert_predictions
+from starsift.jobs.upsert import current_predictions, upsert_predictions
+from starsift.sources.store import RANGE_SETTING
 from tests.support import assert_same_rows, frame
 
 TRAINING = [(1, 0, "bad slow"), (2, 4, "good")]
@@ -40,16 +43,49 @@ def test_starting_the_model_again_forgets_the_feed(spark, store):
 def test_upserts_insert_update_delete_and_ignore_what_is_stale(spark, store):
     model = train(frame(spark, TRAINING), FREQUENCY)
 
-    def load(name, *versions):
+    def load(*versions):
         rows = [(key, revision, text is None, None, text) for key, revision, text in versions]
-        upsert_predictions(store, model, frame(spark, rows, "review_feed"), name)
-        return store.read("predictions")
+        upsert_predictions(store, model, frame(spark, rows, "review_feed"))
+        return current_predictions(store)
 
-    first = load("a", (1, 1, "good"), (2, 2, "good"), (3, 1, "bad"), (4, 2, None), (5, 1, None))
+    first = load((1, 1, "good"), (2, 2, "good"), (3, 1, "bad"), (4, 2, None), (5, 1, None))
     assert_same_rows(first, [(1, 1, 4, "inserted"), (2, 2, 4, "inserted"), (3, 1, 0, "inserted")])
 
     second = [(1, 2, "bad"), (2, 1, "bad"), (3, 2, None), (4, 1, "x"), (5, 2, "good")] * 2
     expected = [(1, 2, 0, "updated"), (2, 2, 4, "kept"), (5, 2, 4, "inserted")]
-    assert_same_rows(load("b", *second), expected)
-    assert_same_rows(load("b", *second), expected)
-    assert_same_rows(load("c", *second, (3, 1, "bad")), [(*row[:3], "kept") for row in expected])
+    assert_same_rows(load(*second), expected)
+    files = store.paths("predictions")
+    assert_same_rows(load(*reversed(second[:5])), expected)
+    assert store.paths("predictions") == files
+    assert_same_rows(load(*second, (3, 1, "bad")), [(*row[:3], "kept") for row in expected])
+    with pytest.raises(ValueError, match="another model"):
+        retrained = train(frame(spark, TRAINING + CURRENT), FREQUENCY)
+        upsert_predictions(store, retrained, frame(spark, [], "review_feed"))
+
+
+@pytest.mark.parametrize("table", ["predictions", "versions"])
+def test_a_small_load_reads_and_rewrites_only_its_own_ranges(spark, store, configure, table):
+    configure({RANGE_SETTING: 10})
+    model = train(frame(spark, TRAINING), FREQUENCY)
+    model_merge.start_model(store, frame(spark, TRAINING))
+
+    def load(revision, keys):
+        rows = frame(spark, [(key, revision, False, 4, "good") for key in keys], "review_feed")
+        if table == "predictions":
+            upsert_predictions(store, model, rows)
+        else:
+            model_merge.merge_feed(store, rows)
+
+    load(1, range(0, 100, 2))
+    before = store.paths(table)
+    others = {Path(path): Path(path).read_bytes() for path in before[::2]}
+    assert len(before) == 5
+    # Corrupted on purpose, so that any attempt to read these ranges fails.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    load(2, [22, 61])
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert set(store.paths(table)) & set(before) == set(before[::2])
+    expected = {**dict.fromkeys(range(0, 100, 2), 1), 22: 2, 61: 2}
+    assert_same_rows(store.read(table).select("review_id", "revision"), expected.items())
