@@ -93,6 +93,15 @@ def sketch(rules: MinHash, batches: Batches) -> Iterator[Sequence]:
         yield chunk["key"], [len(shingles) for shingles in sets], digests, signed
 
 
+def list_shingles(rules: MinHash, batches: Batches) -> Iterator[Sequence]:
+    """A row for each distinct shingle of each document, with its sketch and component."""
+    for chunk in W.chunks(batches):
+        sets = shingle_sets(chunk["text"], rules.shingle_words)
+        owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+        named = chunk.select(["sketch_id", "component"]).take(owners)
+        yield *named.columns, np.concatenate(sets).view(np.int64)
+
+
 def verify(rules: MinHash, batches: Batches) -> Iterator[Sequence]:
     """Of rows sorted by tile, those whose signature agrees with another's, and their partners."""
     for batch in W.whole_groups(batches, "tile"):

@@ -1,20 +1,25 @@
 """Groups of near duplicates, by MinHash with banding, verification and connected components.
 
 Documents with equal shingle sets are reduced to one before anything is compared. The others meet
-in buckets, one for each band of their signature, and are compared in two sweeps:
-
-1. Each document joins the bucket leader with which it shares most bands. That takes linear time
-   and connects the bulk of any group of near copies, however large.
-2. Buckets that still hold several components are searched in full, but for the pairs inside a
+in buckets, one for each band of their signature, and are compared in three steps:
+
+1. Each document joins the bucket leader with which it shares most bands. Such a sweep takes linear
+   time and connects the bulk of any group of near copies, however large. Buckets that stay crowded
+   are swept again, in new company, for as long as that halves the crowding.
+2. What still crowds a bucket mostly shares just a passage. Documents with so many shingles of their
+   own that they provably cannot link to another component of the bucket leave it.
+3. Buckets that still hold several components are searched in full, but for the pairs inside a
    component, which could change nothing. So no candidate is ever left out.
 
-Both sweeps cut their work into tiles of bounded size. Signatures go to a tile first, and texts
-follow only for the documents that signatures cannot tell apart.
+All comparing is cut into tiles of bounded size. Signatures go to a tile first, and texts follow
+only for the documents that signatures cannot tell apart.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +31,17 @@ from starsift.llm.minhash import MinHash
 from starsift.llm.workers import map_batches
 from starsift.operators.lookup import look_up
 from starsift.operators.ranking import with_row_ids
+from starsift.sources.scratch import materialize
 
 # A tile has one or two blocks, each of about this many documents or, if they are long, shingles.
 BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 2**20
 
+# A bucket is crowded with more blocks than this outside its largest component.
+CROWDED_BLOCKS = 12
+
+_DOCUMENT = ("sketch_id", "node", "n_shingles", "component")
+
 
 def find_near_duplicates(docs: DataFrame, rules: MinHash = MinHash()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -61,25 +72,67 @@ def drop_near_duplicates(docs: DataFrame, rules: MinHash = MinHash()) -> DataFra
     return staying.select("row.*")
 
 
-def _groups(docs: DataFrame, rules: MinHash) -> DataFrame:
-    def steps() -> DataFrame:
-        texts = frames.keyed_texts(docs)
-        schema = f"{frames.KEY}, n_shingles bigint, digest binary, signature binary"
-        sketches = map_batches(texts, partial(minhash.sketch, rules), schema)
-        sketches = with_row_ids(sketches.withColumn("node", F.col("key.doc_id")), "sketch_id")
-        links_in = partial(_confirmed_links, sketches, texts, rules)
-
-        distinct, copies = _without_copies(sketches.where("n_shingles > 0 AND node IS NOT NULL"))
-        members = _bucket_members(distinct, rules)
-        roots = connected_components(copies.union(links_in(_tiles_by_leader(members))))
-        rest = store(links_in(_tiles_by_bucket(_with_components(members, roots))))
-        if rest.count:
-            roots = connected_components(roots.rows.union(rest.rows))
-        return _with_components(sketches.select("key", "node", "n_shingles"), roots).selectExpr(
-            "key", "n_shingles", "component AS component_id", "node <=> component AS kept"
+class _Unsettled(NamedTuple):
+    """The members of buckets that hold several components, and the tiles that crowded ones need.
+
+    Each member carries its bucket's largest component as ``core``, the numbers of ``core_blocks``
+    and of ``loose_blocks`` for all others, and as ``leader`` its shortest document, which is the
+    likeliest to consist of what the members share.
+    """
+
+    members: DataFrame
+    crowding: int
+
+    @classmethod
+    def among(cls, members: DataFrame) -> _Unsettled:
+        """Take stock of bucket members that have their current ``component``."""
+        members = members.select("bucket", "band", *_DOCUMENT)
+        parts = members.groupBy("bucket", "component").agg(
+            F.sum(_load()).alias("load"),
+            F.min_by("node", "n_shingles").alias("node"),
+            F.min("n_shingles").alias("n_shingles"),
+        )
+        buckets = parts.groupBy("bucket").agg(
+            F.max_by("component", "load").alias("core"),
+            F.ceil(F.max("load")).alias("core_blocks"),
+            F.ceil(F.sum("load") - F.max("load")).alias("loose_blocks"),
+            F.min_by("node", "n_shingles").alias("leader"),
         )
+        buckets = store(buckets.where("loose_blocks > 0"), 0)
+        tiles = F.expr("sum(loose_blocks * (loose_blocks + core_blocks))")
+        crowding = buckets.rows.where(_is_crowded()).agg(tiles).first()[0] or 0
+        return cls(buckets.joined_to(members, "bucket", "inner"), crowding)
+
 
-    return frames.result_of(docs.sparkSession, steps)
+def _groups(docs: DataFrame, rules: MinHash) -> DataFrame:
+    return frames.result_of(docs.sparkSession, partial(_link_all, frames.keyed_texts(docs), rules))
+
+
+def _link_all(texts: DataFrame, rules: MinHash) -> DataFrame:
+    schema = f"{frames.KEY}, n_shingles bigint, digest binary, signature binary"
+    sketches = map_batches(texts, partial(minhash.sketch, rules), schema)
+    sketches = with_row_ids(sketches.withColumn("node", F.col("key.doc_id")), "sketch_id")
+    links_in = partial(_confirmed_links, sketches, texts, rules)
+
+    distinct, copies = _without_copies(sketches.where("n_shingles > 0 AND node IS NOT NULL"))
+    members = _bucket_members(distinct, rules)
+    known, swept, crowding = copies, members.withColumn("component", F.col("node")), float("inf")
+    for sweep in count():
+        roots = connected_components(known.union(links_in(_tiles_by_leader(swept, sweep))))
+        unsettled = _Unsettled.among(_with_components(members, roots))
+        if not 0 < unsettled.crowding <= crowding / 2:
+            break
+        known, crowding = roots.rows, unsettled.crowding
+        swept = unsettled.members.where(_is_crowded())
+    if unsettled.crowding:
+        unsettled = _Unsettled.among(_able_to_link(unsettled.members, sketches, texts, rules))
+
+    rest = store(links_in(_tiles_by_bucket(unsettled.members)))
+    if rest.count:
+        roots = connected_components(roots.rows.union(rest.rows))
+    return _with_components(sketches.select("key", "node", "n_shingles"), roots).selectExpr(
+        "key", "n_shingles", "component AS component_id", "node <=> component AS kept"
+    )
 
 
 def _without_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,43 +157,63 @@ def _bucket_members(sketches: DataFrame, rules: MinHash) -> DataFrame:
     return store(leaders.joined_to(bands, "bucket", "inner")).rows
 
 
-def _tiles_by_leader(members: DataFrame) -> DataFrame:
+def _tiles_by_leader(members: DataFrame, seed: int) -> DataFrame:
     """Each document once, in a block of the followers of its best leader; the leader in each."""
-    document = ("sketch_id", "node", "n_shingles")
-    shared = store(members.groupBy(*document, "leader").count()).rows
+    shared = store(members.groupBy(*_DOCUMENT, "leader").count()).rows
     best = F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("leader")
-    followers = store(shared.where("node != leader").groupBy(*document).agg(best))
+    followers = store(shared.where("node != leader").groupBy(*_DOCUMENT).agg(best))
     blocks = followers.rows.groupBy("leader").agg(F.ceil(F.sum(_load())).alias("blocks"))
     seats = shared.where("node = leader").drop("count").union(followers.rows)
     seats = look_up(seats, blocks, ["leader"], how="inner", size=followers.size)
-    every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks"))
+    every, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among("blocks", seed))
     block = F.explode(F.when(F.col("node") == F.col("leader"), every).otherwise(own))
     return seats.withColumn("block", block).select(
         F.xxhash64("leader", "block").alias("tile"),
         "sketch_id",
-        F.col("node").alias("component"),
+        "component",
         F.lit(minhash.ANY_BAND).alias("band"),
         F.lit(0).alias("side"),
     )
 
 
+def _able_to_link(
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, rules: MinHash
+) -> DataFrame:
+    """The members, but for those that can be similar to no other component of a crowded bucket.
+
+    A shingle is private if no other component in a crowded bucket has it, and a document's oddness
+    is its private shingles over its others. Two documents' similarity is at most one over the sum
+    of 1 and both oddnesses.
+    """
+    crowded = members.where(_is_crowded())
+    suspects = crowded.select("sketch_id", "component").distinct()
+    suspects = store(suspects.join(sketches.select("sketch_id", "key"), "sketch_id"))
+    spelled = suspects.joined_to(texts, "key", "inner").drop("key").dropDuplicates(["sketch_id"])
+    schema = "sketch_id bigint, component bigint, shingle bigint"
+    uses = materialize(map_batches(spelled, partial(minhash.list_shingles, rules), schema))
+    owners = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    common = store(owners.where("several").select("shingle"), 0)
+    shared = store(common.joined_to(uses, "shingle", "semi").groupBy("sketch_id").count(), 0)
+
+    rated = shared.joined_to(crowded, "sketch_id", "inner")
+    rated = materialize(rated.withColumn("oddness", F.col("n_shingles") / F.col("count") - 1))
+    least = store(rated.groupBy("bucket").agg(F.min("oddness").alias("least")), 0)
+    # The small allowance keeps rounding from ruling out a pair at the very threshold.
+    within_reach = F.expr("100 / (1 + oddness + least)") >= rules.percent - 1e-9
+    hopeful = least.joined_to(rated, "bucket").where(within_reach).select(members.columns)
+    return members.where(~_is_crowded()).union(hopeful)
+
+
 def _tiles_by_bucket(members: DataFrame) -> DataFrame:
     """Tiles in which any two members of a bucket meet, unless both are in its largest component.
 
     Loose blocks, of the other components, are numbered from 0, and the core's from -1 down. A
     tile pairs a loose block with another block, as sides -1 and 1, or with itself, as side 0.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum(_load()).alias("load"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "load").alias("core"),
-        F.ceil(F.max("load")).alias("core_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("loose_blocks"),
-    )
-    seats = store(buckets.where("loose_blocks > 0"), 0).joined_to(members, "bucket", "inner")
     in_core = F.col("component") == F.col("core")
     own = F.when(in_core, -1 - _block_among("core_blocks")).otherwise(_block_among("loose_blocks"))
     lowest = F.when(in_core, 0).otherwise(-F.col("core_blocks"))
-    seats = seats.withColumn("other", F.explode(F.sequence(lowest, F.col("loose_blocks") - 1)))
+    seats = members.withColumn("other", F.explode(F.sequence(lowest, F.col("loose_blocks") - 1)))
     return seats.select(
         F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
         "sketch_id",
@@ -154,24 +227,22 @@ def _confirmed_links(
     sketches: DataFrame, texts: DataFrame, rules: MinHash, tiles: DataFrame
 ) -> DataFrame:
     """Links between components that have near duplicates in one tile."""
+    seat = ["tile", "sketch_id"]
     signed = sketches.select("sketch_id", "key", "n_shingles", "signature")
     signed = signed.join(store(tiles, 0).small_or_shuffled(), "sketch_id")
     verified = map_batches(
-        _by_tile(signed),
+        signed.repartition("tile").sortWithinPartitions(seat),
         partial(minhash.verify, rules),
         f"tile bigint, sketch_id bigint, {frames.KEY}, component bigint, partners array<bigint>",
     )
     verified = store(verified, 64 + 8 * F.size("partners"))
     if not verified.count:
         return verified.rows.selectExpr("component AS one", "component AS other")
-    spelled = _by_tile(texts.join(verified.small_or_shuffled(), "key").drop("key"))
+    spelled = texts.join(verified.small_or_shuffled(), "key").drop("key").repartition("tile")
+    spelled = spelled.dropDuplicates(seat).sortWithinPartitions(seat)
     return map_batches(spelled, partial(minhash.confirm, rules), "one bigint, other bigint")
 
 
-def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition("tile").sortWithinPartitions("tile", "sketch_id")
-
-
 def _with_components(rows: DataFrame, roots: Stored) -> DataFrame:
     return roots.joined_to(rows, "node").withColumn("component", F.coalesce("root", "node"))
 
@@ -181,5 +252,9 @@ def _load() -> Column:
     return F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.col("n_shingles") / BLOCK_SHINGLES)
 
 
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("sketch_id"), F.col(blocks))
+def _is_crowded() -> Column:
+    return F.col("loose_blocks") > CROWDED_BLOCKS
+
+
+def _block_among(blocks: str, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64("sketch_id", F.lit(seed)), F.col(blocks))

@@ -82,10 +82,29 @@ def test_no_link_is_lost_when_buckets_are_split_and_nothing_is_broadcast(
 ):
     configure(NO_BROADCASTS)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 3)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 3)
     rows = corpus()
     assert_same_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows))
 
 
+def test_documents_that_share_only_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    seats, make_tiles = [], near_duplicates._tiles_by_bucket
+
+    def counted(members):
+        seats.append(make_tiles(members).count())
+        return make_tiles(members)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_by_bucket", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 1)
+    own = [" ".join(f"w{i}.{j}" for j in range(24)) for i in range(1500)]
+    rows = [(i, f"{prose('passage', 100)} {words}") for i, words in enumerate(own)]
+    rows += [(5000 + i, f"{text} again") for i, text in rows[:300]]
+    found = find_near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(found, [(doc_id, doc_id % 5000) for doc_id, _ in rows])
+    assert seats[0] < len(rows)
+
+
 def test_one_row_of_each_group_stays_as_it_was(spark):
     rows = [(3, prose(1, 90)), (2, prose(1, 88)), (4, prose(1, 90)), *odd_documents()]
     table = documents(spark, rows)
