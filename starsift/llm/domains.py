@@ -17,6 +17,8 @@ from starsift.llm.workers import Batches, map_batches
 from starsift.operators.ranking import leaders
 from starsift.sources.scratch import materialize, scratch_scope
 
+MOST_DOMAINS = 256
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -86,6 +88,8 @@ def train_domain_classifier(
 def _telling_words(examples: DataFrame, count: int) -> np.ndarray:
     """For each domain, the words whose use in it is most deviations above what chance gives."""
     sizes = dict(examples.groupBy("domain").count().collect())
+    if len(sizes) > MOST_DOMAINS:
+        raise ValueError(f"the labels name {len(sizes)} domains; the limit is {MOST_DOMAINS}")
     if not sizes:
         return np.zeros(0, np.int64)
     total = sum(sizes.values())

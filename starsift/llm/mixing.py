@@ -49,7 +49,7 @@ class Recipe:
 
     def __post_init__(self) -> None:
         if min(self.size, self.max_rate, self.tolerance) <= 0 or min(self.weights.values()) < 0:
-            raise ValueError("size, max_rate and tolerance must be positive, and no weight negative")
+            raise ValueError("size, max_rate and tolerance must be above 0, no weight below")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 A word's shape is its spelling with ``a`` for small and non-ASCII letters, ``A`` for capitals and
 ``9`` for digits. Each line is a sequence, and a word is scored by features of its own shape and of
-its two neighbours'. Label 0 is "outside"; kind ``k`` begins at ``2k + 1`` and goes on at ``2k + 2``.
+its two neighbours'. Label 0 is "outside"; ``2k + 1`` begins kind ``k`` and ``2k + 2`` continues it.
 """
 
 from __future__ import annotations
@@ -110,7 +110,8 @@ def train_tagger(
         value, by_token, by_transition = lines.chains.loss(scores, transitions, labels)
         by_shape = (np.bincount(at, row, len(numbers)) for at in lines.context for row in by_token)
         by_feature = (
-            np.bincount(numbers.ravel(), row.repeat(numbers.shape[1]), layout[2]) for row in by_shape
+            np.bincount(numbers.ravel(), row.repeat(numbers.shape[1]), layout[2])
+            for row in by_shape
         )
         return value, np.concatenate([by_transition.ravel(), *by_feature])
 

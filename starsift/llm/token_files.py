@@ -161,7 +161,8 @@ def _read_documents(folder: str, as_bytes: bool, batches: Batches) -> Iterator[S
             places = W.offsets_of(tokens.documents["n_tokens"])
             firsts = W.run_starts(places[:-1] // _IDS_PER_BATCH)
             for first, end in pairwise([*firsts, len(tokens.documents)]):
-                ids, documents = tokens.read(places[first], places[end]), tokens.documents[first:end]
+                documents = tokens.documents[first:end]
+                ids = tokens.read(places[first], places[end])
                 cuts = places[first : end + 1] - places[first]
                 yield (
                     pa.array(documents["doc_id"].copy(), mask=documents["unnamed"].copy()),

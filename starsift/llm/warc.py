@@ -46,7 +46,7 @@ def write_archives(
     """Write ``pages`` (``page_id``, ``url``, ``html``) into a new folder; return each ``path``.
 
     Each partition becomes one archive, compressed as a whole. Of pages with equal payloads of at
-    least ``min_revisit_bytes``, the one with the largest id is a response and the others revisit it.
+    least ``min_revisit_bytes``, that with the largest id is a response and the others revisit it.
 
     Null html is an empty payload, a null or empty URL is ``about:blank``, and blanks and control
     characters in a URL are escaped. A null id is less than any other; rows that tie for the largest

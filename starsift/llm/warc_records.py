@@ -44,7 +44,12 @@ RECORD_COLUMNS = (
 
 
 def page_record(
-    page_id: int | None, url: str | None, payload: bytes, sha1: bytes, refers_to: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    sha1: bytes,
+    refers_to: int | None,
+    date: str,
 ) -> bytes:
     """A response or, if the page ``refers_to`` another, a revisit with only the HTTP headers."""
     digest, revisit = base64.b32encode(sha1).decode(), refers_to is not None

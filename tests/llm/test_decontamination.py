@@ -42,7 +42,8 @@ def corpus():
 
     items = [(1, " ".join(passage)), (10, " ".join(passage[20:] + ["more"] * 9)), (2, "Red-Fox!")]
     items += [(3, None), (4, "?!"), (None, "nameless item text"), (5, "la " * 20), items[0]]
-    items += [(6, prose("short", 11)), (7, "é\u00a0É"), *((20 + i, two_words(25)) for i in range(9))]
+    items += [(6, prose("short", 11)), (7, "é\u00a0É")]
+    items += [(20 + i, two_words(25)) for i in range(9)]
     docs = [
         (1, f"{prose(1, 247)} {' '.join(passage[3:16])}"),
         (2, f"{prose(2, 248)} {' '.join(passage[3:16])}"),

@@ -81,7 +81,8 @@ def test_held_out_text_scores_better_in_order_than_shuffled(spark, tmp_path):
     rows += [(held_out[-1], " ".join(rng.sample(words, len(words)))), (None, "nameless")]
     write_file(tmp_path / "documents.parquet", rows, DOCUMENTS)
 
-    found = {row.doc_id: row for row in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    scored = queries.language_model_scores(spark, str(tmp_path))
+    found = {row.doc_id: row for row in scored.collect()}
     training = [row for row in rows if row[0] not in held_out]
     for doc_id, n_tokens, n_known, base, score in brute_force(training, rows, NgramRules()):
         row = found[doc_id]

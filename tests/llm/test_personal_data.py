@@ -77,8 +77,8 @@ def test_long_runs_take_no_quadratic_time():
 
 def test_decoding_and_likelihood_equal_those_of_all_paths():
     rng, lengths = np.random.default_rng(1), np.array([3, 1, 0, 5, 3])
-    scores, moves, labels = rng.normal(size=(3, 12)), rng.normal(size=(3, 3)), rng.integers(3, size=12)
-    best, loss = [], 0
+    scores, moves = rng.normal(size=(3, 12)), rng.normal(size=(3, 3))
+    labels, best, loss = rng.integers(3, size=12), [], 0
     for start, end in pairwise([0, *np.cumsum(lengths)]):
         paths = {
             path: sum(scores[y, start + i] for i, y in enumerate(path))

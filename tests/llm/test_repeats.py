@@ -56,7 +56,9 @@ def test_passages_of_fifty_words_go_but_for_their_first_occurrence(spark):
     assert by_id[6].text.endswith("<6 6> the end") and by_id[7].text == rows[2][1]
 
 
-@pytest.mark.parametrize("block, settings", [(2048, {}), (3, NO_BROADCASTS)], ids=["whole", "dealt"])
+@pytest.mark.parametrize(
+    ("block", "settings"), [(2048, {}), (3, NO_BROADCASTS)], ids=["whole", "dealt"]
+)
 def test_dense_overlapping_matches_are_exact(spark, configure, monkeypatch, block, settings):
     configure({**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     monkeypatch.setattr(repeats, "BLOCK_SUFFIXES", block)

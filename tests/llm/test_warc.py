@@ -56,8 +56,8 @@ def test_payloads_survive_and_small_ones_are_never_revisits(spark, configure, tm
     warc.normalise(warc.write_archives(pages, str(tmp_path / "whole"), min_revisit_bytes=1), folder)
     index = warc.read_index(spark, folder)
     read = warc.read_records(index).collect()
-    found = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in read]
-    assert_same_rows(found, expected_records(ROWS, 1))
+    names = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert_same_rows([[row[name] for name in names] for row in read], expected_records(ROWS, 1))
     payloads = {bytes(r.payload).decode() for r in read if r.record_type == "response"}
     assert payloads == {html or "" for *_, html in ROWS}
     assert warc.read_records(index.where("url = 'http://a.example/é'")).first().refers_to == 7
