@@ -45,7 +45,8 @@ def run_load_audit(spark: SparkSession, data_folder: str, output: str) -> DataFr
     """
     tables = {name: spark.read.parquet(table_path(data_folder, name)) for name in TABLES}
     for name, rows in tables.items():
-        require_columns(rows, StructType.fromDDL(SCHEMAS[name]).names, table_path(data_folder, name))
+        needed = StructType.fromDDL(SCHEMAS[name]).names
+        require_columns(rows, needed, table_path(data_folder, name))
 
     with scratch_scope(spark):
         found = [*(_failing_rows(tables, name) for name in TABLES), _repeats(tables["lineitem"])]

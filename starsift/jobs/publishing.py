@@ -31,7 +31,11 @@ CONTROL_VALUES = {
 
 
 def publish_sentiment_tables(
-    spark: SparkSession, train_path: str, test_path: str, output: str, loads: Sequence[DataFrame] = ()
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output: str,
+    loads: Sequence[DataFrame] = (),
 ) -> None:
     """Run the presence job, and publish its model, posteriors and predictions under ``output``.
 

@@ -38,7 +38,8 @@ def release_model(store: TableStore, candidate: Model, test: DataFrame, reviews:
             "rival_correct": to_match,
             "released": released,
         }
-        writes: list[Write] = [Append("decisions", literal_table(store.spark, [decision], DECISIONS))]
+        entry = literal_table(store.spark, [decision], DECISIONS)
+        writes: list[Write] = [Append("decisions", entry)]
         if released:
             writes.append(Replace("predictions", _rescored(store, candidate, version, reviews)))
         in_use = version if released else rival

@@ -84,7 +84,7 @@ def _evaluate(words: DataFrame, losses: Callable[[DataFrame], DataFrame], size:
     newest = f"array({gradient}, step, {gradient} - get(basis, 0))"
     basis = f"slice(concat({newest}, slice(basis, 2, {size})), 1, {size})"
     pairs = list(combinations_with_replacement(range(size), 2))
-    terms = ["loss + penalty * weight * weight / 2", *(f"basis[{i}] * basis[{j}]" for i, j in pairs)]
+    terms = ["loss + penalty * pow(weight, 2) / 2", *(f"basis[{i}] * basis[{j}]" for i, j in pairs)]
     totals = F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS totals")
 
     folder = scratch_folder(spark, "descent")

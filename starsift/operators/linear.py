@@ -1,8 +1,8 @@
 """Linear models on the same words, as learned rivals to Naive Bayes.
 
 A review's margin is the intercept plus the weights of its distinct words, divided by the root of
-their number so that long reviews do not rule. Every word has a weight of its own, in a table that is
-joined like any other model's; the intercept is the weight of the review mark.
+their number so that long reviews do not rule. Every word has a weight of its own, in a table that
+is joined like any other model's; the intercept is the weight of the review mark.
 """
 
 from __future__ import annotations
@@ -90,7 +90,8 @@ def fit_linear(
         uses = rows.withColumn("length", F.size("terms")).withColumn("word", F.explode("terms"))
         return uses.groupBy("word").agg(*sums)
 
-    words = materialize(by_word(examples, F.count("*").alias("uses"), F.sum(value**2).alias("mass")))
+    words = by_word(examples, F.count("*").alias("uses"), F.sum(value**2).alias("mass"))
+    words = materialize(words)
     size = table_bytes(words, further_columns=1)
 
     def losses(weights: DataFrame) -> DataFrame:

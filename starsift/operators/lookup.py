@@ -6,6 +6,7 @@ says how much memory its copy may take on each executor.
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Sequence
@@ -31,9 +32,6 @@ PARTITION_BYTES = 128 * 2**20
 # Hot keys are found by hash slot. At this many, salting copies about an eighth of a table at most.
 _SLOTS_PER_TASK = 32
 
-# Any slot beyond the heaviest of this many holds too small a share of the rows to be worth salting.
-_MOST_HOT_SLOTS = 512
-
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most memory that one broadcast table may take."""
@@ -152,11 +150,12 @@ def _inspect_keys(keys: DataFrame, tasks: int) -> tuple[int, Column | None]:
     slot = F.pmod(digest, _SLOTS_PER_TASK * tasks)
     per_slot = keys.coalesce(tasks).groupBy(slot.alias("slot"))
     loads = per_slot.agg(F.sum(row_bytes(keys)).alias("load"))
-    heaviest = f"slice(sort_array(collect_list(struct(load, slot)), false), 1, {_MOST_HOT_SLOTS})"
+    # A hot slot has a task's worth of rows, so there are no more of them than tasks.
+    heaviest = f"slice(sort_array(collect_list(struct(load, slot)), false), 1, {tasks})"
     total, found = loads.selectExpr("coalesce(sum(load), 0)", heaviest).first()
     # Lanes meet in a partition by chance, so there are four for each task's worth of rows.
-    hot = [(at, math.ceil(4 * load * tasks / total)) for load, at in found if load * tasks >= total]
+    hot = {at: math.ceil(4 * load * tasks / total) for load, at in found if load * tasks >= total}
     if not hot:
         return total, None
-    lanes = F.create_map(*(F.lit(number) for entry in hot for number in entry))
-    return total, F.coalesce(F.try_element_at(lanes, slot), F.lit(1))
+    lanes = json.dumps([hot.get(at, 1) for at in range(_SLOTS_PER_TASK * tasks)])
+    return total, F.from_json(F.lit(lanes), "array<int>")[slot]

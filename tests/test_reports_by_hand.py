@@ -40,7 +40,8 @@ def test_file_quality_counts_each_record_once(spark):
 
 def test_the_confusion_matrix_gives_shares_of_each_label(spark):
     pairs = [(0, 0), (0, 0), (0, 0), (0, 1), (3, 4)]
-    matrix = evaluation.confusion_matrix(frame(spark, pairs, "actual_score int, predicted_score int"))
+    predictions = frame(spark, pairs, "actual_score int, predicted_score int")
+    matrix = evaluation.confusion_matrix(predictions)
     assert_same_rows(matrix, [(0, 0, 3, 0.75), (0, 1, 1, 0.25), (3, 4, 1, 1.0)])
 
 
@@ -54,8 +55,8 @@ def test_a_market_that_uses_a_word_the_other_way_needs_its_own_model(spark):
 
 
 def test_drift_runs_from_the_same_words_to_wholly_other_ones(spark):
-    texts = ["Good, bad", "fresh", "good fresh", "the"]
-    feed = [(i, 1, False, None, t, None, None, datetime(2025, 1, i)) for i, t in enumerate(texts, 1)]
+    texts = enumerate(["Good, bad", "fresh", "good fresh", "the"], 1)
+    feed = [(day, 1, False, None, text, None, None, datetime(2025, 1, day)) for day, text in texts]
     training = frame(spark, [(1, 0, "bad"), (2, 4, "good"), (3, 2, "fresh")])
     report = drift.daily_word_drift(training, frame(spark, feed * 2, "review_feed"))
     expected = [(1, 2, 0.0), (2, 1, 1.0), (3, 2, 0.5), (4, 0, None)]
