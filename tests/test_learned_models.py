@@ -83,7 +83,7 @@ def test_every_word_of_a_large_vocabulary_has_its_own_weight(spark):
 
 
 def test_a_fit_without_broadcasts_converges_to_the_exact_solution_or_says_so(spark, configure):
-    configure({BROADCAST_SETTING: 0})
+    configure({BROADCAST_SETTING: 0, "spark.sql.shuffle.partitions": 2})
     rows = [(4, "good food"), (0, "bad food"), (3, "good"), (1, "bad bad good"), (2, None)]
     words = ["good", "bad", "food"]
     present = np.array([[word in (text or "") for word in words] for _, text in rows], float)

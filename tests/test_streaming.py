@@ -41,6 +41,11 @@ class Inbox:
         os.link(hidden, self.folder / f"{self.files}.parquet")
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+
+
 @pytest.fixture
 def arrivals(spark, tmp_path):
     """Streams an awkward table in three batches, shuffled unless an order is given."""
