@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,5 +47,6 @@ def task_per_file(listing: DataFrame, name: str) -> DataFrame:
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop spells paths unescaped, while Arrow wants a proper URI.
+    # Hadoop has its own name for S3 and spells paths unescaped, while Arrow wants a proper URI.
+    uri = re.sub("^s3a:", "s3:", uri)
     return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))

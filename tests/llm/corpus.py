@@ -15,7 +15,11 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
-NO_BROADCASTS = {BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+NO_BROADCASTS = {
+    BROADCAST_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 3,
+}
 
 # Names that the operators use for their own columns.
 CLASHING = (
