@@ -39,9 +39,16 @@ class Shard(NamedTuple):
         return cls(bits, keys[single], counts[single].astype(np.uint64))
 
     @classmethod
-    def from_bytes(cls, *parts: bytes) -> Shard:
-        """The shard whose arrays have these bytes."""
-        return cls(*(np.frombuffer(part, np.uint64) for part in parts))
+    def from_bytes(cls, data: bytes | memoryview) -> Shard:
+        """The shard that ``to_bytes`` gave these bytes for. They are not copied."""
+        numbers = np.frombuffer(data, "<u8")
+        tokens, token_counts, bits = np.split(numbers[1:], [int(numbers[0]), 2 * int(numbers[0])])
+        return cls(bits, tokens, token_counts)
+
+    def to_bytes(self) -> bytes:
+        """The number of tokens, the tokens, their counts and the filter, as 64-bit integers."""
+        parts = [len(self.tokens)], self.tokens, self.token_counts, self.bits
+        return b"".join(np.asarray(part, "<u8").tobytes() for part in parts)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The level of each key, and the exact count of each that is a single token."""
@@ -61,7 +68,7 @@ class Shard(NamedTuple):
         return levels, exact
 
 
-EMPTY_SHARD = Shard.from_bytes(bytes(8), b"", b"")
+EMPTY_SHARD = Shard.from_bytes(bytes(16))
 
 
 def keys_of(hashes: np.ndarray, length: int) -> np.ndarray:

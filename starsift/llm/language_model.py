@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starsift.llm import count_filter
 from starsift.llm import words as W
 from starsift.llm.count_filter import EMPTY_SHARD, Shard, by_shard
-from starsift.llm.workers import Batches, map_batches
+from starsift.llm.workers import Batches, map_batches, shared_bytes
 from starsift.operators.lookup import broadcast_limit
 from starsift.operators.ranking import with_row_ids
 from starsift.sources.scratch import materialize
@@ -89,14 +89,14 @@ def train_language_model(docs: DataFrame, rules: NgramRules = NgramRules()) -> L
     built = map_batches(
         counted.repartition("shard").sortWithinPartitions("shard"),
         partial(_build, rules.bits_per_entry),
-        "shard int, bits binary, tokens binary, token_counts binary, "
-        "n_tokens bigint, vocabulary bigint, filter_bytes bigint",
+        "shard int, content binary, n_tokens bigint, vocabulary bigint, filter_bytes bigint",
     )
     built = materialize(built)
-    sums = built.agg(*(F.sum(name) for name in built.columns[4:])).first()
+    sums = built.agg(*(F.sum(name) for name in built.columns[2:])).first()
     tokens, vocabulary, filter_bytes = (value or 0 for value in sums)
     totals = Totals(rules, n_shards, tokens, vocabulary)
-    return LanguageModel(built.select(built.columns[:4]), totals, max(filter_bytes, 16 * vocabulary))
+    shards = built.select("shard", "content")
+    return LanguageModel(shards, totals, max(filter_bytes, 16 * vocabulary))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,26 +165,25 @@ def _build(bits_per_entry: int, batches: Batches) -> Iterator[Sequence]:
         counts = np.add.reduceat(counts, firsts, dtype=np.int64)
         shard = Shard.build(keys[firsts], counts, bits_per_entry)
         sums = int(shard.token_counts.sum()), len(shard.tokens), shard.bits.nbytes
-        yield [[value] for value in (number, *(part.tobytes() for part in shard), *sums)]
+        yield [[value] for value in (number, shard.to_bytes(), *sums)]
 
 
 def _score_in_place(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Shards pass through this process one partition at a time.
     shards = {
-        number: docs.sparkSession.sparkContext.broadcast(Shard.from_bytes(*parts))
-        for number, *parts in model.shards.toLocalIterator()
+        number: docs.sparkSession.sparkContext.broadcast(bytes(content))
+        for number, content in model.shards.toLocalIterator()
     }
     return map_batches(docs, partial(_score, shards, model.totals), f"doc_id bigint, {_SCORES}")
 
 
-def _score(shards: Mapping[int, Broadcast], totals: Totals, batches: Batches) -> Iterator[Sequence]:
+def _score(sent: Mapping[int, Broadcast], totals: Totals, batches: Batches) -> Iterator[Sequence]:
+    shards = {number: Shard.from_bytes(shared_bytes(content)) for number, content in sent.items()}
     for chunk in W.chunks(batches, 2 * W.CHUNK_BYTES):
         ngrams = _Ngrams(chunk["text"], totals.rules.order)
         keys, places = ngrams.distinct()
-        answers = [
-            (shards[number].value if number in shards else EMPTY_SHARD).look_up(keys[at])
-            for number, at in by_shard(keys, totals.shards)
-        ]
+        asked = by_shard(keys, totals.shards)
+        answers = [shards.get(number, EMPTY_SHARD).look_up(keys[at]) for number, at in asked]
         levels, exact = map(np.concatenate, zip(*answers))
         yield chunk["doc_id"], *_scores(ngrams, keys, places, levels, exact, totals)
 
@@ -207,9 +206,9 @@ def _score_by_routing(docs: DataFrame, model: LanguageModel) -> DataFrame:
         current: dict[int, Shard] = {}
         for batch in batches:
             rows = []
-            for piece, number, keys, *parts in _rows([batch]):
+            for piece, number, keys, content in _rows([batch]):
                 if piece is None:
-                    current = {number: Shard.from_bytes(*parts)}
+                    current = {number: Shard.from_bytes(content)}
                 else:
                     found = current.get(number, EMPTY_SHARD).look_up(np.frombuffer(keys, np.uint64))
                     rows.append((piece, number, *(part.tobytes() for part in found)))
@@ -231,7 +230,8 @@ def _score_by_routing(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     pieces = map_batches(docs, pack, "doc_ids array<bigint>, texts array<string>")
     pieces = with_row_ids(pieces, "piece")
-    asked = map_batches(pieces.select("piece", "texts"), ask, "piece bigint, shard int, keys binary")
+    texts = pieces.select("piece", "texts")
+    asked = map_batches(texts, ask, "piece bigint, shard int, keys binary")
     answered = map_batches(
         led_by(asked, model.shards, "shard", "piece"),
         answer,

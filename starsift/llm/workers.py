@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
+import mmap
+import pickletools
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from importlib import resources
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +36,20 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
+def shared_bytes(broadcast: Broadcast[bytes]) -> memoryview:
+    """The value of a broadcast of bytes, in memory that all workers of an executor share.
+
+    ``value`` would unpickle a copy for each core from the executor's file; this maps that file.
+    With encrypted I/O there is no such file, and the copy has to do.
+    """
+    if not getattr(broadcast, "_path", None):
+        return memoryview(broadcast.value)
+    with open(broadcast._path, "rb") as file:
+        mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    size = next(len(item) for _, item, _ in pickletools.genops(mapped) if isinstance(item, bytes))
+    return memoryview(mapped)[mapped.tell() - size : mapped.tell()]
+
+
 @cache
 def ship_library(context: SparkContext) -> None:
     """Send this package to the Python workers, which need not have it installed."""
