@@ -9,12 +9,14 @@ from __future__ import annotations
 import json
 import os
 import string
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -22,9 +24,11 @@ from starsift.llm import words as W
 
 ID = np.dtype("<u4")
 
-# A worker forgets the pieces that it knows when they reach this number, about 80 MB.
-REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED = 64
+# A worker forgets the pieces that it knows, and their ids, when they take this many bytes.
+REMEMBERED_BYTES = 48 * 2**20
+
+# Known pieces are found by hash, in a table of this size. Of two in one slot, the later stays.
+_SLOTS = 2**23
 
 # The tokenizer is called with this many new pieces strung together.
 _PIECES_PER_CALL = 256
@@ -46,7 +50,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has. A null text has none."""
@@ -55,54 +59,87 @@ class Encoder:
         data, offsets = W.flat_bytes(texts)
         edges = _piece_edges(data, offsets)
         pieces = W.to_binary(data, edges).dictionary_encode()
-        coded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // ID.itemsize
-        index = pieces.indices.to_numpy()
-        counts = lengths[index]
-        ids = np.frombuffer(b"".join(coded), ID)[W.ranges(W.offsets_of(lengths)[index], counts)]
-        return ids, np.diff(W.offsets_of(counts)[np.searchsorted(edges, offsets)])
+        ids, cuts = W.flat_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
+        return np.frombuffer(ids, ID), np.diff(cuts[np.searchsorted(edges, offsets)]) // ID.itemsize
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._pieces, self._ids = _Binaries(), _Binaries()
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece as one binary value."""
+        if self._pieces.nbytes + self._ids.nbytes >= REMEMBERED_BYTES:
+            self._forget()
+        data, offsets = W.flat_bytes(pieces)
+        slots = W.span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64) & (_SLOTS - 1)
+        entries = self._slots[slots]
+        new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
+
+        # Pieces that open with a blank and close without one stay apart when strung together.
+        stringable = W.byte_flags(data, b" \n")[offsets[:-1]] & _solid(data)[offsets[1:] - 1]
+        strung, single = np.flatnonzero(new & stringable), np.flatnonzero(new & ~stringable)
+        learned = np.append(strung, single)
+        found = (
+            self._encode_strung(pieces.take(strung)),
+            self._encode_whole(pieces.take(single).cast(pa.string()).to_pylist()),
+        )
+        entries[learned] = len(self._pieces) + np.arange(len(learned))
+        self._slots[slots[learned]] = entries[learned]
+        self._pieces.extend(*W.flat_bytes(pieces.take(learned)))
+        for ids, counts in found:
+            self._ids.extend(ids.tobytes(), W.offsets_of(counts) * ID.itemsize)
+        return self._ids.take(entries)
+
+    def _encode_strung(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = W.flat_bytes(pieces)
+        calls = pairwise([*offsets[::_PIECES_PER_CALL], len(data)])
+        ids, _ = self._encode_whole([data[start:end].decode() for start, end in calls])
+        return ids, np.diff(np.searchsorted(W.offsets_of(self._token_bytes[ids]), offsets))
 
     def _encode_whole(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID)
         return ids, np.fromiter(map(len, encodings), np.int64)
 
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) >= REMEMBERED_PIECES:
-            self._known.clear()
-        coded = list(map(self._known.get, pieces))
-        new = {i: pieces[i].decode() for i, ids in enumerate(coded) if ids is None}
-        # Pieces that open with a space and close without one stay apart when strung together.
-        strung = [i for i, text in new.items() if text[0] in " \n" and not text[-1].isspace()]
-        texts = [new.pop(i) for i in strung]
-        calls = range(0, len(texts), _PIECES_PER_CALL)
-        ids, _ = self._encode_whole(["".join(texts[at : at + _PIECES_PER_CALL]) for at in calls])
-        piece_ends = W.offsets_of([len(pieces[i]) for i in strung])
-        counts = np.diff(np.searchsorted(W.offsets_of(self._token_bytes[ids]), piece_ends))
-
-        other_ids, other_counts = self._encode_whole(list(new.values()))
-        packed = ids.tobytes() + other_ids.tobytes()
-        cuts = W.offsets_of(np.append(counts, other_counts)) * ID.itemsize
-        for i, (start, end) in zip([*strung, *new], pairwise(cuts.tolist())):
-            coded[i] = packed[start:end]
-            if len(pieces[i]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[i]] = coded[i]
-        return coded
+
+class _Binaries:
+    """Binary values, the first one empty, which unlike an Arrow array can grow in place."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, data: bytes, offsets: np.ndarray) -> None:
+        self._offsets.extend((offsets[1:] + len(self._data)).tolist())
+        self._data += data
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return W.to_binary(self._data, np.frombuffer(self._offsets, np.int32)).take(entries)
 
 
 def _piece_edges(data: bytes, offsets: np.ndarray) -> np.ndarray:
     """Text ends, blanks after what is surely not one, and commas and full stops after a letter."""
-    solid = W.byte_flags(data, range(0x21, 0x7F)).copy()
-    # No two-byte character from U+00C0 on is whitespace.
-    solid[1:] |= W.byte_flags(data, range(0xC3, 0xE0))[:-1]
     letter = W.byte_flags(data, string.ascii_letters.encode())
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = solid[:-1] & W.byte_flags(data, b" \n")[1:]
+    cut[1:-1] = _solid(data)[:-1] & W.byte_flags(data, b" \n")[1:]
     cut[1:-1] |= letter[:-1] & W.byte_flags(data, b".,")[1:]
     cut[offsets] = True
     return np.flatnonzero(cut)
 
 
+def _solid(data: bytes) -> np.ndarray:
+    """The last bytes of visible ASCII and of U+00C0 to U+07FF, none of which is whitespace."""
+    solid = W.byte_flags(data, range(0x21, 0x7F)).copy()
+    solid[1:] |= W.byte_flags(data, range(0xC3, 0xE0))[:-1]
+    return solid
+
+
 def _token_bytes(config: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, or ``None`` if cutting could change the ids."""
     splitter, model, added = config["pre_tokenizer"] or {}, config["model"], config["added_tokens"]

@@ -98,7 +98,7 @@ def byte_flags(data: bytes, flagged: Iterable[int]) -> np.ndarray:
 
 def to_binary(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The Arrow binaries that byte ``offsets`` delimit in ``data``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

@@ -17,7 +17,7 @@ from starsift.llm.words import offsets_of
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"aZ9 \n\t.,'sé  \x85\x1f日😀", "  ", "'ll", "<|endoftext|>", " the", "à"]
+FRAGMENTS = [*"aZ9 \n\t.,'sé\u00a0\u2003\x85\x1f日😀", "  ", "'ll", "<|endoftext|>", " the", "à"]
 
 
 def tokenizer_path(name=queries.TOKENIZER_FILE):
@@ -61,6 +61,14 @@ def test_encoding_by_pieces_equals_encoding_whole(encoder, ids_of, texts):
     assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
 
 
+def test_ids_stay_right_when_pieces_are_forgotten_or_share_slots(monkeypatch, ids_of):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 5000)
+    monkeypatch.setattr(encoding, "_SLOTS", 16)
+    forgetful = encoding.Encoder(Path(tokenizer_path()).read_text("utf-8"))
+    for text in (prose(seed % 3, 100) for seed in range(9)):
+        assert forgetful.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition, text = Path(tokenizer_path("word_bpe_49k.json")).read_text("utf-8"), prose(1, 40)
     ids, _ = encoding.Encoder(definition).encode(pa.array([text, None]))
