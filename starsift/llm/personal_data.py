@@ -45,7 +45,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, mask: bool = False) -> D
 
     Patterns find e-mail addresses, IPv4 addresses, card numbers that pass the Luhn test and
     international phone numbers. All of their spans stay, and the tagger adds those of its own that
-    overlap none of them. With ``mask``, the ``text`` follows, with ``[kind]`` for each span.
+    overlap none of them, unless they are impossible card numbers or addresses. With ``mask``, the
+    ``text`` follows, with ``[kind]`` for each span.
 
     Null and empty texts have no spans and stay as they are. Rows are searched one by one and
     whole, so null ids and repeated rows pass through. Other columns are ignored, and an empty table
@@ -79,11 +80,20 @@ def _search(tagger: Tagger, mask: bool, batches: Batches) -> Iterator[Sequence]:
         for row, *span in tagger.tag(texts):
             tagged.setdefault(row, []).append(Span(*span, by_pattern=False))
         for row, more in tagged.items():
-            spans[row] = _with_further(spans[row], more)
+            text = texts[row].as_py()
+            spans[row] = _with_further(spans[row], [s for s in more if _is_credible(s, text)])
         masked = [pa.array(map(_masked, texts.to_pylist(), spans), pa.string())] if mask else []
         yield chunk["doc_id"], spans, *masked
 
 
+def _is_credible(span: Span, text: str) -> bool:
+    """Shapes do not show a number's value, so a tagged one still has to pass its kind's test."""
+    found = text[span.start : span.end]
+    if span.kind == "card":
+        return any(map(_is_card, [found, *found.split()]))
+    return span.kind != "ip" or not _IP.fullmatch(found) or _is_ip(found)
+
+
 def _with_further(spans: Sequence[Span], further: Sequence[Span]) -> list[Span]:
     starts = [span.start for span in spans]
     reached = list(accumulate((span.end for span in spans), max, initial=0))
@@ -124,4 +134,4 @@ def _is_card(found: str) -> bool:
 
 
 def _digits(found: str) -> list[int]:
-    return [int(character) for character in found if character.isdigit()]
+    return [int(character) for character in found if "0" <= character <= "9"]

@@ -44,6 +44,7 @@ def plain_spans(text):
 def labelled(seeds):
     templates = [("phone", "(###) 555-####"), ("phone", "###-555-####"), ("secret", "K" + "?" * 24)]
     templates += [("email", "user##@mail.example"), (None, "20##-0#-1#"), (None, "###")]
+    templates += [("card", "#" * 16)]
     for seed in seeds:
         rng = random.Random(seed)
         kind, template = rng.choice(templates)
@@ -112,6 +113,12 @@ def test_masking_leaves_all_else_alone(spark, tagger):
     assert_same_rows(found, [masked, masked, *(row[:2] for row in rows[2:])])
 
 
+def test_a_card_that_the_pattern_misses_is_added_if_its_checksum_holds(spark, tagger):
+    rows = [(1, "room 123 4111111111111111 was"), (2, "room 123 4111111111111112 was")]
+    found = find_personal_data(documents(spark, rows), tagger)
+    assert dict(found.collect()) == {1: [("card", 9, 25, False)], 2: []}
+
+
 def test_the_report_counts_pattern_spans_and_lists_all(spark, examples):
     rows = [(1, "x@y.example or call 202-555-0199"), (2, None)]
     base = hashlib.sha256(b"email:0:11").hexdigest()
