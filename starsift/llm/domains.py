@@ -47,7 +47,7 @@ def train_domain_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 4000,
-    words_per_domain: int = 24,
+    words_per_domain: int = 64,
     penalty: float = 0.1,
 ) -> DomainClassifier:
     """Learn the ``domain`` that ``labels`` gives to some ``doc_id`` of ``docs``.
