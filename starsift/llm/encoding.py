@@ -11,7 +11,6 @@ import os
 import string
 from array import array
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,6 +20,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starsift.llm import words as W
+from starsift.llm.workers import kept_between_tasks
 
 ID = np.dtype("<u4")
 
@@ -34,12 +34,11 @@ _SLOTS = 2**23
 _PIECES_PER_CALL = 256
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """This worker's encoder, which stays from one task to the next."""
+    """This worker's encoder, which stays from one encoding task to the next."""
     # Spark has given the task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return kept_between_tasks(Encoder, definition)
 
 
 class Encoder:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import mmap
 import pickletools
+import sys
+import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 from importlib import resources
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import Broadcast, SparkContext
@@ -20,22 +24,59 @@ from starsift.sources.filesystem import Location
 from starsift.sources.scratch import lasting_path
 
 Batches = Iterator[pa.RecordBatch]
+T = TypeVar("T")
+
+# A batch is held several times outside the heap, where Spark does not account for it.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
+_kept: dict[tuple, object] = {}
 
 
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields the columns of ``schema``, in order."""
-    ship_library(frame.sparkSession.sparkContext)
+    """``mapInArrow`` for a function that yields the columns of ``schema``, in order.
+
+    Workers outlive their tasks, so each task hands back the memory it has freed. A session that
+    does not set ``BATCH_SETTING`` gets ``BATCH_BYTES``; a longer row still arrives whole.
+    """
+    spark, step = frame.sparkSession, uuid.uuid4()
+    ship_library(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        _enter(step)
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=layout)
+        _return_free_memory()
 
     return frame.mapInArrow(run, schema)
 
 
+def kept_between_tasks(make: Callable[..., T], *arguments: Hashable) -> T:
+    """``make(*arguments)``, which a worker keeps until it serves another ``map_batches``."""
+    key = (make, *arguments)
+    if key not in _kept:
+        _kept[key] = make(*arguments)
+    return _kept[key]
+
+
+@lru_cache(maxsize=1)
+def _enter(step: uuid.UUID) -> None:
+    """Runs only when ``step`` differs from that of the worker's previous task."""
+    _kept.clear()
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def shared_bytes(broadcast: Broadcast[bytes]) -> memoryview:
     """The value of a broadcast of bytes, in memory that all workers of an executor share.
 
