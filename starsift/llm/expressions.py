@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def split_at_whitespace(text: Column) -> Column:
+    """What lies between any two ASCII whitespace characters, even if that is nothing."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+
+
 def split_words(text: Column) -> Column:
     """The runs of characters other than ASCII whitespace, as a built-in expression."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(split_at_whitespace(text), "")
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:

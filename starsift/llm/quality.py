@@ -2,7 +2,8 @@
 
 Two histograms of a document, of character classes and of common words, are compared with a
 language's by Jensen-Shannon distance. Everything is a built-in expression, and judging shuffles
-nothing.
+nothing. Spark interprets what stands in a lambda, so splitting and sorting, the costly steps, are
+columns of their own, for which it generates code.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.expressions import bound, split_words
+from starsift.llm.expressions import bound, split_at_whitespace, split_words
 from starsift.operators.ranking import leaders
 
 # The character classes besides whitespace, letters that are not capitals, and "all the rest".
 CHARACTER_CLASSES = (r"[#*$%&|<>]", r"\p{Lu}", r"\p{N}", r"[.,;:'\"()\-]")
-_PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_LETTERS_AND_WHITESPACE = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\x20\x09-\x0D]+"
 
 # The base rules, and the length of the word windows whose repeats they count.
 MIN_WORDS = 50
@@ -69,22 +72,18 @@ def fit_references(
     that consist of letters, as they are spelled; ties go to the first in byte order.
     """
     texts = docs.select(F.col("lang").cast("string"), F.ifnull("text", F.lit("")).alias("text"))
-    words = split_words(F.col("text"))
-    counted = bound(
-        words, lambda found: F.array_append(_class_counts(F.col("text"), found), F.size(found))
-    )
-    sums = [F.sum(F.col("counts")[i]) for i in range(len(CHARACTER_CLASSES) + 4)]
+    sums = [F.sum(F.col("classes")[i]) for i in range(len(CHARACTER_CLASSES) + 3)]
     totals = (
-        texts.select("lang", F.explode(F.array(counted)).alias("counts"))
+        _with_words_and_classes(texts)
         .groupBy("lang")
-        .agg(F.array(*sums[:-1]).alias("classes"), sums[-1].alias("n_words"))
+        .agg(F.array(*sums).alias("classes"), F.sum(F.size("words")).alias("n_words"))
         .where(F.col("n_words") >= max(1, min_words))
         .orderBy(F.desc("n_words"), "lang")
         .limit(languages)
         .collect()
     )
     listed = F.col("lang").isin([row.lang for row in totals]) | F.col("lang").isNull()
-    counts = texts.where(listed).select("lang", F.explode(words).alias("word"))
+    counts = texts.where(listed).select("lang", F.explode(split_words(F.col("text"))).alias("word"))
     counts = counts.groupBy("lang", "word").count().where(F.col("word").rlike(r"\A\p{L}+\z"))
     top = leaders(counts, ["lang"], [F.desc("count"), "word"], common_words, "rank").collect()
     references = []
@@ -129,30 +128,24 @@ def filter_quality(
 def _judged(
     docs: DataFrame, row: Column, references: Sequence[LanguageReference], rules: DivergenceRules
 ) -> DataFrame:
-    text, lang = F.col("text"), F.col("lang")
-
-    def measure(words: Column, classes: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(text) - F.element_at(classes, -1),
-            "n_symbols": classes[0],
-            "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-            "n_repeat_words": _repeat_words(words),
-        }
-        fit = _best_fit(lang, words, classes, references, rules).alias("fit")
-        return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), fit)
-
-    measures = bound(
-        split_words(text),
-        lambda words: bound(_class_counts(text, words), lambda classes: measure(words, classes)),
-    )
+    text, lang, words, classes = map(F.col, ("text", "lang", "words", "classes"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(text) - F.element_at(classes, -1),
+        "n_symbols": classes[0],
+        "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": _repeat_words(words, F.col("window_order")),
+    }
+    fit = _best_fit(lang, words, classes, references, rules).alias("fit")
+    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), fit)
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     divergent = F.ifnull(F.col("fit.excess") > 1, F.lit(False))
     texts = docs.select(
         row.alias("row"), lang.cast("string"), F.ifnull(text, F.lit("")).alias("text")
     )
+    texts = _with_words_and_classes(texts).withColumn("window_order", _window_order(words))
     # Behind a generator, the measures are not computed anew for each filter that uses them.
     measured = texts.select("row", F.inline_outer(F.array(measures)))
     return measured.select(
@@ -166,45 +159,48 @@ def _judged(
     )
 
 
-def _class_counts(text: Column, words: Column) -> Column:
-    """Characters of each of ``CHARACTER_CLASSES``, of no class, plain letters, and whitespace."""
-
-    def count(solid: Column, marks: Column) -> Column:
-        listed = [
-            F.length(marks) - F.length(F.regexp_replace(marks, f"{pattern}+", ""))
-            for pattern in CHARACTER_CLASSES
-        ]
-        rest = F.length(F.regexp_replace(marks, f"[{''.join(CHARACTER_CLASSES)}]+", ""))
-        letters, spaces = F.length(solid) - F.length(marks), F.length(text) - F.length(solid)
-        return F.array(*listed, rest, letters, spaces)
+def _with_words_and_classes(texts: DataFrame) -> DataFrame:
+    """Add the ``words`` of each ``text``, and as ``classes`` its numbers of characters.
 
-    # Plain letters go first, so that the other patterns run over the few characters left.
-    return bound(
-        F.array_join(words, ""),
-        lambda solid: bound(F.regexp_replace(solid, _PLAIN_LETTERS, ""), lambda m: count(solid, m)),
+    These are of each of ``CHARACTER_CLASSES``, of no class, plain letters, and whitespace.
+    """
+    text, marks = F.col("text"), F.col("marks")
+    # The cheapest pattern takes most characters, so that the others run over the few left.
+    unusual = F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), _LETTERS_AND_WHITESPACE, "")
+    listed = [
+        F.length(marks) - F.length(F.regexp_replace(marks, f"{pattern}+", ""))
+        for pattern in CHARACTER_CLASSES
+    ]
+    rest = F.length(F.regexp_replace(marks, f"[{''.join(CHARACTER_CLASSES)}]+", ""))
+    spaces = F.size("parts") - 1
+    return texts.withColumns({"parts": split_at_whitespace(text), "marks": unusual}).select(
+        *texts.columns,
+        F.array_remove("parts", "").alias("words"),
+        F.array(*listed, rest, F.length(text) - F.length(marks) - spaces, spaces).alias("classes"),
     )
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice: sorting puts equal windows side by side."""
-    count, steps = F.size(words) - (REPEAT_WINDOW - 1), range(REPEAT_WINDOW)
-    shifted = [F.slice(words, step + 1, count).alias(f"word{step}") for step in steps]
-    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at")))
+def _window_order(words: Column) -> Column:
+    """The last word's index of each window, with equal windows side by side; null without any."""
+    count = F.size(words) - (REPEAT_WINDOW - 1)
+    shifted = [F.slice(words, step + 1, count) for step in range(REPEAT_WINDOW)]
+    last = F.sequence(F.lit(REPEAT_WINDOW - 1), F.size(words) - 1).alias("last")
+    return F.when(count > 0, F.sort_array(F.arrays_zip(*shifted, last))["last"])
+
 
-    def covered(ordered: Column) -> Column:
-        def equals_previous(i: Column) -> Column:
-            same = F.lit(True)
-            for step in reversed(steps):
-                same &= ordered[i][f"word{step}"] == ordered[i - 1][f"word{step}"]
-            return same
+def _repeat_words(words: Column, order: Column) -> Column:
+    """How many words lie in a window that equals its neighbour in ``order``."""
+    count, steps = F.size(order) - 1, range(REPEAT_WINDOW)
 
-        def places(i: Column) -> Column:
-            return F.array(*(ordered[j]["at"] + step for j in (i - 1, i) for step in steps))
+    def equal(pair: Column) -> Column:
+        return reduce(and_, (words[pair.one - step] == words[pair.other - step] for step in steps))
 
-        twins = F.filter(F.sequence(F.lit(1), count - 1), equals_previous)
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, places))))
+    def places(pair: Column) -> Column:
+        return F.array(*(last - step for last in (pair.one, pair.other) for step in steps))
 
-    return F.when(count < 2, 0).otherwise(bound(windows, covered))
+    sides = F.slice(order, 1, count).alias("one"), F.slice(order, 2, count).alias("other")
+    covered = F.flatten(F.transform(F.filter(F.arrays_zip(*sides), equal), places))
+    return F.when(order.isNull(), 0).otherwise(F.size(F.array_distinct(covered)))
 
 
 def _best_fit(
