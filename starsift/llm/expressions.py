@@ -13,11 +13,6 @@ def split_at_whitespace(text: Column) -> Column:
     return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
-def split_words(text: Column) -> Column:
-    """The runs of characters other than ASCII whitespace, as a built-in expression."""
-    return F.array_remove(split_at_whitespace(text), "")
-
-
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda computed: body(computed))[0]

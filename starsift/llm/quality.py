@@ -19,8 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.expressions import bound, split_at_whitespace, split_words
+from starsift.llm.expressions import bound, split_at_whitespace
 from starsift.operators.ranking import leaders
+from starsift.sources.scratch import materialize
 
 # The character classes besides whitespace, letters that are not capitals, and "all the rest".
 CHARACTER_CLASSES = (r"[#*$%&|<>]", r"\p{Lu}", r"\p{N}", r"[.,;:'\"()\-]")
@@ -72,19 +73,26 @@ def fit_references(
     that consist of letters, as they are spelled; ties go to the first in byte order.
     """
     texts = docs.select(F.col("lang").cast("string"), F.ifnull("text", F.lit("")).alias("text"))
-    sums = [F.sum(F.col("classes")[i]) for i in range(len(CHARACTER_CLASSES) + 3)]
+    # Each distinct part of a text is classed once. A null closes each text, so that whitespace can
+    # be counted as the parts less the texts.
+    parts = F.explode(F.array_append(split_at_whitespace(F.col("text")), F.lit(None)))
+    pooled = materialize(texts.select("lang", parts.alias("text")).groupBy("lang", "text").count())
+    sums = [F.sum(F.col("classes")[i] * F.col("count")) for i in range(len(CHARACTER_CLASSES) + 2)]
     totals = (
-        _with_words_and_classes(texts)
+        _with_words_and_classes(pooled)
         .groupBy("lang")
-        .agg(F.array(*sums).alias("classes"), F.sum(F.size("words")).alias("n_words"))
+        .agg(
+            F.array(*sums, F.expr("sum(if(text IS NULL, -count, count))")).alias("classes"),
+            F.expr("sum(if(text != '', count, 0))").alias("n_words"),
+        )
         .where(F.col("n_words") >= max(1, min_words))
         .orderBy(F.desc("n_words"), "lang")
         .limit(languages)
         .collect()
     )
     listed = F.col("lang").isin([row.lang for row in totals]) | F.col("lang").isNull()
-    counts = texts.where(listed).select("lang", F.explode(split_words(F.col("text"))).alias("word"))
-    counts = counts.groupBy("lang", "word").count().where(F.col("word").rlike(r"\A\p{L}+\z"))
+    counts = pooled.withColumnRenamed("text", "word")
+    counts = counts.where(listed & F.col("word").rlike(r"\A\p{L}+\z"))
     top = leaders(counts, ["lang"], [F.desc("count"), "word"], common_words, "rank").collect()
     references = []
     for lang, classes, n_words in totals:

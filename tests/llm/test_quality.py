@@ -76,6 +76,13 @@ def test_references_pool_all_documents_of_a_language(references):
     assert english.word_shares[0] == pytest.approx(uses["the"] / uses.total())
 
 
+def test_references_count_every_character_once(spark):
+    rows = [(1, " Ab\t\t1. ", "en"), (2, "é# Ab!", "en"), (3, None, "en"), (4, "", "en")]
+    (entry,) = fit_references(documents(spark, rows), min_words=1)
+    assert entry.class_shares == pytest.approx([count / 14 for count in (1, 2, 1, 1, 1, 3, 5)])
+    assert entry.words == ["Ab"] and entry.word_shares == [0.25, 0.75]
+
+
 def test_distances_equal_brute_force(judged, references):
     texts = {doc_id: text for doc_id, text, _ in CLEAN + JUNK}
     for row in (row for row in judged if row.doc_id in texts):
