@@ -2,59 +2,97 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm import words as W
 from starsift.llm.optimize import minimize
 from starsift.llm.workers import Batches, map_batches
-from starsift.operators.ranking import leaders
 from starsift.sources.scratch import materialize, scratch_scope
 
 MOST_DOMAINS = 256
 
+# A word is tied to a domain if chance would put as many of its uses there at most this often.
+MAX_CHANCE = 0.001
+
+# A tied word is a marker of its domain if at least this share of its uses lies there.
+MIN_MARKER_PERCENT = 80
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """A softmax regression on which words of a small vocabulary a text uses.
+    """A softmax regression on which known words a text uses, and how many markers of each domain.
 
     Attributes:
         vocabulary: Sorted word hashes.
-        weights: A column for each domain; a row for each word, and a last one of intercepts.
+        marks: For each word, the index of the domain that it is a marker of, or -1.
+        weights: A column for each domain; a row for each word, one for each domain's number of
+            markers, and a last one of intercepts.
     """
 
     domains: Sequence[str]
     vocabulary: np.ndarray
+    marks: np.ndarray
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of words in each text, and a row of posteriors for each."""
         words, hashes = _hashed_words(texts)
-        used = np.flatnonzero(_is_in(hashes, self.vocabulary))
-        present = np.zeros((len(texts), len(self.vocabulary) + 1))
-        present[words.owners[used], np.searchsorted(self.vocabulary, hashes[used])] = 1
-        present[:, -1] = 1
-        return words.counts, np.exp(_log_softmax(present @ self.weights))
+        owners, places = _known_words(words.owners, hashes, self.vocabulary)
+        features = _Features.of(owners, places, self.marks[places], len(texts), len(self.domains))
+        return words.counts, np.exp(_log_softmax(features.scores(self.weights)))
+
+
+class _Features(NamedTuple):
+    """A row for each text: sparse in its words, dense in its numbers of markers and a constant."""
+
+    owners: np.ndarray
+    places: np.ndarray
+    scales: np.ndarray
+    dense: np.ndarray
+
+    @classmethod
+    def of(
+        cls, owners: np.ndarray, places: np.ndarray, marks: np.ndarray, n_texts: int, n_domains: int
+    ) -> _Features:
+        cells = (owners * n_domains + marks)[marks >= 0]
+        markers = np.bincount(cells, minlength=n_texts * n_domains).reshape(n_texts, n_domains)
+        # At unit length, the many ordinary words of a long text cannot outvote its few markers.
+        scales = np.bincount(owners, minlength=n_texts).clip(1)[:, None] ** -0.5
+        return cls(owners, places, scales, np.c_[np.log1p(markers), np.ones(n_texts)])
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        by_words = np.zeros((len(self.dense), weights.shape[1]))
+        for domain, column in enumerate(weights.T):
+            by_words[:, domain] = np.bincount(self.owners, column[self.places], len(by_words))
+        return self.scales * by_words + self.dense @ weights[-self.dense.shape[1] :]
+
+    def gradient(self, errors: np.ndarray, n_words: int) -> np.ndarray:
+        by_words = np.zeros((n_words, errors.shape[1]))
+        for domain, column in enumerate((self.scales * errors).T):
+            by_words[:, domain] = np.bincount(self.places, column[self.owners], n_words)
+        return np.vstack([by_words, self.dense.T @ errors])
 
 
 def train_domain_classifier(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 4000,
-    words_per_domain: int = 64,
-    penalty: float = 0.1,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 4000, penalty: float = 0.1
 ) -> DomainClassifier:
     """Learn the ``domain`` that ``labels`` gives to some ``doc_id`` of ``docs``.
 
     The ``max_examples`` labels with the least hashes are used, which bounds all that is broadcast
-    or collected. The vocabulary holds the words that go most significantly with each domain. Words
-    are runs of letters and digits, with ``A-Z`` lower-cased.
+    or collected. The vocabulary holds every word that is tied to a domain, however many there are.
+    Markers also count together, so that rare ones, such as those of a domain's smallest language,
+    share the weight of frequent ones. Words are runs of letters and digits, with ``A-Z``
+    lower-cased.
 
     Labels with a null are ignored, and repeated ones count once. Of several texts under one id,
     the first in byte order is used. Without examples the classifier knows no domain.
@@ -66,41 +104,63 @@ def train_domain_classifier(
     with scratch_scope(docs.sparkSession):
         hashed = map_batches(examples, _hash_examples, "domain string, words array<bigint>")
         hashed = materialize(hashed.withColumn("words", F.array_distinct("words")))
-        vocabulary = _telling_words(hashed, words_per_domain)
-        known = F.sort_array(F.filter("words", lambda word: word.isin(vocabulary.tolist())))
-        rows = sorted(hashed.select("domain", known).collect())
-
-    domains = sorted({domain for domain, _ in rows})
-    present, truth = np.zeros((len(rows), len(vocabulary) + 1)), np.zeros((len(rows), len(domains)))
-    for i, (domain, words) in enumerate(rows):
-        present[i, [*np.searchsorted(vocabulary, np.array(words, np.int64)), -1]] = 1
-        truth[i, domains.index(domain)] = 1
-    layout = present.shape[1], len(domains)
+        sizes = dict(sorted(hashed.groupBy("domain").count().collect()))
+        if len(sizes) > MOST_DOMAINS:
+            raise ValueError(f"the labels name {len(sizes)} domains; the limit is {MOST_DOMAINS}")
+        if not sizes:
+            return DomainClassifier([], *np.zeros((2, 0), np.int64), np.zeros((1, 0)))
+        vocabulary, marks, firm = _telling_words(hashed, sizes)
+        known = map_batches(
+            hashed, partial(_place_examples, vocabulary), "domain string, places array<int>"
+        )
+        rows = sorted(known.collect())
+
+    domains = list(sizes)
+    labelled = np.array([domains.index(row.domain) for row in rows])
+    owners = np.repeat(np.arange(len(rows)), [len(row.places) for row in rows])
+    places = np.concatenate([np.array(row.places, np.int64) for row in rows])
+    # A marker that an example itself makes one would promise more than it does for a new text.
+    circular = (marks[places] == labelled[owners]) & ~firm[places]
+    seen = np.where(circular, -1, marks[places])
+    features = _Features.of(owners, places, seen, len(rows), len(domains))
+    truth = np.eye(len(domains))[labelled]
+    layout = len(vocabulary) + len(domains) + 1, len(domains)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logs = _log_softmax(present @ weights.reshape(layout))
-        return -(logs * truth).sum(), (present.T @ (np.exp(logs) - truth)).ravel()
+        logs = _log_softmax(features.scores(weights.reshape(layout)))
+        gradient = features.gradient(np.exp(logs) - truth, len(vocabulary))
+        return -(logs * truth).sum(), gradient.ravel()
 
     weights = minimize(loss, np.prod(layout), penalty).reshape(layout)
-    return DomainClassifier(domains, vocabulary, weights)
-
-
-def _telling_words(examples: DataFrame, count: int) -> np.ndarray:
-    """For each domain, the words whose use in it is most deviations above what chance gives."""
-    sizes = dict(examples.groupBy("domain").count().collect())
-    if len(sizes) > MOST_DOMAINS:
-        raise ValueError(f"the labels name {len(sizes)} domains; the limit is {MOST_DOMAINS}")
-    if not sizes:
-        return np.zeros(0, np.int64)
-    total = sum(sizes.values())
-    shares = F.create_map(*(F.lit(x) for name, size in sizes.items() for x in (name, size / total)))
-    uses = examples.select("domain", F.explode("words").alias("word"))
-    overall = F.sum("count").over(Window.partitionBy("word"))
-    excess = F.col("count") - overall * shares[F.col("domain")]
-    scored = uses.groupBy("word", "domain").count()
-    scored = scored.withColumn("score", excess / F.sqrt(overall * (1 - overall / (total + 1))))
-    top = leaders(scored, ["domain"], [F.desc("score"), "word"], count, "rank").select("word")
-    return np.unique(np.array([row.word for row in top.collect()], np.int64))
+    return DomainClassifier(domains, vocabulary, marks, weights)
+
+
+def _telling_words(examples: DataFrame, sizes: dict[str, int]) -> list[np.ndarray]:
+    """Sorted tied words, the domain each marks or -1, and whether it would with one use less."""
+    domain = F.array_position(F.lit(list(sizes)), F.col("domain")).cast("int") - 1
+    share = F.get(F.lit(list(sizes.values())), domain) / sum(sizes.values())
+
+    def tied(inside: Column, outside: Column) -> Column:
+        # Chernoff's bound on the binomial tail, which also holds for words of very few uses.
+        uses = inside + outside
+        own, other = (
+            F.when(count > 0, count * F.log(F.try_divide(count, uses * usual))).otherwise(0.0)
+            for count, usual in ((inside, share), (outside, 1 - share))
+        )
+        return (inside > uses * share) & (own + other >= -math.log(MAX_CHANCE))
+
+    def marker(inside: Column, outside: Column) -> Column:
+        return tied(inside, outside) & (100 * inside >= MIN_MARKER_PERCENT * (inside + outside))
+
+    counts = examples.select("domain", F.explode("words").alias("word")).groupBy("word", "domain")
+    inside, outside = F.col("count"), F.col("outside")
+    overall = F.sum(inside).over(Window.partitionBy("word"))
+    ties = counts.count().withColumn("outside", overall - inside).where(tied(inside, outside))
+    words = ties.groupBy("word").agg(
+        F.max(F.when(marker(inside, outside), domain).otherwise(-1)).alias("marks"),
+        F.bool_or(marker(inside - 1, outside)).alias("firm"),
+    )
+    return [column.to_numpy() for column in words.toArrow().sort_by("word").columns]
 
 
 def _hash_examples(batches: Batches) -> Iterator[Sequence]:
@@ -109,13 +169,27 @@ def _hash_examples(batches: Batches) -> Iterator[Sequence]:
         yield chunk["domain"], pa.ListArray.from_arrays(words.bounds, hashes)
 
 
+def _place_examples(vocabulary: np.ndarray, batches: Batches) -> Iterator[Sequence]:
+    for batch in batches:
+        owners = np.repeat(np.arange(len(batch)), batch["words"].value_lengths().to_numpy())
+        owners, places = _known_words(owners, batch["words"].flatten().to_numpy(), vocabulary)
+        bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
+        yield batch["domain"], pa.ListArray.from_arrays(bounds, places.astype(np.int32))
+
+
 def _hashed_words(texts: pa.Array) -> tuple[W.Words, np.ndarray]:
     words = W.Words(texts, W.NOT_ALPHANUMERIC)
     return words, words.hashes(fold_case=True).view(np.int64)
 
 
-def _is_in(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(hashes), pa.array(vocabulary)).to_numpy(zero_copy_only=False)
+def _known_words(
+    owners: np.ndarray, hashes: np.ndarray, vocabulary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the place of one of its words in ``vocabulary``, sorted."""
+    places = pc.index_in(pa.array(hashes), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    pairs = np.sort((owners.astype(np.int64) << 32 | places)[places >= 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Domain posteriors on held-out texts, and rates that meet their targets."""
 
+import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from starsift.llm.domains import train_domain_classifier
@@ -63,6 +65,24 @@ def test_a_scarce_domain_is_used_up_and_an_unwanted_one_left_out(spark, classifi
     assert mixture.expected["en"] == pytest.approx(mixture.targets["en"], rel=0.05)
 
 
+def test_a_domain_of_many_words_is_recognised_in_each_of_its_languages(spark):
+    def text(doc_id, lang, toxic):
+        # Stand-ins for insults, made up for the test: 30 in each language.
+        insults = [f"rude{lang}{n}" for n in random.Random(doc_id).sample(range(30), 6 * toxic)]
+        return " ".join([prose(doc_id, 40 + doc_id % 90, lang), *insults])
+
+    languages = (["en"] * 4 + ["de"] * 3 + ["fr"] * 3 + ["es"]) * 180
+    cases = [(doc_id, lang, doc_id % 5 == 0) for doc_id, lang in enumerate(languages)]
+    learned, held_out = cases[:1320], cases[1320:]
+    labels = [(doc_id, "toxic" if toxic else lang) for doc_id, lang, toxic in learned]
+    docs = documents(spark, [(case[0], text(*case)) for case in learned])
+    classifier = train_domain_classifier(docs, documents(spark, labels, LABELS))
+    for lang, toxic in sorted({case[1:] for case in held_out}):
+        texts = pa.array([text(*case) for case in held_out if case[1:] == (lang, toxic)])
+        right = classifier.domains.index("toxic" if toxic else lang)
+        assert (classifier.predict(texts)[1][:, right] > 0.5).mean() >= 0.9, (lang, toxic)
+
+
 def test_either_table_may_be_empty(spark, classifier):
     recipe, docs = Recipe({"en": 1}), documents(spark, PURE[:3])
     assert fit_mixture(documents(spark, []), classifier, recipe).rates().collect() == []
