@@ -2,8 +2,9 @@
 
 Two histograms of a document, of character classes and of common words, are compared with a
 language's by Jensen-Shannon distance. Everything is a built-in expression, and judging shuffles
-nothing. Spark interprets what stands in a lambda, so splitting and sorting, the costly steps, are
-columns of their own, for which it generates code.
+nothing while the references are few enough to stand in the plan; more are joined as a table. Spark
+interprets what stands in a lambda, so splitting and sorting, the costly steps, are columns of their
+own, for which it generates code.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.expressions import bound, split_at_whitespace
+from starsift.operators.lookup import broadcast_if_small, join_groups, look_up
 from starsift.operators.ranking import leaders
 from starsift.sources.scratch import materialize
 
@@ -32,6 +34,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 
+# Up to this many references are collected and put into the plan. Results do not depend on it.
+MOST_INLINED = 200
+
 _REFERENCES = (
     "array<struct<lang: string, class_shares: array<double>, "
     "words: array<string>, word_shares: array<double>>>"
@@ -47,6 +52,10 @@ class LanguageReference(NamedTuple):
     word_shares: Sequence[float]
 
 
+# A list, or a table with the same fields and a row for each language.
+References = Sequence[LanguageReference] | DataFrame
+
+
 @dataclass(frozen=True)
 class DivergenceRules:
     """How far a document may be from a reference; distances run from 0 (equal) to 1 (disjoint).
@@ -63,14 +72,13 @@ class DivergenceRules:
     noise_margin: float = 1.5
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 24, languages: int = 200, min_words: int = 2000
-) -> list[LanguageReference]:
-    """Pool the histograms of all ``docs`` (``text``, ``lang``) by language, largest first.
+def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 2000) -> References:
+    """Pool the histograms of all ``docs`` (``text``, ``lang``) by language.
 
-    A language needs ``min_words`` words, and the ``languages`` largest get a reference, which
-    bounds what is collected. Null is a language like any other. Common words are the most frequent
-    that consist of letters, as they are spelled; ties go to the first in byte order.
+    Every language with ``min_words`` words gets a reference. Up to ``MOST_INLINED`` come as a list,
+    largest first, and more as a stored table. Null is a language like any other. Common words are
+    the most frequent that consist of letters, as they are spelled; ties go to the first in byte
+    order.
     """
     texts = docs.select(F.col("lang").cast("string"), F.ifnull("text", F.lit("")).alias("text"))
     # Each distinct part of a text is classed once. A null closes each text, so that whitespace can
@@ -86,29 +94,28 @@ def fit_references(
             F.expr("sum(if(text != '', count, 0))").alias("n_words"),
         )
         .where(F.col("n_words") >= max(1, min_words))
-        .orderBy(F.desc("n_words"), "lang")
-        .limit(languages)
-        .collect()
     )
-    listed = F.col("lang").isin([row.lang for row in totals]) | F.col("lang").isNull()
-    counts = pooled.withColumnRenamed("text", "word")
-    counts = counts.where(listed & F.col("word").rlike(r"\A\p{L}+\z"))
-    top = leaders(counts, ["lang"], [F.desc("count"), "word"], common_words, "rank").collect()
-    references = []
-    for lang, classes, n_words in totals:
-        own = sorted((row for row in top if row.lang == lang), key=lambda row: row.rank)
-        uses = [row["count"] for row in own]
-        word_shares = _shares([*uses, n_words - sum(uses)])
-        references.append(
-            LanguageReference(lang, _shares(classes), [row.word for row in own], word_shares)
+    counts = pooled.withColumnRenamed("text", "word").where(F.col("word").rlike(r"\A\p{L}+\z"))
+    common = leaders(counts, ["lang"], [F.desc("count"), "word"], common_words, "rank")
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")
+    top, n_words = F.ifnull("top", F.array()), F.col("n_words")
+    table = materialize(
+        join_groups(totals, common.groupBy("lang").agg(ranked), [], ["lang"], "left").select(
+            "lang",
+            _shares(F.col("classes")).alias("class_shares"),
+            top["word"].alias("words"),
+            _shares(_with_rest(top["count"], n_words)).alias("word_shares"),
+            n_words,
         )
-    return references
+    )
+    if table.count() > MOST_INLINED:
+        return table.drop("n_words")
+    rows = table.orderBy(n_words.desc(), "lang").drop("n_words").collect()
+    return [LanguageReference(*row) for row in rows]
 
 
 def judge_quality(
-    docs: DataFrame,
-    references: Sequence[LanguageReference],
-    rules: DivergenceRules = DivergenceRules(),
+    docs: DataFrame, references: References, rules: DivergenceRules = DivergenceRules()
 ) -> DataFrame:
     """Measure and judge each row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
@@ -117,6 +124,9 @@ def judge_quality(
     and from every other, so a wrong or null ``lang`` alone rejects nothing. ``reference_lang`` and
     the distances are those of its own language if that fits, or else of the nearest.
 
+    Where its language has no reference, its common words are unknown and cannot reject it: it is
+    ``divergent`` only if its character classes are too far from those of every reference.
+
     A null text counts as empty and fails. Rows are judged one by one on their whole text, so null
     ids and repeated rows pass through. Other columns are ignored. Without references the distances
     are null and only the base rules apply. An empty table gives an empty result.
@@ -125,16 +135,14 @@ def judge_quality(
 
 
 def filter_quality(
-    docs: DataFrame,
-    references: Sequence[LanguageReference],
-    rules: DivergenceRules = DivergenceRules(),
+    docs: DataFrame, references: References, rules: DivergenceRules = DivergenceRules()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns as they were."""
     return _judged(docs, F.struct("*"), references, rules).where("kept").select("row.*")
 
 
 def _judged(
-    docs: DataFrame, row: Column, references: Sequence[LanguageReference], rules: DivergenceRules
+    docs: DataFrame, row: Column, references: References, rules: DivergenceRules
 ) -> DataFrame:
     text, lang, words, classes = map(F.col, ("text", "lang", "words", "classes"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -145,14 +153,17 @@ def _judged(
         "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
         "n_repeat_words": _repeat_words(words, F.col("window_order")),
     }
-    fit = _best_fit(lang, words, classes, references, rules).alias("fit")
-    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), fit)
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    divergent = F.ifnull(F.col("fit.excess") > 1, F.lit(False))
+    divergent = F.ifnull("fit.divergent", F.lit(False))
     texts = docs.select(
         row.alias("row"), lang.cast("string"), F.ifnull(text, F.lit("")).alias("text")
     )
+    if isinstance(references, DataFrame):
+        texts, fit = _with_joined_fit(texts, references, rules), F.col("fit")
+    else:
+        fit = _best_fit(lang, words, classes, references, rules).alias("fit")
+    measures = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), fit)
     texts = _with_words_and_classes(texts).withColumn("window_order", _window_order(words))
     # Behind a generator, the measures are not computed anew for each filter that uses them.
     measured = texts.select("row", F.inline_outer(F.array(measures)))
@@ -218,51 +229,80 @@ def _best_fit(
     references: Sequence[LanguageReference],
     rules: DivergenceRules,
 ) -> Column:
-    """The distances to a reference and ``excess``, the larger of their ratios to their limits."""
+    """The ``_fit`` to a text's own reference if that accepts it, or else the best of all."""
     known = F.from_json(F.lit(json.dumps([entry._asdict() for entry in references])), _REFERENCES)
     vocabulary = sorted({word for entry in references for word in entry.words})
-    n_chars = F.aggregate(classes, F.lit(0), lambda total, count: total + count)
+
+    def choose(common: Column) -> Column:
+        def nearest(entries: Column, has_own: Column) -> Column:
+            fits = F.transform(entries, lambda x: _fit(x, words, common, classes, has_own, rules))
+            return F.array_min(fits)
+
+        own = nearest(F.filter(known, lambda entry: entry.lang.eqNullSafe(lang)), F.lit(True))
+        return bound(own, lambda x: F.when(~x.divergent, x).otherwise(nearest(known, ~x.isNull())))
+
+    return bound(F.filter(words, lambda word: word.isin(vocabulary)), choose)
+
+
+def _with_joined_fit(texts: DataFrame, references: DataFrame, rules: DivergenceRules) -> DataFrame:
+    """Add as ``fit`` what ``_best_fit`` gives, from a table of any number of references."""
+    entry, words, classes = map(F.col, ("entry", "words", "classes"))
+    entries = references.select("lang", F.struct(*LanguageReference._fields).alias("entry"))
+    size = entries.agg(F.sum(F.octet_length(F.to_json(entry)))).first()[0] or 0
+    joined = _with_words_and_classes(look_up(texts, entries, by=["lang"], size=size))
+    own = F.when(entry.isNotNull(), _fit(entry, words, words, classes, F.lit(True), rules))
+    number = F.monotonically_increasing_id().alias("number")
+    fitted = materialize(joined.select(*texts.columns, own.alias("fit"), number))
+
+    # Only the texts that their own language does not accept meet all references.
+    accepted = F.col("fit.divergent").eqNullSafe(False)
+    pairs = _with_words_and_classes(fitted.where(~accepted))
+    pairs = pairs.crossJoin(broadcast_if_small(entries.select("entry"), size))
+    best = F.min(_fit(entry, words, words, classes, F.isnotnull("fit"), rules)).alias("fit")
+    others = pairs.groupBy("number").agg(best).join(fitted.where(~accepted).drop("fit"), "number")
+    return fitted.where(accepted).unionByName(others).drop("number")
+
+
+def _fit(
+    entry: Column,
+    words: Column,
+    common: Column,
+    classes: Column,
+    has_own: Column,
+    rules: DivergenceRules,
+) -> Column:
+    """A reference's verdict, the distances, and ``excess``, their larger ratio to its limit.
+
+    Better fits sort first. ``common`` holds at least those ``words`` that the reference lists, and
+    ``has_own`` says whether the text's language has a reference.
+    """
+    n_words, n_chars = F.size(words), F.aggregate(classes, F.lit(0), lambda a, b: a + b)
 
     def ratio(distance: Column, limit: float, shares: Column, size: Column, least: int) -> Column:
         by_chance = (F.size(shares) - 1) / (8 * math.log(2) * size)
         widened = F.sqrt(limit**2 + rules.noise_margin * by_chance)
         return F.when(size >= max(1, least), distance / widened).otherwise(0.0)
 
-    def rate(entry: Column, by_char: Column, by_word: Column) -> Column:
+    def rate(by_char: Column, by_word: Column) -> Column:
+        chars = ratio(by_char, rules.max_char_distance, class_shares, n_chars, rules.min_chars)
         excess = F.greatest(
-            ratio(by_char, rules.max_char_distance, entry.class_shares, n_chars, rules.min_chars),
-            ratio(
-                by_word, rules.max_word_distance, entry.word_shares, F.size(words), rules.min_words
-            ),
+            chars, ratio(by_word, rules.max_word_distance, word_shares, n_words, rules.min_words)
         )
         return F.struct(
+            (F.when(has_own, excess).otherwise(chars) > 1).alias("divergent"),
             excess.alias("excess"),
             entry.lang.alias("reference_lang"),
             by_char.alias("char_distance"),
             by_word.alias("word_distance"),
         )
 
-    def nearest(entries: Column, common: Column) -> Column:
-        def fit(entry: Column) -> Column:
-            uses = F.transform(
-                entry.words, lambda word: F.size(common) - F.size(F.array_remove(common, word))
-            )
-            histogram = bound(
-                uses, lambda x: F.array_append(x, F.aggregate(x, F.size(words), lambda a, b: a - b))
-            )
-            distances = F.array(
-                _distance(classes, n_chars, entry.class_shares),
-                _distance(histogram, F.size(words), entry.word_shares),
-            )
-            return bound(distances, lambda both: rate(entry, both[0], both[1]))
-
-        return F.array_min(F.transform(entries, fit))
-
-    def choose(common: Column) -> Column:
-        own = nearest(F.filter(known, lambda entry: entry.lang.eqNullSafe(lang)), common)
-        return bound(own, lambda x: F.when(x.excess <= 1, x).otherwise(nearest(known, common)))
-
-    return bound(F.filter(words, lambda word: word.isin(vocabulary)), choose)
+    class_shares, word_shares = entry.class_shares, entry.word_shares
+    uses = F.transform(entry.words, lambda x: F.size(common) - F.size(F.array_remove(common, x)))
+    distances = F.array(
+        _distance(classes, n_chars, class_shares),
+        _distance(_with_rest(uses, n_words), n_words, word_shares),
+    )
+    return bound(distances, lambda both: rate(both[0], both[1]))
 
 
 def _distance(counts: Column, total: Column, shares: Column) -> Column:
@@ -277,5 +317,10 @@ def _distance(counts: Column, total: Column, shares: Column) -> Column:
     return F.when(total > 0, F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
 
-def _shares(counts: Sequence[int]) -> list[float]:
-    return [count / sum(counts) for count in counts]
+def _with_rest(counts: Column, total: Column) -> Column:
+    return bound(counts, lambda x: F.array_append(x, F.aggregate(x, total, lambda a, b: a - b)))
+
+
+def _shares(counts: Column) -> Column:
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+    return bound(total, lambda x: F.transform(counts, lambda count: count / x))

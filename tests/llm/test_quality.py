@@ -3,13 +3,14 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 import regex
 
-from starsift.llm import queries
+from starsift.llm import quality, queries
 from starsift.llm.quality import CHARACTER_CLASSES, filter_quality, fit_references, judge_quality
-from tests.llm.corpus import documents, odd_documents, prose, whitespace_words
+from tests.llm.corpus import NO_BROADCASTS, documents, odd_documents, prose, whitespace_words
 from tests.support import assert_same_rows, plan_of
 
 CLEAN = [(i, prose(i, 55 + 9 * i, lang), lang) for i, lang in enumerate(["en", "de"] * 20)]
@@ -104,6 +105,37 @@ def test_junk_diverges_and_prose_of_any_known_language_stays(judged):
     assert not by_id[9005].divergent, "too short to be judged by its histograms"
 
 
+def test_a_language_too_small_for_a_reference_is_not_held_to_foreign_words(spark):
+    # The second text is deliberately corrupted, made up for the test.
+    small = [(400, prose(400, 600, "es"), "es"), (401, prose(401, 300, "es").upper(), "es")]
+    docs = documents(spark, CLEAN + small)
+    rows = judge_quality(docs, fit_references(docs)).where("doc_id >= 400")
+    assert_same_rows(rows.select("doc_id", "kept"), [(400, True), (401, False)])
+
+
+def test_each_of_hundreds_of_languages_has_its_own_reference(spark):
+    langs = ["".join(pair) for pair in product("abcdefghijklmno", repeat=2)]
+    rows = [(i, prose(i, 200).replace(" ", f"{lang} "), lang) for i, lang in enumerate(langs)]
+    docs = documents(spark, rows)
+    found = judge_quality(docs, fit_references(docs, min_words=200))
+    expected = [(doc_id, lang, True) for doc_id, _, lang in rows]
+    assert_same_rows(found.select("doc_id", "reference_lang", "kept"), expected)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_joined_references_judge_like_inlined_ones(spark, configure, monkeypatch, settings):
+    nameless = [(400, prose(400, 2500, "fr"), None)]
+    corpus, docs = documents(spark, CLEAN + nameless), documents(spark, ROWS + nameless)
+    expected = judge_quality(docs, fit_references(corpus)).collect()
+    configure(settings)
+    monkeypatch.setattr(quality, "MOST_INLINED", 0)
+    table = fit_references(corpus)
+    assert table.count() == 3
+    assert_same_rows(judge_quality(docs, table), expected)
+    kept = filter_quality(docs, table)
+    assert kept.dtypes == docs.dtypes and kept.count() == sum(row.kept for row in expected)
+
+
 def test_the_filter_keeps_rows_as_they_were(spark, references, judged):
     docs = documents(spark, ROWS)
     kept = filter_quality(docs, references)
