@@ -10,20 +10,24 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from starsift.llm import words as W
+from starsift.llm.byte_bpe import is_plain
 from starsift.llm.workers import kept_between_tasks
 
 ID = np.dtype("<u4")
 
+# The ids of some texts end to end, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+Encode = Callable[[pa.Array], Encoded]
+
 # A worker forgets the pieces that it knows, and their ids, when they take this many bytes.
 REMEMBERED_BYTES = 48 * 2**20
 
@@ -41,61 +45,77 @@ def encoder_for(definition: str) -> Encoder:
     return kept_between_tasks(Encoder, definition)
 
 
-class Encoder:
-    """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives."""
+class PieceCache:
+    """Encodes texts that are cut into pieces, and hands only new pieces to the tokenizer."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+    def __init__(self) -> None:
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and how many each has. A null text has none."""
-        if self._token_bytes is None:
-            return self._encode_whole(texts.fill_null("").to_pylist())
-        data, offsets = W.flat_bytes(texts)
-        edges = _piece_edges(data, offsets)
+    def encode(
+        self, data: bytes, offsets: np.ndarray, edges: np.ndarray, encode_new: Encode
+    ) -> Encoded:
+        """The ids of the texts that ``offsets`` delimit in ``data``, cut at all ``edges``."""
         pieces = W.to_binary(data, edges).dictionary_encode()
-        ids, cuts = W.flat_bytes(self._encode_pieces(pieces.dictionary).take(pieces.indices))
+        ids, cuts = W.flat_bytes(self._ids_of(pieces.dictionary, encode_new).take(pieces.indices))
         return np.frombuffer(ids, ID), np.diff(cuts[np.searchsorted(edges, offsets)]) // ID.itemsize
 
     def _forget(self) -> None:
         self._slots = np.zeros(_SLOTS, np.int32)
         self._pieces, self._ids = _Binaries(), _Binaries()
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+    def _ids_of(self, pieces: pa.Array, encode_new: Encode) -> pa.Array:
         """The ids of each piece as one binary value."""
         if self._pieces.nbytes + self._ids.nbytes >= REMEMBERED_BYTES:
             self._forget()
         data, offsets = W.flat_bytes(pieces)
         slots = W.span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64) & (_SLOTS - 1)
         entries = self._slots[slots]
-        new = pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False)
+        new = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+
+        ids, counts = encode_new(pieces.take(new))
+        entries[new] = len(self._pieces) + np.arange(len(new))
+        self._slots[slots[new]] = entries[new]
+        self._pieces.extend(*W.flat_bytes(pieces.take(new)))
+        self._ids.extend(ids.tobytes(), W.offsets_of(counts) * ID.itemsize)
+        return self._ids.take(entries)
+
 
+class Encoder:
+    """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(json.loads(definition))
+        self._cache = PieceCache()
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of all texts. A null text has none."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts.fill_null("").to_pylist())
+        data, offsets = W.flat_bytes(texts)
+        return self._cache.encode(data, offsets, _piece_edges(data, offsets), self._encode_pieces)
+
+    def _encode_pieces(self, pieces: pa.Array) -> Encoded:
         # Pieces that open with a blank and close without one stay apart when strung together.
-        stringable = W.byte_flags(data, b" \n")[offsets[:-1]] & _solid(data)[offsets[1:] - 1]
-        strung, single = np.flatnonzero(new & stringable), np.flatnonzero(new & ~stringable)
-        learned = np.append(strung, single)
+        data, offsets = W.flat_bytes(pieces)
+        strung = W.byte_flags(data, b" \n")[offsets[:-1]] & _solid(data)[offsets[1:] - 1]
         found = (
-            self._encode_strung(pieces.take(strung)),
-            self._encode_whole(pieces.take(single).cast(pa.string()).to_pylist()),
+            self._encode_strung(pieces.filter(strung)),
+            self._encode_whole(pieces.filter(~strung).cast(pa.string()).to_pylist()),
         )
-        entries[learned] = len(self._pieces) + np.arange(len(learned))
-        self._slots[slots[learned]] = entries[learned]
-        self._pieces.extend(*W.flat_bytes(pieces.take(learned)))
-        for ids, counts in found:
-            self._ids.extend(ids.tobytes(), W.offsets_of(counts) * ID.itemsize)
-        return self._ids.take(entries)
+        ids, counts = map(np.concatenate, zip(*found))
+        places = np.argsort(np.argsort(~strung, kind="stable"))
+        return ids[W.ranges(W.offsets_of(counts)[places], counts[places])], counts[places]
 
-    def _encode_strung(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_strung(self, pieces: pa.Array) -> Encoded:
         data, offsets = W.flat_bytes(pieces)
         calls = pairwise([*offsets[::_PIECES_PER_CALL], len(data)])
         ids, _ = self._encode_whole([data[start:end].decode() for start, end in calls])
         return ids, np.diff(np.searchsorted(W.offsets_of(self._token_bytes[ids]), offsets))
 
-    def _encode_whole(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_whole(self, texts: Sequence[str]) -> Encoded:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID)
         return ids, np.fromiter(map(len, encodings), np.int64)
@@ -141,17 +161,8 @@ def _solid(data: bytes) -> np.ndarray:
 
 def _token_bytes(config: dict) -> np.ndarray | None:
     """The bytes of text that each id stands for, or ``None`` if cutting could change the ids."""
-    splitter, model, added = config["pre_tokenizer"] or {}, config["model"], config["added_tokens"]
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    if (
-        config["normalizer"]
-        or (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
-        or (splitter["add_prefix_space"], splitter.get("use_regex", True)) != (False, True)
-        or any(model.get(option) for option in options)
-        or not set(ByteLevel.alphabet()) <= model["vocab"].keys()
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(set(token["content"]) & set(" \n.,") for token in added)
-    ):
+    model, added = config["model"], config["added_tokens"]
+    if not is_plain(config) or any(set(token["content"]) & set(" \n.,") for token in added):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in added}
