@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import warc
+from starsift.llm.alignment import align_tokenizers
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.domains import train_domain_classifier
 from starsift.llm.language_model import score_texts, train_language_model
@@ -17,15 +18,25 @@ from starsift.llm.personal_data import PATTERN_KINDS, find_personal_data
 from starsift.llm.quality import fit_references, judge_quality
 from starsift.llm.repeats import remove_repeats
 from starsift.llm.tagger import train_tagger
+from starsift.llm.token_counts import count_tokens
 from starsift.llm.token_files import read_token_files, write_token_files
+from starsift.llm.whitening import fit_whitening, is_usable
 from starsift.sources.filesystem import Location
-from starsift.sources.scratch import scratch_path, scratch_scope
+from starsift.sources.scratch import materialize, scratch_path, scratch_scope
 from starsift.sources.tables import table_path
 
 # The tokenizer's file in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
+# The tokenizer in the same folder that it is aligned with, and the tokens that a model can read.
+OTHER_TOKENIZER_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 512
+
+# Embeddings are rounded down to this many steps per unit, and whitened to this many components.
+GRID_STEPS = 256
+COMPONENTS = 4
+
 # Less English than a crawl has, nothing toxic, and no document twice.
 RECIPE = Recipe({"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11, "toxic": 0}, size=0.7, max_rate=1)
 
@@ -41,6 +52,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(cores) if small else rows
 
 
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return find_near_duplicates(read_corpus_table(spark, sf_dir, "documents"))
@@ -81,12 +97,56 @@ def token_checksums(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Write token files, by default into the scratch folder, and report what they hold."""
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "tokens")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, folder, tokenizer, END_ID)
+    write_token_files(docs, folder, tokenizer_path(), END_ID)
     stored = read_token_files(spark, folder, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a model's context."""
+    counted = count_tokens(read_corpus_table(spark, sf_dir, "documents"), tokenizer_path())
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual its links are."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    aligned = align_tokenizers(docs, tokenizer_path(), tokenizer_path(OTHER_TOKENIZER_FILE))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.agreement().withColumn("groups_sha256", digest).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A row for each embedding and whitened component, fitted so that copies count only once.
+
+    Entries are rounded to a grid first. ``deviation`` is the exact squared distance from the mean,
+    times the square of the number ``n`` of distinct vectors; it is null where that exceeds 64 bits.
+    """
+    vector = F.col("embedding")
+    on_grid = F.transform(vector, lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    rows = spark.read.parquet(table_path(sf_dir, "embeddings")).where(is_usable(vector))
+    rows = rows.select("vec_id", on_grid.alias("embedding"))
+    distinct = materialize(rows.select(vector).distinct())
+    whitening = fit_whitening(distinct, components=COMPONENTS)
+
+    entries = distinct.where(F.size(vector) == len(whitening.mean)).select(F.posexplode(vector))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    n, sums = F.lit(whitening.count).cast("long"), F.lit(sums).cast("array<long>")
+    offsets = F.zip_with(vector, sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(offsets, 0 * n, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+
+    whitened = whitening.apply(rows.withColumn("deviation", deviation))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained)[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error()).alias("identity_error"),
+    )
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's record, as read back from web archives that were written and then normalised."""
     folder = scratch_path(spark, "archives")
