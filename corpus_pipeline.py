@@ -17,14 +17,19 @@ from starsift import build_session
 from starsift.llm.decontamination import decontaminate
 from starsift.llm.frames import result_of
 from starsift.llm.near_duplicates import drop_near_duplicates
-from starsift.llm.quality import filter_quality, fit_references
-from starsift.llm.queries import labelled_mixture, read_corpus_table, token_checksums
+from starsift.llm.quality import filter_quality
+from starsift.llm.queries import (
+    labelled_mixture,
+    labelled_references,
+    read_corpus_table,
+    token_checksums,
+)
 from starsift.sources.tables import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and null texts, and those unlike any language of the corpus."""
-    return filter_quality(docs, fit_references(docs))
+    """Drop short, repetitive and null texts, and those unlike the ones labelled as clean."""
+    return filter_quality(docs, labelled_references(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

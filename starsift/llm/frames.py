@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import broadcast_if_small, look_up, row_bytes
+from starsift.operators.key_filter import key_filter
+from starsift.operators.lookup import broadcast_if_small, broadcast_limit, look_up, row_bytes
 from starsift.sources.scratch import scratch_path, scratch_scope
 
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
@@ -21,6 +22,15 @@ class Stored(NamedTuple):
     count: int
     size: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within the broadcast limit."""
+        return self.size <= broadcast_limit(self.rows.sparkSession)
+
+    def screen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Before a join that has to shuffle heavy ``rows``, leave out most that have no partner."""
+        return rows if self.is_small else key_filter(self.rows.select(key), self.size).passing(rows)
+
     def small_or_shuffled(self) -> DataFrame:
         """The rows, marked for broadcast if they are within the limit."""
         return broadcast_if_small(self.rows, self.size)

@@ -1,10 +1,12 @@
 """Quality rules: repetition counts, and divergence from what a language usually looks like.
 
 Two histograms of a document, of character classes and of common words, are compared with a
-language's by Jensen-Shannon distance. Everything is a built-in expression, and judging shuffles
-nothing while the references are few enough to stand in the plan; more are joined as a table. Spark
-interprets what stands in a lambda, so splitting and sorting, the costly steps, are columns of their
-own, for which it generates code.
+language's by Jensen-Shannon distance. The references come from trusted texts alone: pooled from the
+corpus under judgement, they would let any large enough heap of junk vouch for itself.
+
+Everything is a built-in expression, and judging shuffles nothing while the references are few
+enough to stand in the plan; more are joined as a table. Spark interprets what stands in a lambda,
+so splitting and sorting, the costly steps, are columns of their own, for which it generates code.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.expressions import bound, split_at_whitespace
-from starsift.operators.lookup import broadcast_if_small, join_groups, look_up
-from starsift.operators.ranking import leaders
+from starsift.llm.frames import store
+from starsift.operators.ranking import leaders, with_row_ids
 from starsift.sources.scratch import materialize
 
 # The character classes besides whitespace, letters that are not capitals, and "all the rest".
@@ -37,8 +39,16 @@ REPEAT_WINDOW = 3
 # Up to this many references are collected and put into the plan. Results do not depend on it.
 MOST_INLINED = 200
 
+# So that no one mislabelled text decides anything, a longer text weighs in its reference like one
+# of this many characters, and a reference with fewer texts than this speaks only for its own tag.
+MOST_WEIGHT_CHARS = 10_000
+QUORUM = 3
+
+# The weight of a text that is not too long. Whole numbers add up alike in any order.
+_FULL_WEIGHT = 2**16
+
 _REFERENCES = (
-    "array<struct<lang: string, class_shares: array<double>, "
+    "array<struct<lang: string, n_texts: bigint, class_shares: array<double>, "
     "words: array<string>, word_shares: array<double>>>"
 )
 
@@ -46,7 +56,8 @@ _REFERENCES = (
 class LanguageReference(NamedTuple):
     """A language's usual histograms. ``word_shares`` ends with the share of all other words."""
 
-    lang: str | None
+    lang: str
+    n_texts: int
     class_shares: Sequence[float]
     words: Sequence[str]
     word_shares: Sequence[float]
@@ -72,19 +83,24 @@ class DivergenceRules:
     noise_margin: float = 1.5
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 2000) -> References:
-    """Pool the histograms of all ``docs`` (``text``, ``lang``) by language.
+def fit_references(trusted: DataFrame, common_words: int = 24, min_words: int = 2000) -> References:
+    """Pool by language the histograms of all ``trusted`` rows (``text``, ``lang``).
 
-    Every language with ``min_words`` words gets a reference. Up to ``MOST_INLINED`` come as a list,
-    largest first, and more as a stored table. Null is a language like any other. Common words are
-    the most frequent that consist of letters, as they are spelled; ties go to the first in byte
-    order.
+    Every language with a word gets a reference; rows with a null ``lang`` are ignored, and repeated
+    ones count each time. Up to ``MOST_INLINED`` references come as a list, and more as a stored
+    table. Common words are the most frequent that consist of letters, as they are spelled; ties go
+    to the first in byte order. Under ``min_words`` words they cannot be told, and none is listed.
     """
-    texts = docs.select(F.col("lang").cast("string"), F.ifnull("text", F.lit("")).alias("text"))
+    weight = F.ceil(_FULL_WEIGHT / F.greatest(F.length("text") / MOST_WEIGHT_CHARS, F.lit(1)))
+    texts = trusted.select(F.col("lang").cast("string"), "text", weight.alias("weight")).dropna()
     # Each distinct part of a text is classed once. A null closes each text, so that whitespace can
     # be counted as the parts less the texts.
     parts = F.explode(F.array_append(split_at_whitespace(F.col("text")), F.lit(None)))
-    pooled = materialize(texts.select("lang", parts.alias("text")).groupBy("lang", "text").count())
+    pooled = materialize(
+        texts.withColumn("text", parts)
+        .groupBy("lang", "text")
+        .agg(F.sum("weight").alias("count"), F.count_if(F.isnull("text")).alias("n_texts"))
+    )
     sums = [F.sum(F.col("classes")[i] * F.col("count")) for i in range(len(CHARACTER_CLASSES) + 2)]
     totals = (
         _with_words_and_classes(pooled)
@@ -92,26 +108,27 @@ def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 200
         .agg(
             F.array(*sums, F.expr("sum(if(text IS NULL, -count, count))")).alias("classes"),
             F.expr("sum(if(text != '', count, 0))").alias("n_words"),
+            F.sum("n_texts").alias("n_texts"),
         )
-        .where(F.col("n_words") >= max(1, min_words))
+        .where("n_words > 0")
     )
     counts = pooled.withColumnRenamed("text", "word").where(F.col("word").rlike(r"\A\p{L}+\z"))
     common = leaders(counts, ["lang"], [F.desc("count"), "word"], common_words, "rank")
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")
-    top, n_words = F.ifnull("top", F.array()), F.col("n_words")
+    n_words = F.col("n_words")
+    top = F.ifnull(F.when(n_words >= min_words * _FULL_WEIGHT, F.col("top")), F.array())
     table = materialize(
-        join_groups(totals, common.groupBy("lang").agg(ranked), [], ["lang"], "left").select(
+        totals.join(common.groupBy("lang").agg(ranked), "lang", "left").select(
             "lang",
+            "n_texts",
             _shares(F.col("classes")).alias("class_shares"),
             top["word"].alias("words"),
             _shares(_with_rest(top["count"], n_words)).alias("word_shares"),
-            n_words,
         )
     )
     if table.count() > MOST_INLINED:
-        return table.drop("n_words")
-    rows = table.orderBy(n_words.desc(), "lang").drop("n_words").collect()
-    return [LanguageReference(*row) for row in rows]
+        return table
+    return sorted(LanguageReference(*row) for row in table.collect())
 
 
 def judge_quality(
@@ -120,16 +137,19 @@ def judge_quality(
     """Measure and judge each row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     A document fails the base rules with under 50 words, or with over half of its words in
-    three-word windows that it repeats. It is ``divergent`` if it is too far from its own language
-    and from every other, so a wrong or null ``lang`` alone rejects nothing. ``reference_lang`` and
-    the distances are those of its own language if that fits, or else of the nearest.
+    three-word windows that it repeats. It is ``divergent`` if it is too far both from the language
+    of its tag and from its likeliest one, so a wrong or null ``lang`` alone rejects nothing. The
+    likeliest is the one whose common words it uses most, among those with a ``QUORUM``; a tie goes
+    to more trusted texts and then to the later name. ``reference_lang`` and the distances are those
+    of its tag if that fits, or else of the nearer of the two.
 
-    Where its language has no reference, its common words are unknown and cannot reject it: it is
-    ``divergent`` only if its character classes are too far from those of every reference.
+    Where the common words of its tag are unknown, they cannot reject it: it is ``divergent`` only
+    by its character classes.
 
     A null text counts as empty and fails. Rows are judged one by one on their whole text, so null
-    ids and repeated rows pass through. Other columns are ignored. Without references the distances
-    are null and only the base rules apply. An empty table gives an empty result.
+    ids and repeated rows pass through, and no row changes the verdict on another. Other columns are
+    ignored. Without any reference to compare, the distances are null and only the base rules apply.
+    An empty table gives an empty result.
     """
     return _judged(docs, F.struct("doc_id"), references, rules).select("row.*", "*").drop("row")
 
@@ -229,17 +249,25 @@ def _best_fit(
     references: Sequence[LanguageReference],
     rules: DivergenceRules,
 ) -> Column:
-    """The ``_fit`` to a text's own reference if that accepts it, or else the best of all."""
+    """The ``_fit`` to a text's own reference or, if that rejects it, to its likeliest one."""
     known = F.from_json(F.lit(json.dumps([entry._asdict() for entry in references])), _REFERENCES)
     vocabulary = sorted({word for entry in references for word in entry.words})
 
     def choose(common: Column) -> Column:
-        def nearest(entries: Column, has_own: Column) -> Column:
-            fits = F.transform(entries, lambda x: _fit(x, words, common, classes, has_own, rules))
-            return F.array_min(fits)
+        def fit_to(entry: Column, has_own: Column) -> Column:
+            return bound(entry, lambda x: _fit(x, words, common, classes, has_own, rules))
+
+        def ballot(entry: Column) -> Column:
+            votes = F.size(F.filter(common, lambda word: F.array_contains(entry.words, word)))
+            return F.struct(votes, _precedence(entry), entry.alias("entry"))
+
+        def or_likeliest(own: Column) -> Column:
+            ballots = F.transform(F.filter(known, lambda entry: entry.n_texts >= QUORUM), ballot)
+            other = fit_to(F.array_max(ballots).entry, own.isNotNull())
+            return F.when(~own.divergent, own).otherwise(F.least(own, other))
 
-        own = nearest(F.filter(known, lambda entry: entry.lang.eqNullSafe(lang)), F.lit(True))
-        return bound(own, lambda x: F.when(~x.divergent, x).otherwise(nearest(known, ~x.isNull())))
+        tagged = F.get(F.filter(known, lambda entry: entry.lang == lang), 0)
+        return bound(fit_to(tagged, F.lit(True)), or_likeliest)
 
     return bound(F.filter(words, lambda word: word.isin(vocabulary)), choose)
 
@@ -248,19 +276,39 @@ def _with_joined_fit(texts: DataFrame, references: DataFrame, rules: DivergenceR
     """Add as ``fit`` what ``_best_fit`` gives, from a table of any number of references."""
     entry, words, classes = map(F.col, ("entry", "words", "classes"))
     entries = references.select("lang", F.struct(*LanguageReference._fields).alias("entry"))
-    size = entries.agg(F.sum(F.octet_length(F.to_json(entry)))).first()[0] or 0
-    joined = _with_words_and_classes(look_up(texts, entries, by=["lang"], size=size))
-    own = F.when(entry.isNotNull(), _fit(entry, words, words, classes, F.lit(True), rules))
-    number = F.monotonically_increasing_id().alias("number")
-    fitted = materialize(joined.select(*texts.columns, own.alias("fit"), number))
+    entries = store(entries, F.octet_length(F.to_json(entry)))
 
-    # Only the texts that their own language does not accept meet all references.
+    def fitted(rows: DataFrame, has_own: Column) -> DataFrame:
+        joined = _with_words_and_classes(entries.joined_to(rows, "lang"))
+        fit = _fit(entry, words, words, classes, has_own, rules)
+        return joined.select(*rows.columns, fit.alias("fit"))
+
+    first = with_row_ids(fitted(texts, F.lit(True)), "number")
     accepted = F.col("fit.divergent").eqNullSafe(False)
-    pairs = _with_words_and_classes(fitted.where(~accepted))
-    pairs = pairs.crossJoin(broadcast_if_small(entries.select("entry"), size))
-    best = F.min(_fit(entry, words, words, classes, F.isnotnull("fit"), rules)).alias("fit")
-    others = pairs.groupBy("number").agg(best).join(fitted.where(~accepted).drop("fit"), "number")
-    return fitted.where(accepted).unionByName(others).drop("number")
+    waiting = _with_likeliest_lang(first.where(~accepted), entries.rows)
+    second = fitted(waiting.withColumnRenamed("fit", "own"), F.isnotnull("own"))
+    second = second.withColumn("fit", F.least("own", "fit")).drop("own")
+    return first.where(accepted).unionByName(second).drop("number")
+
+
+def _with_likeliest_lang(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Replace ``lang`` by the winner of a vote, in which a word meets only those that list it."""
+    choices = entries.where(F.col("entry.n_texts") >= QUORUM)
+    choices = choices.select("entry.words", _precedence(F.col("entry")).alias("choice"))
+    without_votes = choices.agg(F.max("choice").lang).first()[0]
+    listing = choices.withColumn("word", F.explode("words")).groupBy("word")
+    listing = store(listing.agg(F.collect_list("choice").alias("choices")), 64 * F.size("choices"))
+
+    uses = texts.select("number", F.explode(split_at_whitespace(F.col("text"))).alias("word"))
+    uses = listing.joined_to(uses, "word", "inner").withColumn("choice", F.explode("choices"))
+    votes = uses.groupBy("number", "choice").count()
+    winners = votes.groupBy("number").agg(F.expr("max(struct(count, choice)).choice.lang AS lang"))
+    voted = texts.drop("lang").join(winners, "number", "left")
+    return voted.withColumn("lang", F.coalesce("lang", F.lit(without_votes)))
+
+
+def _precedence(entry: Column) -> Column:
+    return F.struct(entry.n_texts.alias("n_texts"), entry.lang.alias("lang"))
 
 
 def _fit(
@@ -273,8 +321,8 @@ def _fit(
 ) -> Column:
     """A reference's verdict, the distances, and ``excess``, their larger ratio to its limit.
 
-    Better fits sort first. ``common`` holds at least those ``words`` that the reference lists, and
-    ``has_own`` says whether the text's language has a reference.
+    Better fits sort first, and a null ``entry`` gives null. ``common`` holds at least those
+    ``words`` that the reference lists, and ``has_own`` says whether the text's tag has a reference.
     """
     n_words, n_chars = F.size(words), F.aggregate(classes, F.lit(0), lambda a, b: a + b)
 
@@ -302,7 +350,7 @@ def _fit(
         _distance(classes, n_chars, class_shares),
         _distance(_with_rest(uses, n_words), n_words, word_shares),
     )
-    return bound(distances, lambda both: rate(both[0], both[1]))
+    return F.when(entry.isNotNull(), bound(distances, lambda both: rate(both[0], both[1])))
 
 
 def _distance(counts: Column, total: Column, shares: Column) -> Column:

@@ -11,15 +11,17 @@ from starsift.llm import warc
 from starsift.llm.alignment import align_tokenizers
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.domains import train_domain_classifier
+from starsift.llm.frames import store
 from starsift.llm.language_model import score_texts, train_language_model
 from starsift.llm.mixing import Mixture, Recipe, fit_mixture
 from starsift.llm.near_duplicates import find_near_duplicates
 from starsift.llm.personal_data import PATTERN_KINDS, find_personal_data
-from starsift.llm.quality import fit_references, judge_quality
+from starsift.llm.quality import References, fit_references, judge_quality
 from starsift.llm.repeats import remove_repeats
 from starsift.llm.tagger import train_tagger
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.token_files import read_token_files, write_token_files
+from starsift.llm.url_filter import UrlRule, filter_urls
 from starsift.llm.whitening import fit_whitening, is_usable
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import materialize, scratch_path, scratch_scope
@@ -37,6 +39,14 @@ CONTEXT_TOKENS = 512
 GRID_STEPS = 256
 COMPONENTS = 4
 
+# Hosts and paths that are blocked or allowed whatever a block list says.
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
 # Less English than a crawl has, nothing toxic, and no document twice.
 RECIPE = Recipe({"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11, "toxic": 0}, size=0.7, max_rate=1)
 
@@ -78,9 +88,17 @@ def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's quality measures and verdict, against references from the corpus itself."""
+    """Each document's quality measures and verdict, against the documents labelled as clean."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    return judge_quality(docs, fit_references(docs))
+    return judge_quality(docs, labelled_references(docs, sf_dir))
+
+
+def labelled_references(docs: DataFrame, sf_dir: str) -> References:
+    """The language references of all ``docs`` to which a folder's ``labels`` give quality 1."""
+    labels = docs.sparkSession.read.parquet(table_path(sf_dir, "labels"))
+    clean = store(labels.where("quality = 1").select("doc_id"), 0)
+    texts = clean.screen(docs.select("doc_id", "text", "lang"), "doc_id")
+    return fit_references(clean.joined_to(texts, "doc_id", "semi"))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -192,6 +210,11 @@ def labelled_mixture(docs: DataFrame, sf_dir: str, recipe: Recipe = RECIPE) -> M
     return fit_mixture(docs, train_domain_classifier(corpus, domains), recipe)
 
 
+def url_report(pages: DataFrame, block_list: DataFrame) -> DataFrame:
+    """Each page's verdict by ``URL_RULES`` or, where none of them fits, by ``block_list``."""
+    return filter_urls(pages, block_list, URL_RULES)
+
+
 def personal_data_report(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """Each document's counts and spans of personal data, with a tagger trained on ``examples``."""
 
@@ -208,4 +231,5 @@ def personal_data_report(docs: DataFrame, examples: DataFrame) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )

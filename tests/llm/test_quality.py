@@ -1,6 +1,7 @@
 """Quality rules against a brute-force version, and against labels."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import product
@@ -10,8 +11,15 @@ import regex
 
 from starsift.llm import quality, queries
 from starsift.llm.quality import CHARACTER_CLASSES, filter_quality, fit_references, judge_quality
-from tests.llm.corpus import NO_BROADCASTS, documents, odd_documents, prose, whitespace_words
-from tests.support import assert_same_rows, plan_of
+from tests.llm.corpus import (
+    DOCUMENTS,
+    NO_BROADCASTS,
+    documents,
+    odd_documents,
+    prose,
+    whitespace_words,
+)
+from tests.support import assert_same_rows, plan_of, write_file
 
 CLEAN = [(i, prose(i, 55 + 9 * i, lang), lang) for i, lang in enumerate(["en", "de"] * 20)]
 # Deliberately corrupted texts, made up for the test.
@@ -59,6 +67,12 @@ def base_measures(doc_id, text):
     )
 
 
+def noise(seed, length):
+    """Random symbols and digits, made up for the test."""
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("#$%&@^~0123456789", k=5)) for _ in range(length))
+
+
 def distance(counts, shares):
     pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
     return math.sqrt(sum(x * math.log2(2 * x / sum(two)) for two in pairs for x in two if x) / 2)
@@ -105,14 +119,40 @@ def test_junk_diverges_and_prose_of_any_known_language_stays(judged):
     assert not by_id[9005].divergent, "too short to be judged by its histograms"
 
 
-def test_a_language_too_small_for_a_reference_is_not_held_to_foreign_words(spark):
+@pytest.mark.parametrize("trusted_words", [0, 60, 900])
+def test_a_language_with_few_trusted_words_is_not_held_to_foreign_ones(spark, trusted_words):
     # The second text is deliberately corrupted, made up for the test.
     small = [(400, prose(400, 600, "es"), "es"), (401, prose(401, 300, "es").upper(), "es")]
-    docs = documents(spark, CLEAN + small)
-    rows = judge_quality(docs, fit_references(docs)).where("doc_id >= 400")
+    trusted = documents(spark, [*CLEAN, (402, prose(402, trusted_words, "es"), "es")])
+    rows = judge_quality(documents(spark, small), fit_references(trusted))
     assert_same_rows(rows.select("doc_id", "kept"), [(400, True), (401, False)])
 
 
+@pytest.mark.parametrize("most_inlined", [quality.MOST_INLINED, 0])
+def test_no_amount_of_junk_under_any_tag_vouches_for_junk(
+    spark, configure, monkeypatch, tmp_path, most_inlined
+):
+    monkeypatch.setattr(quality, "MOST_INLINED", most_inlined)
+    configure({} if most_inlined else NO_BROADCASTS)
+    heaps = [(size, lang) for size in (1999, 2000, 200_000) for lang in (None, f"x{size}", "en")]
+    junk = [(noise(i, size), lang) for i, (size, lang) in enumerate([(150, "en")] * 20 + heaps)]
+    clean = [*CLEAN, *MISLABELLED, (400, prose(400, 600, "es"), "es")]
+    rows = [*clean, *((1000 + number, *row) for number, row in enumerate(junk))]
+    write_file(tmp_path / "documents.parquet", rows, DOCUMENTS)
+    labels = [*((doc_id, 1) for doc_id, *_ in CLEAN[10:]), (1000, 0), (1001, None)]
+    write_file(tmp_path / "labels.parquet", labels, "doc_id bigint, quality int")
+    verdicts = queries.quality(spark, str(tmp_path)).select("doc_id", "base_failed", "kept")
+    assert_same_rows(verdicts, [(row[0], False, row[0] < 1000) for row in rows])
+
+
+def test_one_junk_text_that_is_trusted_by_mistake_spoils_no_language(spark):
+    mistakes = [(500, noise(500, 50_000), lang) for lang in ("en", "xx", None)]
+    references = fit_references(documents(spark, CLEAN * 5 + mistakes))
+    junk = [(600 + i, noise(i, 150), lang) for i, lang in enumerate(["en", "de", "yy", None])]
+    verdicts = judge_quality(documents(spark, CLEAN + junk), references).select("doc_id", "kept")
+    assert_same_rows(verdicts, [(row[0], row in CLEAN) for row in CLEAN + junk])
+
+
 def test_each_of_hundreds_of_languages_has_its_own_reference(spark):
     langs = ["".join(pair) for pair in product("abcdefghijklmno", repeat=2)]
     rows = [(i, prose(i, 200).replace(" ", f"{lang} "), lang) for i, lang in enumerate(langs)]
@@ -124,14 +164,16 @@ def test_each_of_hundreds_of_languages_has_its_own_reference(spark):
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
 def test_joined_references_judge_like_inlined_ones(spark, configure, monkeypatch, settings):
-    nameless = [(400, prose(400, 2500, "fr"), None)]
-    corpus, docs = documents(spark, CLEAN + nameless), documents(spark, ROWS + nameless)
+    few = [(400 + i, prose(i, 1200, "fr"), lang) for i, lang in enumerate(["fr", "fr", None])]
+    corpus, docs = documents(spark, CLEAN + few), documents(spark, ROWS + few)
     expected = judge_quality(docs, fit_references(corpus)).collect()
     configure(settings)
     monkeypatch.setattr(quality, "MOST_INLINED", 0)
     table = fit_references(corpus)
     assert table.count() == 3
-    assert_same_rows(judge_quality(docs, table), expected)
+    joined = judge_quality(docs, table)
+    assert_same_rows(joined, expected)
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(joined))
     kept = filter_quality(docs, table)
     assert kept.dtypes == docs.dtypes and kept.count() == sum(row.kept for row in expected)
 

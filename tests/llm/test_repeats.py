@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from starsift.llm import frames, repeats
+from starsift.llm import frames, queries, repeats
 from starsift.llm.repeats import remove_repeats
 from starsift.llm.suffixes import Sampling
 from tests.llm.corpus import NO_BROADCASTS, documents, odd_documents, prose, whitespace_words
@@ -69,5 +69,11 @@ def test_dense_overlapping_matches_are_exact(spark, configure, monkeypatch, bloc
     assert_same_rows(found.select(*COLUMNS), brute_force(docs, 14))
 
 
+def test_the_query_equals_brute_force(spark, tiny_folder):
+    expected = list(brute_force(spark.read.parquet(f"{tiny_folder}/documents.parquet"), 50))
+    assert any(removed for *_, removed, _ in expected)
+    assert_same_rows(queries.repeated_passages(spark, tiny_folder).select(*COLUMNS), expected)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -104,3 +104,12 @@ def test_checksums_are_those_of_the_ids(spark, ids_of):
 
 def test_an_empty_table(spark):
     assert queries.token_checksums(documents(spark, [])).collect() == []
+
+
+def test_the_query_equals_the_tokenizer(spark, tiny_folder, ids_of):
+    expected, start = [], 0
+    for row in sorted(spark.read.parquet(f"{tiny_folder}/documents.parquet").collect()):
+        ids = np.array([*ids_of(row.text), 2], "<u4")
+        expected.append((row.doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert_same_rows(queries.token_ids(spark, tiny_folder), expected)

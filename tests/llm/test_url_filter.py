@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.llm.queries import URL_RULES, url_report
 from starsift.llm.url_filter import UrlRule, build_filter, canonical_url, filter_urls, probe
 from tests.llm.corpus import NO_BROADCASTS, documents
 from tests.support import assert_same_rows, frame, plan_of
@@ -46,6 +47,26 @@ def test_verdicts_of_odd_and_repeated_pages(spark, configure, settings):
     assert not re.search("Python|Arrow|Pandas|SortMerge", plan_of(judged))
 
 
+def test_the_report_equals_brute_force(spark, typical_folder):
+    pages = spark.read.parquet(f"{typical_folder}/pages.parquet")
+    urls = dict(pages.select("page_id", "url").collect())
+    parts = {key: re.search("://([^/?#]*)([^?#]*)", url).groups() for key, url in urls.items()}
+    # The list takes all pages of some hosts, so that it holds every spelling of each.
+    listed = {key for key, (host, _) in parts.items() if len(host.removeprefix("www.")) % 3 == 0}
+    expected = []
+    for key, (host, path) in parts.items():
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        by_list = None, "block" if key in listed else "allow"
+        expected.append((key, host, path, *max(fitting, key=lambda x: len(x[0]), default=by_list)))
+    assert {(None, "block"), (None, "allow"), ("net/", "block")} < {row[3:] for row in expected}
+    report = url_report(pages, frame(spark, [(urls[key],) for key in listed], "url string"))
+    assert_same_rows(report.select(report.columns[:5]), expected)
+
+
 def test_either_table_may_be_empty(spark):
     pages, nothing = documents(spark, [(1, CASES[0][0])], PAGES), documents(spark, [], PAGES)
     assert filter_urls(nothing, pages).collect() == []
