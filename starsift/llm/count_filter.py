@@ -3,77 +3,124 @@
 A key with count ``c`` is inserted at each level from 1 to ``1 + floor(log2(c))``. Reading it back
 probes one level after the other until a probe fails, so a count is never taken for a lower level
 than its own, and for a higher one only through a false positive.
+
+Keys are signed 64-bit integers. Any number of shards is built, or probed, in one vectorised call.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from starsift.llm import words as W
 
 # An entry sets this many bits of one 64-bit word, so a probe is one memory access.
 BITS_SET = 5
 
+# A stored shard.
+SHARD = "shard bigint, content struct<bits: binary, tokens: binary, counts: binary>"
+
 _MOST_LEVELS = 64
+_NUMBER = np.dtype("<i8")
+
 
+class CountFilter(NamedTuple):
+    """Some shards of the filter, and the exact counts of those of their keys that are tokens.
 
-class Shard(NamedTuple):
-    """The filter of one range of keys, and the exact counts of those that are single tokens."""
+    Attributes:
+        shards: Their numbers, ascending.
+        bounds: Where each shard's words begin in ``bits``, and where the last one's end.
+    """
 
+    shards: np.ndarray
+    bounds: np.ndarray
     bits: np.ndarray
     tokens: np.ndarray
-    token_counts: np.ndarray
+    counts: np.ndarray
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> Shard:
-        """The shard of sorted, distinct keys."""
-        levels = np.frexp(counts.astype(np.float64))[1]
-        bits = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
+    def build(
+        cls, keys: np.ndarray, counts: np.ndarray, n_shards: int, bits_per_entry: int
+    ) -> CountFilter:
+        """The shards of sorted, distinct keys, which must be all that these shards have."""
+        levels, owners = np.frexp(counts.astype(np.float64))[1], shards_of(keys, n_shards)
+        firsts = W.run_starts(owners)
+        entries = np.add.reduceat(levels, firsts, dtype=np.int64)
+        bounds, single = W.offsets_of(entries * bits_per_entry // 64 + 1), is_token(keys)
+        bits = np.zeros(bounds[-1], _NUMBER)
+        built = cls(owners[firsts], bounds, bits, keys[single], counts[single])
+        places, present = np.searchsorted(built.shards, owners), np.arange(len(keys))
         for level in range(1, levels.max(initial=0) + 1):
-            np.bitwise_or.at(bits, *_cells(keys[levels >= level], level, len(bits)))
-        single = is_token(keys)
-        return cls(bits, keys[single], counts[single].astype(np.uint64))
+            present = present[levels[present] >= level]
+            np.bitwise_or.at(bits, *built._cells(keys[present], places[present], level))
+        return built
+
+    @classmethod
+    def from_rows(cls, shards: pa.Array, contents: pa.StructArray) -> CountFilter:
+        """The filter of stored shards, in ascending order."""
+        columns = [W.flat_bytes(column) for column in contents.flatten()]
+        numbers = (np.frombuffer(data, _NUMBER) for data, _ in columns)
+        return cls(shards.to_numpy(), columns[0][1] // _NUMBER.itemsize, *numbers)
+
+    def to_rows(self, n_shards: int) -> Sequence:
+        """The columns of ``SHARD``."""
+        firsts = np.searchsorted(shards_of(self.tokens, n_shards), self.shards)
+        cuts = np.append(firsts, len(self.tokens))
+        parts = (self.bits, self.bounds), (self.tokens, cuts), (self.counts, cuts)
+        columns = [W.to_binary(x.astype(_NUMBER), at * _NUMBER.itemsize) for x, at in parts]
+        return self.shards, pa.StructArray.from_arrays(columns, self._fields[2:])
 
     @classmethod
-    def from_bytes(cls, data: bytes | memoryview) -> Shard:
-        """The shard that ``to_bytes`` gave these bytes for. They are not copied."""
-        numbers = np.frombuffer(data, "<u8")
-        tokens, token_counts, bits = np.split(numbers[1:], [int(numbers[0]), 2 * int(numbers[0])])
-        return cls(bits, tokens, token_counts)
+    def from_bytes(cls, data: bytes | memoryview) -> CountFilter:
+        """The filter that ``to_bytes`` gave these bytes for. They are not copied."""
+        sizes, numbers = np.split(np.frombuffer(data, _NUMBER), [len(cls._fields)])
+        return cls(*np.split(numbers, np.cumsum(sizes)[:-1]))
 
     def to_bytes(self) -> bytes:
-        """The number of tokens, the tokens, their counts and the filter, as 64-bit integers."""
-        parts = [len(self.tokens)], self.tokens, self.token_counts, self.bits
-        return b"".join(np.asarray(part, "<u8").tobytes() for part in parts)
+        """The length of each field, and then the fields, all as 64-bit integers."""
+        return np.concatenate([list(map(len, self)), *self], dtype=_NUMBER).tobytes()
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The level of each key, and the exact count of each that is a single token."""
-        levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    def look_up(self, keys: np.ndarray, n_shards: int) -> np.ndarray:
+        """Two rows: each key's level, and its exact count if it is a token. Other shards' get 0."""
+        levels, exact = answers = np.zeros((2, len(keys)), np.int64)
+        places, present = _find(self.shards, shards_of(keys, n_shards))
         for level in range(1, _MOST_LEVELS + 1):
-            word, mask = _cells(keys[present], level, len(self.bits))
+            word, mask = self._cells(keys[present], places[present], level)
             present = present[self.bits[word] & mask == mask]
             if not len(present):
                 break
             levels[present] = level
-        tokens = keys[is_token(keys)]
-        place = np.searchsorted(self.tokens, tokens)
-        known = place < len(self.tokens)
-        known[known] = self.tokens[place[known]] == tokens[known]
-        exact = np.zeros(len(tokens), np.uint64)
-        exact[known] = self.token_counts[place[known]]
-        return levels, exact
+        single = np.flatnonzero(is_token(keys))
+        places, known = _find(self.tokens, keys[single])
+        exact[single[known]] = self.counts[places[known]]
+        return answers
 
+    def _cells(self, keys: np.ndarray, places: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+        """The word and the bits of each key at one level, in the shards at these places."""
+        hashed = W.mix(keys.view(np.uint64) + np.uint64(level * int(W.GOLDEN) % 2**64))
+        mask = np.zeros(len(keys), np.uint64)
+        for bit in range(BITS_SET):
+            mask |= np.uint64(1) << (hashed >> 6 * bit & 63)
+        word = (hashed >> 32) * np.diff(self.bounds).view(np.uint64)[places] >> 32
+        return self.bounds[places] + word.view(np.int64), mask.view(np.int64)
 
-EMPTY_SHARD = Shard.from_bytes(bytes(16))
 
+EMPTY_FILTER = CountFilter.from_bytes(bytes(_NUMBER.itemsize * len(CountFilter._fields)))
 
-def keys_of(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The keys of the n-grams that begin at each token. Only a single token's key is even."""
-    return hashes & ~np.uint64(1) if length == 1 else W.gram_hashes(hashes, length) | 1
+
+def token_keys(hashes: np.ndarray) -> np.ndarray:
+    """The keys of single tokens, which are even."""
+    return hashes.view(np.int64) & ~1
+
+
+def longer_keys(beginnings: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys, which are odd, of shorter n-grams with one more token."""
+    return W.mix(beginnings.view(np.uint64) * W.GOLDEN + tokens.view(np.uint64)).view(np.int64) | 1
 
 
 def is_token(keys: np.ndarray) -> np.ndarray:
@@ -86,16 +133,18 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return np.append(0, (3 * 2.0 ** np.arange(_MOST_LEVELS) - 1) / 2)[levels]
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The number and the slice of each shard that has any of these sorted keys."""
-    numbers = (keys >> 32) * np.uint64(shards) >> 32
-    for start, end in pairwise([*W.run_starts(numbers).tolist(), len(keys)]):
-        yield int(numbers[start]), slice(start, end)
+def shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each key. It never falls as the key rises."""
+    return ((keys >> 32) + 2**31) * n_shards >> 32
+
+
+def shard_of(key: str, n_shards: int) -> Column:
+    """``shards_of`` as a column expression."""
+    return F.shiftright((F.shiftright(key, 32) + 2**31) * n_shards, 32)
 
 
-def _cells(keys: np.ndarray, level: int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    hashed = W.mix(keys + np.uint64(level * int(W.GOLDEN) % 2**64))
-    mask = np.zeros(len(keys), np.uint64)
-    for bit in range(BITS_SET):
-        mask |= np.uint64(1) << (hashed >> 6 * bit & 63)
-    return ((hashed >> 32) * np.uint64(words) >> 32).view(np.int64), mask
+def _find(listed: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value would be in a sorted list, and which of them are there."""
+    places = np.searchsorted(listed, wanted)
+    inside = np.flatnonzero(places < len(listed))
+    return places, inside[listed[places[inside]] == wanted[inside]]

@@ -3,6 +3,9 @@
 Every n-gram of the training texts is counted and kept. The filter is built, and stored, in shards.
 While it is within the broadcast limit, scoring sends it to the workers and shuffles nothing. Past
 the limit the probes travel to the shards instead, and get the same answers.
+
+Counts, probes and answers travel as rows of a few integers, and tasks handle them by the batch, for
+whichever shards a batch has. So the cost of a token does not depend on the number of shards.
 """
 
 from __future__ import annotations
@@ -11,8 +14,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ from pyspark.sql import functions as F
 
 from starsift.llm import count_filter
 from starsift.llm import words as W
-from starsift.llm.count_filter import EMPTY_SHARD, Shard, by_shard
-from starsift.llm.workers import Batches, map_batches, shared_bytes
+from starsift.llm.count_filter import EMPTY_FILTER, SHARD, CountFilter, shard_of, shards_of
+from starsift.llm.ngrams import Ngrams, numbered, occurrences, tokens_of
+from starsift.llm.workers import BATCH_BYTES, Batches, map_batches, shared_bytes
 from starsift.operators.lookup import broadcast_limit
 from starsift.operators.ranking import with_row_ids
 from starsift.sources.scratch import materialize
@@ -33,8 +36,11 @@ _KEYS_AT_A_TIME = 2**22
 _TEXT_BYTES_PER_TOKEN = 5
 _FEWEST_SHARDS = 32
 
-# The hash of the token that ends a text, and that precedes its first word.
-_END = W.GOLDEN
+# Texts are scored in pieces of this size, each of which asks once for each of its n-grams.
+_PIECE_BYTES = 2 * W.CHUNK_BYTES
+
+# A filter within the broadcast limit is sent in this many parts.
+_BROADCAST_PARTS = 32
 
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -66,7 +72,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored shards, their totals, and the bytes of the larger of filter and token table."""
+    """Stored shards, their totals, and the bytes that filter and token table take together."""
 
     shards: DataFrame
     totals: Totals
@@ -84,19 +90,18 @@ def train_language_model(docs: DataFrame, rules: NgramRules = NgramRules()) -> L
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keys = rules.order * size / _TEXT_BYTES_PER_TOKEN
     n_shards = max(_FEWEST_SHARDS, math.ceil(keys / _KEYS_AT_A_TIME))
-    count = partial(_count, rules.order, n_shards)
-    counted = map_batches(texts, count, "shard int, keys binary, counts binary")
+    counted = map_batches(texts, partial(_count, rules.order), "key bigint, count bigint")
+    shard = shard_of("key", n_shards)
     built = map_batches(
-        counted.repartition("shard").sortWithinPartitions("shard"),
-        partial(_build, rules.bits_per_entry),
-        "shard int, content binary, n_tokens bigint, vocabulary bigint, filter_bytes bigint",
+        counted.repartition(shard).sortWithinPartitions("key").withColumn("shard", shard),
+        partial(_build, n_shards, rules.bits_per_entry),
+        f"{SHARD}, n_tokens bigint, vocabulary bigint, size bigint",
     )
     built = materialize(built)
     sums = built.agg(*(F.sum(name) for name in built.columns[2:])).first()
-    tokens, vocabulary, filter_bytes = (value or 0 for value in sums)
+    tokens, vocabulary, size = (value or 0 for value in sums)
     totals = Totals(rules, n_shards, tokens, vocabulary)
-    shards = built.select("shard", "content")
-    return LanguageModel(shards, totals, max(filter_bytes, 16 * vocabulary))
+    return LanguageModel(built.select("shard", "content"), totals, size)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,161 +120,162 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-class _Ngrams:
-    """The keys of the n-grams that end at each token of some texts.
-
-    Position 0 is an end token put before the first text; each later text follows a real one.
-    """
-
-    def __init__(self, texts: pa.Array, order: int):
-        words = W.Words(texts)
-        hashes = np.insert(words.hashes(fold_case=True), words.bounds, _END)
-        self.n_tokens = words.counts + 1
-        history = np.append(0, W.ranges(1, self.n_tokens))
-        self.ends = [np.flatnonzero(history >= earlier) for earlier in range(order)]
-        self.keys = [
-            count_filter.keys_of(hashes, earlier + 1)[ends - earlier]
-            for earlier, ends in enumerate(self.ends)
-        ]
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct keys, and where among them each key is."""
-        return np.unique(np.concatenate(self.keys), return_inverse=True)
-
-
-def _count(order: int, shards: int, batches: Batches) -> Iterator[Sequence]:
-    def summed(keys: np.ndarray) -> Sequence:
-        keys.sort()
-        firsts = W.run_starts(keys)
-        counts, keys = np.diff(firsts, append=len(keys)).astype(np.uint32), keys[firsts]
-        rows = [(n, keys[at].tobytes(), counts[at].tobytes()) for n, at in by_shard(keys, shards)]
-        return list(zip(*rows))
-
+def _count(order: int, batches: Batches) -> Iterator[Sequence]:
     waiting: list[np.ndarray] = []
     for chunk in W.chunks(batches):
-        waiting.append(np.concatenate(_Ngrams(chunk["text"], order).keys)[1:])
+        waiting += occurrences(chunk["text"], order)
         if sum(map(len, waiting)) >= _KEYS_AT_A_TIME:
             keys, waiting = np.concatenate(waiting), []
-            yield summed(keys)
+            yield from _in_slices(*np.unique(keys, return_counts=True))
     if waiting:
-        yield summed(np.concatenate(waiting))
+        yield from _in_slices(*np.unique(np.concatenate(waiting), return_counts=True))
+
 
+def _build(n_shards: int, bits_per_entry: int, batches: Batches) -> Iterator[Sequence]:
+    """Turn counts that are sorted by key into shards. A batch's sums stand in its first row."""
 
-def _build(bits_per_entry: int, batches: Batches) -> Iterator[Sequence]:
-    for number, rows in groupby(_rows(batches), itemgetter(0)):
-        _, keys, counts = zip(*rows)
-        keys = np.frombuffer(b"".join(keys), np.uint64)
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], np.frombuffer(b"".join(counts), np.uint32)[order]
-        firsts = W.run_starts(keys)
-        counts = np.add.reduceat(counts, firsts, dtype=np.int64)
-        shard = Shard.build(keys[firsts], counts, bits_per_entry)
-        sums = int(shard.token_counts.sum()), len(shard.tokens), shard.bits.nbytes
-        yield [[value] for value in (number, shard.to_bytes(), *sums)]
+    def summed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        firsts = W.run_starts(batch["key"].to_numpy())
+        counts = np.add.reduceat(batch["count"].to_numpy(), firsts)
+        return batch.take(firsts).set_column(1, "count", pa.array(counts))
+
+    # Summing as they come keeps a key that every task has counted from filling the memory.
+    for batch in map(summed, W.whole_groups(map(summed, batches), "shard")):
+        keys, counts = batch["key"].to_numpy(), batch["count"].to_numpy()
+        built = CountFilter.build(keys, counts, n_shards, bits_per_entry)
+        sums = np.zeros((3, len(built.shards)), np.int64)
+        sums[:, 0] = built.counts.sum(), len(built.tokens), sum(part.nbytes for part in built)
+        yield *built.to_rows(n_shards), *sums
 
 
 def _score_in_place(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    # Shards pass through this process one partition at a time.
-    shards = {
-        number: docs.sparkSession.sparkContext.broadcast(bytes(content))
-        for number, content in model.shards.toLocalIterator()
-    }
-    return map_batches(docs, partial(_score, shards, model.totals), f"doc_id bigint, {_SCORES}")
+    def merge(batches: Batches) -> Iterator[Sequence]:
+        for rows in _groups(batches, "part"):
+            merged = CountFilter.from_rows(rows["shard"], rows["content"])
+            yield rows["part"][:1], [merged.to_bytes()]
+
+    part = F.expr(f"shard * {_BROADCAST_PARTS} DIV {model.totals.shards}")
+    dealt = model.shards.withColumn("part", part).repartition(_BROADCAST_PARTS, "part")
+    parts = map_batches(dealt.sortWithinPartitions("shard"), merge, "part bigint, content binary")
+    # The parts pass through this process one partition at a time.
+    context = docs.sparkSession.sparkContext
+    sent = {number: context.broadcast(bytes(data)) for number, data in parts.toLocalIterator()}
+    return map_batches(docs, partial(_score, sent, model.totals), f"doc_id bigint, {_SCORES}")
 
 
 def _score(sent: Mapping[int, Broadcast], totals: Totals, batches: Batches) -> Iterator[Sequence]:
-    shards = {number: Shard.from_bytes(shared_bytes(content)) for number, content in sent.items()}
-    for chunk in W.chunks(batches, 2 * W.CHUNK_BYTES):
-        ngrams = _Ngrams(chunk["text"], totals.rules.order)
-        keys, places = ngrams.distinct()
-        asked = by_shard(keys, totals.shards)
-        answers = [shards.get(number, EMPTY_SHARD).look_up(keys[at]) for number, at in asked]
-        levels, exact = map(np.concatenate, zip(*answers))
-        yield chunk["doc_id"], *_scores(ngrams, keys, places, levels, exact, totals)
+    parts = {number: CountFilter.from_bytes(shared_bytes(data)) for number, data in sent.items()}
+    for chunk in W.chunks(batches, _PIECE_BYTES):
+        tokens, n_tokens = tokens_of(chunk["text"])
+        vocabulary, codes = numbered(tokens)
+        ngrams = Ngrams(codes, n_tokens, totals.rules.order)
+        keys = ngrams.keys(vocabulary)
+        order, answers = np.argsort(keys), np.zeros((2, len(keys)), np.int64)
+        owners = shards_of(keys[order], totals.shards) * _BROADCAST_PARTS // totals.shards
+        for number, part in parts.items():
+            slots = order[slice(*np.searchsorted(owners, [number, number + 1]))]
+            answers[:, slots] = part.look_up(keys[slots], totals.shards)
+        yield chunk["doc_id"], *_scores(ngrams, *answers, totals)
 
 
 def _score_by_routing(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Store the texts in pieces; send each piece's distinct keys to their shards, and back."""
+    """Number the tokens piece by piece; send each piece's distinct keys to their shards, and back.
+
+    In both shuffles the few large rows, shards and pieces, are sorted before the many small ones
+    that belong to them. No text is stored or moved.
+    """
     totals = model.totals
+    schema = "doc_ids array<bigint>, n_tokens array<bigint>, codes binary, vocabulary binary"
+    pieces = with_row_ids(map_batches(docs, _number_tokens, schema), "piece")
+
+    schema = "piece bigint, slot bigint, key bigint"
+    asked = map_batches(pieces.drop("doc_ids"), partial(_ask, totals), schema)
+    stored = model.shards.select(F.struct("shard", "content").alias("stored"))
+    shard = F.ifnull("stored.shard", shard_of("key", totals.shards))
+    at_shards = asked.unionByName(stored, allowMissingColumns=True).repartition(shard)
+    at_shards = at_shards.sortWithinPartitions(2 * shard + F.isnull("stored").cast("long"))
+
+    schema = "piece bigint, slot bigint, level bigint, exact bigint"
+    answered = map_batches(at_shards, partial(_answer, totals), schema)
+    layouts = pieces.select("piece", F.struct("doc_ids", "n_tokens", "codes").alias("layout"))
+    at_pieces = answered.unionByName(layouts, allowMissingColumns=True).repartition("piece")
+    at_pieces = at_pieces.sortWithinPartitions(2 * F.col("piece") + F.isnull("layout").cast("long"))
+    return map_batches(at_pieces, partial(_combine, totals), f"doc_id bigint, {_SCORES}")
 
-    def pack(batches: Batches) -> Iterator[Sequence]:
-        for chunk in W.chunks(batches):
-            yield [pa.ListArray.from_arrays([0, len(chunk)], column) for column in chunk.columns]
-
-    def ask(batches: Batches) -> Iterator[Sequence]:
-        for piece, texts in _rows(batches):
-            keys, _ = _Ngrams(pa.array(texts, pa.string()), totals.rules.order).distinct()
-            rows = [(piece, n, keys[at].tobytes()) for n, at in by_shard(keys, totals.shards)]
-            yield list(zip(*rows))
-
-    def answer(batches: Batches) -> Iterator[Sequence]:
-        current: dict[int, Shard] = {}
-        for batch in batches:
-            rows = []
-            for piece, number, keys, content in _rows([batch]):
-                if piece is None:
-                    current = {number: Shard.from_bytes(content)}
-                else:
-                    found = current.get(number, EMPTY_SHARD).look_up(np.frombuffer(keys, np.uint64))
-                    rows.append((piece, number, *(part.tobytes() for part in found)))
-            if rows:
-                yield list(zip(*rows))
-
-    def combine(batches: Batches) -> Iterator[Sequence]:
-        for _, rows in groupby(_rows(batches), itemgetter(0)):
-            *_, doc_ids, texts = next(rows)
-            _, _, levels, exact, _, _ = zip(*rows)
-            ngrams = _Ngrams(pa.array(texts, pa.string()), totals.rules.order)
-            levels = np.frombuffer(b"".join(levels), np.uint8)
-            exact = np.frombuffer(b"".join(exact), np.uint64)
-            yield doc_ids, *_scores(ngrams, *ngrams.distinct(), levels, exact, totals)
-
-    def led_by(rows: DataFrame, leaders: DataFrame, group: str, null_in_leader: str) -> DataFrame:
-        stacked = rows.unionByName(leaders, allowMissingColumns=True)
-        return stacked.repartition(group).sortWithinPartitions(group, null_in_leader)
-
-    pieces = map_batches(docs, pack, "doc_ids array<bigint>, texts array<string>")
-    pieces = with_row_ids(pieces, "piece")
-    texts = pieces.select("piece", "texts")
-    asked = map_batches(texts, ask, "piece bigint, shard int, keys binary")
-    answered = map_batches(
-        led_by(asked, model.shards, "shard", "piece"),
-        answer,
-        "piece bigint, shard int, levels binary, exact binary",
-    )
-    gathered = led_by(answered, pieces, "piece", "shard")
-    return map_batches(gathered, combine, f"doc_id bigint, {_SCORES}")
+
+def _number_tokens(batches: Batches) -> Iterator[Sequence]:
+    for chunk in W.chunks(batches, _PIECE_BYTES):
+        tokens, n_tokens = tokens_of(chunk["text"])
+        vocabulary, codes = numbered(tokens)
+        lists = (pa.ListArray.from_arrays([0, len(chunk)], x) for x in (chunk["doc_id"], n_tokens))
+        yield *lists, [codes.tobytes()], [vocabulary.tobytes()]
+
+
+def _ask(totals: Totals, batches: Batches) -> Iterator[Sequence]:
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        keys = _ngrams_of(piece, totals).keys(np.frombuffer(piece["vocabulary"], np.int64))
+        yield from _in_slices(np.full(len(keys), piece["piece"]), np.arange(len(keys)), keys)
+
+
+def _answer(totals: Totals, batches: Batches) -> Iterator[Sequence]:
+    """The level and count of each key that is found. A shard's probes may span batches."""
+    held = EMPTY_FILTER
+    for batch in batches:
+        stored, asked = batch["stored"].drop_null(), batch.filter(batch["stored"].is_null())
+        piece, slot, keys = (asked[name].to_numpy() for name in ("piece", "slot", "key"))
+        answers = held.look_up(keys, totals.shards)
+        if len(stored):
+            held = CountFilter.from_rows(*stored.flatten())
+            answers += held.look_up(keys, totals.shards)
+        found = np.flatnonzero(answers[0])
+        yield piece[found], slot[found], *answers[:, found]
+
+
+def _combine(totals: Totals, batches: Batches) -> Iterator[Sequence]:
+    for rows in _groups(batches, "piece"):
+        piece = rows["layout"][0].as_py()
+        ngrams = _ngrams_of(piece, totals)
+        slots, *found = (rows[name][1:].to_numpy() for name in ("slot", "level", "exact"))
+        answers = np.zeros((2, len(ngrams)), np.int64)
+        answers[:, slots] = found
+        yield piece["doc_ids"], *_scores(ngrams, *answers, totals)
+
+
+def _ngrams_of(piece: Mapping, totals: Totals) -> Ngrams:
+    codes = np.frombuffer(piece["codes"], np.int32)
+    return Ngrams(codes, np.array(piece["n_tokens"]), totals.rules.order)
 
 
 def _scores(
-    ngrams: _Ngrams,
-    keys: np.ndarray,
-    places: np.ndarray,
-    levels: np.ndarray,
-    exact: np.ndarray,
-    totals: Totals,
+    ngrams: Ngrams, levels: np.ndarray, exact: np.ndarray, totals: Totals
 ) -> Sequence[np.ndarray]:
-    """The columns of ``_SCORES``, from the answers for the distinct ``keys`` of some texts."""
-    places = np.split(places, np.cumsum([len(ends) for ends in ngrams.ends[:-1]], dtype=int))
+    """The columns of ``_SCORES``, from the level and the exact count in each slot."""
     everything, weight = totals.tokens + totals.vocabulary + 1, totals.rules.weight
-    counts = np.minimum(count_filter.expected_counts(levels[places[0]]), totals.tokens)
+    counts = np.minimum(count_filter.expected_counts(levels[ngrams.codes]), totals.tokens)
     chances = (counts + 1) / everything
-    for ends, at in zip(ngrams.ends[1:], places[1:]):
+    for ends, slots in ngrams.longer:
         # No n-gram is more frequent than its parts, which undoes most false positives.
         context = counts[ends - 1]
-        found = np.minimum(count_filter.expected_counts(levels[at]), counts[ends])
+        found = np.minimum(count_filter.expected_counts(levels[slots]), counts[ends])
         counts[ends] = found = np.minimum(found, context)
         smoothed = weight * found / np.maximum(context, 1) + (1 - weight) * chances[ends]
         chances[ends] = np.where(context > 0, smoothed, chances[ends])
 
-    exact = exact[np.cumsum(count_filter.is_token(keys))[places[0]] - 1]
+    exact = exact[ngrams.codes]
     by_token = (exact > 0).astype(np.int64), np.log10((exact + 1) / everything), np.log10(chances)
     firsts = W.offsets_of(ngrams.n_tokens)[:-1] + 1
     return [ngrams.n_tokens, *(np.add.reduceat(values, firsts) for values in by_token)]
 
 
-def _rows(batches: Batches) -> Iterator[tuple]:
-    """Rows one at a time, as each can hold megabytes."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(value.as_py() for value in row)
+def _groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of ``key``, by which the batches are sorted."""
+    for batch in W.whole_groups(batches, key):
+        for start, end in pairwise([*W.run_starts(batch[key].to_numpy()), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def _in_slices(*columns: np.ndarray) -> Iterator[Sequence]:
+    """Long columns as batches of about ``BATCH_BYTES``."""
+    rows = BATCH_BYTES // sum(column.itemsize for column in columns)
+    for start in range(0, len(columns[0]), rows):
+        yield [column[start : start + rows] for column in columns]

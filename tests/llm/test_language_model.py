@@ -8,10 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starsift.llm import queries
-from starsift.llm.count_filter import Shard
+from starsift.llm import language_model, queries
+from starsift.llm.count_filter import CountFilter
 from starsift.llm.language_model import NgramRules, score_texts, train_language_model
 from starsift.llm.words import mix
+from starsift.operators.lookup import BROADCAST_SETTING
 from tests.llm.corpus import (
     DOCUMENTS,
     NO_BROADCASTS,
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     whitespace_words,
 )
-from tests.support import assert_same_rows, write_file
+from tests.support import assert_same_rows, plan_of, write_file
 
 
 def ngrams_of(text, order):
@@ -50,18 +51,24 @@ def brute_force(training, rows, rules):
         yield doc_id, len(exact), np.count_nonzero(exact).item(), base, score
 
 
-def test_levels_are_never_too_low_and_seldom_too_high():
-    keys = np.sort(mix(np.arange(40_000, dtype=np.uint64)))
+@pytest.mark.parametrize("shards", [1, 100])
+def test_levels_are_never_too_low_and_seldom_too_high(shards):
+    keys = np.sort(mix(np.arange(40_000, dtype=np.uint64)).view(np.int64))
     counts = np.random.default_rng(0).zipf(2.0, 20_000)
-    levels, exact = Shard.build(keys[::2], counts, 10).look_up(keys)
+    levels, exact = CountFilter.build(keys[::2], counts, shards, 10).look_up(keys, shards)
     true = np.zeros(40_000, np.int64)
     true[::2] = counts
     excess = levels - np.array([int(count).bit_length() for count in true])
     assert excess.min() == 0 and np.mean(excess > 0) < 0.025
-    assert exact.tolist() == true[keys % 2 == 0].tolist()
+    assert exact.tolist() == (true * (keys % 2 == 0)).tolist()
 
 
-def test_scores_equal_brute_force_whether_filter_or_probes_travel(spark, configure):
+@pytest.mark.parametrize("shards", [32, 1_000_003])
+def test_scores_equal_brute_force_whether_filter_or_probes_travel(
+    spark, configure, monkeypatch, shards
+):
+    monkeypatch.setattr(language_model, "_FEWEST_SHARDS", shards)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 700})
     training = [*((i, prose(i % 25, 60)) for i in range(30)), *odd_documents()[::2]]
     rows = [*training, (50, prose(50, 80)), (51, prose(3, 30).upper()), *odd_documents()]
     # With this many bits, the filter has no false positive among these keys.
@@ -73,6 +80,19 @@ def test_scores_equal_brute_force_whether_filter_or_probes_travel(spark, configu
         assert_same_rows(scored, brute_force(training, rows, rules))
 
 
+def test_a_model_travels_only_if_filter_and_tokens_together_are_within_the_limit(spark, configure):
+    docs = documents(spark, [(i, prose(i, 200)) for i in range(20)])
+    model = train_language_model(docs)
+    assert model.size >= sum(len(part) for row in model.shards.collect() for part in row.content)
+    configure({BROADCAST_SETTING: model.size})
+    in_place = score_texts(docs, model)
+    configure({BROADCAST_SETTING: model.size - 1})
+    routed = score_texts(docs, model)
+    assert "hashpartitioning" not in plan_of(in_place)
+    assert "hashpartitioning" in plan_of(routed) and "text#" not in plan_of(routed)
+    assert_same_rows(routed, in_place)
+
+
 def test_held_out_text_scores_better_in_order_than_shuffled(spark, tmp_path):
     rng, phrases = random.Random(0), [prose(i, 6) for i in range(40)]
     rows = [(i, " ".join(rng.choices(phrases, k=12))) for i in range(80)]
@@ -92,7 +112,9 @@ def test_held_out_text_scores_better_in_order_than_shuffled(spark, tmp_path):
     assert found[held_out[0]].perplexity * 5 < found[held_out[-1]].perplexity
 
 
-def test_either_table_may_be_empty(spark):
+@pytest.mark.parametrize("limit", [0, -1])
+def test_either_table_may_be_empty(spark, configure, limit):
+    configure({BROADCAST_SETTING: limit})
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, []), model).collect() == []
     assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0, 1)]
