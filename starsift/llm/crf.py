@@ -6,12 +6,23 @@ scores label ``b`` after label ``a``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from starsift.llm.words import offsets_of, ranges
 
+# Decoding takes a step for each token of the longest sequence. One of more than LONG tokens is
+# therefore cut into blocks, which take their steps together.
+LONG = 2048
+BLOCK = 256
+
+# The transfer matrices of this many blocks fit the processor's cache.
+_BLOCKS_AT_A_TIME = 512
+
+# The scores of some tokens, which are counted through all sequences.
+Scores = Callable[[np.ndarray], np.ndarray]
+
 
 class Chains:
     """Sequences of any lengths, laid out so that one slice holds the same step of all of them.
@@ -70,3 +81,65 @@ class Chains:
         marginals[labels, columns] -= 1
         value = np.log(scales).sum() - shifted[labels, columns].sum() - (seen * transitions).sum()
         return value, marginals, expected * moves - seen
+
+
+def decode(scores_of: Scores, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The label of each token on a best path through its sequence, however long that is.
+
+    For a long sequence, the labels at the ends of its blocks are found first. Each block is then a
+    short sequence between two known labels, so the cuts lose nothing.
+    """
+    cuts = np.where(lengths > LONG, -(-lengths // BLOCK), lengths > 0)
+    # Only the first block of a sequence is short.
+    ends = np.repeat(np.cumsum(lengths), cuts) + BLOCK * ranges(1 - cuts, cuts)
+    opens, in_long = ranges(0, cuts) == 0, np.repeat(cuts > 1, cuts)
+    sizes = np.diff(ends, prepend=0)
+    chains = Chains(sizes)
+    scores, labels = scores_of(chains.tokens), np.empty_like(chains.tokens)
+    if in_long.any():
+        ends, sizes, opens = ends[in_long], sizes[in_long], opens[in_long]
+        last = _last_labels(_transfers(scores_of, ends, sizes, opens, transitions), opens)
+        columns = np.empty_like(chains.tokens)
+        columns[chains.tokens] = np.arange(len(columns))
+        scores[:, columns[(ends - sizes)[~opens]]] += transitions[np.roll(last, 1)[~opens]].T
+        scores[:, columns[ends - 1]] = np.where(np.arange(len(scores))[:, None] == last, 0, -np.inf)
+    labels[chains.tokens] = chains.viterbi(scores, transitions)
+    return labels
+
+
+def _transfers(
+    scores_of: Scores,
+    ends: np.ndarray,
+    sizes: np.ndarray,
+    opens: np.ndarray,
+    transitions: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """For each block, its best score from each label before it to each label of its last token."""
+    for first in range(0, len(ends), _BLOCKS_AT_A_TIME):
+        some = slice(first, first + _BLOCKS_AT_A_TIME)
+        tokens = ends[some] - sizes[some] + np.arange(BLOCK)[:, None]
+        scores = scores_of(np.minimum(tokens, ends[some] - 1).ravel()).reshape(-1, *tokens.shape)
+        best = transitions[:, :, None] * ~opens[some] + scores[:, 0]
+        for step in range(1, BLOCK):
+            arriving = best[:, :1] + transitions[0, :, None]
+            for via in range(1, len(transitions)):
+                np.maximum(arriving, best[:, via, None] + transitions[via, :, None], out=arriving)
+            # As in ``viterbi``, small numbers keep their precision.
+            arriving += scores[:, step] - arriving[0, 0]
+            np.copyto(best, arriving, where=step < sizes[some])
+        yield from best.transpose(2, 0, 1)
+
+
+def _last_labels(transfers: Iterator[np.ndarray], opens: np.ndarray) -> np.ndarray:
+    """Viterbi's algorithm with whole blocks as its steps."""
+    origins, last = [], []
+    for transfer, is_first in zip(transfers, opens):
+        if is_first:
+            best = np.zeros(len(transfer))
+        through = best[:, None] + transfer
+        best = through.max(0)
+        origins.append(through.argmax(0))
+        last.append(best.argmax())
+    for block in np.flatnonzero(~opens)[::-1]:
+        last[block - 1] = origins[block][last[block]]
+    return np.array(last)

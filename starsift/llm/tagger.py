@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm import words as W
-from starsift.llm.crf import Chains
+from starsift.llm.crf import Chains, Scores, decode
 from starsift.llm.optimize import minimize
 
 # Punctuation that is not part of a span when it stands at its start, and at its end.
@@ -50,8 +50,7 @@ class Tagger:
         """The row, kind, start and end of each span, in code points and in order."""
         lines = _Lines(texts)
         scores = lines.scores(self.weights, lines.feature_numbers(self.features))
-        labels = np.empty(len(lines.opens), np.int64)
-        labels[lines.chains.tokens] = lines.chains.viterbi(scores, self.transitions)
+        labels = decode(scores, lines.lengths, self.transitions)
 
         tagged = np.flatnonzero(labels)
         kinds = (labels[tagged] - 1) // 2
@@ -94,21 +93,22 @@ def train_tagger(
         inside = labels[first : np.searchsorted(words.starts, words.offsets[i] + end)]
         inside[:] = 2 * kinds.index(span.kind) + 2
         inside[:1] -= 1
-    labels = labels[lines.chains.tokens]
+    chains = Chains(lines.lengths)
+    labels, context = labels[chains.tokens], [shape[chains.tokens] for shape in lines.context]
 
     seen = dict.fromkeys(feature for shape in lines.shapes for feature in _features(shape))
     features = {feature: number for number, feature in enumerate(seen, 1)}
     numbers, n_labels = lines.feature_numbers(features), 2 * len(kinds) + 1
-    layout = (len(lines.context), n_labels, len(features) + 1)
+    layout = (len(context), n_labels, len(features) + 1)
 
     def unpack(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return flat[n_labels**2 :].reshape(layout), flat[: n_labels**2].reshape(n_labels, n_labels)
 
     def loss(flat: np.ndarray) -> tuple[float, np.ndarray]:
         weights, transitions = unpack(flat)
-        scores = lines.scores(weights, numbers)
-        value, by_token, by_transition = lines.chains.loss(scores, transitions, labels)
-        by_shape = (np.bincount(at, row, len(numbers)) for at in lines.context for row in by_token)
+        scores = lines.scores(weights, numbers)(chains.tokens)
+        value, by_token, by_transition = chains.loss(scores, transitions, labels)
+        by_shape = (np.bincount(at, row, len(numbers)) for at in context for row in by_token)
         by_feature = (
             np.bincount(numbers.ravel(), row.repeat(numbers.shape[1]), layout[2])
             for row in by_shape
@@ -124,8 +124,9 @@ class _Lines:
 
     Attributes:
         opens: For each word, whether it is the first of its line.
+        lengths: The words of each line.
         shapes: The distinct shapes. The last, empty one stands beyond the ends of a line.
-        context: For each column of ``chains``, the shape of the previous, own and next word.
+        context: For each word, the shape of the previous, own and next word.
     """
 
     def __init__(self, texts: pa.Array):
@@ -133,7 +134,7 @@ class _Lines:
         breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
         edge = np.zeros(len(words.starts) + 1, bool)
         edge[np.searchsorted(words.starts, breaks)] = edge[words.bounds] = True
-        self.opens, self.chains = edge[:-1], Chains(np.diff(np.flatnonzero(edge)))
+        self.opens, self.lengths = edge[:-1], np.diff(np.flatnonzero(edge))
 
         shaped = words.data.translate(_SHAPES, W.WHITESPACE)
         coded = W.to_binary(shaped, W.offsets_of(words.ends - words.starts)).dictionary_encode()
@@ -141,16 +142,16 @@ class _Lines:
         own, beyond = coded.indices.to_numpy().astype(np.intp), len(self.shapes) - 1
         previous = np.where(edge[:-1], beyond, np.roll(own, 1))
         following = np.where(edge[1:], beyond, np.roll(own, -1))
-        self.context = [shape[self.chains.tokens] for shape in (previous, own, following)]
+        self.context = previous, own, following
 
     def feature_numbers(self, known: Mapping[tuple, int]) -> np.ndarray:
         """A row for each shape with the numbers of its features; 0 for an unknown one."""
         return np.array([[known.get(f, 0) for f in _features(shape)] for shape in self.shapes])
 
-    def scores(self, weights: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """The score of each label for each column of ``chains``."""
-        by_shape = weights[:, :, numbers].sum(3)
-        return sum(table.take(shape, axis=1) for table, shape in zip(by_shape, self.context))
+    def scores(self, weights: np.ndarray, numbers: np.ndarray) -> Scores:
+        """What gives the score of each label for any words."""
+        tables = list(zip(weights[:, :, numbers].sum(3), self.context))
+        return lambda words: sum(table.take(shape[words], axis=1) for table, shape in tables)
 
 
 def _features(shape: bytes) -> tuple[tuple, ...]:

@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starsift.llm import crf
 from starsift.llm.crf import Chains
-from starsift.llm.personal_data import find_personal_data, pattern_spans
+from starsift.llm.personal_data import PATTERN_KINDS, find_personal_data, pattern_spans
 from starsift.llm.queries import personal_data_report
 from starsift.llm.tagger import train_tagger
 from tests.llm.corpus import documents, odd_documents, prose
@@ -99,6 +100,30 @@ def test_decoding_and_likelihood_equal_those_of_all_paths():
     assert change == pytest.approx((by_score * nudges[0]).sum() + (by_move * nudges[1]).sum(), 1e-3)
 
 
+@pytest.mark.parametrize("stickiness", [0, 40])
+def test_decoding_in_blocks_equals_decoding_token_by_token(monkeypatch, stickiness):
+    for name, value in {"LONG": 6, "BLOCK": 4, "_BLOCKS_AT_A_TIME": 5}.items():
+        monkeypatch.setattr(crf, name, value)
+    rng, lengths = np.random.default_rng(2), np.array([7, 0, 8, 9, 3, 6, 401, 1, 13])
+    # With sticky labels, a token's label depends on tokens many blocks away.
+    moves = rng.normal(size=(5, 5)) * 0.05 ** bool(stickiness) + stickiness * np.eye(5)
+    scores, chains = rng.normal(size=(5, lengths.sum())), Chains(lengths)
+    labels = crf.decode(lambda tokens: scores[:, tokens], lengths, moves)
+    assert np.array_equal(labels[chains.tokens], chains.viterbi(scores[:, chains.tokens], moves))
+
+
+def test_a_very_long_line_gets_the_same_spans_in_few_steps(tagger, monkeypatch):
+    line = pa.array([" ".join(text for text, _ in labelled(range(4000))).replace("\n", " ")])
+    steps, links = [], Chains.links
+    monkeypatch.setattr(
+        Chains, "links", lambda *args, **kw: (steps.append(1) or x for x in links(*args, **kw))
+    )
+    in_blocks = list(tagger.tag(line))
+    assert len(in_blocks) > 2000 and len(steps) < 2 * crf.BLOCK
+    monkeypatch.setattr(crf, "LONG", 10**9)
+    assert list(tagger.tag(line)) == in_blocks and len(steps) > 100 * crf.BLOCK
+
+
 def test_held_out_spans_are_tagged_exactly(tagger):
     texts, spans = zip(*labelled(range(1000, 1300)))
     expected = {(row, *span) for row, own in enumerate(spans) for span in own}
@@ -122,11 +147,22 @@ def test_a_card_that_the_pattern_misses_is_added_if_its_checksum_holds(spark, ta
 def test_the_report_counts_pattern_spans_and_lists_all(spark, examples):
     rows = [(1, "x@y.example or call 202-555-0199"), (2, None)]
     base = hashlib.sha256(b"email:0:11").hexdigest()
-    expected = [(1, 1, 0, 0, 0, base, "email:0:11,phone:20:32")]
-    expected.append((2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), ""))
+    expected = [(1, 1, 0, 0, 0, base, "email:0:11,phone:20:32", 2)]
+    expected.append((2, 0, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0))
     assert_same_rows(personal_data_report(documents(spark, rows), examples), expected)
 
 
+def test_the_report_on_a_corpus_equals_the_plain_patterns(spark, examples, typical_folder):
+    docs, expected = spark.read.parquet(f"{typical_folder}/documents.parquet"), []
+    for row in docs.collect():
+        spans = plain_spans(row.text)
+        counts = [sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS]
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
+    report = personal_data_report(docs, examples)
+    assert_same_rows(report.select(report.columns[:6]), expected)
+
+
 def test_either_table_may_be_empty(spark, examples, tagger):
     assert find_personal_data(documents(spark, []), tagger).collect() == []
     assert list(train_tagger(examples.limit(0)).tag(pa.array(["202-555-0199", None]))) == []
