@@ -7,13 +7,18 @@ step of 1 safe for any corpus.
 
 A step is one pass over the posteriors that sums a few numbers per domain. A document's rate
 follows from its posteriors and the misses so far, so no rates are stored or shuffled in between.
+
+Short steps do not prove that the optimum is near. So each pass also evaluates the dual problem,
+which says what no rates at all can get under, and the fit ends when it is close to that.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,7 @@ from starsift.llm import frames
 from starsift.llm.domains import DomainClassifier
 from starsift.llm.words import chunks
 from starsift.llm.workers import Batches, map_batches
+from starsift.operators.descent import NotConvergedError
 from starsift.sources.scratch import materialize
 
 _CLASSIFIED = f"{frames.KEY}, n_tokens bigint, posteriors array<double>"
@@ -38,7 +44,8 @@ class Recipe:
             of one that the classifier does not know goes to the others.
         size: The mixture's tokens as a multiple of the corpus's.
         max_rate: How often a document may be drawn.
-        tolerance: Fitting ends when a step moves no domain by this share of the mixture.
+        tolerance: How far the mixture's ``error`` may be above the least that any rates have.
+        max_steps: Beyond so many passes over the posteriors, ``NotConvergedError`` is raised.
     """
 
     weights: Mapping[str, float]
@@ -46,6 +53,7 @@ class Recipe:
     max_rate: float = 4.0
     tolerance: float = 1e-3
     seed: int = 0
+    max_steps: int = 1000
 
     def __post_init__(self) -> None:
         if min(self.size, self.max_rate, self.tolerance) <= 0 or min(self.weights.values()) < 0:
@@ -54,11 +62,19 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with each domain's target tokens and those expected at these rates."""
+    """Fitted rates, with each domain's target tokens and those expected at these rates.
+
+    Attributes:
+        error: The domains' misses as shares of their supplies: the root of the mean square, over
+            the corpus's tokens.
+        least_error: A proven lower bound on the error of any rates.
+    """
 
     keyed_rates: DataFrame
     targets: Mapping[str, float]
     expected: Mapping[str, float]
+    error: float
+    least_error: float
 
     def rates(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``posteriors``, ``rate`` and drawn ``copies``."""
@@ -86,7 +102,7 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -
     domains = classifier.domains
     classified = map_batches(frames.keyed_texts(docs), partial(_classify, classifier), _CLASSIFIED)
     classified = materialize(classified)
-    misses, targets, expected = _descend(classified, domains, recipe)
+    misses, targets, expected, *errors = _descend(classified, domains, recipe)
 
     def with_rates(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
@@ -98,36 +114,50 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -
     rated = rated.withColumns(
         {"posteriors": named, "copies": F.floor(F.col("rate") + luck).cast("int")}
     )
-    return Mixture(rated, *(dict(zip(domains, totals.tolist())) for totals in (targets, expected)))
+    by_domain = (dict(zip(domains, totals.tolist())) for totals in (targets, expected))
+    return Mixture(rated, *by_domain, *errors)
 
 
-def _descend(
-    classified: DataFrame, domains: Sequence[str], recipe: Recipe
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The weighted misses at each step, the targets, and the tokens expected in the end."""
+class _Descent(NamedTuple):
+    """The weighted misses at each step, and the other fields of the ``Mixture`` they lead to."""
+
+    misses: Sequence[np.ndarray]
+    targets: np.ndarray
+    expected: np.ndarray
+    error: float = 0.0
+    least_error: float = 0.0
+
+
+def _descend(classified: DataFrame, domains: Sequence[str], recipe: Recipe) -> _Descent:
     misses: list[np.ndarray] = []
-    expected, ahead = _expected_tokens(classified, len(domains), misses, recipe)
+    expected, ahead, _ = _expected_tokens(classified, len(domains), misses, recipe)
     supply = expected / min(recipe.size, recipe.max_rate)
     weights = np.array([recipe.weights.get(domain, 0.0) for domain in domains])
-    budget = recipe.size * supply.sum()
-    if not budget or not weights.any():
-        return misses, expected, expected
-    targets = budget * weights / weights.sum()
-    while True:
-        misses.append((ahead - targets) / np.maximum(supply, 1))
-        before = ahead
-        expected, ahead = _expected_tokens(classified, len(domains), misses, recipe)
-        if np.abs(expected - before).max() <= recipe.tolerance * budget:
-            return misses, targets, expected
+    if not supply.any() or not weights.any():
+        return _Descent(misses, expected, expected)
+    targets, scale = recipe.size * supply.sum() * weights / weights.sum(), np.maximum(supply, 1)
+
+    least_error = 0.0
+    for _ in range(recipe.max_steps):
+        misses.append(miss := (ahead - targets) / scale)
+        expected, ahead, extreme = _expected_tokens(classified, len(domains), misses, recipe)
+        error = math.sqrt(((expected - targets) ** 2 / scale).sum() / scale.sum())
+        # No rates get further in the direction of ``-miss`` than the extreme ones. What those still
+        # lack in that direction bounds every error, by the Cauchy-Schwarz inequality.
+        if (lack := miss @ (extreme - targets)) > 0:
+            least_error = max(least_error, lack / math.sqrt(miss**2 @ scale * scale.sum()))
+        if error - least_error <= recipe.tolerance:
+            return _Descent(misses, targets, expected, error, float(least_error))
+    raise NotConvergedError(f"{recipe.max_steps} steps did not prove a fit to {recipe.tolerance}")
 
 
 def _expected_tokens(
     classified: DataFrame, n_domains: int, misses: Sequence[np.ndarray], recipe: Recipe
 ) -> np.ndarray:
-    """Each domain's expected tokens at the current rates, and at those that momentum leads to."""
+    """Each domain's expected tokens under each of the three rows of rates of ``_replay``."""
 
     def subtotals(batches: Batches) -> Iterator[Sequence]:
-        sums = np.zeros((2, n_domains))
+        sums = np.zeros((3, n_domains))
         for batch in batches:
             posteriors = _posteriors(batch, n_domains)
             sums += _replay(posteriors, misses, recipe) * batch["n_tokens"].to_numpy() @ posteriors
@@ -136,16 +166,20 @@ def _expected_tokens(
     rows = classified.select("n_tokens", "posteriors")
     cells = map_batches(rows, subtotals, "cell bigint, tokens double").groupBy("cell")
     found = dict(cells.sum("tokens").collect())
-    return np.array([found.get(cell, 0.0) for cell in range(2 * n_domains)]).reshape(2, n_domains)
+    return np.array([found.get(cell, 0.0) for cell in range(3 * n_domains)]).reshape(3, n_domains)
 
 
 def _replay(posteriors: np.ndarray, misses: Sequence[np.ndarray], recipe: Recipe) -> np.ndarray:
-    """Two rows: the rates after these steps, and the point from which the next step starts."""
+    """Three rows: the rates after these steps, the point from which the next step starts, and the
+    extreme rates that the last gradient points to.
+    """
     rates = ahead = np.full(len(posteriors), min(recipe.size, recipe.max_rate), float)
+    slopes = np.zeros_like(rates)
     for step, miss in enumerate(misses):
-        stepped = np.clip(ahead - (posteriors * miss).sum(1), 0, recipe.max_rate)
+        slopes = (posteriors * miss).sum(1)
+        stepped = np.clip(ahead - slopes, 0, recipe.max_rate)
         rates, ahead = stepped, stepped + step / (step + 3) * (stepped - rates)
-    return np.stack([rates, ahead])
+    return np.stack([rates, ahead, recipe.max_rate * (slopes < 0)])
 
 
 def _classify(classifier: DomainClassifier, batches: Batches) -> Iterator[Sequence]:

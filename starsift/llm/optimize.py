@@ -7,14 +7,18 @@ from collections.abc import Callable
 
 import numpy as np
 
+from starsift.operators.descent import NotConvergedError
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def minimize(loss: Objective, size: int, penalty: float, tolerance: float = 1e-5) -> np.ndarray:
+def minimize(
+    loss: Objective, size: int, penalty: float, tolerance: float = 1e-5, max_trials: int = 5000
+) -> np.ndarray:
     """The weights that minimise a convex ``loss`` plus an L2 ``penalty``, by L-BFGS.
 
     ``loss`` returns its value and gradient. Steps go on until the next one promises less than
-    ``tolerance`` of the value.
+    ``tolerance`` of the value. After ``max_trials`` of them, ``NotConvergedError`` is raised.
     """
 
     def evaluate(at: np.ndarray) -> tuple[float, np.ndarray]:
@@ -23,14 +27,19 @@ def minimize(loss: Objective, size: int, penalty: float, tolerance: float = 1e-5
 
     weights, history = np.zeros(size), deque(maxlen=10)
     value, gradient = evaluate(weights)
-    while True:
+    length = 1.0
+    for _ in range(max_trials):
         step = -_curvature_corrected(gradient, history)
         if -(step @ gradient) <= tolerance * max(1.0, abs(value)):
             return weights
-        while not (trial := evaluate(weights + step))[0] <= value + 1e-4 * (step @ gradient):
-            step /= 2
-        history.append((step, trial[1] - gradient))
-        weights, (value, gradient) = weights + step, trial
+        step *= length
+        trial = evaluate(weights + step)
+        if trial[0] <= value + 1e-4 * (step @ gradient):
+            history.append((step, trial[1] - gradient))
+            weights, (value, gradient), length = weights + step, trial, 1.0
+        else:
+            length /= 2
+    raise NotConvergedError(f"the loss is still {value} after {max_trials} trial steps")
 
 
 def _curvature_corrected(gradient: np.ndarray, history: deque) -> np.ndarray:

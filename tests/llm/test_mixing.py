@@ -3,11 +3,15 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from starsift.llm import queries
 from starsift.llm.domains import train_domain_classifier
 from starsift.llm.mixing import Recipe, fit_mixture
+from starsift.llm.optimize import minimize
+from starsift.operators.descent import NotConvergedError
 from tests.llm.corpus import documents, odd_documents, prose
 
 LABELS = "doc_id bigint, domain string"
@@ -33,6 +37,65 @@ def tokens_by_domain(rows, column):
     return dict(totals)
 
 
+def bounded_least_squares(matrix, wanted, most):
+    """The exact solution by active sets (Stark and Parker, 1995), which takes no gradient steps."""
+    rates, free = np.zeros(matrix.shape[1]), np.zeros(matrix.shape[1], bool)
+    while True:
+        pull = (wanted - matrix @ rates) @ matrix * np.where(rates > 0, -1, 1) * ~free
+        if pull.max() < 1e-13:
+            return rates
+        free[pull.argmax()] = True
+        while free.any():
+            step = np.linalg.lstsq(matrix[:, free], wanted - matrix @ rates)[0]
+            room = np.where(step > 0, most - rates[free], rates[free]) / (np.abs(step) + 1e-300)
+            rates[free] += min(1, room.min()) * step
+            if room.min() >= 1:
+                break
+            stuck = np.flatnonzero(free)[room.argmin()]
+            rates[stuck], free[stuck] = most * (step[room.argmin()] > 0), False
+
+
+def errors_of(rows, recipe):
+    """The error of the fitted rates, and that of the best possible ones."""
+    domains = sorted(rows[0].posteriors)
+    tokens = np.array([[row.n_tokens * row.posteriors[name] for row in rows] for name in domains])
+    weights = np.array([recipe.weights.get(name, 0) for name in domains])
+    scale = np.sqrt(tokens.sum(1) * tokens.sum())
+    targets = recipe.size * tokens.sum() * weights / weights.sum()
+    matrix, wanted = tokens / scale[:, None], targets / scale
+    solutions = [row.rate for row in rows], bounded_least_squares(matrix, wanted, recipe.max_rate)
+    return [np.linalg.norm(matrix @ rates - wanted) for rates in solutions]
+
+
+@pytest.mark.parametrize(
+    ("recipe", "feasible"),
+    [
+        (Recipe({"en": 3, "de": 4, "fr": 3}, tolerance=1e-6), True),
+        (Recipe({"en": 1, "de": 1, "fr": 8}, max_rate=2), False),
+        (Recipe({"de": 1}, size=0.6, max_rate=1), False),
+    ],
+)
+def test_rates_are_as_good_as_those_of_an_exact_solver(spark, classifier, recipe, feasible):
+    mixture = fit_mixture(documents(spark, ROWS), classifier, recipe)
+    fitted, best = errors_of(mixture.rates().collect(), recipe)
+    assert (best < 1e-9) == feasible and fitted == pytest.approx(mixture.error, abs=1e-12)
+    assert mixture.least_error - 1e-9 <= best <= fitted + 1e-9 <= best + recipe.tolerance
+
+
+def test_the_query_is_as_good_as_an_exact_solver(spark, typical_folder):
+    rows = queries.mixture_rates(spark, typical_folder).collect()
+    fitted, best = errors_of(rows, queries.RECIPE)
+    assert len(rows) == 1000 and best <= fitted <= best + queries.RECIPE.tolerance
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, classifier):
+    with pytest.raises(NotConvergedError):
+        hurried = Recipe({"en": 1, "de": 1}, tolerance=1e-12, max_steps=2)
+        fit_mixture(documents(spark, ROWS), classifier, hurried)
+    with pytest.raises(NotConvergedError):
+        minimize(lambda weights: (np.nan, weights + np.nan), 3, 1.0)
+
+
 def test_expected_tokens_meet_the_targets(spark, classifier):
     docs, weights = documents(spark, ROWS), {"en": 3, "de": 4, "fr": 3, "unknown": 5}
     mixture = fit_mixture(docs, classifier, Recipe(weights))
