@@ -12,9 +12,9 @@ from starsift.operators.counting import class_counters, count_columns, count_wor
 from starsift.operators.naive_bayes import Model, fit
 from starsift.operators.profiles import PRESENCE, Profile
 from starsift.operators.totals import add_up
+from starsift.sources.id_ranges import IdRanges
 from starsift.sources.scratch import materialize, scratch_scope
-from starsift.sources.store import KeyRanges, Replace, TableStore, Write
-from starsift.sources.tables import literal_table
+from starsift.sources.store import Empty, Replace, TableStore, Write
 
 _VERSIONS = "review_id bigint, revision int, is_deleted boolean, label int, text string"
 
@@ -23,8 +23,7 @@ def start_model(store: TableStore, reviews: DataFrame, profile: Profile = PRESEN
     """Store the counts of a corpus, which is never read again, and forget any earlier feed."""
     with scratch_scope(store.spark):
         writes = _count_writes(count_words(reviews, profile), profile)
-        versions = KeyRanges("versions", literal_table(store.spark, [], _VERSIONS), "review_id")
-        store.commit(*writes, versions, notes={"profile": asdict(profile)})
+        store.commit(*writes, Empty("versions", _VERSIONS), notes={"profile": asdict(profile)})
 
 
 def merge_feed(store: TableStore, batch: DataFrame) -> None:
@@ -35,20 +34,21 @@ def merge_feed(store: TableStore, batch: DataFrame) -> None:
     accepted, so batches may overlap, repeat or come in any order.
     """
     profile = Profile(**store.notes["profile"])
-    history = store.ranges_of("versions", "review_id", batch)
+    ranges = IdRanges.touched_by(batch, store)
+    history = ranges.read("versions")
     contributes = F.col("label").isin(*profile.classes) & ~F.col("is_deleted")
     text = F.when(contributes, F.col("text")).alias("text")
     versions = batch.select("review_id", "revision", "is_deleted", "label", text)
     with scratch_scope(store.spark):
-        accepted, superseded = newer_revisions(versions, history.rows)
+        accepted, superseded = newer_revisions(versions, history)
         if accepted.isEmpty():
             return
         counters = class_counters(profile, F.col("sign"))
         change = count_words(signed_changes(accepted, superseded), profile, counters=counters)
         in_use = " + ".join(count_columns(profile)) + " > 0"
         counts = add_up(store.read("counts"), change, keys=["word"]).where(in_use)
-        remembered = history.holding(with_changes(history.rows, accepted))
-        store.commit(remembered, *_count_writes(counts, profile))
+        remembered = {"versions": with_changes(history, accepted)}
+        ranges.commit(remembered, *_count_writes(counts, profile))
 
 
 def merged_model(store: TableStore) -> Model:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.changes import VERSION_KEY, newer_revisions, with_changes
 from starsift.operators.naive_bayes import Model
+from starsift.sources.id_ranges import IdRanges
 from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.store import Append, TableStore
 from starsift.sources.tables import literal_table
@@ -34,10 +35,10 @@ def upsert_predictions(store: TableStore, model: Model, load: DataFrame) -> None
         entry = {"load": store.notes.get("last_load", 0) + 1, "digest": _digest(keys)}
         if not store.read("loads").where(F.col("digest") == entry["digest"]).isEmpty():
             return
-        predictions = store.ranges_of("predictions", "review_id", keys)
-        withdrawn = store.ranges_of("withdrawn", "review_id", keys)
-        history = predictions.rows.selectExpr(*VERSION_KEY, "'updated' AS action").unionByName(
-            withdrawn.rows, allowMissingColumns=True
+        ranges = IdRanges.touched_by(keys, store)
+        predictions, withdrawn = ranges.read("predictions"), ranges.read("withdrawn")
+        history = predictions.selectExpr(*VERSION_KEY, "'updated' AS action").unionByName(
+            withdrawn, allowMissingColumns=True
         )
         versions = load.select(*VERSION_KEY, "is_deleted", "text")
         accepted, superseded = newer_revisions(versions, history)
@@ -49,12 +50,12 @@ def upsert_predictions(store: TableStore, model: Model, load: DataFrame) -> None
             .fillna("inserted", ["action"])
         )
         predicted = F.isnotnull("predicted_score")
-        store.commit(
-            predictions.holding(with_changes(predictions.rows, changes, predicted)),
-            withdrawn.holding(with_changes(withdrawn.rows, changes, ~predicted)),
-            Append("loads", literal_table(store.spark, [entry], SCHEMAS["loads"])),
-            notes={"last_load": entry["load"], "model": model.stamp},
-        )
+        tables = {
+            "predictions": with_changes(predictions, changes, predicted),
+            "withdrawn": with_changes(withdrawn, changes, ~predicted),
+        }
+        logged = Append("loads", literal_table(store.spark, [entry], SCHEMAS["loads"]))
+        ranges.commit(tables, logged, last_load=entry["load"], model=model.stamp)
 
 
 def current_predictions(store: TableStore) -> DataFrame:

@@ -11,13 +11,12 @@ import json
 import logging
 import time
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsift.sources.filesystem import Location, OwnLocation
@@ -29,9 +28,8 @@ _log = logging.getLogger(__name__)
 # This many appends are packed into one folder, that many of those again, and so on.
 PACK_EVERY = 16
 
-# The most rows in one range of a table that is kept in key order.
-RANGE_SETTING = "spark.starsift.rangeRows"
-DEFAULT_RANGE_ROWS = 2**20
+# To Spark, the folders of a partitioned table's writes are partitions too, of this column.
+_WRITE_COLUMN = "write"
 
 
 class MissingTableError(LookupError):
@@ -53,24 +51,23 @@ class Append(NamedTuple):
     rows: DataFrame
 
 
-class KeyRanges(NamedTuple):
-    """Some ranges of a table that is kept in order of the integer ``key``, one file for each.
+class Empty(NamedTuple):
+    """Make ``table`` one of this ``schema`` without rows."""
 
-    As a write, it makes ``rows`` the content of these ranges, or of all if ``numbers`` is ``None``,
-    and leaves the other files as they are.
-    """
+    table: str
+    schema: str
+
+
+class ReplacePartitions(NamedTuple):
+    """Make ``rows`` the content of the partitions whose integer ``column`` has ``values``."""
 
     table: str
     rows: DataFrame
-    key: str
-    numbers: frozenset[int] | None = None
+    column: str
+    values: Collection[int]
 
-    def holding(self, rows: DataFrame) -> KeyRanges:
-        """The same ranges with other rows, whose keys must fall into them."""
-        return self._replace(rows=rows)
 
-
-Write = Replace | Append | KeyRanges
+Write = Replace | Append | Empty | ReplacePartitions
 
 
 class _Table(NamedTuple):
@@ -78,7 +75,11 @@ class _Table(NamedTuple):
     parts: Sequence[str] = ()
     writes: int = 0
     source: str | None = None
-    first_keys: Sequence[int] = ()
+    partitioned: bool = False
+
+    @classmethod
+    def of(cls, entry: Mapping[str, Any]) -> _Table:
+        return cls(**{name: value for name, value in entry.items() if name in cls._fields})
 
 
 class TableStore:
@@ -99,7 +100,7 @@ class TableStore:
         commits = [name for name in self._commits.names() if name.endswith(".json")]
         last = json.loads((self._commits / commits[-1]).read_text()) if commits else {}
         self._version = last.get("version", 0)
-        self._tables = {name: _Table(**table) for name, table in last.get("tables", {}).items()}
+        self._tables = {name: _Table.of(table) for name, table in last.get("tables", {}).items()}
         self.notes: Mapping[str, Any] = last.get("notes", {})
 
     @classmethod
@@ -132,16 +133,12 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later commits do not change the result."""
-        return self._read(table, self.paths(table))
-
-    def ranges_of(self, table: str, key: str, wanted: DataFrame) -> KeyRanges:
-        """The ranges into which the ``key`` values of ``wanted`` fall. No others are read."""
-        paths, first_keys = self.paths(table), self._tables[table].first_keys
-        if len(first_keys) != len(paths):
-            raise ValueError(f"table {table!r} in {self.root.path} is not kept in key ranges")
-        hit = wanted.select(_range_of(key, first_keys)).distinct().collect() if paths else ()
-        numbers = frozenset(number for (number,) in hit)
-        return KeyRanges(table, self._read(table, [paths[n] for n in numbers]), key, numbers)
+        paths, entry = self.paths(table), self._tables[table]
+        if not paths:
+            return literal_table(self.spark, [], entry.schema)
+        options = {"basePath": (self.root / table).path} if entry.partitioned else {}
+        rows = self.spark.read.schema(entry.schema).options(**options).parquet(*paths)
+        return rows.drop(_WRITE_COLUMN) if entry.partitioned else rows
 
     def get(self, table: str) -> DataFrame | None:
         """The table, or ``None`` if nothing has been written to it yet."""
@@ -184,15 +181,11 @@ class TableStore:
         parts = (part.split("/") for table in self._tables.values() for part in table.parts)
         return {"/".join([self.root.path, *part[:2]]) for part in parts}
 
-    def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
-        schema = self._tables[table].schema
-        if not paths:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def _write(self, write: Write) -> _Table:
-        if isinstance(write, KeyRanges):
-            return self._write_ranges(write)
+        if isinstance(write, Empty):
+            return _Table(write.schema)
+        if isinstance(write, ReplacePartitions):
+            return self._write_partitions(write)
         if isinstance(write, Replace):
             table, rows = _Table(_ddl(write.rows.schema), source=write.source), write.rows
         else:
@@ -203,23 +196,21 @@ class TableStore:
         part = folder.path.removeprefix(f"{self.root.path}/")
         return table._replace(parts=[*table.parts, part], writes=table.writes + 1)
 
-    def _write_ranges(self, write: KeyRanges) -> _Table:
-        afresh = write.numbers is None
-        table = _Table(_ddl(write.rows.schema)) if afresh else self._tables[write.table]
-        folder = (self.root / write.table).new_folder("part")
-        most = self.spark.conf.get(RANGE_SETTING, str(DEFAULT_RANGE_ROWS))
-        # Kept apart by their old range, new files cannot reach across one that stays.
-        rows = write.rows.withColumn("range", _range_of(write.key, table.first_keys))
-        rows = rows.repartitionByRange(write.key).sortWithinPartitions("range", write.key)
-        rows.write.option("maxRecordsPerFile", most).parquet(folder.path, partitionBy="range")
+    def _write_partitions(self, write: ReplacePartitions) -> _Table:
+        folder = (self.root / write.table).new_folder(f"{_WRITE_COLUMN}=part")
+        # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
+        rows = write.rows.hint("rebalance", write.column)
+        rows.write.parquet(folder.path, partitionBy=write.column)
         self._written[folder.path] = folder
 
-        written = self.spark.read.schema(table.schema).parquet(folder.path)
-        files = written.groupBy(F.substring_index("_metadata.file_path", "/", -3)).min(write.key)
-        ranges = [(first, f"{write.table}/{file}") for file, first in files.collect()]
-        old = enumerate(zip(table.first_keys, table.parts))
-        ranges = dict(sorted([*ranges, *(entry for n, entry in old if n not in write.numbers)]))
-        return table._replace(first_keys=list(ranges), parts=list(ranges.values()))
+        replaced = {f"{write.column}={value}" for value in write.values}
+        written = {name for name in folder.names() if name.startswith(f"{write.column}=")}
+        if strays := sorted(written - replaced):
+            raise ValueError(f"rows for {write.table} lie in {strays}, not being replaced")
+        before = self._tables[write.table].parts if write.table in self else ()
+        staying = [part for part in before if part.rpartition("/")[2] not in replaced]
+        new = [f"{folder.path}/{name}".removeprefix(f"{self.root.path}/") for name in written]
+        return _Table(_ddl(rows.schema), sorted([*staying, *new]), partitioned=True)
 
     def _prepare_append(self, write: Append) -> tuple[_Table, DataFrame]:
         """The parts that stay, and the rows of the new one, which now and then takes in others."""
@@ -252,16 +243,5 @@ class TableStore:
             self._retired.popleft()[1].remove()
 
 
-def _range_of(key: str, first_keys: Sequence[int]) -> Column:
-    """By binary search, the last range that begins at or before ``key``, or else the first."""
-    known = F.from_json(F.lit(json.dumps(first_keys)), "array<bigint>")
-    strides = F.lit([2**power for power in range(len(first_keys).bit_length(), -1, -1)])
-
-    def advance(at: Column, stride: Column) -> Column:
-        return F.when(F.get(known, at + stride) <= F.col(key), at + stride).otherwise(at)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def _ddl(schema: str | StructType) -> str:
     return schema if isinstance(schema, str) else schema.toNullable().toDDL()

@@ -7,7 +7,7 @@ import pytest
 from starsift import FREQUENCY, PRESENCE, train
 from starsift.jobs import model_merge
 from starsift.jobs.upsert import current_predictions, upsert_predictions
-from starsift.sources.store import RANGE_SETTING
+from starsift.sources.id_ranges import WIDTH_SETTING
 from tests.support import assert_same_rows, frame
 
 TRAINING = [(1, 0, "bad slow"), (2, 4, "good")]
@@ -65,7 +65,7 @@ def test_upserts_insert_update_delete_and_ignore_what_is_stale(spark, store):
 
 @pytest.mark.parametrize("table", ["predictions", "versions"])
 def test_a_small_load_reads_and_rewrites_only_its_own_ranges(spark, store, configure, table):
-    configure({RANGE_SETTING: 10})
+    configure({WIDTH_SETTING: 20})
     model = train(frame(spark, TRAINING), FREQUENCY)
     model_merge.start_model(store, frame(spark, TRAINING))
 
@@ -78,8 +78,9 @@ def test_a_small_load_reads_and_rewrites_only_its_own_ranges(spark, store, confi
 
     load(1, range(0, 100, 2))
     before = store.paths(table)
-    others = {Path(path): Path(path).read_bytes() for path in before[::2]}
-    assert len(before) == 5
+    files = [file for path in before[::2] for file in Path(path).glob("*.parquet")]
+    others = {file: file.read_bytes() for file in files}
+    assert len(before) == 5 and len(others) == 3
     # Corrupted on purpose, so that any attempt to read these ranges fails.
     for path in others:
         path.write_bytes(b"unreadable")

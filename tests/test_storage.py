@@ -1,27 +1,21 @@
 """The table store, the scratch folder and the readers."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starsift.operators.corpus import with_review_ids
-from starsift.sources import publish, scratch
-from starsift.sources.store import (
-    RANGE_SETTING,
-    Append,
-    KeyRanges,
-    MissingTableError,
-    Replace,
-    TableStore,
-)
+from starsift.sources import scratch
+from starsift.sources.id_ranges import COUNT_SETTING, WIDTH_SETTING, IdRanges
+from starsift.sources.store import Append, MissingTableError, Replace, TableStore
 from starsift.sources.tables import MissingColumnError, fingerprint, read_reviews, stream_table
 from starsift.streaming.sink import start_stream
-from tests.support import assert_same_rows, frame, write_file
+from tests.support import assert_same_rows, frame, plan_of, write_file
 
 
 def reopened(store):
@@ -172,30 +166,27 @@ def test_a_stream_refuses_a_path_that_a_batch_read_cannot_find(spark, tmp_path,
         stream_table(spark, str(tmp_path / folder), table)
 
 
-def test_key_ranges_split_as_they_grow_and_never_overlap(spark, store, configure):
-    configure({RANGE_SETTING: 4})
-    store.commit(KeyRanges("t", spark.range(0, 120, 10), "id"))
-    for keys in ([-5, 35, 200], [41], range(81, 90)):
-        new = frame(spark, zip(keys), "id bigint")
-        touched = store.ranges_of("t", "id", new)
-        assert len(touched.numbers) == 1 + (200 in keys)
-        store.commit(touched.holding(touched.rows.union(new)))
-    files = [pq.ParquetFile(path).read()["id"].to_pylist() for path in reopened(store).paths("t")]
-    assert sum(files, []) == sorted([*range(0, 120, 10), -5, 35, 200, 41, *range(81, 90)])
-    assert max(map(len, files)) == 4
-
-
-def test_published_tables_are_read_by_name_and_only_own_versions_are_removed(
-    spark, tmp_path, monkeypatch
-):
-    def published(count):
-        publish.publish(spark, {"t": spark.range(count)}, str(tmp_path))
-        replaced = list(tmp_path.glob(f"{publish.REPLACED_FOLDER}/*"))
-        return spark.newSession().read.parquet(str(tmp_path / "t")).count(), len(replaced)
-
-    assert [published(5), published(0), published(3)] == [(5, 0), (0, 0), (3, 0)]
-    monkeypatch.setattr(publish, "_THIS_RUN", "a later run")
-    assert [published(2), published(4)] == [(2, 1), (4, 1)]
-    (tmp_path / "foreign").mkdir()
-    with pytest.raises(FileExistsError):
-        publish.publish(spark, {"foreign": spark.range(1)}, str(tmp_path))
+def test_ids_over_all_64_bits_make_a_bounded_number_of_partitions(spark, store, configure):
+    configure({COUNT_SETTING: 5})
+    extremes = frame(spark, [(-(2**63),), (2**63 - 1,)], "review_id bigint")
+    sparse = extremes.union(spark.range(2000).select(F.xxhash64("id")))
+    IdRanges.touched_by(sparse, store).commit({"t": sparse})
+    assert len(store.paths("t")) == len(store.read("t").inputFiles()) == 5
+    assert_same_rows(reopened(store).read("t").select("review_id"), sparse)
+
+
+def test_spark_prunes_the_partitions_of_all_writes_under_the_first_layout(spark, store, configure):
+    def keys(*values):
+        return frame(spark, zip(values), "review_id bigint")
+
+    configure({WIDTH_SETTING: 10, COUNT_SETTING: 4})
+    IdRanges.touched_by(keys(1, 11, 21, 31), store).commit({"t": keys(1, 11, 21, 31)})
+    configure({WIDTH_SETTING: 3})
+    IdRanges.touched_by(keys(12, 25), store).commit({"t": keys(12, 55)})
+    assert_same_rows(store.read("t"), [(1, 0), (12, 1), (55, 1), (31, 3)])
+
+    ranges = IdRanges.touched_by(keys(19, 70), reopened(store))
+    assert_same_rows(ranges.read("t"), [(12,), (31,), (55,)])
+    assert re.search(r"PartitionFilters: \[id_range#\d+ IN \(1,3\)", plan_of(ranges.read("t")))
+    with pytest.raises(ValueError, match="not being replaced"):
+        ranges.commit({"t": keys(1)})
