@@ -55,6 +55,11 @@ def read_reviews(
     return spread(reviews)
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The versions of reviews at ``path``, under the declared schema of ``review_feed``."""
+    return spark.read.schema(SCHEMAS["review_feed"]).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of too few files out to all cores; leave any larger scan as it is.
 
@@ -69,13 +74,20 @@ def spread(scan: DataFrame) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, table: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving under ``path``, under the declared schema of ``table``.
+    """The Parquet files arriving under ``path``, under the declared schema of ``table``."""
+    return stream_parquet(spark, path, SCHEMAS[table], max_batch_bytes)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files arriving under ``path``.
 
     A batch takes at least one file and, by default, about a gigabyte per core at most, so that a
     large backlog is committed step by step.
     """
     most = max_batch_bytes or 2**30 * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", most)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", most)
     # By default Spark would skip a file that is moved in with a timestamp over a week old.
     return reader.option("maxFileAge", "36500d").parquet(path)
 

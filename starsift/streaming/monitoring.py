@@ -14,11 +14,14 @@ from starsift.operators.naive_bayes import Model
 from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Replace, TableStore, Write
+from starsift.streaming.relay import Relay, start_relay
 from starsift.streaming.sink import start_stream
 from starsift.streaming.state import first_deliveries
 
 DAILY_SCHEMA = "rated_day date, ratings bigint, correct bigint, accuracy_percentage double"
 
+_VERDICTS = "review_id bigint, changed_at timestamp_ntz, predicted_score int"
+
 
 def track_rating_accuracy(
     feed: DataFrame,
@@ -28,41 +31,50 @@ def track_rating_accuracy(
     max_gap: timedelta = timedelta(hours=168),
     lanes: int = 4,
     interval: str | None = None,
-) -> StreamingQuery:
+) -> Relay:
     """Keep ``daily_accuracy``: how often the verdict on a review's first version met its ratings.
 
     A rating counts if it was given at most ``max_gap`` after the review was written. Either may
     arrive first, however long before the other, so the two streams are joined without a watermark.
-    Only reviews that get a rating are scored.
+    Reviews are scored before that join, whose state holds a verdict and a time for each.
 
-    The ratings of one review are dealt out to ``lanes`` tasks, each of which keeps the review in
-    its state. Where no review draws a large share of the ratings, 1 saves that space.
+    The ratings of one review are dealt out to ``lanes`` tasks, each of which keeps the verdict
+    in its state. Where no review draws a large share of the ratings, 1 saves that space.
     """
     store.ensure({"daily_accuracy": DAILY_SCHEMA})
-    pair = ["review_id", "label", "rated_day"]
 
-    def writes_for(batch: DataFrame) -> list[Write]:
-        rated = batch.groupBy(*pair).agg(F.count("*").alias("ratings"), F.min("text").alias("text"))
-        found = model.predict(materialize(rated), [*pair, "ratings"]).selectExpr(
-            "rated_day", "ratings", "IF(label = predicted_score, ratings, 0) AS correct"
-        )
+    def verdicts_on(batch: DataFrame) -> DataFrame:
+        reviews = materialize(batch.dropDuplicates(["review_id"]))
+        return model.predict(reviews, ["review_id", "changed_at"])
+
+    def writes_for(found: DataFrame) -> list[Write]:
         so_far = store.read("daily_accuracy").drop("accuracy_percentage")
         daily = add_up(so_far, found, keys=["rated_day"]).withColumn(
             "accuracy_percentage", measures.percentage(F.col("correct"), F.col("ratings"))
         )
         return [Replace("daily_accuracy", daily)]
 
+    def keep_accuracy(verdicts: DataFrame) -> StreamingQuery:
+        usable = labelled(ratings, model.profile).where("rated_at IS NOT NULL")
+        matched = _matched(verdicts, usable, max_gap, lanes)
+        rules = model.stamp, max_gap, lanes
+        return start_stream(matched, store, writes_for, interval, rules=rules)
+
     originals = feed.where("revision = 1 AND NOT is_deleted AND changed_at IS NOT NULL")
-    reviews = first_deliveries(originals.select("review_id", "changed_at", "text"), ["review_id"])
+    texts = originals.select("review_id", "changed_at", "text")
+    return start_relay(texts, store, verdicts_on, _VERDICTS, keep_accuracy, interval, model.stamp)
+
+
+def _matched(verdicts: DataFrame, ratings: DataFrame, max_gap: timedelta, lanes: int) -> DataFrame:
+    """For each distinct rating that meets its verdict in time, what it adds to its day's counts."""
+    reviews = verdicts.dropDuplicates(["review_id"])
     reviews = reviews.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    usable = labelled(ratings, model.profile).where("rated_at IS NOT NULL").drop("received_at")
-    given = first_deliveries(usable, ["rating_id"])
+    given = first_deliveries(ratings.drop("received_at"), ["rating_id"])
     given = given.withColumn("lane", F.pmod(F.hash("rating_id"), F.lit(lanes)))
 
     written = F.col("changed_at")
-    matched = (
-        given.join(reviews, ["review_id", "lane"])
-        .where(F.col("rated_at").between(written, written + F.lit(max_gap)))
-        .selectExpr("review_id", "label", "date(rated_at) AS rated_day", "text")
+    in_time = F.col("rated_at").between(written, written + F.lit(max_gap))
+    matched = given.join(reviews, ["review_id", "lane"]).where(in_time)
+    return matched.selectExpr(
+        "date(rated_at) AS rated_day", "1L AS ratings", "bigint(label = predicted_score) AS correct"
     )
-    return start_stream(matched, store, writes_for, interval, rules=(model.stamp, max_gap, lanes))

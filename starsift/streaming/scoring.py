@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.operators.changes import VERSION_KEY
+from starsift.operators.changes import VERSION_KEY, latest_revisions
 from starsift.operators.naive_bayes import Model, score_columns
 from starsift.operators.profiles import NEGATIVE, POSITIVE
 from starsift.operators.totals import add_up
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Append, Replace, TableStore, Write
+from starsift.streaming.relay import Relay, start_relay
 from starsift.streaming.sink import start_stream
 from starsift.streaming.state import first_deliveries, revision_changes
 
@@ -78,23 +79,32 @@ def track_hourly_sentiment(
 
 def track_venue_sentiment(
     feed: DataFrame, model: Model, store: TableStore, interval: str | None = None
-) -> StreamingQuery:
+) -> Relay:
     """Keep ``venue_sentiment``: the verdicts on each venue's reviews as they stand now.
 
-    An edit, a move or a deletion takes back the version before it, which the same model judges as
-    it did when it was counted.
+    Each batch's latest versions are scored first. The state then holds only venues and verdicts,
+    with which an edit, a move or a deletion takes back the version before it.
     """
     store.ensure({"venue_sentiment": f"venue_id bigint, {_VERDICTS_DDL}"})
 
-    def writes_for(batch: DataFrame) -> list[Write]:
-        verdicts = model.predict(materialize(batch), [*VERSION_KEY, "venue_id", "sign"])
-        change = verdicts.select("venue_id", *_verdict_counts(F.col("sign")))
+    def verdicts_on(batch: DataFrame) -> DataFrame:
+        latest = materialize(latest_revisions(batch))
+        scored = model.predict(latest.where("NOT is_deleted"), [*VERSION_KEY, "venue_id"])
+        deletions = latest.where("is_deleted").select(*VERSION_KEY)
+        return scored.unionByName(deletions, allowMissingColumns=True)
+
+    def writes_for(changes: DataFrame) -> list[Write]:
+        change = changes.select("venue_id", *_verdict_counts(F.col("sign")))
         totals = add_up(store.read("venue_sentiment"), change, keys=["venue_id"])
         return [Replace("venue_sentiment", totals.where("negative_reviews + positive_reviews > 0"))]
 
+    def keep_totals(verdicts: DataFrame) -> StreamingQuery:
+        changes = revision_changes(verdicts)
+        return start_stream(changes, store, writes_for, interval, "update", rules=model.stamp)
+
     versions = feed.select(*VERSION_KEY, "is_deleted", "venue_id", "text")
-    changes = revision_changes(versions).where("NOT is_deleted")
-    return start_stream(changes, store, writes_for, interval, rules=model.stamp)
+    schema = f"{_VERSION_DDL}, venue_id bigint, predicted_score int"
+    return start_relay(versions, store, verdicts_on, schema, keep_totals, interval, model.stamp)
 
 
 def _verdict_counts(weight: Column) -> list[Column]:

@@ -6,21 +6,14 @@ keyed state, in which a batch reads only its own keys however long the history i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # The copies of one row are first reduced in this many tasks, so that none receives them all.
 _LANES = 64
 
-# Reviews whose ids differ only in so many low bits share a state entry, and so one Python call.
-_NEIGHBOUR_BITS = 6
-
-_VERSION = "review_id bigint, revision int, fields array<string>"
-
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row that the stream ever brings for each value of ``keys``."""
@@ -28,49 +21,22 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
-def revision_changes(feed: DataFrame) -> DataFrame:
+def revision_changes(versions: DataFrame) -> DataFrame:
     """Versions with ``sign`` 1 when they become a review's highest, and -1 when they cease to be.
 
-    The state holds one version of each review, deletions included. Each task passes on only its own
-    highest revisions, so a review with very many rows is reduced before the shuffle.
+    This is a built-in aggregation, for the output mode ``update``. Its state lists each review's
+    rows with the time of their batch, so they should be small, and reduced to one for each review
+    and delivery as ``latest_revisions`` does. A repeated or overtaken row changes nothing.
     """
-    others = [field for field in feed.schema if field.name not in ("review_id", "revision")]
-
-    # Both functions are nested so that they travel whole, and workers need only pandas.
-    def highest(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values("revision").drop_duplicates("review_id", keep="last")
-
-    def update(
-        _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        before = {row[0]: tuple(row) for row in state.get[0]} if state.exists else {}
-        accepted: dict[int, tuple] = {}
-        for batch in batches:
-            for key, revision, fields in zip(batch.review_id, batch.revision, batch.fields):
-                held = accepted.get(key) or before.get(key)
-                if held is None or revision > held[1]:
-                    accepted[key] = key, revision, list(fields)
-        if accepted:
-            state.update((list((before | accepted).values()),))
-            changes = [(*version, 1) for version in accepted.values()]
-            changes += [(*before[key], -1) for key in accepted if key in before]
-            yield pd.DataFrame(changes, columns=["review_id", "revision", "fields", "sign"])
-
-    # As strings, 64-bit numbers pass through pandas unharmed by nulls beside them.
-    spelled = F.array(*(F.col(field.name).cast("string") for field in others)).alias("fields")
-    changes = (
-        feed.select("review_id", "revision", spelled)
-        .mapInPandas(highest, _VERSION)
-        .withColumn("neighbours", F.shiftright("review_id", _NEIGHBOUR_BITS))
-        .groupBy("neighbours")
-        .applyInPandasWithState(
-            update,
-            f"{_VERSION}, sign int",
-            f"versions array<struct<{_VERSION}>>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    typed = (F.col("fields")[i].cast(f.dataType).alias(f.name) for i, f in enumerate(others))
-    return changes.select("review_id", "revision", *typed, "sign")
+    others = [name for name in versions.columns if name not in ("review_id", "revision")]
+    # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+    now = F.current_timestamp()
+    entry = F.struct(F.struct("revision", *others).alias("version"), now.alias("came"))
+    listed = versions.select("review_id", entry.alias("entry")).groupBy("review_id")
+    listed = listed.agg(F.collect_list("entry").alias("entries")).withColumn("now", now)
+
+    earlier = F.filter("entries", lambda held: held.came != F.col("now"))
+    before, after = F.array_max(earlier).version, F.array_max("entries").version
+    signed = F.array(after.withField("sign", F.lit(1)), before.withField("sign", F.lit(-1)))
+    changed = listed.where(~after.revision.eqNullSafe(before.revision))
+    return changed.select("review_id", F.inline(F.array_compact(signed)))

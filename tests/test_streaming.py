@@ -2,8 +2,10 @@
 
 import os
 import random
+import re
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +15,8 @@ from starsift.plans import streams_sql, tpch_sql
 from starsift.plans.inputs import order_tables, trained_model, training_reviews
 from starsift.plans.loading_sql import EXTRACTED_RECORDS
 from starsift.plans.tpch import REPORT_YEAR
-from starsift.sources.tables import read_table, stream_files
-from starsift.streaming import backlog, ingest, learning, monitoring, orders, scoring
+from starsift.sources.tables import read_table, stream_files, stream_parquet
+from starsift.streaming import backlog, ingest, learning, monitoring, orders, relay, scoring
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
@@ -68,18 +70,42 @@ def model(spark, awkward_folder):
     return trained_model(spark, awkward_folder, FREQUENCY)
 
 
-def run_with_stops(store, start, batches=3):
+@pytest.fixture
+def run_relay_with_stops(monkeypatch):
+    """Kills each of the two streams twice. The first passes its second batch on two times."""
+    monkeypatch.setattr(relay, "stream_parquet", partial(stream_parquet, max_batch_bytes=1))
+
+    def run(store, start):
+        stops = (2, False), (1, True), (3, False), (1, True)
+        return run_with_stops(store, start, None, stops)
+
+    return run
+
+
+def state_schemas(spark, store):
+    """The schemas that Spark has recorded for a stream's state stores."""
+    progress = (store.root / "_progress").path
+    stores = spark.read.format("state-metadata").load(progress).collect()
+    reader = spark.read.format("statestore")
+    return " ".join(
+        reader.load(progress, operatorId=row.operatorId, storeName=row.stateStoreName).schema.json()
+        for row in stores
+    )
+
+
+def run_with_stops(store, start, batches=3, stops=((2, False), (1, True))):
     """Die once before a batch's commit and once right after it, then run to the end."""
 
     def run():
         start(TableStore(store.spark, store.root.path)).awaitTermination()
 
-    for stop in (stop_at_commit(2), stop_at_commit(1, after=True)):
-        with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+    for stop in stops:
+        with stop_at_commit(*stop), pytest.raises(StreamingQueryException, match="Stopped"):
             run()
     run()
     finished = TableStore(store.spark, store.root.path)
-    assert finished.notes["last_batch"] == batches - 1
+    relayed = len(list(Path(store.root.path).glob("_relay/rows/*.parquet")))
+    assert finished.notes["last_batch"] == (batches or relayed) - 1 >= 2
     return finished
 
 
@@ -108,19 +134,37 @@ def test_hourly_sentiment(arrivals, model, store, awkward_folder):
     assert assert_matches_sql(store.read("set_aside"), awkward_folder, set_aside) > 0
 
 
-def test_venue_sentiment(arrivals, model, store, awkward_folder):
+def test_venue_sentiment(arrivals, model, store, awkward_folder, run_relay_with_stops):
     feed = arrivals("review_feed")
-    store = run_with_stops(store, lambda store: scoring.track_venue_sentiment(feed, model, store))
+    store = run_relay_with_stops(store, partial(scoring.track_venue_sentiment, feed, model))
     assert_matches_sql(store.read("venue_sentiment"), awkward_folder, streams_sql.VENUE_SENTIMENT)
 
 
-def test_rating_accuracy(arrivals, model, store, awkward_folder):
+def test_rating_accuracy(spark, arrivals, model, store, awkward_folder, run_relay_with_stops):
     feed, ratings = arrivals("review_feed"), arrivals("late_ratings")
-    store = run_with_stops(
-        store, lambda store: monitoring.track_rating_accuracy(feed, ratings, model, store)
-    )
+    start = partial(monitoring.track_rating_accuracy, feed, ratings, model)
+    store = run_relay_with_stops(store, start)
     daily = store.read("daily_accuracy").drop("correct")
     assert_matches_sql(daily, awkward_folder, streams_sql.DAILY_RATING_ACCURACY)
+    in_state = re.findall("predicted_score|string", state_schemas(spark, store))
+    assert set(in_state) == {"predicted_score"}
+
+
+def test_a_running_relay_keeps_up_and_fails_with_its_first_stream(spark, tmp_path, model, store):
+    inbox = Inbox(spark, tmp_path, "review_feed")
+    running = scoring.track_venue_sentiment(inbox.stream, model, store, "100 milliseconds")
+    try:
+        inbox.deliver([(key << 40, 1, False, None, "great tasty", 7) for key in range(5000)])
+        running.processAllAvailable()
+        assert_same_rows(store.read("venue_sentiment"), [(7, 0, 5000)])
+        relayed = spark.read.parquet(f"{store.root.path}/_relay/rows")
+        assert "string" not in dict(relayed.dtypes).values()
+        with stop_at_commit(1), pytest.raises(StreamingQueryException, match="Stopped"):
+            inbox.deliver([(1, 1, True)])
+            running.awaitTermination()
+        assert not any(query.isActive for query in running)
+    finally:
+        running.stop()
 
 
 def test_model_training(arrivals, store, awkward_folder, monkeypatch):
@@ -199,7 +243,8 @@ def test_a_batch_reads_no_more_rows_after_ten_times_the_history(spark, tmp_path,
         ratings.deliver([(key, key, 4, now, now) for key in keys])
         query = start(store)
         query.awaitTermination()
-        return rows_read(spark, query.runId)
+        parts = query if isinstance(query, relay.Relay) else [query]
+        return sum(rows_read(spark, part.runId) for part in parts)
 
     run([*range(100), *range(1000, 1100)])
     early = run([1, 500, 1099])
