@@ -52,9 +52,9 @@ def minimize(
     """Minimise the summed loss plus ``penalty * weight**2 / 2`` of every word.
 
     Args:
-        start: A row per ``word`` with its first ``weight``, its ``penalty``, and a ``scale`` near
-            one over the root of the objective's curvature in that weight.
-        losses: Gives, for such a table, each ``word``'s ``slope`` and a share of the ``loss``.
+        start: A row per ``word_id`` with its first ``weight``, its ``penalty``, and a ``scale``
+            near one over the root of the objective's curvature in that weight.
+        losses: Gives, for such a table, each ``word_id``'s ``slope`` and a share of the ``loss``.
         tolerance: The fit is done when a further step promises less than this share of the value.
         max_passes: Beyond so many calls of ``losses``, ``NotConvergedError`` is raised.
     """
@@ -89,7 +89,7 @@ def _evaluate(words: DataFrame, losses: Callable[[DataFrame], DataFrame], size:
 
     folder = scratch_folder(spark, "descent")
     with scratch_scope(spark):
-        updated = words.join(losses(words), "word").withColumn("basis", F.expr(basis))
+        updated = words.join(losses(words), "word_id").withColumn("basis", F.expr(basis))
         updated = updated.observe(sums, totals).drop("step", "slope", "loss")
         updated.write.parquet(folder.path)
     objective, *values = sums.get["totals"]

@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from starsift.functions import measures, text
 from starsift.operators.counting import IS_MARK, REVIEW_MARK
 from starsift.operators.descent import minimize
-from starsift.operators.lookup import broadcast_if_small, row_bytes, table_bytes
+from starsift.operators.example_blocks import ExampleBlocks
+from starsift.operators.lookup import table_bytes
 from starsift.operators.profiles import NEGATIVE, POSITIVE, RATINGS
 from starsift.operators.ranking import with_row_ids
 from starsift.operators.weights import WordWeights
-from starsift.sources.scratch import materialize
 
 TOLERANCE = 1e-4
 MAX_PASSES = 500
 
+# The review mark is in every example, and has a lower id than any word.
+_MARK_ID = -1
+
 
 class Loss(NamedTuple):
     """A loss and its slope by margin and target, its usual curvature, and the margin of a mean."""
@@ -81,31 +84,31 @@ def fit_linear(
     """Fit the ``target`` of reviews from their ``text``, or raise ``NotConvergedError``.
 
     ``penalty`` weighs the squared weights against the summed loss, so it fades as the corpus grows.
+    The examples are coded and stored once; a pass moves only weights and slopes.
     """
     examples = with_row_ids(reviews.select(F.col("target").cast("double"), _terms()), "row")
-    mean, margins_size = examples.agg(F.avg("target"), F.sum(row_bytes(examples))).first()
-    value = F.expr(f"IF({IS_MARK}, 1D, 1 / sqrt(greatest(length - 1, 1)))")
-
-    def by_word(rows: DataFrame, *sums: Column) -> DataFrame:
-        uses = rows.withColumn("length", F.size("terms")).withColumn("word", F.explode("terms"))
-        return uses.groupBy("word").agg(*sums)
-
-    words = by_word(examples, F.count("*").alias("uses"), F.sum(value**2).alias("mass"))
-    words = materialize(words)
-    size = table_bytes(words, further_columns=1)
+    mean = examples.agg(F.avg("target")).first()[0]
+    uses = examples.select(F.explode("terms").alias("word"), _share("terms").alias("share"))
+    mass = F.expr(f"sum(IF({IS_MARK}, 1D, share * share)) AS mass")
+    words = with_row_ids(uses.groupBy("word").agg(F.count("*").alias("uses"), mass), "word_id")
+    words = words.withColumn("word_id", F.expr(f"IF({IS_MARK}, {_MARK_ID}, word_id)"))
+    blocks, size = ExampleBlocks.of(examples, words), table_bytes(words)
 
     def losses(weights: DataFrame) -> DataFrame:
-        margins = LinearModel(weights, size).margins(examples.drop("target"))
-        at = F.col("margin"), F.col("target")
-        fitted = examples.join(broadcast_if_small(margins, margins_size), "row").select(
-            "terms", loss.slope(*at).alias("slope"), loss.value(*at).alias("loss")
+        share, intercept = _share("word_ids"), F.col("first_weight")
+        at = intercept + share * (F.col("total") - intercept), F.col("target")
+        parts = {"share": share, "slope": loss.slope(*at), "loss": loss.value(*at)}
+        fitted = blocks.with_weights(weights, size).withColumns(parts)
+        by_word = fitted.select(F.explode("word_ids").alias("word_id"), *parts).groupBy("word_id")
+        return by_word.agg(
+            F.expr(f"sum(slope * IF(word_id = {_MARK_ID}, 1D, share)) AS slope"),
+            F.expr(f"sum(IF(word_id = {_MARK_ID}, loss, 0D)) AS loss"),
         )
-        own_loss = F.expr(f"sum(IF({IS_MARK}, loss, 0D)) AS loss")
-        return by_word(fitted, F.sum(F.col("slope") * value).alias("slope"), own_loss)
 
     penalties = F.when(F.expr(IS_MARK), 0.0).otherwise(float(penalty))
     start = words.select(
         "word",
+        "word_id",
         "uses",
         F.when(F.expr(IS_MARK), loss.link(mean)).otherwise(0.0).alias("weight"),
         penalties.alias("penalty"),
@@ -157,5 +160,10 @@ def _test_margins(test: DataFrame, model: LinearModel | None) -> DataFrame:
     return model.margins(reviews)
 
 
+def _share(terms: str) -> Column:
+    """What each word counts in a review with this array of words and its mark."""
+    return 1 / F.sqrt(F.greatest(F.size(terms) - 1, F.lit(1)))
+
+
 def _terms() -> Column:
     return F.array_append(F.array_distinct(text.words("text")), REVIEW_MARK).alias("terms")

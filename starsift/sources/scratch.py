@@ -47,10 +47,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """As ``materialize``, but dealt out by ``keys`` so that no join on them shuffles it again."""
+def materialize_bucketed(
+    frame: DataFrame, keys: Sequence[str], buckets: int, rows_per_file: int = 0
+) -> DataFrame:
+    """As ``materialize``, but dealt out by ``keys`` so that no join on them shuffles it again.
+
+    Very large rows need a limit of ``rows_per_file``, as a reader takes thousands of rows at once.
+    """
     spark, name = frame.sparkSession, f"starsift_{uuid.uuid4().hex}"
     writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"))
     # Only the catalog can declare buckets. The frame keeps them, and the files outlast the entry.
     stored = spark.table(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import itertools
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from unittest import mock
@@ -108,6 +109,13 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().simpleString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that any exchange of a plan moves."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput.*", plan))))
+
+
 def rows_read(spark: SparkSession, job_group: str) -> int:
     """The rows that all jobs of a group have read from files."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
@@ -118,16 +126,16 @@ def rows_read(spark: SparkSession, job_group: str) -> int:
 
 
 @contextlib.contextmanager
-def watching_plans(inspect: Callable[[str], None]) -> Iterator[None]:
+def watching_plans(inspect: Callable, describe: Callable = plan_of) -> Iterator[None]:
     """Show ``inspect`` the plan of every frame that is written or collected, in any thread."""
     write, collect = DataFrameWriter.parquet, ClassicFrame.collect
 
     def watched_write(writer: DataFrameWriter, *arguments, **options) -> None:
-        inspect(plan_of(writer._df))
+        inspect(describe(writer._df))
         write(writer, *arguments, **options)
 
     def watched_collect(rows: DataFrame) -> list:
-        inspect(plan_of(rows))
+        inspect(describe(rows))
         return collect(rows)
 
     with (

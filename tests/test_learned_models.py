@@ -13,7 +13,7 @@ from starsift.operators.descent import NotConvergedError
 from starsift.operators.lookup import BROADCAST_SETTING
 from starsift.plans import classifiers
 from starsift.plans.batch_jobs_sql import FREQUENCY_ACCURACY
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import assert_same_rows, frame, shuffled_columns, sql_rows, watching_plans
 
 # Made up for the tests.
 TRAINING = [(key, 4 * (key % 2), "Great food" if key % 2 else "awful food") for key in range(40)]
@@ -96,3 +96,17 @@ def test_a_fit_without_broadcasts_converges_to_the_exact_solution_or_says_so(spa
     assert dict(fitted.select("word", "weight").collect()) == pytest.approx(expected, abs=1e-3)
     with pytest.raises(NotConvergedError):
         linear.fit_linear(reviews, linear.SQUARED, 2, max_passes=1)
+
+
+def test_no_pass_moves_the_examples_even_without_broadcasts(spark, configure, monkeypatch):
+    configure({BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    passes, minimize = [], linear.minimize
+
+    def watched(*arguments):
+        with watching_plans(passes.append, shuffled_columns):
+            return minimize(*arguments)
+
+    monkeypatch.setattr(linear, "minimize", watched)
+    linear.rating_regression(frame(spark, TRAINING), frame(spark, TESTS))
+    assert len(passes) > 1 and all({"word_id", "block", "weight"} <= moved for moved in passes)
+    assert not set().union(*passes) & {"examples", "word_ids", "places", "terms", "target", "row"}
