@@ -7,7 +7,7 @@ import logging
 import sys
 from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.jobs import models
 from starsift.jobs.benchmark import run_benchmark, run_scaling_sweep
 from starsift.jobs.frequency import run_frequency_job
+from starsift.jobs.history import merge_history, sentiment_as_of, sentiment_history
 from starsift.jobs.landing import run_landing_job
 from starsift.jobs.load_audit import run_load_audit
 from starsift.jobs.presence import run_presence_job
 from starsift.jobs.publishing import control_totals, publish_sentiment_tables
+from starsift.jobs.rating_audit import run_rating_audit
+from starsift.jobs.refresh import run_refresh
 from starsift.jobs.release import release_model
 from starsift.jobs.upsert import current_predictions, upsert_predictions
 from starsift.operators.changes import current_reviews
@@ -38,10 +41,15 @@ from starsift.plans import (
     words,
 )
 from starsift.session import build_session
-from starsift.sources.publish import publish
-from starsift.sources.schemas import SCHEMAS
+from starsift.sources.publish import CURRENT, Publisher
 from starsift.sources.store import MissingTableError, TableStore
-from starsift.sources.tables import MissingColumnError, literal_table, read_reviews, stream_files
+from starsift.sources.tables import (
+    MissingColumnError,
+    literal_table,
+    read_feed,
+    read_reviews,
+    stream_files,
+)
 from starsift.streaming import ingest, learning, orders, scoring
 
 _MODULES = (loading, words, classifiers, evaluation, tuning, venues, batch_jobs, streams, tpch)
@@ -100,7 +108,7 @@ def _train(spark: SparkSession, train_path: str, model_path: str, profile: str)
 
 def _upsert(spark: SparkSession, model_path: str, load_path: str, output: str) -> DataFrame:
     store, model = TableStore(spark, output), models.load_model(TableStore(spark, model_path))
-    upsert_predictions(store, model, _read_feed(spark, load_path))
+    upsert_predictions(store, model, read_feed(spark, load_path))
     return current_predictions(store)
 
 
@@ -109,18 +117,24 @@ def _release(
 ) -> DataFrame:
     store, model = TableStore(spark, output), models.load_model(TableStore(spark, model_path))
     test = with_review_ids(read_reviews(spark, test_path))
-    release_model(store, model, test, current_reviews(_read_feed(spark, feed_path)))
+    release_model(store, model, test, current_reviews(read_feed(spark, feed_path)))
     return store.read("decisions")
 
 
 def _tables(spark: SparkSession, output: str, load_paths: Sequence[str], **paths) -> DataFrame:
-    loads = [_read_feed(spark, path) for path in load_paths]
+    loads = [read_feed(spark, path) for path in load_paths]
     publish_sentiment_tables(spark, output=output, loads=loads, **paths)
     return control_totals(spark, output)
 
 
-def _read_feed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS["review_feed"]).parquet(path)
+def _history(spark: SparkSession, model_path: str, load_path: str, output: str) -> DataFrame:
+    store, model = TableStore(spark, output), models.load_model(TableStore(spark, model_path))
+    merge_history(store, model, read_feed(spark, load_path))
+    return sentiment_history(store)
+
+
+def _as_of(spark: SparkSession, output: str, instant: datetime) -> DataFrame:
+    return sentiment_as_of(TableStore(spark, output), instant)
 
 
 def _sweep(spark: SparkSession, output: str, scales: Sequence[tuple], **options) -> DataFrame:
@@ -156,8 +170,9 @@ def _show(spark: SparkSession, output: str, table: str) -> DataFrame:
 
 def _publish(spark: SparkSession, output: str, folder: str, tables: Sequence[str]) -> DataFrame:
     store = TableStore(spark, output)
-    publish(spark, {table: store.read(table) for table in tables}, folder)
-    return literal_table(spark, [{"path": f"{folder}/{table}"} for table in tables], "path string")
+    Publisher(spark, folder).publish({table: store.read(table) for table in tables})
+    paths = [{"path": f"{folder}/{CURRENT}/{table}"} for table in tables]
+    return literal_table(spark, paths, "path string")
 
 
 def _parser() -> ArgumentParser:
@@ -186,6 +201,15 @@ def _parser() -> ArgumentParser:
     add("release", _release, "put a model into use if it tests no worse", *offered)
     tables = add("tables", _tables, "publish model and predictions as plain folders", *splits)
     tables.add_argument("load_paths", nargs="*", help="loads of the feed to merge in")
+    inputs = ("train_path", "test_path", "feed_path", "output")
+    refresh = add("refresh", run_refresh, "retrain with the feed, and publish everything", *inputs)
+    refresh.add_argument("--cut-off", type=datetime.fromisoformat, help="ignore later feed rows")
+    judged = ("reviews_path", "output")
+    suspects = add("suspects", run_rating_audit, "find ratings that belie their text", *judged)
+    suspects.add_argument("--threshold", type=float, default=SUPPRESS, help="in log odds")
+    add("history", _history, "merge feed rows into periods", "model_path", "load_path", "output")
+    as_of = add("as-of", _as_of, "print a history's verdicts at an instant", "output")
+    as_of.add_argument("instant", type=datetime.fromisoformat)
 
     add("audit", run_load_audit, "load and check the order tables", "data_folder", "output")
     timing = add("benchmark", run_benchmark, "time TPC-H 1, 5 and 18", "data_folder", "output")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsift.operators.lookup import look_up
 from starsift.operators.tpch import TABLES
-from starsift.sources.publish import publish
+from starsift.sources.publish import Publisher, read_published
 from starsift.sources.schemas import SCHEMAS
 from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.tables import literal_table, require_columns, table_path
@@ -40,8 +40,8 @@ def run_load_audit(spark: SparkSession, data_folder: str, output: str) -> DataFr
 
     Times become calendar days. The audit has a row for each check: ``missing`` (null, NaN or
     infinite) of every column, ``unmatched`` of every reference, and ``repeated`` of whole lines. It
-    is also stored as the table ``audit``, and the rows behind it, as JSON, in ``findings``. A rerun
-    replaces every table whole.
+    is also stored as the table ``audit``, and the rows behind it, as JSON, in ``findings``. All are
+    published as the data folder ``<output>/current``, which a rerun replaces whole.
     """
     tables = {name: spark.read.parquet(table_path(data_folder, name)) for name in TABLES}
     for name, rows in tables.items():
@@ -53,8 +53,8 @@ def run_load_audit(spark: SparkSession, data_folder: str, output: str) -> DataFr
         findings = materialize(reduce(DataFrame.unionByName, found))
         loaded = {name: _with_days(rows) for name, rows in tables.items()}
         loaded |= {"findings": findings, "audit": _report(tables, findings)}
-        publish(spark, {f"{name}.parquet": rows for name, rows in loaded.items()}, output)
-    return spark.read.schema(_REPORT).parquet(table_path(output, "audit"))
+        Publisher(spark, output).publish({f"{name}.parquet": rows for name, rows in loaded.items()})
+    return read_published(spark, output, "audit.parquet")
 
 
 def _row_checks(rows: DataFrame) -> Iterator[tuple[str, str, Column]]:

@@ -20,13 +20,16 @@ from starsift.sources.tables import read_reviews
 MODEL_TABLES = ("priors", "class_word_totals", "vocabulary_size", "word_likelihoods")
 
 
+def model_tables(model: Model) -> dict[str, DataFrame]:
+    """The four tables of a model, by name."""
+    totals = model.class_word_totals(), model.vocabulary_size()
+    return dict(zip(MODEL_TABLES, (model.priors(), *totals, model.word_likelihoods())))
+
+
 def save_model(model: Model, store: TableStore, source: str | None = None) -> None:
     """Replace the four model tables at once, noting the profile with its stopwords and floor."""
     store.commit(
-        Replace("priors", model.priors(), source),
-        Replace("class_word_totals", model.class_word_totals(), source),
-        Replace("vocabulary_size", model.vocabulary_size(), source),
-        Replace("word_likelihoods", model.word_likelihoods(), source),
+        *(Replace(name, rows, source) for name, rows in model_tables(model).items()),
         notes={"profile": asdict(model.profile), "model_by": model.by},
     )
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.models import MODEL_TABLES
 from starsift.jobs.presence import PresenceJob
-from starsift.jobs.upsert import current_predictions, upsert_predictions
+from starsift.jobs.upsert import SCHEMAS, current_predictions, upsert_predictions
 from starsift.operators import naive_bayes
+from starsift.operators.changes import latest_revisions
 from starsift.operators.profiles import FREQUENCY
-from starsift.sources.filesystem import Location
-from starsift.sources.publish import publish
-from starsift.sources.scratch import scratch_path, scratch_scope
+from starsift.sources.publish import Publisher, read_published
+from starsift.sources.scratch import materialize, scratch_path, scratch_scope
 from starsift.sources.store import TableStore
-from starsift.sources.tables import read_reviews
+from starsift.sources.tables import literal_table, read_reviews
 
 # Each published table, with a value whose sum shows whether two readers see the same rows.
 CONTROL_VALUES = {
@@ -29,6 +29,8 @@ CONTROL_VALUES = {
     "feed_predictions": "bigint(revision) + predicted_score",
 }
 
+_VERSIONS = "review_id bigint, revision int, is_deleted boolean, text string"
+
 
 def publish_sentiment_tables(
     spark: SparkSession,
@@ -37,35 +39,41 @@ def publish_sentiment_tables(
     output: str,
     loads: Sequence[DataFrame] = (),
 ) -> None:
-    """Run the presence job, and publish its model, posteriors and predictions under ``output``.
+    """Run the presence job, and publish its tables together with the predictions for a feed.
 
-    Each of the feed's ``loads`` is then merged into ``feed_predictions``, which is published after
-    each. What that merging has to remember from run to run is kept in ``<output>/feed_state``.
+    Each of the feed's ``loads`` is merged into ``feed_predictions``, and all tables are published
+    after each. A further table, ``feed_versions``, keeps every review's latest version, from which
+    the next run predicts the feed so far anew. So all tables always come from one training set.
     """
+    publisher = Publisher(spark, output)
     with scratch_scope(spark):
         job = PresenceJob(spark, train_path, test_path, scratch_path(spark, "presence"))
         job.run()
         tables = {name: job.store.read(name) for name in (*MODEL_TABLES, "predictions")}
-        publish(spark, {**tables, "posteriors": job.store.read("scores")}, output)
-        if not loads:
-            return
+        tables["posteriors"] = job.store.read("scores")
+
         model = naive_bayes.train(read_reviews(spark, train_path), FREQUENCY)
-        state = TableStore(spark, f"{output}/feed_state", retention_seconds=0)
-        for load in loads:
-            upsert_predictions(state, model, load)
-            publish(spark, {"feed_predictions": current_predictions(state)}, output)
+        state, versions = TableStore.temporary(spark), literal_table(spark, [], _VERSIONS)
+        state.ensure(SCHEMAS)
+        if (earlier := publisher.get("feed_versions")) is not None:
+            upsert_predictions(state, model, versions := earlier)
+        for load in loads or [None]:
+            if load is not None:
+                upsert_predictions(state, model, load)
+                versions = versions.union(load.select(versions.columns))
+                versions = materialize(latest_revisions(versions))
+            feed = {"feed_predictions": current_predictions(state), "feed_versions": versions}
+            publisher.publish(tables | feed)
 
 
 def control_totals(spark: SparkSession, output: str) -> DataFrame:
     """``table_name, row_count, control_total`` of the published tables, each read by its name."""
-    present = Location(spark, output).names()
     totals = (
-        spark.read.parquet(f"{output}/{name}").selectExpr(
+        read_published(spark, output, name).selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS row_count",
             f"double(sum({value})) AS control_total",
         )
         for name, value in CONTROL_VALUES.items()
-        if name in present
     )
     return reduce(DataFrame.union, totals)

@@ -179,11 +179,11 @@ def fit(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> Model:
     """The model of a count table, which is read several times and so should be a stored one."""
     size = F.coalesce(F.sum(row_bytes(counts, further_columns=1)), F.lit(0)).alias("_bytes")
     if not by:
-        totals = counts.agg(size, *_totals(profile)).first().asDict()
+        totals = counts.agg(size, *count_totals(profile)).first().asDict()
         table = counts.selectExpr("*", *(f"{n or 0}L AS {name}" for name, n in totals.items()))
         return Model(profile, with_probabilities(table, profile), totals["_bytes"])
 
-    groups = materialize(counts.groupBy(*by).agg(size, *_totals(profile)))
+    groups = materialize(counts.groupBy(*by).agg(size, *count_totals(profile)))
     sizes = groups.agg(F.sum("_bytes"), F.sum(row_bytes(groups)))
     model_size, groups_size = (size or 0 for size in sizes.first())
     table = with_probabilities(look_up(counts, groups, by=by, size=groups_size), profile, by)
@@ -213,14 +213,14 @@ def with_probabilities(counts: DataFrame, profile: Profile, by: Sequence[str] =
 def class_word_totals(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> DataFrame:
     """``score, total_word_count`` of a count table, for each class that has words."""
     classes = (f"struct({c} AS score, words_{c} AS total_word_count)" for c in profile.classes)
-    totals = counts.groupBy(*by).agg(*_totals(profile))
+    totals = counts.groupBy(*by).agg(*count_totals(profile))
     rows = totals.select(*by, F.expr(f"inline(array({', '.join(classes)}))"))
     return rows.where("total_word_count > 0")
 
 
 def vocabulary_size(counts: DataFrame, profile: Profile, by: Sequence[str] = ()) -> DataFrame:
     """``v``: the exact number of distinct words in a count table."""
-    return counts.groupBy(*by).agg(*_totals(profile)).select(*by, "v")
+    return counts.groupBy(*by).agg(*count_totals(profile)).select(*by, "v")
 
 
 def class_priors(reviews: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
@@ -249,7 +249,8 @@ def words_per_class(reviews: DataFrame, profile: Profile) -> DataFrame:
     return totals.where("total_word_count > 0")
 
 
-def _totals(profile: Profile) -> list[Column]:
+def count_totals(profile: Profile) -> list[Column]:
+    """The aggregates ``reviews``, ``v`` and each ``words_<label>`` of a count table."""
     uses = " + ".join(count_columns(profile))
     return [
         F.expr(f"sum(IF({IS_MARK}, {uses}, 0)) AS reviews"),

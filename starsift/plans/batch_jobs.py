@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import model_merge, models
+from starsift.jobs import history, model_merge, models
 from starsift.jobs.frequency import run_frequency_job
 from starsift.jobs.landing import run_landing_job
 from starsift.jobs.presence import PresenceJob, run_presence_job
 from starsift.jobs.publishing import control_totals, publish_sentiment_tables
+from starsift.jobs.rating_audit import run_rating_audit
+from starsift.jobs.refresh import run_refresh
 from starsift.jobs.release import release_model
 from starsift.jobs.upsert import current_predictions, upsert_predictions
 from starsift.operators.changes import arrival_batches, current_reviews
@@ -24,6 +27,7 @@ from starsift.sources.store import TableStore
 from starsift.sources.tables import read_table, table_path
 
 SECOND_LOAD_FROM = date(2025, 1, 16)
+REFRESH_CUT_OFFS = (date(2025, 1, 11), date(2025, 1, 21), None)
 
 
 def presence_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,13 +94,35 @@ def released_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def published_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What a fresh session finds in the published tables after two runs and two loads."""
+    """What a fresh session finds in the published tables after two runs, each with one load."""
     (train_path, test_path), output = review_paths(sf_dir), scratch_path(spark, "published")
-    publish_sentiment_tables(spark, test_path, train_path, output)
-    publish_sentiment_tables(spark, train_path, test_path, output, _feed_loads(spark, sf_dir))
+    first, second = _feed_loads(spark, sf_dir)
+    publish_sentiment_tables(spark, test_path, train_path, output, [first])
+    publish_sentiment_tables(spark, train_path, test_path, output, [second])
     return control_totals(spark.newSession(), output)
 
 
+def scheduled_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of three runs published after retraining on the feed as far as it had come."""
+    paths = *review_paths(sf_dir), table_path(sf_dir, "review_feed"), scratch_path(spark, "refresh")
+    return reduce(DataFrame.union, [run_refresh(spark, *paths, day) for day in REFRESH_CUT_OFFS])
+
+
+def rating_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each training review's scores by a model without it, and whether they belie its rating."""
+    reviews = table_path(sf_dir, "review_train")
+    return run_rating_audit(spark, reviews, scratch_path(spark, "audit"))
+
+
+def sentiment_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which verdict each feed review showed from when to when, merged in three batches."""
+    store, model = TableStore.temporary(spark), trained_model(spark, sf_dir, FREQUENCY)
+    store.ensure(history.SCHEMAS)
+    for batch in arrival_batches(read_table(spark, sf_dir, "review_feed"), count=3):
+        history.merge_history(store, model, batch)
+    return history.sentiment_history(store)
+
+
 def _feed_loads(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     feed = read_table(spark, sf_dir, "review_feed")
     is_early = F.col("received_at") < SECOND_LOAD_FROM

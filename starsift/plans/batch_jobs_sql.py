@@ -4,6 +4,7 @@ from starsift.plans.inputs_sql import (
     ACCURACY,
     CHECKED_RECORDS,
     FREQUENCY_PREDICTIONS,
+    FREQUENCY_TRAINING,
     PRESENCE_PREDICTIONS,
     PRESENCE_TRAINING,
     PRESENCE_WORDS,
@@ -79,3 +80,81 @@ PUBLISHED_TOTALS = f"""
     UNION ALL SELECT 'predictions', count(*), sum(predicted_score) FROM scored
     UNION ALL SELECT 'feed_predictions', count(*), sum(revision + predicted_score)
     FROM ({CURRENT_PREDICTIONS})"""
+
+
+def _refresh_run(number: int, received: str) -> str:
+    """The subqueries ``feed_<number>`` and ``run_<number>``, given those of the run before."""
+    current = current_feed(received)
+    rated = f"(SELECT label, text FROM review_train UNION ALL SELECT label, text FROM {current})"
+    train = reviews(rated, PRESENCE_WORDS, presence=True)
+    distinct = f"list_distinct({PRESENCE_WORDS})"
+    tested = predictions(train, reviews("review_test", distinct, presence=True), tie=4)
+    feed = predictions(train, reviews(current, distinct, "true", presence=True), tie=4)
+    return f"""
+        feed_{number} AS MATERIALIZED {feed},
+        run_{number} AS (
+            SELECT {number} AS run_number,
+                   (SELECT count(DISTINCT word) FROM {likelihoods(train)}) AS vocabulary_size,
+                   (SELECT accuracy_percentage FROM (SELECT {ACCURACY} FROM {tested}))
+                       AS accuracy_percentage,
+                   count(*) AS feed_reviews,
+                   sum(now.log_posterior_score_0 + now.log_posterior_score_4) AS feed_score_total,
+                   count(*) FILTER (now.predicted_score != past.predicted_score) AS flipped_reviews
+            FROM feed_{number} now LEFT JOIN feed_{number - 1} past USING (review_id, revision))"""
+
+
+REFRESH_REPORTS = f"""
+    WITH feed_0 AS (SELECT review_id, revision, 0 AS predicted_score FROM review_feed WHERE false),
+    {_refresh_run(1, "received_at < '2025-01-11'")},
+    {_refresh_run(2, "received_at < '2025-01-21'")},
+    {_refresh_run(3, "true")}
+    FROM run_1 UNION ALL FROM run_2 UNION ALL FROM run_3"""
+
+AUDITED_RATINGS = f"""
+    WITH rated AS MATERIALIZED {FREQUENCY_TRAINING},
+    bag AS MATERIALIZED (
+        SELECT review_id, label, word, count(*) AS own
+        FROM (SELECT review_id, label, unnest(words) AS word FROM rated) GROUP BY ALL),
+    counts AS (SELECT label AS score, word, sum(own) AS n FROM bag GROUP BY ALL),
+    sole AS (
+        SELECT review_id, count(*) AS sole_words
+        FROM (SELECT min(review_id) AS review_id FROM bag GROUP BY word HAVING count(*) = 1)
+        GROUP BY ALL),
+    left_out AS (
+        SELECT review_id, label, score,
+               reviews - (label = score)::INT AS class_reviews,
+               total - if(label = score, len(words), 0) + (SELECT count(DISTINCT word) FROM bag)
+                   - coalesce(sole_words, 0) AS denominator
+        FROM rated LEFT JOIN sole USING (review_id),
+             (SELECT label AS score, count(*) AS reviews, sum(len(words)) AS total
+              FROM rated GROUP BY ALL)
+        QUALIFY count(*) FILTER (class_reviews > 0) OVER (PARTITION BY review_id) = 2),
+    scores AS (
+        SELECT review_id, label, score,
+               ln(class_reviews / (SELECT count(*) - 1 FROM rated))
+                   + coalesce(sum(own * ln(if(others > 0, (others + 1) / denominator, 1e-10))), 0)
+                   AS log_posterior
+        FROM (SELECT *, n - if(label = score, own, 0) AS others
+              FROM left_out LEFT JOIN bag USING (review_id, label)
+              LEFT JOIN counts USING (score, word))
+        GROUP BY review_id, label, score, class_reviews)
+    SELECT review_id, label AS actual_score,
+           max(log_posterior) FILTER (score = 0) AS log_posterior_score_0,
+           max(log_posterior) FILTER (score = 4) AS log_posterior_score_4,
+           round(sum(if(score = label, -log_posterior, log_posterior)), 6) >= 5 AS is_suspect
+    FROM scores GROUP BY ALL"""
+
+SENTIMENT_HISTORY = f"""
+    WITH versions AS MATERIALIZED (SELECT DISTINCT * FROM review_feed),
+    shown AS MATERIALIZED {frequency_predictions("versions", where="NOT is_deleted")},
+    periods AS (
+        SELECT review_id, revision, received_at AS valid_from, predicted_score,
+               (SELECT min(received_at) FROM versions v
+                WHERE v.review_id = s.review_id AND v.revision > s.revision) AS valid_to,
+               (SELECT max(revision) FROM versions v
+                WHERE v.review_id = s.review_id AND v.received_at < s.received_at) AS preceding
+        FROM shown s)
+    SELECT p.review_id, p.revision, valid_from, valid_to, p.predicted_score,
+           shown.predicted_score AS previous_score
+    FROM periods p LEFT JOIN shown ON shown.review_id = p.review_id AND shown.revision = p.preceding
+    WHERE valid_to IS NULL OR valid_from < valid_to"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,10 @@ class Location:
         """The path with its scheme and authority, which means the same on every machine."""
         return self._fs.makeQualified(self._hadoop_path).toString()
 
+    def arrow_uri(self) -> str:
+        """The URI for PyArrow. Hadoop has its own name for S3, and spells paths unescaped."""
+        return quote(re.sub("^s3a:", "s3:", self.uri()), safe=":/@")
+
     def make_folder(self) -> None:
         """Create this folder and any missing ones above it."""
         self._fs.mkdirs(self._hadoop_path)

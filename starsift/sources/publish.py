@@ -1,48 +1,136 @@
-"""Handing tables to readers that know only a folder and a name."""
+"""Handing a set of tables to readers that know only a folder and their names.
+
+The tables are the plain Parquet folders ``<folder>/current/<name>``. Beside ``current`` there is
+one standby folder. A new version of all tables is written into the standby, and the two then change
+names. So readers never meet tables of two versions, and however often a job runs, there are never
+more than two.
+
+No file of an earlier run is removed. A table's files are numbered, and those of the standby get
+their new content in place.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+from pyarrow.fs import copy_files
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.filesystem import Location, OwnLocation
+from starsift.sources.filesystem import Location
+from starsift.sources.scratch import scratch_folder, scratch_scope
+
+CURRENT, STANDBY = "current", "_standby"
 
-# Each published folder holds a file of this name, which says which run made it.
-_MAKER_FILE = "_maker"
-_THIS_RUN = uuid.uuid4().hex
+# What the current folder is called for the moment in which the two change names.
+_LEAVING = "_leaving"
 
-REPLACED_FOLDER = "_replaced"
+# Nothing is written into a folder that lacks this file.
+_MARK = "_published"
 
+_PART = re.compile(r"part-(\d{6,})\.parquet")
 
-def publish(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Make ``<folder>/<name>`` a plain Parquet folder with exactly the rows of each table.
 
-    All tables are written in full before the first is swapped in by renaming. So a name never
-    gives part of a version or two of them, though it is absent for the moment of its swap.
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A published table. Use it before the next publication, which gives its paths other rows."""
+    return spark.read.parquet(f"{folder}/{CURRENT}/{name}")
 
-    A version that this run published is removed when it is replaced. Any other is moved to
-    ``<folder>/_replaced``, for a lifecycle rule or the owner to clear. A folder that was not
-    published at all is not touched: ``FileExistsError`` is raised.
+
+class Publisher:
+    """The one writer of a folder of published tables.
+
+    It completes a change of names at which an earlier run was stopped. Raises ``FileExistsError``
+    rather than touch a folder or file that no publisher has made.
     """
-    root = Location(spark, folder)
-    for name in tables:
-        if (root / name).exists() and not (root / name / _MAKER_FILE).exists():
-            raise FileExistsError(f"{root.path}/{name} is not a published table")
-    drafts = root.new_folder("_draft")
-    for name, rows in tables.items():
-        rows.write.parquet((drafts / name).path)
-        (drafts / name).new_file(_MAKER_FILE, _THIS_RUN)
-
-    own = []
-    for name in tables:
-        target = root / name
-        if target.exists():
-            aside = root / REPLACED_FOLDER / f"{name}-{uuid.uuid4().hex}"
-            if (target / _MAKER_FILE).read_text() == _THIS_RUN:
-                own.append(OwnLocation(spark, aside.path))
-            target.move_to(aside)
-        (drafts / name).move_to(target)
-    for leftover in (*own, drafts):
-        leftover.remove()
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self._root = spark, Location(spark, folder)
+        # The frames that this object has put into either folder, which need not be written again.
+        self._in_current: Mapping[str, DataFrame] = {}
+        self._in_standby: Mapping[str, DataFrame] = {}
+        for slot in (self._root / name for name in (CURRENT, STANDBY, _LEAVING)):
+            if _visible(slot) and not (slot / _MARK).exists():
+                raise FileExistsError(f"{slot.path} does not hold published tables")
+        if (self._root / _LEAVING).exists():
+            self._complete_swap()
+
+    def get(self, name: str) -> DataFrame | None:
+        """As ``read_published``, or ``None`` if there is no such table yet."""
+        there = (self._root / CURRENT / name).exists()
+        return read_published(self.spark, self._root.path, name) if there else None
+
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace all tables at once. A stop at any point leaves either the old or the new ones.
+
+        Each table that was published before must be given, or it would show beside newer ones.
+        Readers find no tables between the two renames, or after a stop there until the next run.
+        """
+        current, standby = self._root / CURRENT, self._root / STANDBY
+        if missing := {*_visible(current), *_visible(standby)} - tables.keys():
+            raise ValueError(f"{sorted(missing)} in {self._root.path} must be replaced too")
+        if not (standby / _MARK).exists():
+            standby.new_file(_MARK, "")
+        held, self._in_standby = self._in_standby, {}
+        with scratch_scope(self.spark), ThreadPoolExecutor() as pool:
+            draft = inheritable_thread_target(self.spark)(_draft)
+            drafts = [
+                pool.submit(draft, rows, scratch_folder(self.spark, "draft"), standby / name)
+                for name, rows in tables.items()
+                if held.get(name) is not rows
+            ]
+            _copy_in_tasks(self.spark, [pair for job in drafts for pair in job.result()])
+
+        if current.exists():
+            current.move_to(self._root / _LEAVING)
+        self._complete_swap()
+        self._in_current, self._in_standby = dict(tables), self._in_current
+
+    def _complete_swap(self) -> None:
+        current, standby, leaving = (self._root / name for name in (CURRENT, STANDBY, _LEAVING))
+        if not current.exists():
+            standby.move_to(current)
+        if leaving.exists():
+            leaving.move_to(standby)
+
+
+def _draft(rows: DataFrame, draft: Location, target: Location) -> list[dict[str, str]]:
+    """Let Spark write the rows, and say which of its files becomes which of the ``target``'s."""
+    held = _visible(target)
+    if foreign := [name for name in held if not _PART.fullmatch(name)]:
+        raise FileExistsError(f"{target.path}/{foreign[0]} is not part of a published table")
+
+    def files_of(content: DataFrame, folder: Location) -> list[str]:
+        content.write.parquet(folder.path)
+        return [f"{folder.arrow_uri()}/{name}" for name in _visible(folder)]
+
+    sources = {f"part-{n:06d}.parquet": uri for n, uri in enumerate(files_of(rows, draft / "rows"))}
+    if spare := set(held) - sources.keys():
+        # A table that has shrunk keeps its further files, without rows.
+        sources |= dict.fromkeys(spare, *files_of(rows.limit(0), draft / "none"))
+    target.make_folder()
+    into = target.arrow_uri()
+    return [{"source": source, "target": f"{into}/{name}"} for name, source in sources.items()]
+
+
+def _copy_in_tasks(spark: SparkSession, pairs: list[dict[str, str]]) -> None:
+    """Copy files. A task that is attempted again writes the same bytes to the same place."""
+
+    # Nested so that it travels whole, and workers need only PyArrow.
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                copy_files(pair["source"], pair["target"])
+            yield batch
+
+    if pairs:
+        listing = spark.createDataFrame(pa.Table.from_pylist(pairs))
+        dealt = listing.repartition(min(len(pairs), spark.sparkContext.defaultParallelism))
+        dealt.mapInArrow(copy, listing.schema).write.format("noop").mode("append").save()
+
+
+def _visible(folder: Location) -> list[str]:
+    """The names in a folder that Parquet readers do not skip."""
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

@@ -39,8 +39,8 @@ def test_a_worse_model_is_kept_out_and_a_stopped_release_mixes_nothing(spark, st
 
 def test_audited_tables_can_be_queried_and_failing_rows_looked_up(spark, awkward_folder, tmp_path):
     run_load_audit(spark, awkward_folder, str(tmp_path))
-    lines = spark.read.parquet(table_path(tmp_path, "lineitem"))
-    findings = spark.read.parquet(table_path(tmp_path, "findings"))
+    lines = spark.read.parquet(table_path(tmp_path / "current", "lineitem"))
+    findings = spark.read.parquet(table_path(tmp_path / "current", "findings"))
     assert dict(lines.dtypes)["l_shipdate"] == "date"
     assert_matches_sql(tpch.pricing_summary(lines), awkward_folder, tpch_sql.PRICING_SUMMARY)
     assert findings.where("column_name = 'l_quantity' AND contains(row, 'NaN')").count() > 0
