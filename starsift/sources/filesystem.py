@@ -46,6 +46,10 @@ class Location:
         """The bytes of this file, or of all files under this folder."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def modified(self) -> int:
+        """When this file was written, in milliseconds by the file system's own clock."""
+        return self._fs.getFileStatus(self._hadoop_path).getModificationTime()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._hadoop_path)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.lookup import PARTITION_BYTES, row_bytes
+from starsift.sources.filesystem import Location
 from starsift.sources.scratch import materialize, scratch_scope
 from starsift.sources.store import TableStore
 from starsift.sources.tables import stream_files
@@ -18,9 +21,9 @@ def stream_by_day(
 ) -> DataFrame:
     """The rows of a review feed as a stream of bounded batches, by the day of ``received_at``.
 
-    A file stream takes the oldest files first, so the days are written out one after the other.
-    Small days share a file, which no batch divides. The files stay with the ``store``, where a
-    resumed job finds them again.
+    A file stream takes the oldest files first, so the days are written out one after the other,
+    each at a later tick of the file system's clock. Small days share a file, which no batch
+    divides. The files stay with the ``store``, where a resumed job finds them again.
     """
     if "inbox" not in store.notes:
         inbox = store.root.new_folder("inbox")
@@ -34,11 +37,26 @@ def stream_by_day(
                 rows = dated.where(F.col("day").between(days[0], days[-1])).drop("day")
                 files = rows if len(days) == 1 else rows.repartition(1)
                 files.write.mode("append").parquet(inbox.path)
+                _await_next_tick(inbox)
         store.commit(notes={"inbox": inbox.path.removeprefix(f"{store.root.path}/")})
     staged = store.root / store.notes["inbox"]
     return stream_files(store.spark, staged.path, "review_feed", max_batch_bytes)
 
 
+def _await_next_tick(folder: Location) -> None:
+    """Wait until a new file counts as younger than all so far. Object stores tell only seconds."""
+
+    def now() -> int:
+        probe = folder.new_file(f"_clock-{uuid.uuid4().hex}", "")
+        stamped = probe.modified()
+        probe.remove()
+        return stamped
+
+    before = now()
+    while now() <= before:
+        time.sleep(0.1)
+
+
 def _spans(sizes: Iterable[tuple[int, int]], most: int) -> list[list[int]]:
     """Consecutive days that together have at most ``most`` bytes, or single ones with more."""
     spans, room = [], 0

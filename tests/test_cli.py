@@ -1,5 +1,7 @@
 """The command line."""
 
+import re
+
 import pytest
 
 from starsift import TableStore
@@ -45,3 +47,21 @@ def test_a_stored_model_follows_a_feed(spark, awkward_folder, tmp_path):
     assert_matches_sql(totals, awkward_folder, streams_sql.VENUE_SENTIMENT)
     reviews = sum(row.negative_reviews + row.positive_reviews for row in totals.collect())
     assert TableStore(spark, table).read("predictions").count() == reviews
+
+
+def test_a_history_answers_for_a_past_instant(awkward_folder, tmp_path, capsys):
+    model, history = str(tmp_path / "model"), str(tmp_path / "history")
+    assert main(["train", review_paths(awkward_folder)[0], model, "--profile", "frequency"]) == 0
+    assert main(["history", model, f"{awkward_folder}/review_feed.parquet", history]) == 0
+    capsys.readouterr()
+    assert main(["as-of", history, "1600-01-01T12:00"]) == 0
+    assert sorted(re.findall(r"(?m)^\| *(-?\d+)\|", capsys.readouterr().out)) == ["-1", "-1582"]
+
+
+def test_a_refresh_and_an_audit_of_ratings_publish_their_tables(tiny_folder, tmp_path, capsys):
+    inputs = *review_paths(tiny_folder), f"{tiny_folder}/review_feed.parquet"
+    assert main(["refresh", *inputs, str(tmp_path / "daily"), "--cut-off", "2025-01-11"]) == 0
+    assert "flipped_reviews" in capsys.readouterr().out
+    assert main(["suspects", inputs[0], str(tmp_path / "audit"), "--threshold", "2"]) == 0
+    published = {path.name for path in tmp_path.glob("*/current/*")}
+    assert published >= {"word_likelihoods", "feed_predictions", "suspect_reviews"}

@@ -15,6 +15,7 @@ from starsift.plans import streams_sql, tpch_sql
 from starsift.plans.inputs import order_tables, trained_model, training_reviews
 from starsift.plans.loading_sql import EXTRACTED_RECORDS
 from starsift.plans.tpch import REPORT_YEAR
+from starsift.sources.filesystem import Location
 from starsift.sources.tables import read_table, stream_files, stream_parquet
 from starsift.streaming import backlog, ingest, learning, monitoring, orders, relay, scoring
 from tests import awkward
@@ -221,6 +222,16 @@ def test_online_learning_from_a_shuffled_backlog_in_small_batches(spark, store,
     assert files > 2 and store.read("stragglers").isEmpty()
 
 
+def test_a_backlogs_files_are_in_order_by_a_clock_of_whole_seconds(spark, store, monkeypatch):
+    modified = Location.modified
+    monkeypatch.setattr(Location, "modified", lambda file: modified(file) // 1000)
+    rows = [(day, 1, False, 4, "good", 7, None, datetime(2025, 1, day)) for day in (3, 1, 4, 2)]
+    backlog.stream_by_day(frame(spark, rows, "review_feed"), store, max_batch_bytes=1)
+    staged = spark.read.parquet((store.root / store.notes["inbox"]).path).orderBy("received_at")
+    seconds = staged.selectExpr("unix_seconds(_metadata.file_modification_time)").collect()
+    assert len(seconds) == 4 and seconds == sorted(set(seconds))
+
+
 @pytest.mark.parametrize("job", ["ingest", "score", "hours", "venues", "accuracy", "learn"])
 def test_a_batch_reads_no_more_rows_after_ten_times_the_history(spark, tmp_path, model, store, job):
     feed, records, ratings = (
