@@ -120,13 +120,19 @@ def _transfers(
         tokens = ends[some] - sizes[some] + np.arange(BLOCK)[:, None]
         scores = scores_of(np.minimum(tokens, ends[some] - 1).ravel()).reshape(-1, *tokens.shape)
         best = transitions[:, :, None] * ~opens[some] + scores[:, 0]
+        arriving, through = np.empty_like(best), np.empty_like(best)
+        # Laid out in full, the transitions are added in long runs.
+        moves = np.repeat(transitions[:, :, None], best.shape[2], axis=2)
         for step in range(1, BLOCK):
-            arriving = best[:, :1] + transitions[0, :, None]
-            for via in range(1, len(transitions)):
-                np.maximum(arriving, best[:, via, None] + transitions[via, :, None], out=arriving)
+            np.add(best[:, :1], moves[0], out=arriving)
+            for via in range(1, len(moves)):
+                np.add(best[:, via, None], moves[via], out=through)
+                np.maximum(arriving, through, out=arriving)
             # As in ``viterbi``, small numbers keep their precision.
             arriving += scores[:, step] - arriving[0, 0]
-            np.copyto(best, arriving, where=step < sizes[some])
+            ended = step >= sizes[some]
+            arriving[:, :, ended] = best[:, :, ended]
+            best, arriving = arriving, best
         yield from best.transpose(2, 0, 1)
 
 
