@@ -1,146 +1,119 @@
-"""A log-frequency Bloom filter (Talbot and Osborne, 2007), in shards by the range of its keys.
+"""A log-frequency Bloom filter (Talbot and Osborne, 2007), and a table of exact counts.
 
 A key with count ``c`` is inserted at each level from 1 to ``1 + floor(log2(c))``. Reading it back
 probes one level after the other until a probe fails, so a count is never taken for a lower level
 than its own, and for a higher one only through a false positive.
 
-Keys are signed 64-bit integers. Any number of shards is built, or probed, in one vectorised call.
+Keys are signed 64-bit integers, and both structures are cut into shards by their range. Any number
+of shards is built, or probed, in one vectorised call.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from starsift.llm import words as W
 
 # An entry sets this many bits of one 64-bit word, so a probe is one memory access.
 BITS_SET = 5
 
-# A stored shard.
-SHARD = "shard bigint, content struct<bits: binary, tokens: binary, counts: binary>"
+# A key and its count.
+TABLE_ENTRY_BYTES = 16
 
 _MOST_LEVELS = 64
-_NUMBER = np.dtype("<i8")
 
 
-class CountFilter(NamedTuple):
-    """Some shards of the filter, and the exact counts of those of their keys that are tokens.
+class Shards(NamedTuple):
+    """Some of ``total`` shards: their ascending ``numbers``, and their ``bounds`` in ``cells``."""
 
-    Attributes:
-        shards: Their numbers, ascending.
-        bounds: Where each shard's words begin in ``bits``, and where the last one's end.
-    """
-
-    shards: np.ndarray
+    total: int
+    numbers: np.ndarray
     bounds: np.ndarray
-    bits: np.ndarray
-    tokens: np.ndarray
-    counts: np.ndarray
+    cells: np.ndarray
 
     @classmethod
-    def build(
-        cls, keys: np.ndarray, counts: np.ndarray, n_shards: int, bits_per_entry: int
-    ) -> CountFilter:
-        """The shards of sorted, distinct keys, which must be all that these shards have."""
-        levels, owners = np.frexp(counts.astype(np.float64))[1], shards_of(keys, n_shards)
-        firsts = W.run_starts(owners)
-        entries = np.add.reduceat(levels, firsts, dtype=np.int64)
-        bounds, single = W.offsets_of(entries * bits_per_entry // 64 + 1), is_token(keys)
-        bits = np.zeros(bounds[-1], _NUMBER)
-        built = cls(owners[firsts], bounds, bits, keys[single], counts[single])
-        places, present = np.searchsorted(built.shards, owners), np.arange(len(keys))
-        for level in range(1, levels.max(initial=0) + 1):
-            present = present[levels[present] >= level]
-            np.bitwise_or.at(bits, *built._cells(keys[present], places[present], level))
-        return built
+    def from_rows(cls, total: int, numbers: pa.Array, contents: pa.Array) -> Shards:
+        """The shards whose ``contents`` were stored."""
+        data, offsets = W.flat_bytes(contents)
+        return cls(total, numbers.to_numpy(), offsets // 8, np.frombuffer(data, "<i8"))
 
-    @classmethod
-    def from_rows(cls, shards: pa.Array, contents: pa.StructArray) -> CountFilter:
-        """The filter of stored shards, in ascending order."""
-        columns = [W.flat_bytes(column) for column in contents.flatten()]
-        numbers = (np.frombuffer(data, _NUMBER) for data, _ in columns)
-        return cls(shards.to_numpy(), columns[0][1] // _NUMBER.itemsize, *numbers)
-
-    def to_rows(self, n_shards: int) -> Sequence:
-        """The columns of ``SHARD``."""
-        firsts = np.searchsorted(shards_of(self.tokens, n_shards), self.shards)
-        cuts = np.append(firsts, len(self.tokens))
-        parts = (self.bits, self.bounds), (self.tokens, cuts), (self.counts, cuts)
-        columns = [W.to_binary(x.astype(_NUMBER), at * _NUMBER.itemsize) for x, at in parts]
-        return self.shards, pa.StructArray.from_arrays(columns, self._fields[2:])
+    def contents(self) -> pa.Array:
+        """The cells of each shard as a binary value."""
+        return W.to_binary(self.cells.astype("<i8"), 8 * self.bounds)
 
     @classmethod
-    def from_bytes(cls, data: bytes | memoryview) -> CountFilter:
-        """The filter that ``to_bytes`` gave these bytes for. They are not copied."""
-        sizes, numbers = np.split(np.frombuffer(data, _NUMBER), [len(cls._fields)])
-        return cls(*np.split(numbers, np.cumsum(sizes)[:-1]))
-
-    def to_bytes(self) -> bytes:
-        """The length of each field, and then the fields, all as 64-bit integers."""
-        return np.concatenate([list(map(len, self)), *self], dtype=_NUMBER).tobytes()
-
-    def look_up(self, keys: np.ndarray, n_shards: int) -> np.ndarray:
-        """Two rows: each key's level, and its exact count if it is a token. Other shards' get 0."""
-        levels, exact = answers = np.zeros((2, len(keys)), np.int64)
-        places, present = _find(self.shards, shards_of(keys, n_shards))
-        for level in range(1, _MOST_LEVELS + 1):
-            word, mask = self._cells(keys[present], places[present], level)
-            present = present[self.bits[word] & mask == mask]
-            if not len(present):
-                break
-            levels[present] = level
-        single = np.flatnonzero(is_token(keys))
-        places, known = _find(self.tokens, keys[single])
-        exact[single[known]] = self.counts[places[known]]
-        return answers
-
-    def _cells(self, keys: np.ndarray, places: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
-        """The word and the bits of each key at one level, in the shards at these places."""
-        hashed = W.mix(keys.view(np.uint64) + np.uint64(level * int(W.GOLDEN) % 2**64))
-        mask = np.zeros(len(keys), np.uint64)
-        for bit in range(BITS_SET):
-            mask |= np.uint64(1) << (hashed >> 6 * bit & 63)
-        word = (hashed >> 32) * np.diff(self.bounds).view(np.uint64)[places] >> 32
-        return self.bounds[places] + word.view(np.int64), mask.view(np.int64)
-
-
-EMPTY_FILTER = CountFilter.from_bytes(bytes(_NUMBER.itemsize * len(CountFilter._fields)))
-
+    def from_array(cls, array: np.ndarray) -> Shards:
+        """The shards that ``to_array`` gave this for. Nothing is copied."""
+        total, count = array[:2].tolist()
+        return cls(total, *np.split(array[2:], [count, 2 * count + 1]))
+
+    def to_array(self) -> np.ndarray:
+        """All fields as one array of integers."""
+        return np.concatenate([[self.total, len(self.numbers)], *self[1:]])
+
+
+def build_filter(keys: np.ndarray, counts: np.ndarray, total: int, bits_per_entry: int) -> Shards:
+    """The filter of sorted, distinct keys, which must be all that their shards have."""
+    levels, owners = np.frexp(counts.astype(np.float64))[1], shards_of(keys, total)
+    firsts = W.run_starts(owners)
+    entries = np.add.reduceat(levels, firsts, dtype=np.int64)
+    bounds = W.offsets_of(entries * bits_per_entry // 64 + 1)
+    shards = Shards(total, owners[firsts], bounds, np.zeros(bounds[-1], np.int64))
+    places, present = np.searchsorted(shards.numbers, owners), np.arange(len(keys))
+    for level in range(1, levels.max(initial=0) + 1):
+        present = present[levels[present] >= level]
+        np.bitwise_or.at(shards.cells, *_bits(shards, places[present], keys[present], level))
+    return shards
+
+
+def probe_levels(shards: Shards, keys: np.ndarray) -> np.ndarray:
+    """The level of each key in a filter; 0 for the keys of other shards."""
+    levels = np.zeros(len(keys), np.int64)
+    places, present = _find(shards.numbers, shards_of(keys, shards.total))
+    for level in range(1, _MOST_LEVELS + 1):
+        word, mask = _bits(shards, places[present], keys[present], level)
+        present = present[shards.cells[word] & mask == mask]
+        if not len(present):
+            break
+        levels[present] = level
+    return levels
 
-def token_keys(hashes: np.ndarray) -> np.ndarray:
-    """The keys of single tokens, which are even."""
-    return hashes.view(np.int64) & ~1
 
-
-def longer_keys(beginnings: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The keys, which are odd, of shorter n-grams with one more token."""
-    return W.mix(beginnings.view(np.uint64) * W.GOLDEN + tokens.view(np.uint64)).view(np.int64) | 1
+def expected_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that each level stands for: 0, 1, 2.5, 5.5 and so on."""
+    return np.append(0, (3 * 2.0 ** np.arange(_MOST_LEVELS) - 1) / 2)[levels]
 
 
-def is_token(keys: np.ndarray) -> np.ndarray:
-    """Which keys are those of single tokens."""
-    return keys & 1 == 0
+def build_table(keys: np.ndarray, counts: np.ndarray, like: Shards) -> Shards:
+    """Sorted, distinct keys, each followed by its count, in the same shards as ``like``."""
+    firsts = np.searchsorted(shards_of(keys, like.total), like.numbers)
+    return like._replace(bounds=2 * np.append(firsts, len(keys)), cells=np.c_[keys, counts].ravel())
 
 
-def expected_counts(levels: np.ndarray) -> np.ndarray:
-    """The middle of the counts that each level stands for: 0, 1, 2.5, 5.5 and so on."""
-    return np.append(0, (3 * 2.0 ** np.arange(_MOST_LEVELS) - 1) / 2)[levels]
+def exact_counts(table: Shards, keys: np.ndarray) -> np.ndarray:
+    """The count of each key in a table; 0 if it is not there."""
+    order, counts = np.argsort(keys), np.zeros(len(keys), np.int64)
+    places, known = _find(table.cells[::2], keys[order])
+    counts[order[known]] = table.cells[2 * places[known] + 1]
+    return counts
 
 
-def shards_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+def shards_of(keys: np.ndarray, total: int) -> np.ndarray:
     """The shard of each key. It never falls as the key rises."""
-    return ((keys >> 32) + 2**31) * n_shards >> 32
+    return ((keys >> 32) + 2**31) * total >> 32
 
 
-def shard_of(key: str, n_shards: int) -> Column:
-    """``shards_of`` as a column expression."""
-    return F.shiftright((F.shiftright(key, 32) + 2**31) * n_shards, 32)
+def _bits(shards: Shards, places: np.ndarray, keys: np.ndarray, level: int) -> tuple:
+    """The word and the bits of each key at one level, in the shards at these places."""
+    hashed = W.mix(keys.view(np.uint64) + np.uint64(level * int(W.GOLDEN) % 2**64))
+    mask = np.zeros(len(keys), np.uint64)
+    for bit in range(BITS_SET):
+        mask |= np.uint64(1) << (hashed >> 6 * bit & 63)
+    word = (hashed >> 32) * np.diff(shards.bounds).view(np.uint64)[places] >> 32
+    return shards.bounds[places] + word.view(np.int64), mask.view(np.int64)
 
 
 def _find(listed: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

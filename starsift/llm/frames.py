@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from starsift.operators.key_filter import key_filter
 from starsift.operators.lookup import broadcast_if_small, broadcast_limit, look_up, row_bytes
+from starsift.session import temporary_settings
 from starsift.sources.scratch import scratch_path, scratch_scope
 
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 
+# Spark otherwise keeps a finished query's shuffle files until the driver collects its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Stored(NamedTuple):
     """Rows in the shared folder, their number, and the memory they would take if broadcast."""
@@ -55,9 +59,9 @@ def store(frame: DataFrame, nested_bytes: Column | int = 32) -> Stored:
 
 
 def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``steps`` returns, and remove everything else that it stored."""
+    """Store what ``steps`` returns, and free everything else that it stored or shuffled."""
     path = scratch_path(spark, "result")
-    with scratch_scope(spark):
+    with scratch_scope(spark), temporary_settings(spark, _FREE_SHUFFLES):
         result = steps()
         result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)

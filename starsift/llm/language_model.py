@@ -1,48 +1,34 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Every n-gram of the training texts is counted and kept. The filter is built, and stored, in shards.
-While it is within the broadcast limit, scoring sends it to the workers and shuffles nothing. Past
-the limit the probes travel to the shards instead, and get the same answers.
-
-Counts, probes and answers travel as rows of a few integers, and tasks handle them by the batch, for
-whichever shards a batch has. So the cost of a token does not depend on the number of shards.
+So is a table of exact token counts, which gives a baseline to compare the model with.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm import count_filter
+from starsift.llm import count_filter, frames
 from starsift.llm import words as W
-from starsift.llm.count_filter import EMPTY_FILTER, SHARD, CountFilter, shard_of, shards_of
-from starsift.llm.ngrams import Ngrams, numbered, occurrences, tokens_of
-from starsift.llm.workers import BATCH_BYTES, Batches, map_batches, shared_bytes
-from starsift.operators.lookup import broadcast_limit
-from starsift.operators.ranking import with_row_ids
-from starsift.sources.scratch import materialize
+from starsift.llm.count_filter import exact_counts, probe_levels
+from starsift.llm.exchange import MESSAGE, Exchange, Pairs, unpack
+from starsift.llm.ngrams import Ngrams, is_token, occurrences
+from starsift.llm.probing import Lookup, ShardedTable
+from starsift.llm.workers import Batches, map_batches
 
 # A task sums its keys whenever it has this many, and a shard is built from about as many.
 _KEYS_AT_A_TIME = 2**22
 _TEXT_BYTES_PER_TOKEN = 5
 _FEWEST_SHARDS = 32
 
-# Texts are scored in pieces of this size, each of which asks once for each of its n-grams.
-_PIECE_BYTES = 2 * W.CHUNK_BYTES
-
-# A filter within the broadcast limit is sent in this many parts.
-_BROADCAST_PARTS = 32
-
-_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+_BASELINE = "n_known bigint, base_score double"
 
 
 @dataclass(frozen=True)
@@ -62,21 +48,20 @@ class NgramRules:
 
 @dataclass(frozen=True)
 class Totals:
-    """What scoring needs besides the shards: their number, all tokens, and the distinct ones."""
+    """What scoring needs besides the tables: the numbers of all tokens and of distinct ones."""
 
     rules: NgramRules
-    shards: int
     tokens: int
     vocabulary: int
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Stored shards, their totals, and the bytes that filter and token table take together."""
+    """The stored filter, the stored counts of single tokens, and their totals."""
 
-    shards: DataFrame
+    filter: ShardedTable
+    token_counts: ShardedTable
     totals: Totals
-    size: int
 
 
 def train_language_model(docs: DataFrame, rules: NgramRules = NgramRules()) -> LanguageModel:
@@ -89,170 +74,73 @@ def train_language_model(docs: DataFrame, rules: NgramRules = NgramRules()) -> L
     texts = docs.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keys = rules.order * size / _TEXT_BYTES_PER_TOKEN
-    n_shards = max(_FEWEST_SHARDS, math.ceil(keys / _KEYS_AT_A_TIME))
-    counted = map_batches(texts, partial(_count, rules.order), "key bigint, count bigint")
-    shard = shard_of("key", n_shards)
-    built = map_batches(
-        counted.repartition(shard).sortWithinPartitions("key").withColumn("shard", shard),
-        partial(_build, n_shards, rules.bits_per_entry),
-        f"{SHARD}, n_tokens bigint, vocabulary bigint, size bigint",
+    total = max(_FEWEST_SHARDS, math.ceil(keys / _KEYS_AT_A_TIME))
+    out = Exchange.to(total, partial(count_filter.shards_of, total=total))
+
+    def build() -> DataFrame:
+        counted = map_batches(texts, lambda batches: out.pack(_count(rules, batches)), MESSAGE)
+        schema = "shard bigint, filter binary, counts binary, n_tokens bigint"
+        return map_batches(out.deliver(counted), partial(_build, rules, total), schema)
+
+    built, names = frames.result_of(docs.sparkSession, build), ("filter", "counts")
+    sums = built.agg(F.sum("n_tokens"), *(F.sum(F.octet_length(name)) for name in names)).first()
+    tokens, *sizes = (value or 0 for value in sums)
+    tables = (
+        ShardedTable(built.select("shard", F.col(name).alias("content")), total, size)
+        for name, size in zip(names, sizes)
     )
-    built = materialize(built)
-    sums = built.agg(*(F.sum(name) for name in built.columns[2:])).first()
-    tokens, vocabulary, size = (value or 0 for value in sums)
-    totals = Totals(rules, n_shards, tokens, vocabulary)
-    return LanguageModel(built.select("shard", "content"), totals, size)
+    return LanguageModel(*tables, Totals(rules, tokens, sizes[1] // count_filter.TABLE_ENTRY_BYTES))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: LanguageModel, baseline: bool = True) -> DataFrame:
     """Score each row of ``docs`` (``doc_id``, ``text``), whole and in base 10.
 
-    ``score`` is the text's log probability under the smoothed model, from the filter alone, and
-    ``perplexity`` the same per token. ``base_score`` is its log probability under exact add-one
-    token counts, and ``n_known`` the number of its ``n_tokens`` that occur in training.
+    ``score`` is the log probability of the text's ``n_tokens`` under the smoothed model, from the
+    filter alone, and ``perplexity`` the same per token. A further pass adds the ``baseline``:
+    ``base_score``, the log probability under exact add-one token counts, and ``n_known``, the
+    tokens that occur in training. So only one of the two tables is broadcast at a time.
 
     A null or empty text is just the end token. Null ids and repeated rows pass through. Other
     columns are ignored, and an empty table gives an empty result. A model of no texts scores 0.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    small = model.size <= broadcast_limit(docs.sparkSession)
-    scored = (_score_in_place if small else _score_by_routing)(rows, model)
-    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-
-
-def _count(order: int, batches: Batches) -> Iterator[Sequence]:
+    texts, totals = frames.keyed_texts(docs), model.totals
+    smoothed = partial(_smoothed, totals), "n_tokens bigint, score double"
+    scored = model.filter.rate_texts(texts, Lookup(totals.rules.order, probe_levels, *smoothed))
+    if baseline:
+        add_one = Lookup(1, exact_counts, partial(_add_one, totals), _BASELINE)
+        base = model.token_counts.rate_texts(texts, add_one).dropDuplicates(["key"])
+        scored = frames.store(base).joined_to(scored, "key")
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return scored.select("key.doc_id", "n_tokens", *scored.columns[3:], "score", perplexity)
+
+
+def _count(rules: NgramRules, batches: Batches) -> Iterator[Pairs]:
     waiting: list[np.ndarray] = []
     for chunk in W.chunks(batches):
-        waiting += occurrences(chunk["text"], order)
+        waiting += occurrences(chunk["text"], rules.order)
         if sum(map(len, waiting)) >= _KEYS_AT_A_TIME:
-            keys, waiting = np.concatenate(waiting), []
-            yield from _in_slices(*np.unique(keys, return_counts=True))
+            counted, waiting = np.unique(np.concatenate(waiting), return_counts=True), []
+            yield counted
     if waiting:
-        yield from _in_slices(*np.unique(np.concatenate(waiting), return_counts=True))
-
-
-def _build(n_shards: int, bits_per_entry: int, batches: Batches) -> Iterator[Sequence]:
-    """Turn counts that are sorted by key into shards. A batch's sums stand in its first row."""
-
-    def summed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        firsts = W.run_starts(batch["key"].to_numpy())
-        counts = np.add.reduceat(batch["count"].to_numpy(), firsts)
-        return batch.take(firsts).set_column(1, "count", pa.array(counts))
-
-    # Summing as they come keeps a key that every task has counted from filling the memory.
-    for batch in map(summed, W.whole_groups(map(summed, batches), "shard")):
-        keys, counts = batch["key"].to_numpy(), batch["count"].to_numpy()
-        built = CountFilter.build(keys, counts, n_shards, bits_per_entry)
-        sums = np.zeros((3, len(built.shards)), np.int64)
-        sums[:, 0] = built.counts.sum(), len(built.tokens), sum(part.nbytes for part in built)
-        yield *built.to_rows(n_shards), *sums
-
-
-def _score_in_place(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    def merge(batches: Batches) -> Iterator[Sequence]:
-        for rows in _groups(batches, "part"):
-            merged = CountFilter.from_rows(rows["shard"], rows["content"])
-            yield rows["part"][:1], [merged.to_bytes()]
-
-    part = F.expr(f"shard * {_BROADCAST_PARTS} DIV {model.totals.shards}")
-    dealt = model.shards.withColumn("part", part).repartition(_BROADCAST_PARTS, "part")
-    parts = map_batches(dealt.sortWithinPartitions("shard"), merge, "part bigint, content binary")
-    # The parts pass through this process one partition at a time.
-    context = docs.sparkSession.sparkContext
-    sent = {number: context.broadcast(bytes(data)) for number, data in parts.toLocalIterator()}
-    return map_batches(docs, partial(_score, sent, model.totals), f"doc_id bigint, {_SCORES}")
-
-
-def _score(sent: Mapping[int, Broadcast], totals: Totals, batches: Batches) -> Iterator[Sequence]:
-    parts = {number: CountFilter.from_bytes(shared_bytes(data)) for number, data in sent.items()}
-    for chunk in W.chunks(batches, _PIECE_BYTES):
-        tokens, n_tokens = tokens_of(chunk["text"])
-        vocabulary, codes = numbered(tokens)
-        ngrams = Ngrams(codes, n_tokens, totals.rules.order)
-        keys = ngrams.keys(vocabulary)
-        order, answers = np.argsort(keys), np.zeros((2, len(keys)), np.int64)
-        owners = shards_of(keys[order], totals.shards) * _BROADCAST_PARTS // totals.shards
-        for number, part in parts.items():
-            slots = order[slice(*np.searchsorted(owners, [number, number + 1]))]
-            answers[:, slots] = part.look_up(keys[slots], totals.shards)
-        yield chunk["doc_id"], *_scores(ngrams, *answers, totals)
-
-
-def _score_by_routing(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Number the tokens piece by piece; send each piece's distinct keys to their shards, and back.
-
-    In both shuffles the few large rows, shards and pieces, are sorted before the many small ones
-    that belong to them. No text is stored or moved.
-    """
-    totals = model.totals
-    schema = "doc_ids array<bigint>, n_tokens array<bigint>, codes binary, vocabulary binary"
-    pieces = with_row_ids(map_batches(docs, _number_tokens, schema), "piece")
-
-    schema = "piece bigint, slot bigint, key bigint"
-    asked = map_batches(pieces.drop("doc_ids"), partial(_ask, totals), schema)
-    stored = model.shards.select(F.struct("shard", "content").alias("stored"))
-    shard = F.ifnull("stored.shard", shard_of("key", totals.shards))
-    at_shards = asked.unionByName(stored, allowMissingColumns=True).repartition(shard)
-    at_shards = at_shards.sortWithinPartitions(2 * shard + F.isnull("stored").cast("long"))
-
-    schema = "piece bigint, slot bigint, level bigint, exact bigint"
-    answered = map_batches(at_shards, partial(_answer, totals), schema)
-    layouts = pieces.select("piece", F.struct("doc_ids", "n_tokens", "codes").alias("layout"))
-    at_pieces = answered.unionByName(layouts, allowMissingColumns=True).repartition("piece")
-    at_pieces = at_pieces.sortWithinPartitions(2 * F.col("piece") + F.isnull("layout").cast("long"))
-    return map_batches(at_pieces, partial(_combine, totals), f"doc_id bigint, {_SCORES}")
-
-
-def _number_tokens(batches: Batches) -> Iterator[Sequence]:
-    for chunk in W.chunks(batches, _PIECE_BYTES):
-        tokens, n_tokens = tokens_of(chunk["text"])
-        vocabulary, codes = numbered(tokens)
-        lists = (pa.ListArray.from_arrays([0, len(chunk)], x) for x in (chunk["doc_id"], n_tokens))
-        yield *lists, [codes.tobytes()], [vocabulary.tobytes()]
-
-
-def _ask(totals: Totals, batches: Batches) -> Iterator[Sequence]:
-    for piece in (row for batch in batches for row in batch.to_pylist()):
-        keys = _ngrams_of(piece, totals).keys(np.frombuffer(piece["vocabulary"], np.int64))
-        yield from _in_slices(np.full(len(keys), piece["piece"]), np.arange(len(keys)), keys)
-
-
-def _answer(totals: Totals, batches: Batches) -> Iterator[Sequence]:
-    """The level and count of each key that is found. A shard's probes may span batches."""
-    held = EMPTY_FILTER
-    for batch in batches:
-        stored, asked = batch["stored"].drop_null(), batch.filter(batch["stored"].is_null())
-        piece, slot, keys = (asked[name].to_numpy() for name in ("piece", "slot", "key"))
-        answers = held.look_up(keys, totals.shards)
-        if len(stored):
-            held = CountFilter.from_rows(*stored.flatten())
-            answers += held.look_up(keys, totals.shards)
-        found = np.flatnonzero(answers[0])
-        yield piece[found], slot[found], *answers[:, found]
-
-
-def _combine(totals: Totals, batches: Batches) -> Iterator[Sequence]:
-    for rows in _groups(batches, "piece"):
-        piece = rows["layout"][0].as_py()
-        ngrams = _ngrams_of(piece, totals)
-        slots, *found = (rows[name][1:].to_numpy() for name in ("slot", "level", "exact"))
-        answers = np.zeros((2, len(ngrams)), np.int64)
-        answers[:, slots] = found
-        yield piece["doc_ids"], *_scores(ngrams, *answers, totals)
-
-
-def _ngrams_of(piece: Mapping, totals: Totals) -> Ngrams:
-    codes = np.frombuffer(piece["codes"], np.int32)
-    return Ngrams(codes, np.array(piece["n_tokens"]), totals.rules.order)
-
-
-def _scores(
-    ngrams: Ngrams, levels: np.ndarray, exact: np.ndarray, totals: Totals
-) -> Sequence[np.ndarray]:
-    """The columns of ``_SCORES``, from the level and the exact count in each slot."""
-    everything, weight = totals.tokens + totals.vocabulary + 1, totals.rules.weight
+        yield np.unique(np.concatenate(waiting), return_counts=True)
+
+
+def _build(rules: NgramRules, total: int, batches: Batches) -> Iterator[Sequence]:
+    for keys, counts in map(unpack, W.whole_groups(batches, "target")):
+        order = np.argsort(keys)
+        firsts = W.run_starts(keys[order])
+        keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+        shards = count_filter.build_filter(keys, counts, total, rules.bits_per_entry)
+        keys, counts = keys[single := is_token(keys)], counts[single]
+        table = count_filter.build_table(keys, counts, shards)
+        n_tokens = np.diff(W.offsets_of(counts)[table.bounds // 2])
+        yield shards.numbers, shards.contents(), table.contents(), n_tokens
+
+
+def _smoothed(totals: Totals, ngrams: Ngrams, levels: np.ndarray) -> Sequence[np.ndarray]:
+    weight = totals.rules.weight
     counts = np.minimum(count_filter.expected_counts(levels[ngrams.codes]), totals.tokens)
-    chances = (counts + 1) / everything
+    chances = (counts + 1) / (totals.tokens + totals.vocabulary + 1)
     for ends, slots in ngrams.longer:
         # No n-gram is more frequent than its parts, which undoes most false positives.
         context = counts[ends - 1]
@@ -260,22 +148,9 @@ def _scores(
         counts[ends] = found = np.minimum(found, context)
         smoothed = weight * found / np.maximum(context, 1) + (1 - weight) * chances[ends]
         chances[ends] = np.where(context > 0, smoothed, chances[ends])
-
-    exact = exact[ngrams.codes]
-    by_token = (exact > 0).astype(np.int64), np.log10((exact + 1) / everything), np.log10(chances)
-    firsts = W.offsets_of(ngrams.n_tokens)[:-1] + 1
-    return [ngrams.n_tokens, *(np.add.reduceat(values, firsts) for values in by_token)]
-
-
-def _groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
-    """The rows of each value of ``key``, by which the batches are sorted."""
-    for batch in W.whole_groups(batches, key):
-        for start, end in pairwise([*W.run_starts(batch[key].to_numpy()), len(batch)]):
-            yield batch.slice(start, end - start)
+    return ngrams.n_tokens, ngrams.sums_by_text(np.log10(chances))
 
 
-def _in_slices(*columns: np.ndarray) -> Iterator[Sequence]:
-    """Long columns as batches of about ``BATCH_BYTES``."""
-    rows = BATCH_BYTES // sum(column.itemsize for column in columns)
-    for start in range(0, len(columns[0]), rows):
-        yield [column[start : start + rows] for column in columns]
+def _add_one(totals: Totals, ngrams: Ngrams, counts: np.ndarray) -> Sequence[np.ndarray]:
+    scores = np.log10((counts + 1) / (totals.tokens + totals.vocabulary + 1))
+    return [ngrams.sums_by_text(values[ngrams.codes]) for values in (np.sign(counts), scores)]

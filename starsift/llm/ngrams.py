@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 
 from starsift.llm import words as W
-from starsift.llm.count_filter import longer_keys, token_keys
 
 # The hash of the token that ends a text, and that precedes its first word.
 _END = W.GOLDEN
@@ -20,7 +19,13 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Position 0 is an end token put before the first text; each later text follows a real one.
     """
     words = W.Words(texts)
-    return token_keys(np.insert(words.hashes(fold_case=True), words.bounds, _END)), words.counts + 1
+    hashes = np.insert(words.hashes(fold_case=True), words.bounds, _END)
+    return hashes.view(np.int64) & ~1, words.counts + 1
+
+
+def is_token(keys: np.ndarray) -> np.ndarray:
+    """Which keys are those of single tokens: the even ones."""
+    return keys & 1 == 0
 
 
 def occurrences(texts: pa.Array, order: int) -> Iterator[np.ndarray]:
@@ -29,7 +34,7 @@ def occurrences(texts: pa.Array, order: int) -> Iterator[np.ndarray]:
     yield tokens[1:]
     keys = tokens.copy()
     for ends in _ends(n_tokens, order):
-        keys[ends] = longer_keys(keys[ends - 1], tokens[ends])
+        keys[ends] = _longer_keys(keys[ends - 1], tokens[ends])
         yield keys[ends]
 
 
@@ -68,9 +73,17 @@ class Ngrams:
         """The key of each slot, from those of the distinct tokens."""
         keys = vocabulary
         for pairs in self._parts:
-            keys = np.append(keys, longer_keys(keys[pairs >> 32], keys[pairs & 0xFFFFFFFF]))
+            keys = np.append(keys, _longer_keys(keys[pairs >> 32], keys[pairs & 0xFFFFFFFF]))
         return keys
 
+    def sums_by_text(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the values at its positions."""
+        return np.add.reduceat(values, W.offsets_of(self.n_tokens)[:-1] + 1)
+
+
+def _longer_keys(beginnings: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return W.mix(beginnings.view(np.uint64) * W.GOLDEN + tokens.view(np.uint64)).view(np.int64) | 1
+
 
 def _ends(n_tokens: np.ndarray, order: int) -> list[np.ndarray]:
     history = np.append(0, W.ranges(1, n_tokens))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(waiting)
 
 
+def single_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of ``key``, by which the batches are sorted."""
+    for batch in whole_groups(batches, key):
+        for start, end in pairwise([*run_starts(batch[key].to_numpy()), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def flat_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """Strings or binaries end to end, nulls as empty, and the offsets that delimit them."""
     values = values.cast(pa.large_binary()).fill_null(b"")

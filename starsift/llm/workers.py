@@ -14,6 +14,7 @@ from functools import cache, lru_cache
 from importlib import resources
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,9 @@ T = TypeVar("T")
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 2**20
 
+# After the seven bytes that open a large pickle, this aligns numbers so that NumPy need not copy.
+_PADDING = bytes(1)
+
 _kept: dict[tuple, object] = {}
 
 
@@ -77,18 +81,24 @@ def _return_free_memory() -> None:
         trim(0)
 
 
-def shared_bytes(broadcast: Broadcast[bytes]) -> memoryview:
-    """The value of a broadcast of bytes, in memory that all workers of an executor share.
+def broadcast_integers(spark: SparkSession, data: bytes) -> Broadcast[bytes]:
+    """Broadcast the bytes of 64-bit integers, for ``shared_integers``."""
+    return spark.sparkContext.broadcast(_PADDING + data)
+
+
+def shared_integers(broadcast: Broadcast[bytes]) -> np.ndarray:
+    """Broadcast integers, in memory that all workers of an executor share.
 
     ``value`` would unpickle a copy for each core from the executor's file; this maps that file.
     With encrypted I/O there is no such file, and the copy has to do.
     """
     if not getattr(broadcast, "_path", None):
-        return memoryview(broadcast.value)
+        return np.frombuffer(broadcast.value, "<i8", offset=len(_PADDING))
     with open(broadcast._path, "rb") as file:
         mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
     size = next(len(item) for _, item, _ in pickletools.genops(mapped) if isinstance(item, bytes))
-    return memoryview(mapped)[mapped.tell() - size : mapped.tell()]
+    content = memoryview(mapped)[mapped.tell() - size : mapped.tell()]
+    return np.frombuffer(content, "<i8", offset=len(_PADDING))
 
 
 @cache

@@ -8,10 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starsift.llm import language_model, queries
-from starsift.llm.count_filter import CountFilter
+from starsift.llm import count_filter, exchange, language_model, probing, queries
 from starsift.llm.language_model import NgramRules, score_texts, train_language_model
 from starsift.llm.words import mix
+from starsift.llm.workers import broadcast_integers
 from starsift.operators.lookup import BROADCAST_SETTING
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     whitespace_words,
 )
-from tests.support import assert_same_rows, plan_of, write_file
+from tests.support import assert_same_rows, write_file
 
 
 def ngrams_of(text, order):
@@ -55,20 +55,33 @@ def brute_force(training, rows, rules):
 def test_levels_are_never_too_low_and_seldom_too_high(shards):
     keys = np.sort(mix(np.arange(40_000, dtype=np.uint64)).view(np.int64))
     counts = np.random.default_rng(0).zipf(2.0, 20_000)
-    levels, exact = CountFilter.build(keys[::2], counts, shards, 10).look_up(keys, shards)
+    built = count_filter.build_filter(keys[::2], counts, shards, 10)
+    levels = count_filter.probe_levels(built, keys)
+    exact = count_filter.exact_counts(count_filter.build_table(keys[::2], counts, built), keys)
     true = np.zeros(40_000, np.int64)
     true[::2] = counts
     excess = levels - np.array([int(count).bit_length() for count in true])
     assert excess.min() == 0 and np.mean(excess > 0) < 0.025
-    assert exact.tolist() == (true * (keys % 2 == 0)).tolist()
+    assert exact.tolist() == true.tolist()
 
 
-@pytest.mark.parametrize("shards", [32, 1_000_003])
+@pytest.mark.parametrize("shards", [32, 28_611, 9_500_000])
+def test_messages_do_not_shrink_as_shards_multiply(shards):
+    way, rng = exchange.Exchange.to(shards, lambda keys: keys), np.random.default_rng(0)
+    for hop, span in enumerate([shards, *way.spans[:-1]]):
+        keys = rng.integers(span, size=400_000)
+        assert sum(len(targets) for targets, *_ in way.pack([(keys, keys)], hop)) <= 256
+    assert way.spans[-1] == 1 and len(way.spans) <= 3
+
+
+@pytest.mark.parametrize(("shards", "fan_out"), [(4, 2), (28_611, 256)])
 def test_scores_equal_brute_force_whether_filter_or_probes_travel(
-    spark, configure, monkeypatch, shards
+    spark, configure, monkeypatch, shards, fan_out
 ):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(probing, "WAVES", 2)
     monkeypatch.setattr(language_model, "_FEWEST_SHARDS", shards)
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 700})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2 * fan_out})
     training = [*((i, prose(i % 25, 60)) for i in range(30)), *odd_documents()[::2]]
     rows = [*training, (50, prose(50, 80)), (51, prose(3, 30).upper()), *odd_documents()]
     # With this many bits, the filter has no false positive among these keys.
@@ -80,17 +93,22 @@ def test_scores_equal_brute_force_whether_filter_or_probes_travel(
         assert_same_rows(scored, brute_force(training, rows, rules))
 
 
-def test_a_model_travels_only_if_filter_and_tokens_together_are_within_the_limit(spark, configure):
+def test_no_more_than_the_limit_is_broadcast_at_any_time(spark, configure, monkeypatch):
     docs = documents(spark, [(i, prose(i, 200)) for i in range(20)])
-    model = train_language_model(docs)
-    assert model.size >= sum(len(part) for row in model.shards.collect() for part in row.content)
-    configure({BROADCAST_SETTING: model.size})
-    in_place = score_texts(docs, model)
-    configure({BROADCAST_SETTING: model.size - 1})
-    routed = score_texts(docs, model)
-    assert "hashpartitioning" not in plan_of(in_place)
-    assert "hashpartitioning" in plan_of(routed) and "text#" not in plan_of(routed)
-    assert_same_rows(routed, in_place)
+    model = train_language_model(docs, NgramRules(bits_per_entry=50))
+    limit, sent, live = max(model.filter.size, model.token_counts.size), [], []
+
+    def measured(spark, data):
+        sent.append((broadcast_integers(spark, data), len(data)))
+        live.append(sum(size for broadcast, size in sent if broadcast._jbroadcast.isValid()))
+        return sent[-1][0]
+
+    monkeypatch.setattr(probing, "broadcast_integers", measured)
+    configure({BROADCAST_SETTING: limit})
+    both = score_texts(docs, model)
+    assert sum(size for _, size in sent) > 1.5 * limit and max(live) < 1.05 * limit
+    alone = score_texts(docs, model, baseline=False)
+    assert_same_rows(alone, both.select("doc_id", "n_tokens", "score", "perplexity"))
 
 
 def test_held_out_text_scores_better_in_order_than_shuffled(spark, tmp_path):
