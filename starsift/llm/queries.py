@@ -11,7 +11,7 @@ from starsift.llm import warc
 from starsift.llm.alignment import align_tokenizers
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.domains import train_domain_classifier
-from starsift.llm.frames import store
+from starsift.llm.frames import result_of, store
 from starsift.llm.language_model import score_texts, train_language_model
 from starsift.llm.mixing import Mixture, Recipe, fit_mixture
 from starsift.llm.near_duplicates import find_near_duplicates
@@ -24,7 +24,7 @@ from starsift.llm.token_files import read_token_files, write_token_files
 from starsift.llm.url_filter import UrlRule, filter_urls
 from starsift.llm.whitening import fit_whitening, is_usable
 from starsift.sources.filesystem import Location
-from starsift.sources.scratch import materialize, scratch_path, scratch_scope
+from starsift.sources.scratch import scratch_path, scratch_scope
 from starsift.sources.tables import table_path
 
 # The tokenizer's file in the folder that TOKENIZER_DIR names, and the id that ends a document.
@@ -142,19 +142,23 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     vector = F.col("embedding")
     on_grid = F.transform(vector, lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    digest = F.struct(*(F.xxhash64(F.lit(seed), vector) for seed in range(2))).alias("digest")
     rows = spark.read.parquet(table_path(sf_dir, "embeddings")).where(is_usable(vector))
     rows = rows.select("vec_id", on_grid.alias("embedding"))
-    distinct = materialize(rows.select(vector).distinct())
-    whitening = fit_whitening(distinct, components=COMPONENTS)
+    distinct = result_of(spark, rows.select(vector).distinct)
+    whitening = fit_whitening(distinct.select(digest, vector), components=COMPONENTS)
 
-    entries = distinct.where(F.size(vector) == len(whitening.mean)).select(F.posexplode(vector))
-    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
-    n, sums = F.lit(whitening.count).cast("long"), F.lit(sums).cast("array<long>")
+    fitted = distinct.where(F.size(vector) == len(whitening.mean))
+    sums = fitted.select(F.posexplode(vector)).groupBy("pos").agg(F.try_sum("col")).collect()
+    n, sums = F.lit(whitening.count).cast("long"), F.lit([s for _, s in sorted(sums)])
     offsets = F.zip_with(vector, sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
     deviation = F.aggregate(offsets, 0 * n, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
 
-    whitened = whitening.apply(rows.withColumn("deviation", deviation))
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    # Each distinct vector is worked on once, and its rows then look the results up.
+    deviations = fitted.select(digest, deviation.alias("deviation"))
+    results = store(whitening.fitted_rows().join(deviations, "digest"), 64 + 8 * COMPONENTS)
+    found = results.joined_to(rows.select("vec_id", digest), "digest")
+    return found.select("vec_id", "deviation", F.posexplode(vector)).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         n.alias("n"),

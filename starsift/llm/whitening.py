@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions import sql
 from starsift.llm.tall_matrix import TallMatrix
 from starsift.operators.ranking import number_rows
 
@@ -23,6 +26,38 @@ _LEAST_SHARE = 1e-10
 _LEAST_SHARE_OF_MEAN = 1e-24
 
 
+class _Vectors(NamedTuple):
+    """Stored rows, each packed into ``row`` beside its ``index``, whose ``column`` is a vector."""
+
+    indexed: DataFrame
+    column: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> _Vectors:
+        numbered = number_rows(rows.select(F.struct("*").alias("row")), "index")
+        return cls(numbered.withColumn("index", F.col("index") - 1), column)
+
+    @property
+    def vector(self) -> Column:
+        return F.col("row")[self.column].cast("array<double>")
+
+    def centred(self, mean: np.ndarray) -> TallMatrix:
+        values = F.zip_with(self.vector, F.lit(mean), lambda entry, centre: entry - centre)
+        rows = self.indexed.select("index", values.alias("values"))
+        return TallMatrix.of(rows, self.indexed.count(), len(mean))
+
+    def replaced_by(self, matrix: TallMatrix | None) -> DataFrame:
+        """The rows with those of ``matrix``, or else empty ones, as their vectors."""
+
+        def with_vector(value: Column) -> Column:
+            return F.col("row").withField(sql.identifier(self.column), value).alias("row")
+
+        rows = self.indexed.select("index", with_vector(F.array().cast("array<double>")))
+        if matrix is not None:
+            rows = rows.join(matrix.indexed_rows(), "index").select(with_vector(F.col("values")))
+        return rows.select("row.*")
+
+
 @dataclass(frozen=True)
 class Whitening:
     """A fitted transformation.
@@ -32,7 +67,6 @@ class Whitening:
         axes: A unit column for each component, by falling variance. Its largest entry is positive.
         variances: Along each axis, with divisor ``count``.
         total_variance: Along all directions, kept or not.
-        centred: The vectors it was fitted to, less their mean; ``None`` without any.
     """
 
     count: int
@@ -40,7 +74,8 @@ class Whitening:
     axes: np.ndarray
     variances: np.ndarray
     total_variance: float
-    centred: TallMatrix | None
+    _fitted: _Vectors
+    _centred: TallMatrix | None
 
     @property
     def matrix(self) -> np.ndarray:
@@ -53,26 +88,30 @@ class Whitening:
         return self.variances / self.total_variance
 
     def apply(self, rows: DataFrame, column: str = "embedding") -> DataFrame:
-        """The rows with all their columns, and the array ``whitened`` in place of any of that name.
+        """The rows with all their columns, and the vector in ``column`` whitened.
 
         Rows are dropped if their vector is not usable, or not of the fitted dimension.
         """
-        rows = rows.where(is_usable(F.col(column)) & (F.size(column) == len(self.mean)))
-        if not len(self.variances) or rows.isEmpty():
-            return rows.withColumn("whitened", F.array().cast("array<double>"))
-        indexed = _indexed(rows.select(F.struct("*").alias("row")))
-        vectors = indexed.select("index", F.col("row")[column].alias("values"))
-        whitened = _centred(vectors, indexed.count(), self.mean).times(self.matrix).indexed_rows()
-        row = F.col("row").withField("whitened", F.col("values"))
-        return indexed.join(whitened, "index").select(row.alias("row")).select("row.*")
+        vectors = _Vectors.of(_usable_rows(rows, column, len(self.mean)), column)
+        if not len(self.variances) or vectors.indexed.isEmpty():
+            return vectors.replaced_by(None)
+        return vectors.replaced_by(vectors.centred(self.mean).times(self.matrix))
+
+    def fitted_rows(self) -> DataFrame:
+        """What ``apply`` makes of the rows that this was fitted to, from their stored tiles."""
+        return self._fitted.replaced_by(self._whitened)
 
     def identity_error(self) -> float:
         """The largest entry by which the whitened covariance of the fit misses the identity."""
-        if not len(self.variances):
+        if self._whitened is None:
             return 0.0
-        covariance = self.centred.times(self.matrix).scatter() / self.count
+        covariance = self._whitened.scatter() / self.count
         return float(np.abs(covariance - np.eye(len(covariance))).max())
 
+    @cached_property
+    def _whitened(self) -> TallMatrix | None:
+        return self._centred.times(self.matrix) if len(self.variances) else None
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has entries, and all of them are finite numbers. Never null."""
@@ -90,29 +129,23 @@ def fit_whitening(
     counts each time. Directions without variance give no component, so one vector, or an empty
     table, gives none. Directions of equal variance come in any rotation. Other columns are ignored.
     """
-    usable = rows.select(F.col(column).alias("values")).where(is_usable(F.col("values")))
-    lengths = usable.groupBy(F.size("values").alias("length")).count()
+    lengths = rows.where(is_usable(F.col(column))).groupBy(F.size(column).alias("length")).count()
     count, dimension = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
+    vectors = _Vectors.of(_usable_rows(rows, column, dimension), column)
     if not count:
-        return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0, None)
+        return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0, vectors, None)
 
-    vectors = _indexed(usable.where(F.size("values") == dimension))
-    entries = vectors.select(F.posexplode(F.col("values").cast("array<double>")))
-    mean = np.array([value for _, value in sorted(entries.groupBy("pos").avg("col").collect())])
-    centred = _centred(vectors, count, mean)
+    means = vectors.indexed.select(F.posexplode(vectors.vector)).groupBy("pos").avg("col")
+    mean = np.array([value for _, value in sorted(means.collect())])
+    centred = vectors.centred(mean)
     covariance = centred.scatter() / count
 
     variances, axes = np.linalg.eigh(covariance)
     least = max(_LEAST_SHARE * variances[-1], _LEAST_SHARE_OF_MEAN * (mean @ mean))
     kept = np.flatnonzero(variances > least)[::-1][:components]
     axes = axes[:, kept] * np.sign(axes[np.abs(axes).argmax(0)[kept], kept])
-    return Whitening(count, mean, axes, variances[kept], float(covariance.trace()), centred)
-
-
-def _indexed(rows: DataFrame) -> DataFrame:
-    return number_rows(rows, "index").withColumn("index", F.col("index") - 1)
+    return Whitening(count, mean, axes, variances[kept], covariance.trace(), vectors, centred)
 
 
-def _centred(vectors: DataFrame, count: int, mean: np.ndarray) -> TallMatrix:
-    centred = F.zip_with("values", F.lit(mean), lambda entry, centre: entry - centre)
-    return TallMatrix.of(vectors.withColumn("values", centred), count, len(mean))
+def _usable_rows(rows: DataFrame, column: str, dimension: int) -> DataFrame:
+    return rows.where((F.size(column) == dimension) & is_usable(F.col(column)))

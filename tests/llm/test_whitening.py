@@ -61,7 +61,7 @@ def test_products_across_tiles_panels_and_tasks_equal_numpy(spark, monkeypatch):
 
 def test_whitened_rows_have_the_identity_as_covariance_and_keep_their_columns(spark):
     vectors = [*correlated(60, 3).tolist(), *[[50.0, 49.0, 51.0]] * 30]
-    clashing = (F.lit(name).alias(name) for name in ("index", "values", "row", "whitened", "a.b"))
+    clashing = (F.lit(name).alias(name) for name in ("index", "values", "row", "length", "a.b"))
     rows = embeddings(spark, [*vectors, *UNUSABLE, [1.0, 2.0]]).select("*", *clashing)
     rows = rows.withColumn("vec_id", F.nullif("vec_id", F.lit(7)))
     whitening = fit_whitening(rows)
@@ -69,13 +69,14 @@ def test_whitened_rows_have_the_identity_as_covariance_and_keep_their_columns(sp
     assert whitening.identity_error() < 1e-12
 
     result = whitening.apply(rows)
-    found = result.collect()
+    found = sorted(result.collect(), key=lambda row: 7 if row.vec_id is None else row.vec_id)
     assert result.columns == rows.columns and {row["index"] for row in found} == {"index"}
-    assert sorted(row.embedding for row in found) == sorted(vectors)
-    whitened = np.array([row.whitened for row in found])
+    whitened = np.array([row.embedding for row in found])
     assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(3), abs=1e-10)
     restored = whitened * np.sqrt(whitening.variances) @ whitening.axes.T + whitening.mean
-    assert restored == pytest.approx(np.array([row.embedding for row in found]))
+    assert restored == pytest.approx(np.array(vectors))
+    again = {row.vec_id: row.embedding for row in whitening.fitted_rows().collect()}
+    assert np.array([again[row.vec_id] for row in found]) == pytest.approx(whitened)
     assert whitening.apply(embeddings(spark, UNUSABLE)).collect() == []
 
 
@@ -93,7 +94,7 @@ def test_only_directions_with_variance_become_components(spark, vectors, compone
     rows = embeddings(spark, [*vectors, *UNUSABLE])
     whitening = fit_whitening(rows, components=4)
     assert len(whitening.explained) == components and whitening.identity_error() < 1e-12
-    sizes = [len(row.whitened) for row in whitening.apply(rows).collect()]
+    sizes = [len(row.embedding) for row in whitening.apply(rows).collect()]
     assert sizes == [components] * len(vectors)
 
 
