@@ -87,7 +87,7 @@ def signatures(sets: Sequence[np.ndarray], minima: int) -> np.ndarray:
 def sketch(rules: MinHash, batches: Batches) -> Iterator[Sequence]:
     """Each document's key, set size, 128-bit digest of the set, and signature."""
     for chunk in W.chunks(batches, W.CHUNK_BYTES // 4):
-        sets = shingle_sets(chunk["text"], rules.shingle_words)
+        sets = _sets_of(chunk, rules)
         digests = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
         signed = W.rows_to_binary(signatures(sets, rules.minima))
         yield chunk["key"], [len(shingles) for shingles in sets], digests, signed
@@ -96,7 +96,7 @@ def sketch(rules: MinHash, batches: Batches) -> Iterator[Sequence]:
 def list_shingles(rules: MinHash, batches: Batches) -> Iterator[Sequence]:
     """A row for each distinct shingle of each document, with its sketch and component."""
     for chunk in W.chunks(batches):
-        sets = shingle_sets(chunk["text"], rules.shingle_words)
+        sets = _sets_of(chunk, rules)
         owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
         named = chunk.select(["sketch_id", "component"]).take(owners)
         yield *named.columns, np.concatenate(sets).view(np.int64)
@@ -123,19 +123,42 @@ def confirm(rules: MinHash, batches: Batches) -> Iterator[Sequence]:
     for batch in W.whole_groups(batches, "tile"):
         ids, components = batch["sketch_id"].to_numpy(), batch["component"].to_numpy()
         partners = batch["partners"].to_numpy(zero_copy_only=False)
-        sets = [
-            shingles
-            for chunk in W.chunks([batch])
-            for shingles in shingle_sets(chunk["text"], rules.shingle_words)
-        ]
+        sets = _NumberedSets([s for chunk in W.chunks([batch]) for s in _sets_of(chunk, rules)])
         merged = components.copy()
         for first, end in pairwise([*W.run_starts(batch["tile"].to_numpy()), len(batch)]):
-            tile = slice(first, end)
-            _merge_similar(merged[tile], ids[tile], partners[tile], sets[tile], rules.percent)
+            labels = merged[first:end]
+            for row in range(first, end):
+                others = first + np.searchsorted(ids[first:end], partners[row])
+                others = others[merged[others] != merged[row]]
+                if len(others):
+                    linked = merged[np.append(sets.similar_to(row, others, rules.percent), row)]
+                    labels[(labels == linked[:, None]).any(0)] = linked.min()
         changed = merged != components
         yield components[changed], merged[changed]
 
 
+class _NumberedSets:
+    """Shingle sets as small numbers, so that one is compared with many at once."""
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        coded = pa.array(np.concatenate(sets)).dictionary_encode()
+        self._numbers, self._marks = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), bool)
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._starts = W.offsets_of(self._sizes)
+
+    def similar_to(self, one: int, others: np.ndarray, percent: int) -> np.ndarray:
+        own, sizes = self._numbers[self._starts[one] : self._starts[one + 1]], self._sizes[others]
+        self._marks[own] = True
+        hits = self._marks.take(self._numbers.take(W.ranges(self._starts[others], sizes)))
+        self._marks[own] = False
+        shared = np.add.reduceat(hits, W.offsets_of(sizes)[:-1], dtype=np.int64)
+        return others[100 * shared >= percent * (len(own) + sizes - shared)]
+
+
+def _sets_of(chunk: pa.RecordBatch, rules: MinHash) -> list[np.ndarray]:
+    return shingle_sets(chunk["text"], rules.shingle_words)
+
+
 def _verified_pairs(rules: MinHash, batch: pa.RecordBatch) -> np.ndarray:
     tile, component, side, band, size = (
         batch[name].to_numpy() for name in ("tile", "component", "side", "band", "n_shingles")
@@ -157,19 +180,3 @@ def _verified_pairs(rules: MinHash, batch: pa.RecordBatch) -> np.ndarray:
         # A pair meets in the bucket of every band that it shares; the first answers for it.
         a = a[shared.any(1) & ((band[a] == ANY_BAND) | (band[a] == shared.argmax(1)))]
         found.append(np.stack([a, a + gap]))
-
-
-def _merge_similar(
-    labels: np.ndarray, ids: np.ndarray, partners: np.ndarray, sets: Sequence, percent: int
-) -> None:
-    for row, own in enumerate(sets):
-        others = np.searchsorted(ids, partners[row])
-        for other in others[labels[others] != labels[row]]:
-            low, high = sorted((labels[row], labels[other]))
-            if low != high and _similar(own, sets[other], percent):
-                labels[labels == high] = low
-
-
-def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-    return 100 * shared >= percent * (len(one) + len(other) - shared)

@@ -6,10 +6,11 @@ in buckets, one for each band of their signature, and are compared in three step
 1. Each document joins the bucket leader with which it shares most bands. Such a sweep takes linear
    time and connects the bulk of any group of near copies, however large. Buckets that stay crowded
    are swept again, in new company, for as long as that halves the crowding.
-2. What still crowds a bucket mostly shares just a passage. Documents with so many shingles of their
-   own that they provably cannot link to another component of the bucket leave it.
+2. What still crowds a bucket shares a template or a passage, which says nothing about its links.
+   These documents are dealt into finer buckets by their rarest shingles; see ``prefix_filter``.
 3. Buckets that still hold several components are searched in full, but for the pairs inside a
-   component, which could change nothing. So no candidate is ever left out.
+   component, which could change nothing. Small buckets go first, as their links often settle the
+   large ones. No candidate is ever left out.
 
 All comparing is cut into tiles of bounded size. Signatures go to a tile first, and texts follow
 only for the documents that signatures cannot tell apart.
@@ -28,20 +29,23 @@ from starsift.llm import frames, minhash
 from starsift.llm.components import connected_components
 from starsift.llm.frames import Stored, store
 from starsift.llm.minhash import MinHash
+from starsift.llm.prefix_filter import prefix_buckets
 from starsift.llm.workers import map_batches
 from starsift.operators.lookup import look_up
 from starsift.operators.ranking import with_row_ids
-from starsift.sources.scratch import materialize
 
 # A tile has one or two blocks, each of about this many documents or, if they are long, shingles.
 BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 2**20
 
-# A bucket is crowded with more blocks than this outside its largest component.
-CROWDED_BLOCKS = 12
+# A bucket is crowded with more blocks than this outside its core.
+CROWDED_BLOCKS = 1
 
 _DOCUMENT = ("sketch_id", "node", "n_shingles", "component")
 
+# Two members of a bucket that are both passive there need not be compared in it.
+_MEMBER = ("bucket", "band", "passive", *_DOCUMENT)
+
 
 def find_near_duplicates(docs: DataFrame, rules: MinHash = MinHash()) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -73,35 +77,45 @@ def drop_near_duplicates(docs: DataFrame, rules: MinHash = MinHash()) -> DataFra
 
 
 class _Unsettled(NamedTuple):
-    """The members of buckets that hold several components, and the tiles that crowded ones need.
+    """The members of buckets that still hold pairs to compare.
+
+    A bucket's core is what need not be compared with itself: its largest component or, if they are
+    more, its passive members. Each member says whether it is ``in_core``, and carries the numbers
+    of ``core_blocks`` and of ``loose_blocks`` for all others. As ``leader`` it carries the shortest
+    document, which is the likeliest to consist of what the members share.
 
-    Each member carries its bucket's largest component as ``core``, the numbers of ``core_blocks``
-    and of ``loose_blocks`` for all others, and as ``leader`` its shortest document, which is the
-    likeliest to consist of what the members share.
+    Attributes:
+        crowding: The tiles that it would take to search the crowded buckets.
+        widest: The most loose blocks of any bucket.
     """
 
     members: DataFrame
     crowding: int
+    widest: int
 
     @classmethod
     def among(cls, members: DataFrame) -> _Unsettled:
         """Take stock of bucket members that have their current ``component``."""
-        members = members.select("bucket", "band", *_DOCUMENT)
+        members = members.select(*_MEMBER)
         parts = members.groupBy("bucket", "component").agg(
             F.sum(_load()).alias("load"),
+            F.sum(F.when(F.col("passive"), 0).otherwise(_load())).alias("active"),
             F.min_by("node", "n_shingles").alias("node"),
             F.min("n_shingles").alias("n_shingles"),
         )
+        loose = F.least(F.sum("load") - F.max("load"), F.sum("active"))
         buckets = parts.groupBy("bucket").agg(
-            F.max_by("component", "load").alias("core"),
-            F.ceil(F.max("load")).alias("core_blocks"),
-            F.ceil(F.sum("load") - F.max("load")).alias("loose_blocks"),
+            F.when(loose < F.sum("active"), F.max_by("component", "load")).alias("core"),
+            F.ceil(F.sum("load") - loose).alias("core_blocks"),
+            F.ceil(loose).alias("loose_blocks"),
             F.min_by("node", "n_shingles").alias("leader"),
         )
         buckets = store(buckets.where("loose_blocks > 0"), 0)
-        tiles = F.expr("sum(loose_blocks * (loose_blocks + core_blocks))")
-        crowding = buckets.rows.where(_is_crowded()).agg(tiles).first()[0] or 0
-        return cls(buckets.joined_to(members, "bucket", "inner"), crowding)
+        tiles = F.when(_is_crowded(), F.expr("loose_blocks * (loose_blocks + core_blocks)"))
+        crowding, widest = buckets.rows.agg(F.sum(tiles), F.max("loose_blocks")).first()
+        in_core = F.ifnull(F.col("component") == F.col("core"), "passive")
+        members = buckets.joined_to(members, "bucket", "inner").withColumn("in_core", in_core)
+        return cls(members, crowding or 0, widest or 0)
 
 
 def _groups(docs: DataFrame, rules: MinHash) -> DataFrame:
@@ -125,11 +139,17 @@ def _link_all(texts: DataFrame, rules: MinHash) -> DataFrame:
         known, crowding = roots.rows, unsettled.crowding
         swept = unsettled.members.where(_is_crowded())
     if unsettled.crowding:
-        unsettled = _Unsettled.among(_able_to_link(unsettled.members, sketches, texts, rules))
-
-    rest = store(links_in(_tiles_by_bucket(unsettled.members)))
-    if rest.count:
-        roots = connected_components(roots.rows.union(rest.rows))
+        unsettled = _Unsettled.among(_with_finer_buckets(unsettled.members, sketches, texts, rules))
+
+    for most in (CROWDED_BLOCKS * 4**turn for turn in count()):
+        is_due = F.col("loose_blocks") <= most
+        found = store(links_in(_tiles_by_bucket(unsettled.members.where(is_due))))
+        if found.count:
+            roots = connected_components(roots.rows.union(found.rows))
+        if unsettled.widest <= most:
+            break
+        waiting = store(_with_components(unsettled.members.where(~is_due), roots).select(*_MEMBER))
+        unsettled = _Unsettled.among(waiting.rows)
     return _with_components(sketches.select("key", "node", "n_shingles"), roots).selectExpr(
         "key", "n_shingles", "component AS component_id", "node <=> component AS kept"
     )
@@ -154,7 +174,8 @@ def _bucket_members(sketches: DataFrame, rules: MinHash) -> DataFrame:
     bands = bands.select(bucket, "band", "sketch_id", "node", "n_shingles")
     leaders = bands.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     leaders = store(leaders.where("n > 1").drop("n"), 0)
-    return store(leaders.joined_to(bands, "bucket", "inner")).rows
+    members = store(leaders.joined_to(leaders.screen(bands, "bucket"), "bucket", "inner"))
+    return members.rows.withColumn("passive", F.lit(False))
 
 
 def _tiles_by_leader(members: DataFrame, seed: int) -> DataFrame:
@@ -176,41 +197,32 @@ def _tiles_by_leader(members: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _able_to_link(
+def _with_finer_buckets(
     members: DataFrame, sketches: DataFrame, texts: DataFrame, rules: MinHash
 ) -> DataFrame:
-    """The members, but for those that can be similar to no other component of a crowded bucket.
+    """Replace all crowded buckets by the prefix buckets of the documents in them.
 
-    A shingle is private if no other component in a crowded bucket has it, and a document's oddness
-    is its private shingles over its others. Two documents' similarity is at most one over the sum
-    of 1 and both oddnesses.
+    Those bring together any two of these documents that are similar, so in the buckets that stay
+    they are passive.
     """
-    crowded = members.where(_is_crowded())
-    suspects = crowded.select("sketch_id", "component").distinct()
-    suspects = store(suspects.join(sketches.select("sketch_id", "key"), "sketch_id"))
-    spelled = suspects.joined_to(texts, "key", "inner").drop("key").dropDuplicates(["sketch_id"])
-    schema = "sketch_id bigint, component bigint, shingle bigint"
-    uses = materialize(map_batches(spelled, partial(minhash.list_shingles, rules), schema))
-    owners = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
-    common = store(owners.where("several").select("shingle"), 0)
-    shared = store(common.joined_to(uses, "shingle", "semi").groupBy("sketch_id").count(), 0)
-
-    rated = shared.joined_to(crowded, "sketch_id", "inner")
-    rated = materialize(rated.withColumn("oddness", F.col("n_shingles") / F.col("count") - 1))
-    least = store(rated.groupBy("bucket").agg(F.min("oddness").alias("least")), 0)
-    # The small allowance keeps rounding from ruling out a pair at the very threshold.
-    within_reach = F.expr("100 / (1 + oddness + least)") >= rules.percent - 1e-9
-    hopeful = least.joined_to(rated, "bucket").where(within_reach).select(members.columns)
-    return members.where(~_is_crowded()).union(hopeful)
+    crowd = members.where(_is_crowded()).select(*_DOCUMENT).distinct()
+    crowd = store(crowd.join(sketches.select("sketch_id", "key"), "sketch_id"))
+    spelled = _with_texts(crowd, texts).dropDuplicates(["sketch_id"])
+    finer = prefix_buckets(spelled, crowd.rows.drop("key"), rules)
+
+    marks = crowd._replace(rows=crowd.rows.select("sketch_id", F.lit(True).alias("passive")))
+    staying = marks.joined_to(members.where(~_is_crowded()).drop("passive"), "sketch_id")
+    staying = staying.fillna(False, ["passive"]).select(*_MEMBER)
+    return store(staying.unionByName(finer.withColumn("band", F.lit(minhash.ANY_BAND)))).rows
 
 
 def _tiles_by_bucket(members: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in its largest component.
+    """Tiles in which any two members of a bucket meet, unless both are in its core.
 
-    Loose blocks, of the other components, are numbered from 0, and the core's from -1 down. A
-    tile pairs a loose block with another block, as sides -1 and 1, or with itself, as side 0.
+    Loose blocks are numbered from 0, and the core's from -1 down. A tile pairs a loose block with
+    another block, as sides -1 and 1, or with itself, as side 0.
     """
-    in_core = F.col("component") == F.col("core")
+    in_core = F.col("in_core")
     own = F.when(in_core, -1 - _block_among("core_blocks")).otherwise(_block_among("loose_blocks"))
     lowest = F.when(in_core, 0).otherwise(-F.col("core_blocks"))
     seats = members.withColumn("other", F.explode(F.sequence(lowest, F.col("loose_blocks") - 1)))
@@ -229,7 +241,8 @@ def _confirmed_links(
     """Links between components that have near duplicates in one tile."""
     seat = ["tile", "sketch_id"]
     signed = sketches.select("sketch_id", "key", "n_shingles", "signature")
-    signed = signed.join(store(tiles, 0).small_or_shuffled(), "sketch_id")
+    seats = store(tiles, 0)
+    signed = seats.screen(signed, "sketch_id").join(seats.small_or_shuffled(), "sketch_id")
     verified = map_batches(
         signed.repartition("tile").sortWithinPartitions(seat),
         partial(minhash.verify, rules),
@@ -238,11 +251,19 @@ def _confirmed_links(
     verified = store(verified, 64 + 8 * F.size("partners"))
     if not verified.count:
         return verified.rows.selectExpr("component AS one", "component AS other")
-    spelled = texts.join(verified.small_or_shuffled(), "key").drop("key").repartition("tile")
+    spelled = _with_texts(verified, texts).repartition("tile")
     spelled = spelled.dropDuplicates(seat).sortWithinPartitions(seat)
     return map_batches(spelled, partial(minhash.confirm, rules), "one bigint, other bigint")
 
 
+def _with_texts(wanted: Stored, texts: DataFrame) -> DataFrame:
+    """Replace each ``key`` by its text. A row that ``texts`` repeats may come more than once."""
+    if not wanted.is_small:
+        # Repeats are reduced before they are shuffled, so no key is hot.
+        texts = wanted.screen(texts, "key").dropDuplicates(["key"])
+    return texts.join(wanted.small_or_shuffled(), "key").drop("key")
+
+
 def _with_components(rows: DataFrame, roots: Stored) -> DataFrame:
     return roots.joined_to(rows, "node").withColumn("component", F.coalesce("root", "node"))
 

@@ -1,5 +1,6 @@
 """MinHash groups against the comparison of all pairs."""
 
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -11,6 +12,7 @@ import pytest
 from starsift.llm import minhash, near_duplicates, queries
 from starsift.llm.components import connected_components
 from starsift.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from starsift.llm.prefix_filter import prefix_buckets
 from tests.llm.corpus import (
     NO_BROADCASTS,
     documents,
@@ -36,16 +38,18 @@ def roots_of(links):
     return root
 
 
-def brute_force(rows):
-    def shingles(text):
-        words = whitespace_words(fold(text))
-        return {" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4)) if words}
+def shingles(text):
+    words = whitespace_words(fold(text))
+    return {" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4)) if words}
+
+
+def similar(a, b):
+    return 4 * min(len(a), len(b)) >= 3 * max(len(a), len(b)) and (
+        7 * len(a & b) >= 3 * (len(a) + len(b))
+    )
 
-    def similar(a, b):
-        return 4 * min(len(a), len(b)) >= 3 * max(len(a), len(b)) and (
-            7 * len(a & b) >= 3 * (len(a) + len(b))
-        )
 
+def brute_force(rows):
     sets = [(row[0], shingles(row[1])) for row in rows]
     linkable = [(doc_id, found) for doc_id, found in sets if found and doc_id is not None]
     root = roots_of((i, j) for (i, a), (j, b) in combinations(linkable, 2) if similar(a, b))
@@ -105,6 +109,47 @@ def test_documents_that_share_only_a_passage_are_not_compared_in_pairs(spark, mo
     assert seats[0] < len(rows)
 
 
+def test_templated_pages_lose_no_link_although_few_pairs_are_compared(spark, monkeypatch):
+    compared, with_texts = [], near_duplicates._with_texts
+
+    def counted(wanted, texts):
+        if "partners" in wanted.rows.columns:
+            compared.append(wanted.rows.selectExpr("sum(size(partners))").first()[0])
+        return with_texts(wanted, texts)
+
+    monkeypatch.setattr(near_duplicates, "_with_texts", counted)
+    rng, header = random.Random(5), " ".join(f"head{i}" for i in range(150))
+    blocks = [" ".join(f"b{block}.{i}" for i in range(10)) for block in range(400)]
+    pages = [" ".join([header, *rng.sample(blocks, 4)]) for _ in range(4000)]
+    found = find_near_duplicates(documents(spark, enumerate(pages)))
+
+    # All pages have 186 shingles, 146 of them the header's, so a link takes 14 more in common.
+    own = [shingles(page) - shingles(header) for page in pages]
+    links = [(i, j) for i, j in combinations(range(4000), 2) if len(own[i] & own[j]) >= 14]
+    assert len(links) > 500 and all(similar(*(shingles(pages[i]) for i in two)) for two in links)
+    root = roots_of(links)
+    assert_same_rows(found, [(i, 186, root(i), root(i) == i) for i in range(4000)])
+    *sweeps, search = compared
+    assert len(sweeps) <= 2 and max(sweeps) < 4000 * near_duplicates.BLOCK_DOCUMENTS / 2
+    assert search < 0.02 * math.comb(4000, 2)
+
+
+def test_similar_sets_of_any_sizes_share_a_prefix_bucket_in_which_one_is_active(spark):
+    rng, words = random.Random(3), [f"w{i}" for i in range(40)]
+    weights = [rank**-1.5 for rank in range(1, 41)]
+    sets = [set(rng.choices(words, weights, k=rng.randint(1, 60))) for _ in range(600)]
+    rows = [(i, i // 2, len(own), " ".join(own)) for i, own in enumerate(sets)]
+    table = frame(spark, rows, "sketch_id bigint, component bigint, n_shingles bigint, text string")
+    seats = [{} for _ in sets]
+    for row in prefix_buckets(table, table.drop("text"), minhash.MinHash(1)).collect():
+        seats[row.sketch_id][row.bucket] = row.passive
+
+    links = [(i, j) for i, j in combinations(range(600), 2) if similar(sets[i], sets[j])]
+    assert len(links) > 100
+    for i, j in ((i, j) for i, j in links if i // 2 != j // 2):
+        assert not all(seats[i][at] and seats[j][at] for at in seats[i].keys() & seats[j].keys())
+
+
 def test_one_row_of_each_group_stays_as_it_was(spark):
     rows = [(3, prose(1, 90)), (2, prose(1, 88)), (4, prose(1, 90)), *odd_documents()]
     table = documents(spark, rows)
