@@ -7,7 +7,8 @@ in buckets, one for each band of their signature, and are compared in three step
    time and connects the bulk of any group of near copies, however large. Buckets that stay crowded
    are swept again, in new company, for as long as that halves the crowding.
 2. What still crowds a bucket shares a template or a passage, which says nothing about its links.
-   These documents are dealt into finer buckets by their rarest shingles; see ``prefix_filter``.
+   Unless it is cheaper to compare all their pairs, these documents are dealt into finer buckets by
+   their rarest shingles; see ``prefix_filter``.
 3. Buckets that still hold several components are searched in full, but for the pairs inside a
    component, which could change nothing. Small buckets go first, as their links often settle the
    large ones. No candidate is ever left out.
@@ -41,6 +42,10 @@ BLOCK_SHINGLES = 2**20
 # A bucket is crowded with more blocks than this outside its core.
 CROWDED_BLOCKS = 1
 
+# Taking one shingle through the prefix filter costs about as much as comparing this many pairs of
+# signatures. Results do not depend on it.
+PAIRS_PER_SHINGLE = 16
+
 _DOCUMENT = ("sketch_id", "node", "n_shingles", "component")
 
 # Two members of a bucket that are both passive there need not be compared in it.
@@ -85,12 +90,12 @@ class _Unsettled(NamedTuple):
     document, which is the likeliest to consist of what the members share.
 
     Attributes:
-        crowding: The tiles that it would take to search the crowded buckets.
+        crowding: The pairs that a full search of the crowded buckets would meet.
         widest: The most loose blocks of any bucket.
     """
 
     members: DataFrame
-    crowding: int
+    crowding: float
     widest: int
 
     @classmethod
@@ -108,11 +113,12 @@ class _Unsettled(NamedTuple):
             F.when(loose < F.sum("active"), F.max_by("component", "load")).alias("core"),
             F.ceil(F.sum("load") - loose).alias("core_blocks"),
             F.ceil(loose).alias("loose_blocks"),
+            (loose * (F.sum("load") - loose / 2) * BLOCK_DOCUMENTS**2).alias("pairs"),
             F.min_by("node", "n_shingles").alias("leader"),
         )
         buckets = store(buckets.where("loose_blocks > 0"), 0)
-        tiles = F.when(_is_crowded(), F.expr("loose_blocks * (loose_blocks + core_blocks)"))
-        crowding, widest = buckets.rows.agg(F.sum(tiles), F.max("loose_blocks")).first()
+        pairs = F.sum(F.when(_is_crowded(), F.col("pairs")))
+        crowding, widest = buckets.rows.agg(pairs, F.max("loose_blocks")).first()
         in_core = F.ifnull(F.col("component") == F.col("core"), "passive")
         members = buckets.joined_to(members, "bucket", "inner").withColumn("in_core", in_core)
         return cls(members, crowding or 0, widest or 0)
@@ -139,7 +145,7 @@ def _link_all(texts: DataFrame, rules: MinHash) -> DataFrame:
         known, crowding = roots.rows, unsettled.crowding
         swept = unsettled.members.where(_is_crowded())
     if unsettled.crowding:
-        unsettled = _Unsettled.among(_with_finer_buckets(unsettled.members, sketches, texts, rules))
+        unsettled = _with_finer_buckets(unsettled, sketches, texts, rules)
 
     for most in (CROWDED_BLOCKS * 4**turn for turn in count()):
         is_due = F.col("loose_blocks") <= most
@@ -198,22 +204,26 @@ def _tiles_by_leader(members: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_finer_buckets(
-    members: DataFrame, sketches: DataFrame, texts: DataFrame, rules: MinHash
-) -> DataFrame:
-    """Replace all crowded buckets by the prefix buckets of the documents in them.
+    unsettled: _Unsettled, sketches: DataFrame, texts: DataFrame, rules: MinHash
+) -> _Unsettled:
+    """Replace all crowded buckets by the prefix buckets of the documents in them, if that pays.
 
     Those bring together any two of these documents that are similar, so in the buckets that stay
     they are passive.
     """
-    crowd = members.where(_is_crowded()).select(*_DOCUMENT).distinct()
-    crowd = store(crowd.join(sketches.select("sketch_id", "key"), "sketch_id"))
+    members = unsettled.members
+    crowd = store(members.where(_is_crowded()).select(*_DOCUMENT).distinct())
+    if unsettled.crowding <= PAIRS_PER_SHINGLE * crowd.rows.agg(F.sum("n_shingles")).first()[0]:
+        return unsettled
+    crowd = store(crowd.joined_to(sketches.select("sketch_id", "key"), "sketch_id", "inner"))
     spelled = _with_texts(crowd, texts).dropDuplicates(["sketch_id"])
     finer = prefix_buckets(spelled, crowd.rows.drop("key"), rules)
 
     marks = crowd._replace(rows=crowd.rows.select("sketch_id", F.lit(True).alias("passive")))
     staying = marks.joined_to(members.where(~_is_crowded()).drop("passive"), "sketch_id")
     staying = staying.fillna(False, ["passive"]).select(*_MEMBER)
-    return store(staying.unionByName(finer.withColumn("band", F.lit(minhash.ANY_BAND)))).rows
+    finer = finer.withColumn("band", F.lit(minhash.ANY_BAND))
+    return _Unsettled.among(store(staying.unionByName(finer)).rows)
 
 
 def _tiles_by_bucket(members: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def test_no_link_is_lost_when_buckets_are_split_and_nothing_is_broadcast(
     configure(NO_BROADCASTS)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 3)
     monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", 3)
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_SHINGLE", 0)
     rows = corpus()
     assert_same_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows))
 
