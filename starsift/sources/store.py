@@ -112,7 +112,7 @@ class TableStore:
         return table in self._tables
 
     def paths(self, table: str) -> list[str]:
-        """The Parquet folders that make up a table now. Any engine can read them."""
+        """The Parquet folders or partitions of a table as it is now. Any engine can read them."""
         if table not in self:
             raise MissingTableError(f"there is no table {table!r} in {self.root.path}")
         return [f"{self.root.path}/{part}" for part in self._tables[table].parts]
@@ -184,6 +184,10 @@ class TableStore:
     def _write(self, write: Write) -> _Table:
         if isinstance(write, Empty):
             return _Table(write.schema)
+        held = self._tables.get(write.table)
+        if held and held.parts and not isinstance(write, Replace):
+            if held.partitioned != isinstance(write, ReplacePartitions):
+                raise ValueError(f"{write.table} cannot hold both partitions and appended rows")
         if isinstance(write, ReplacePartitions):
             return self._write_partitions(write)
         if isinstance(write, Replace):

@@ -190,3 +190,5 @@ def test_spark_prunes_the_partitions_of_all_writes_under_the_first_layout(spark,
     assert re.search(r"PartitionFilters: \[id_range#\d+ IN \(1,3\)", plan_of(ranges.read("t")))
     with pytest.raises(ValueError, match="not being replaced"):
         ranges.commit({"t": keys(1)})
+    with pytest.raises(ValueError, match="cannot hold both"):
+        store.commit(Append("t", store.read("t")))
