@@ -2,11 +2,12 @@
 
 A document that is drawn at ``rate`` adds ``rate * n_tokens * posterior`` to each domain's expected
 tokens. The rates minimise the squared misses of the targets, each divided by the domain's supply,
-by accelerated projected gradient descent. With gradients taken per token, that weighting makes a
-step of 1 safe for any corpus.
+by projected gradient descent. With gradients taken per token, that weighting makes a step of 1 safe
+for any corpus, but slow once most rates are at a bound. So the gradient is also tried scaled by the
+curvature among the other rates (Bertsekas, 1982), under several dampings, and the best is taken.
 
-A step is one pass over the posteriors that sums a few numbers per domain. A document's rate
-follows from its posteriors and the misses so far, so no rates are stored or shuffled in between.
+A step is one pass over the posteriors that sums a few numbers per pair of domains. A document's
+rate follows from its posteriors and the steps so far, so no rates are stored or shuffled in between.
 
 Short steps do not prove that the optimum is near. So each pass also evaluates the dual problem,
 which says what no rates at all can get under, and the fit ends when it is close to that.
@@ -34,6 +35,9 @@ from starsift.sources.scratch import materialize
 
 _CLASSIFIED = f"{frames.KEY}, n_tokens bigint, posteriors array<double>"
 
+# The shares of each domain's supply that are added to its curvature in the scaled steps.
+_DAMPINGS = 4.0 ** -np.arange(1, 12)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -53,7 +57,7 @@ class Recipe:
     max_rate: float = 4.0
     tolerance: float = 1e-3
     seed: int = 0
-    max_steps: int = 1000
+    max_steps: int = 200
 
     def __post_init__(self) -> None:
         if min(self.size, self.max_rate, self.tolerance) <= 0 or min(self.weights.values()) < 0:
@@ -102,11 +106,11 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -
     domains = classifier.domains
     classified = map_batches(frames.keyed_texts(docs), partial(_classify, classifier), _CLASSIFIED)
     classified = materialize(classified)
-    misses, targets, expected, *errors = _descend(classified, domains, recipe)
+    steps, targets, expected, *errors = _descend(classified, domains, recipe)
 
     def with_rates(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
-            yield *batch.columns, _replay(_posteriors(batch, len(domains)), misses, recipe)[0]
+            yield *batch.columns, _replay(_posteriors(batch, len(domains)), steps, recipe)
 
     rated = map_batches(classified, with_rates, f"{_CLASSIFIED}, rate double")
     luck = F.shiftrightunsigned(F.xxhash64("key", F.lit(recipe.seed)), 32) / 2**32
@@ -119,9 +123,9 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -
 
 
 class _Descent(NamedTuple):
-    """The weighted misses at each step, and the other fields of the ``Mixture`` they lead to."""
+    """The steps, each a number per domain, and the fields of the ``Mixture`` that they lead to."""
 
-    misses: Sequence[np.ndarray]
+    steps: Sequence[np.ndarray]
     targets: np.ndarray
     expected: np.ndarray
     error: float = 0.0
@@ -129,57 +133,69 @@ class _Descent(NamedTuple):
 
 
 def _descend(classified: DataFrame, domains: Sequence[str], recipe: Recipe) -> _Descent:
-    misses: list[np.ndarray] = []
-    expected, ahead, _ = _expected_tokens(classified, len(domains), misses, recipe)
+    steps: list[np.ndarray] = []
+    [expected], _, [curvature] = _try_steps(classified, steps, np.zeros((1, len(domains))), recipe)
     supply = expected / min(recipe.size, recipe.max_rate)
     weights = np.array([recipe.weights.get(domain, 0.0) for domain in domains])
     if not supply.any() or not weights.any():
-        return _Descent(misses, expected, expected)
+        return _Descent(steps, expected, expected)
     targets, scale = recipe.size * supply.sum() * weights / weights.sum(), np.maximum(supply, 1)
 
     least_error = 0.0
     for _ in range(recipe.max_steps):
-        misses.append(miss := (ahead - targets) / scale)
-        expected, ahead, extreme = _expected_tokens(classified, len(domains), misses, recipe)
-        error = math.sqrt(((expected - targets) ** 2 / scale).sum() / scale.sum())
-        # No rates get further in the direction of ``-miss`` than the extreme ones. What those still
-        # lack in that direction bounds every error, by the Cauchy-Schwarz inequality.
-        if (lack := miss @ (extreme - targets)) > 0:
-            least_error = max(least_error, lack / math.sqrt(miss**2 @ scale * scale.sum()))
-        if error - least_error <= recipe.tolerance:
-            return _Descent(misses, targets, expected, error, float(least_error))
+        metrics = [np.diag(scale), *(curvature + damping * np.diag(scale) for damping in _DAMPINGS)]
+        trials = np.linalg.solve(metrics, expected - targets)
+        reached, extremes, curvatures = _try_steps(classified, steps, trials, recipe)
+        errors = np.sqrt((reached - targets) ** 2 @ (1 / scale) / scale.sum())
+        best = errors.argmin()
+        steps.append(trials[best])
+        expected, curvature = reached[best], curvatures[best]
+
+        # No rates get further along a trial than the extreme ones. What those still lack in its
+        # direction bounds every error, by the Cauchy-Schwarz inequality.
+        lacks, norms = ((extremes - targets) * trials).sum(1), trials**2 @ scale * scale.sum()
+        least_error = (lacks[lacks > 0] / np.sqrt(norms[lacks > 0])).max(initial=least_error)
+        if errors[best] - least_error <= recipe.tolerance:
+            return _Descent(steps, targets, expected, float(errors[best]), float(least_error))
     raise NotConvergedError(f"{recipe.max_steps} steps did not prove a fit to {recipe.tolerance}")
 
 
-def _expected_tokens(
-    classified: DataFrame, n_domains: int, misses: Sequence[np.ndarray], recipe: Recipe
-) -> np.ndarray:
-    """Each domain's expected tokens under each of the three rows of rates of ``_replay``."""
+def _try_steps(
+    classified: DataFrame, steps: Sequence[np.ndarray], trials: np.ndarray, recipe: Recipe
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each trial of a further step, three sums over the corpus.
+
+    They are the domains' expected tokens after it, those after an endlessly long step in the same
+    direction, and the curvature among the rates that it leaves between their bounds.
+    """
+    n_domains = trials.shape[1]
+    shape = len(trials), n_domains + 2, n_domains
 
     def subtotals(batches: Batches) -> Iterator[Sequence]:
-        sums = np.zeros((3, n_domains))
+        sums = np.zeros(shape)
         for batch in batches:
             posteriors = _posteriors(batch, n_domains)
-            sums += _replay(posteriors, misses, recipe) * batch["n_tokens"].to_numpy() @ posteriors
+            tokens = posteriors * batch["n_tokens"].to_numpy()[:, None]
+            before = _replay(posteriors, steps, recipe)
+            for total, slopes in zip(sums, trials @ posteriors.T):
+                rates = np.clip(before - slopes, 0, recipe.max_rate)
+                free = posteriors.T * ((rates > 0) & (rates < recipe.max_rate))
+                total += np.vstack([rates, recipe.max_rate * (slopes < 0), free]) @ tokens
         yield np.arange(sums.size), sums.ravel()
 
     rows = classified.select("n_tokens", "posteriors")
     cells = map_batches(rows, subtotals, "cell bigint, tokens double").groupBy("cell")
     found = dict(cells.sum("tokens").collect())
-    return np.array([found.get(cell, 0.0) for cell in range(3 * n_domains)]).reshape(3, n_domains)
+    sums = np.array([found.get(cell, 0.0) for cell in range(math.prod(shape))]).reshape(shape)
+    return sums[:, 0], sums[:, 1], sums[:, 2:]
 
 
-def _replay(posteriors: np.ndarray, misses: Sequence[np.ndarray], recipe: Recipe) -> np.ndarray:
-    """Three rows: the rates after these steps, the point from which the next step starts, and the
-    extreme rates that the last gradient points to.
-    """
-    rates = ahead = np.full(len(posteriors), min(recipe.size, recipe.max_rate), float)
-    slopes = np.zeros_like(rates)
-    for step, miss in enumerate(misses):
-        slopes = (posteriors * miss).sum(1)
-        stepped = np.clip(ahead - slopes, 0, recipe.max_rate)
-        rates, ahead = stepped, stepped + step / (step + 3) * (stepped - rates)
-    return np.stack([rates, ahead, recipe.max_rate * (slopes < 0)])
+def _replay(posteriors: np.ndarray, steps: Sequence[np.ndarray], recipe: Recipe) -> np.ndarray:
+    """The rates after these steps. Equal rows get exactly equal ones, in whichever batch."""
+    rates = np.full(len(posteriors), min(recipe.size, recipe.max_rate), float)
+    for step in steps:
+        rates = np.clip(rates - (posteriors * step).sum(1), 0, recipe.max_rate)
+    return rates
 
 
 def _classify(classifier: DomainClassifier, batches: Batches) -> Iterator[Sequence]:
