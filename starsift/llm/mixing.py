@@ -7,7 +7,7 @@ for any corpus, but slow once most rates are at a bound. So the gradient is also
 curvature among the other rates (Bertsekas, 1982), under several dampings, and the best is taken.
 
 A step is one pass over the posteriors that sums a few numbers per pair of domains. A document's
-rate follows from its posteriors and the steps so far, so no rates are stored or shuffled in between.
+rate follows from its posteriors and the steps so far, so no rates are stored or shuffled meanwhile.
 
 Short steps do not prove that the optimum is near. So each pass also evaluates the dual problem,
 which says what no rates at all can get under, and the fit ends when it is close to that.

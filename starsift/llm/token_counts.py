@@ -44,6 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     are ignored, and an empty table gives an empty result. Nothing is shuffled.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
+    # A definition that cannot be compiled is refused here, and not by every task.
     ordered_merges(json.loads(definition))
     rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     schema = "doc_id bigint, n_bytes bigint, n_tokens bigint"
