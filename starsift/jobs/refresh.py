@@ -8,7 +8,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.jobs.models import model_tables
 from starsift.operators import naive_bayes
