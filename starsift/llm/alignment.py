@@ -10,9 +10,11 @@ Texts are encoded and aligned once, and stored. Only counts of id pairs are ever
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.llm import words as W
-from starsift.llm.spelled_tokens import TokenizerFile
+from starsift.llm.spelled_tokens import TokenizerFile, cut_between_words
 from starsift.llm.workers import Batches, kept_between_tasks, map_batches
 from starsift.sources.scratch import materialize
 
+# Working arrays are some tens of times the text. So a longer text is aligned in stretches of about
+# this many bytes, cut where a group must end, and is read back this many groups at a time.
+STRETCH_BYTES = W.CHUNK_BYTES // 4
+STRETCH_GROUPS = 2**18
+
 # For each side, the ids in as few bytes as its vocabulary needs, and a bit for each token that says
 # whether it closes a group.
 _STORED = (
@@ -115,19 +122,25 @@ class _Side(NamedTuple):
     @classmethod
     def unpack(cls, batch: pa.RecordBatch, side: str) -> _Side:
         counts = batch[f"n_{side}"].to_numpy()
-        ids, _ = W.flat_bytes(batch[f"ids_{side}"])
-        bits, offsets = W.flat_bytes(batch[f"closes_{side}"])
-        closes = np.unpackbits(np.frombuffer(bits, np.uint8))[W.ranges(8 * offsets[:-1], counts)]
+        ids, bits = (W.flat_bytes(batch[f"{name}_{side}"])[0] for name in ("ids", "closes"))
+        closes = np.unpackbits(np.frombuffer(bits, np.uint8))[_bits_in_use(counts)]
         width = len(ids) // len(closes) if len(closes) else 1
-        return cls(counts, np.frombuffer(ids, f"<u{width}").astype(np.int64), closes.view(bool))
+        return cls(counts, np.frombuffer(ids, f"<u{width}"), closes.view(bool))
 
     def pack(self) -> Sequence:
         offsets = W.offsets_of(-(-self.counts // 8))
         bits = np.zeros(8 * offsets[-1], bool)
-        bits[W.ranges(8 * offsets[:-1], self.counts)] = self.closes
+        bits[_bits_in_use(self.counts)] = self.closes
         ids = W.to_binary(self.ids.tobytes(), W.offsets_of(self.counts) * self.ids.itemsize)
         return self.counts, ids, W.to_binary(np.packbits(bits), offsets)
 
+    def stretches(self) -> Iterator[_Side]:
+        """``STRETCH_GROUPS`` groups at a time, with the number of each text's tokens among them."""
+        ends = np.flatnonzero(self.closes)[STRETCH_GROUPS - 1 : -1 : STRETCH_GROUPS] + 1
+        for start, end in pairwise([0, *ends, len(self.ids)]):
+            counts = np.diff(W.offsets_of(self.counts).clip(start, end))
+            yield _Side(counts, self.ids[start:end].astype(np.int64), self.closes[start:end])
+
     def groups_before(self) -> np.ndarray:
         """The number of groups before each text, and of all."""
         return np.searchsorted(np.flatnonzero(self.closes), W.offsets_of(self.counts))
@@ -137,29 +150,46 @@ class _Side(NamedTuple):
         return W.offsets_of(self.closes)[:-1]
 
 
+def _bits_in_use(counts: np.ndarray) -> np.ndarray:
+    """Which bits stand for tokens, when those of each text are filled up to whole bytes."""
+    return np.repeat(np.tile([True, False], len(counts)), np.c_[counts, -counts % 8].ravel())
+
+
 def _align(files: Sequence[TokenizerFile], batches: Batches) -> Iterator[Sequence]:
-    for chunk in W.chunks(batches, W.CHUNK_BYTES // 4):
-        tokenizers, texts = [file.load() for file in files], chunk["text"].drop_null()
-        encoded = [tokenizer.encode(texts) for tokenizer in tokenizers]
-        faithful, sizes = np.ones(len(texts), bool), []
-        for tokenizer, (ids, counts) in zip(tokenizers, encoded):
-            data, ends = W.flat_bytes(tokenizer.spellings.take(ids))
-            spelled = W.to_binary(data, ends[W.offsets_of(counts)])
-            faithful &= np.asarray(pc.equal(spelled, texts.cast(pa.binary())))
-            sizes.append(np.diff(ends))
-
-        kept = [np.repeat(faithful, counts) for _, counts in encoded]
-        groups = label_groups(*(np.cumsum(size[keep]) for size, keep in zip(sizes, kept)))
-        columns = [chunk["doc_id"]]
-        for tokenizer, (ids, counts), keep, labels in zip(tokenizers, encoded, kept, groups):
-            per_row = np.zeros(len(chunk), np.int64)
-            per_row[np.asarray(chunk["text"].is_valid())] = counts * faithful
-            narrow = np.min_scalar_type(len(tokenizer.spellings)).newbyteorder("<")
-            closes = np.diff(labels, append=-1) != 0
-            columns += _Side(per_row, ids[keep].astype(narrow), closes).pack()
+    for chunk in W.chunks(batches, STRETCH_BYTES):
+        tokenizers = [file.load() for file in files]
+        uncut = any(tokenizer.joins_words for tokenizer in tokenizers)
+        stretches, cuts = cut_between_words(chunk["text"], sys.maxsize if uncut else STRETCH_BYTES)
+        parts = W.chunks([pa.record_batch({"text": stretches})], STRETCH_BYTES)
+        texts = [part["text"] for part in parts] or [stretches]
+        spelled, *sides = zip(*(_align_texts(tokenizers, part) for part in texts))
+
+        faithful, columns = _sums(~np.concatenate(spelled), cuts) == 0, [chunk["doc_id"]]
+        for side in sides:
+            counts, ids, closes = map(np.concatenate, zip(*side))
+            kept = np.repeat(faithful, counts := _sums(counts, cuts))
+            columns += _Side(counts * faithful, ids[kept], closes[kept]).pack()
         yield columns
 
 
+def _align_texts(tokenizers: Sequence, texts: pa.Array) -> tuple[np.ndarray, _Side, _Side]:
+    """Which texts both sides spell exactly, and the sides, with tokens of those texts alone."""
+    encoded = [tokenizer.encode(texts) for tokenizer in tokenizers]
+    faithful, sizes = np.ones(len(texts), bool), []
+    for tokenizer, (ids, counts) in zip(tokenizers, encoded):
+        data, ends = W.flat_bytes(tokenizer.spellings.take(ids))
+        faithful &= np.asarray(pc.equal(W.to_binary(data, ends[W.offsets_of(counts)]), texts))
+        sizes.append(np.diff(ends))
+
+    kept, sides = [np.repeat(faithful, counts) for _, counts in encoded], []
+    groups = label_groups(*(np.cumsum(size[keep]) for size, keep in zip(sizes, kept)))
+    for tokenizer, (ids, counts), keep, labels in zip(tokenizers, encoded, kept, groups):
+        narrow = np.min_scalar_type(len(tokenizer.spellings)).newbyteorder("<")
+        closes = np.diff(labels, append=-1) != 0
+        sides.append(_Side(counts * faithful, ids[keep].astype(narrow), closes))
+    return faithful, *sides
+
+
 def _unpacked(batches: Batches) -> Iterator[tuple[pa.Array, _Side, _Side]]:
     for chunk in W.chunks(batches, W.CHUNK_BYTES // 2, "ids_a"):
         yield chunk["doc_id"], _Side.unpack(chunk, "a"), _Side.unpack(chunk, "b")
@@ -177,36 +207,51 @@ def _list_tokens(batches: Batches) -> Iterator[Sequence]:
 
 def _count_links(batches: Batches) -> Iterator[Sequence]:
     for _, a, b in _unpacked(batches):
-        pairs, counts = np.unique(_pairs(a.ids[a.closes], b.ids[b.closes]), return_counts=True)
-        yield *np.divmod(pairs, 2**32), counts
+        for links in map(_links, a.stretches(), b.stretches()):
+            pairs, counts = np.unique(links, return_counts=True)
+            yield *np.divmod(pairs, 2**32), counts
 
 
 def _rate_links(link_counts: Broadcast[pa.Table], batches: Batches) -> Iterator[Sequence]:
     a_ids, b_ids, counts, is_best = (column.to_numpy() for column in link_counts.value.columns)
     known = pa.array(_pairs(a_ids, b_ids))
-    for doc_ids, a, b in _unpacked(batches):
-        links = pc.index_in(_pairs(a.ids[a.closes], b.ids[b.closes]), known).to_numpy()
-        cuts = a.groups_before()
-        sums = (np.diff(W.offsets_of(values[links])[cuts]) for values in (is_best, counts))
+    for doc_ids, all_a, all_b in _unpacked(batches):
+        sums, spelled, to_come = np.zeros((4, len(doc_ids)), np.int64), bytearray(), all_a.counts
+        for a, b in zip(all_a.stretches(), all_b.stretches()):
+            links = pc.index_in(_links(a, b), known).to_numpy()
+            cuts, to_come = a.groups_before(), to_come - a.counts
+            data, sizes = _spelled(a, b, ending=(a.counts > 0) & (to_come == 0))
+            spelled += data
+            sums += sizes, np.diff(cuts), _sums(is_best[links], cuts), _sums(counts[links], cuts)
+        sizes, n_groups, *ratings = sums
+        groups = W.to_binary(spelled, W.offsets_of(sizes)).cast(pa.string())
         # No token is empty, so each group has exactly one link.
-        yield doc_ids, a.counts, b.counts, np.diff(cuts), np.diff(cuts), *sums, _spelled(a, b)
+        yield doc_ids, all_a.counts, all_b.counts, n_groups, n_groups, *ratings, groups
+
+
+def _sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return np.diff(W.offsets_of(values)[cuts])
+
+
+def _links(a: _Side, b: _Side) -> np.ndarray:
+    return _pairs(a.ids[a.closes], b.ids[b.closes])
 
 
 def _pairs(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 
 
-def _spelled(a: _Side, b: _Side) -> pa.Array:
-    """The groups of each text as a string."""
+def _spelled(a: _Side, b: _Side, ending: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The groups spelled out, and each text's bytes of that. Texts go on unless ``ending``."""
     a_starts, b_starts = (np.append(0, np.flatnonzero(side.closes) + 1) for side in (a, b))
     entries, kinds = np.empty(len(a.ids) + len(b.ids), np.int64), len(_SEPARATORS)
     entries[np.arange(len(a.ids)) + b_starts[a.labels()]] = kinds * a.ids + a.closes
     entries[np.arange(len(b.ids)) + a_starts[b.labels() + 1]] = kinds * b.ids + 2 * b.closes
     cuts = W.offsets_of(a.counts + b.counts)
-    entries[cuts[1:][a.counts > 0] - 1] += 1
+    entries[cuts[1:][ending] - 1] += 1
     table = kept_between_tasks(_numerals, 2 ** int(entries.max(initial=0) // kinds).bit_length())
     data, offsets = W.flat_bytes(table.take(entries))
-    return W.to_binary(data, offsets[cuts]).cast(pa.string())
+    return data, np.diff(offsets[cuts])
 
 
 def _numerals(count: int) -> pa.Array:

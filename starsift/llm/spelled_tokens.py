@@ -25,6 +25,9 @@ from starsift.llm.workers import kept_between_tasks
 # How a SentencePiece vocabulary spells a space.
 _SPACE_MARK = "▁"
 
+# The UTF-8 of a character that is surely not whitespace, before a space with something after it.
+_WORD_END = re.compile(rb"(?:[!-~]|[\xc3-\xdf].|[\xe0\xe4-\xef]..)(?= .)", re.DOTALL)
+
 
 class TokenizerFile(NamedTuple):
     """A tokenizer in the form in which it is sent to tasks."""
@@ -50,6 +53,8 @@ class TokenizerFile(NamedTuple):
 class ByteLevelTokens:
     """A ``tokenizers`` definition. ``spellings`` holds the bytes of each id."""
 
+    joins_words = False
+
     def __init__(self, content: bytes):
         config = json.loads(content) | {"added_tokens": []}
         entries = {number: entry for entry, number in config["model"]["vocab"].items()}
@@ -71,7 +76,7 @@ class SentencePieceTokens:
             bytes([int(piece[1:-1], 16)]) if model.is_byte(number) else piece.encode()
             for number, piece in enumerate(pieces)
         )
-        self._joins_words = any(re.search("[^ ] ", piece) for piece in pieces)
+        self.joins_words = any(re.search("[^ ] ", piece) for piece in pieces)
         self._cache = PieceCache()
 
     def encode(self, spaced: pa.Array) -> Encoded:
@@ -79,7 +84,7 @@ class SentencePieceTokens:
 
         Unless a token reaches from one word into the next, each word is such a text by itself.
         """
-        if self._joins_words:
+        if self.joins_words:
             return self._encode_whole(spaced)
         data, offsets = W.flat_bytes(spaced)
         space, cut = W.byte_flags(data, b" "), np.zeros(len(data) + 1, bool)
@@ -91,3 +96,18 @@ class SentencePieceTokens:
         texts = pc.utf8_slice_codeunits(spaced.cast(pa.string()), 1).to_pylist()
         lists = self._model.encode(texts, num_threads=1)
         return np.fromiter(chain.from_iterable(lists), ID), np.fromiter(map(len, lists), np.int64)
+
+
+def cut_between_words(spaced: pa.Array, least_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The stretches of all texts, and the number of stretches before each text and of all.
+
+    A stretch ends with its text, or with the first word that takes it beyond ``least_bytes``. So
+    unless a tokenizer ``joins_words``, a text's ids are those of its stretches. A null has none.
+    """
+    (data, offsets), cuts = W.flat_bytes(spaced), []
+    for long in np.flatnonzero(np.diff(offsets) > least_bytes):
+        start, end = offsets[long : long + 2]
+        while word := _WORD_END.search(data, start + least_bytes, end):
+            cuts.append(start := word.end())
+    edges = np.union1d(offsets, np.array(cuts, np.int64))
+    return W.to_binary(data, edges), np.searchsorted(edges, offsets)

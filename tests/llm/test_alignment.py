@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import accumulate, product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starsift.llm import queries
+from starsift.llm import alignment, queries
 from starsift.llm.alignment import align_tokenizers, label_groups
 from starsift.llm.queries import OTHER_TOKENIZER_FILE, tokenizer_path
 from starsift.llm.spelled_tokens import TokenizerFile
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"aZ9 \n\t.,'é\xa0\x85\x00日😀", "  ", "ing"]
+FRAGMENTS = [*"aZ9 \n\t.,'é\xa0\x85\x00日😀\N{IDEOGRAPHIC SPACE}한क", "  ", "ing"]
 FRAGMENTS += ["<|endoftext|>", "<s>", "<unk>", "<0x41>"]
 
 ROWS = [
@@ -80,6 +82,19 @@ def brute_force(rows):
     return pairs, agreement
 
 
+def stored_in_one_task(rows):
+    spaced = pa.array([f" {text}" if text else None for _, text, *_ in rows], pa.string())
+    batch = pa.record_batch({"doc_id": [row[0] for row in rows], "text": spaced})
+    names = [field.split()[0] for field in alignment._STORED.split(",")]
+    found = alignment._align(list(map(TokenizerFile.read, paths())), [batch])
+    return [pa.record_batch(columns, names) for columns in found]
+
+
+def rated_in_one_task(stored, pairs):
+    counts = SimpleNamespace(value=pa.table(list(map(list, zip(*pairs))), list("abcd")))
+    return list(alignment._rate_links(counts, stored))
+
+
 @pytest.fixture(scope="module")
 def aligned(spark):
     return align_tokenizers(documents(spark, ROWS), *paths())
@@ -107,6 +122,37 @@ def test_encoding_word_by_word_equals_encoding_whole(texts):
     assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize(("stretch_bytes", "stretch_groups"), [(1, 1), (40, 7), (700, 300)])
+def test_cutting_texts_into_stretches_changes_nothing(monkeypatch, stretch_bytes, stretch_groups):
+    monkeypatch.setattr(alignment, "STRETCH_BYTES", stretch_bytes)
+    monkeypatch.setattr(alignment, "STRETCH_GROUPS", stretch_groups)
+    rng = random.Random(stretch_bytes)
+    texts = ["".join(rng.choices([*FRAGMENTS, *" " * 8], k=40)) for _ in range(20)]
+    texts += [None, "", "a ", prose(1, 200, "fr"), f"{prose(2, 200)} ▁ spoils the whole text", "b"]
+    rows = list(enumerate(texts))
+    (pairs, agreement), stored, counts = brute_force(rows), stored_in_one_task(rows), Counter()
+    for a_ids, b_ids, found in alignment._count_links(stored):
+        counts.update(dict(zip(zip(a_ids, b_ids), found)))
+    assert counts == {(a_id, b_id): count for a_id, b_id, count, _ in pairs}
+    rated = (map(pa.array, columns) for columns in rated_in_one_task(stored, pairs))
+    assert [row for columns in rated for row in zip(*(c.to_pylist() for c in columns))] == agreement
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size():
+    passage = prose("long", 2000)
+    pairs, [(_, *once, _)] = brute_force([(0, passage)])
+    rated_in_one_task(stored_in_one_task([(0, passage)]), pairs)
+    text = " ".join([passage] * 800)
+    tracemalloc.start()
+    try:
+        [(_, *numbers, _)] = rated_in_one_task(stored_in_one_task([(0, text)]), pairs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.ravel(numbers).tolist() == [800 * number for number in once]
+    assert peak < 15 * len(text)
+
+
 def test_link_counts_and_agreement_equal_brute_force(aligned):
     pairs, agreement = brute_force(ROWS)
     assert max(Counter(b_id for _, b_id, _, best in pairs if best).values()) > 1, "a tie"
