@@ -2,14 +2,14 @@
 
 This is vector-free L-BFGS (Chen, Wang and Zhou, 2014). Weights, gradient and history are columns of
 a stored table. Each direction is a combination of those columns, and finding its coefficients takes
-only their dot products, which are all that is ever collected.
+only their dot products. Those with the newest gradient are all that a pass sums and collects; the
+others follow from the pass before.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,9 @@ _log = logging.getLogger(__name__)
 # How many earlier steps shape the next one.
 MEMORY = 5
 
+# Weights and gradients hardly ever repeat, so a dictionary of their values would be built in vain.
+_PLAIN_NUMBERS = {"parquet.enable.dictionary": "false"}
+
 
 class NotConvergedError(ArithmeticError):
     """A fit has not reached its tolerance in the passes it was allowed."""
@@ -59,16 +62,17 @@ def minimize(
         max_passes: Beyond so many calls of ``losses``, ``NotConvergedError`` is raised.
     """
     at_rest = {"step": F.lit(0.0), "basis": F.array().cast("array<double>")}
-    point, length = _evaluate(start.withColumns(at_rest), losses, 1), 1.0
+    point, length = _evaluate(start.withColumns(at_rest), losses, np.eye(0), np.zeros(0)), 1.0
     for passes in range(1, max_passes + 1):
         direction = _direction(point.products)
         descent = -direction @ point.products[0]
         if descent / 2 <= tolerance * point.objective:
             _log.info("converged to %g in %d passes", point.objective, passes)
             return Optimum(point.words.drop("basis"), point.objective, passes)
-        moved = point.words.withColumn("step", _combination((length * direction).tolist()))
+        step = length * direction
+        moved = point.words.withColumn("step", _combination(step.tolist()))
         moved = moved.withColumn("weight", F.expr("weight + scale * step"))
-        trial = _evaluate(moved, losses, min(len(direction) + 2, 2 * MEMORY + 1))
+        trial = _evaluate(moved, losses, point.products, step)
         if trial.objective <= point.objective - 1e-4 * length * descent:
             point, trial, length = trial, point, 1.0
         else:
@@ -77,29 +81,47 @@ def minimize(
     raise NotConvergedError(f"a tolerance of {tolerance} needs more than {max_passes} passes")
 
 
-def _evaluate(words: DataFrame, losses: Callable[[DataFrame], DataFrame], size: int) -> _Point:
-    """Store the table with a new basis of ``size`` vectors, summing its products on the way."""
+def _evaluate(
+    words: DataFrame,
+    losses: Callable[[DataFrame], DataFrame],
+    products: np.ndarray,
+    step: np.ndarray,
+) -> _Point:
+    """Store the table with a new basis, after a ``step`` in the old one with these ``products``."""
     spark, sums = words.sparkSession, Observation()
-    gradient = "scale * (slope + penalty * weight)"
-    newest = f"array({gradient}, step, {gradient} - get(basis, 0))"
-    basis = f"slice(concat({newest}, slice(basis, 2, {size})), 1, {size})"
-    pairs = list(combinations_with_replacement(range(size), 2))
-    terms = ["loss + penalty * pow(weight, 2) / 2", *(f"basis[{i}] * basis[{j}]" for i, j in pairs)]
+    size = min(len(step) + 2, 2 * MEMORY + 1) if len(step) else 1
+    gradient = F.expr("scale * (slope + penalty * weight)")
+    newest = "array(gradient, step, gradient - get(basis, 0))"
+    basis = F.expr(f"slice(concat({newest}, slice(basis, 2, {size})), 1, {size})")
+    factors = ["gradient", *(f"basis[{i}]" for i in range(len(step)))]
+    terms = ["loss + penalty * pow(weight, 2) / 2", *(f"gradient * {x}" for x in factors)]
     totals = F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS totals")
 
     folder = scratch_folder(spark, "descent")
     with scratch_scope(spark):
-        updated = words.join(losses(words), "word_id").withColumn("basis", F.expr(basis))
-        updated = updated.observe(sums, totals).drop("step", "slope", "loss")
-        updated.write.parquet(folder.path)
-    objective, *values = sums.get["totals"]
-    products = np.zeros((size, size))
-    for (i, j), value in zip(pairs, values):
-        products[i, j] = products[j, i] = value
+        updated = words.join(losses(words), "word_id").withColumn("gradient", gradient)
+        updated = updated.observe(sums, totals).withColumn("basis", basis)
+        updated = updated.drop("step", "slope", "loss", "gradient")
+        updated.write.options(**_PLAIN_NUMBERS).parquet(folder.path)
+    objective, *with_gradient = sums.get["totals"]
     stored = spark.read.schema(updated.schema).parquet(folder.path)
+    products = _next_products(products, step, with_gradient)[:size, :size]
     return _Point(stored, folder, objective, products)
 
 
+def _next_products(
+    products: np.ndarray, step: np.ndarray, with_gradient: Sequence[float]
+) -> np.ndarray:
+    """The new basis's products, from the new gradient's with itself and with the old basis."""
+    known = np.pad(products, (1, 0))
+    known[0] = known[:, 0] = with_gradient
+    if not len(step):
+        return known
+    gradient, last_gradient, *history = np.eye(len(known))
+    basis = np.array([gradient, [0, *step], gradient - last_gradient, *history])
+    return basis @ known @ basis.T
+
+
 def _direction(products: np.ndarray) -> np.ndarray:
     """The two-loop recursion of L-BFGS, on the coefficients of the basis."""
     direction, shares, steps = -np.eye(len(products))[0], {}, range(1, len(products), 2)

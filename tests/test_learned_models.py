@@ -7,7 +7,7 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from starsift.operators import linear
+from starsift.operators import descent, linear
 from starsift.operators.counting import REVIEW_MARK
 from starsift.operators.descent import NotConvergedError
 from starsift.operators.lookup import BROADCAST_SETTING
@@ -98,6 +98,24 @@ def test_a_fit_without_broadcasts_converges_to_the_exact_solution_or_says_so(spa
         linear.fit_linear(reviews, linear.SQUARED, 2, max_passes=1)
 
 
+def test_carried_dot_products_equal_those_of_the_stored_vectors(spark, monkeypatch):
+    sizes, evaluate = [], descent._evaluate
+
+    def compared(*arguments):
+        point = evaluate(*arguments)
+        basis = np.array([row.basis for row in point.words.collect()])
+        lengths = np.linalg.norm(basis, axis=0)
+        assert (abs(point.products - basis.T @ basis) <= 1e-8 * np.outer(lengths, lengths)).all()
+        sizes.append(len(lengths))
+        return point
+
+    monkeypatch.setattr(descent, "MEMORY", 2)
+    monkeypatch.setattr(descent, "_evaluate", compared)
+    rows = [(key % 3 % 2, " ".join(ascii_lowercase[key % 11 :: key % 7 + 2])) for key in range(60)]
+    linear.fit_linear(frame(spark, rows, "target int, text string"), linear.LOGISTIC, 0.1, 1e-5)
+    assert sizes[:5] == [1, 3, 5, 5, 5]
+
+
 def test_no_pass_moves_the_examples_even_without_broadcasts(spark, configure, monkeypatch):
     configure({BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     passes, minimize = [], linear.minimize
