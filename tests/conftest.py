@@ -18,7 +18,8 @@ from tests.support import write_folder
 def spark(tmp_path_factory):
     session = build_session(
         "starsift-tests",
-        "local[*]",
+        # As on a cluster, a task that fails is attempted again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
