@@ -20,6 +20,9 @@ _SHRINKAGE = 28
 # A bitmap may take this much even under a lower broadcast limit.
 _ALWAYS_ALLOWED_BYTES = 2**20
 
+# A word holds its first byte in its highest bits.
+_IS_SET = f"getbit(_words[int(_bit % {_BLOCK_BITS} DIV 64)], int(_bit % 64) ^ 56) = 1"
+
 
 class KeyFilter(NamedTuple):
     """A Bloom filter with one hash function, stored as a table of bitmap blocks."""
@@ -29,11 +32,15 @@ class KeyFilter(NamedTuple):
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few others. Nothing is shuffled."""
-        placed = rows.withColumn("_bit", self.bit)
-        joined = placed.join(F.broadcast(self.blocks), F.expr(f"_bit DIV {_BLOCK_BITS} = _block"))
-        # A word holds its first byte in its highest bits.
-        word = f"_words[int(_bit % {_BLOCK_BITS} DIV 64)]"
-        return joined.where(f"getbit({word}, int(_bit % 64) ^ 56) = 1").select(rows.columns)
+        return self._joined(rows, "inner").where(_IS_SET).select(rows.columns)
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """All the rows that are not ``passing``. Nothing is shuffled."""
+        return self._joined(rows, "left").where(f"({_IS_SET}) IS NOT TRUE").select(rows.columns)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        in_block = F.expr(f"_bit DIV {_BLOCK_BITS} = _block")
+        return rows.withColumn("_bit", self.bit).join(F.broadcast(self.blocks), in_block, how)
 
 
 def key_filter(keys: DataFrame, size: int) -> KeyFilter:
