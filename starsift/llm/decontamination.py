@@ -71,7 +71,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
     unwanted = store(_report(docs, benchmark, rules).where("contaminated").select("key").distinct())
-    return unwanted.joined_to(frames.packed(docs), "key", "anti").select("row.*")
+    return unwanted.joined_in_place(frames.packed(docs), "key", "anti").select("row.*")
 
 
 def _report(docs: DataFrame, benchmark: DataFrame, rules: Winnowing) -> DataFrame:

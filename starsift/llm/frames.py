@@ -43,6 +43,23 @@ class Stored(NamedTuple):
         """``rows`` joined to these, by broadcast or else by a shuffle that salts hot keys."""
         return look_up(rows, self.rows, [key], how=how, size=self.size)
 
+    def joined_in_place(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """A ``left`` or ``anti`` join that shuffles only those ``rows`` that may have a partner.
+
+        Past the broadcast limit they are read more than once, which for texts is the lesser cost.
+        """
+        if self.is_small:
+            return self.joined_to(rows, key, how)
+        listed = key_filter(self.rows.select(key), self.size)
+        # Were the cast left to the join, the rows would be shuffled again after it.
+        like_stored = F.col(key).cast(self.rows.schema[key].dataType)
+        candidates = listed.passing(rows).withColumn(key, like_stored)
+        # Spark would move a true anti join in front of the filter.
+        marked = self._replace(rows=self.rows.withColumn("_found", F.lit(True)))
+        joined = marked.joined_to(candidates, key)
+        joined = joined.where("_found IS NULL").select(rows.columns) if how == "anti" else joined
+        return joined.drop("_found").unionByName(listed.ruled_out(rows), allowMissingColumns=True)
+
 
 def store(frame: DataFrame, nested_bytes: Column | int = 32) -> Stored:
     """Write a step to the shared folder, measuring it on the way.

@@ -87,7 +87,7 @@ class Mixture:
     def draw(self, docs: DataFrame) -> DataFrame:
         """Each row of the fitted ``docs`` as often as it was drawn, with all its columns."""
         changes = self.keyed_rates.where("copies != 1").select("key", "copies").distinct()
-        rows = frames.store(changes).joined_to(frames.packed(docs), "key")
+        rows = frames.store(changes).joined_in_place(frames.packed(docs), "key")
         copies = F.array_repeat("row", F.ifnull("copies", F.lit(1)))
         return rows.select(F.inline(copies))
 

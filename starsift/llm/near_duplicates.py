@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, rules: MinHash = MinHash()) -> DataFra
     verdicts = _groups(docs, rules).groupBy("key", "kept").count()
     special = store(verdicts.where("NOT kept OR count > 1").drop("count"))
     rows = frames.packed(docs)
-    staying = special.joined_to(rows, "key", "anti")
+    staying = special.joined_in_place(rows, "key", "anti")
     repeated = store(special.rows.where("kept"))
     if repeated.count:
         staying = staying.union(repeated.joined_to(rows, "key", "semi").dropDuplicates(["key"]))
