@@ -1,12 +1,14 @@
 """The shape of the plans that decides whether they still work on a very large corpus."""
 
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starsift import FREQUENCY, PRESENCE, bag_of_words, train
-from starsift.operators import tpch
+from starsift.operators import slices, tpch
 from starsift.operators.counting import count_words
 from starsift.operators.key_filter import key_filter
 from starsift.operators.lookup import BROADCAST_SETTING, broadcast_if_small, look_up
@@ -125,6 +127,45 @@ def test_large_orders_are_joined_without_moving_orders_or_customers(spark, confi
     assert "hashpartitioning" not in plan and "TakeOrderedAndProject" in plan
 
 
+def test_large_orders_are_the_same_when_only_a_slice_is_shuffled_at_a_time(
+    spark, configure, monkeypatch, tiny_folder
+):
+    tables, sums = order_tables(spark, tiny_folder), []
+    orders = tpch.large_orders(tables, quantity=0).collect()
+    customers = tpch.large_volume_customers(tables).collect()
+    configure({slices.SHUFFLE_SETTING: 4 * tables["lineitem"].count()})
+    assert customers and tpch.large_volume_customers(tables).collect() == customers
+
+    def stored(rows):
+        sums.append(materialize(rows))
+        return sums[-1]
+
+    monkeypatch.setattr(slices, "materialize", stored)
+    assert_same_rows(tpch.large_orders(tables, quantity=0), orders)
+    assert len(sums) == 4 and all(part.count() < len(orders) / 3 for part in sums)
+
+
+def test_a_slice_leaves_no_shuffle_files_for_the_next(spark, configure):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def counted(rows):
+        # Spark removes the files in the background.
+        deadline = time.monotonic() + 10
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        assert not shuffle_files() - earlier
+        return rows.groupBy("key").count()
+
+    earlier, rows = shuffle_files(), spark.range(300).selectExpr("nullif(id % 30, 0) AS key")
+    configure({slices.SHUFFLE_SETTING: 800})
+    counts = slices.group_in_slices(rows, "key", counted)
+    assert_same_rows(counts, [(key or None, 10) for key in range(30)])
+
+
 def test_an_order_with_half_the_lines_is_split_over_tasks(spark, configure, typical_folder):
     tables = order_tables(spark, typical_folder)
     hot = tpch.local_trade(tables, start=REPORT_YEAR).lines(tables["lineitem"]).first()
