@@ -1,23 +1,38 @@
 """Training examples as integers, stored once in blocks that no later pass moves.
 
-Each block knows which words it uses. A pass sends every block an array with just those words'
-weights, and gets back one sum per word. So what is shuffled depends on the blocks' vocabularies
-and not on their examples. MLlib's ALS routes its factors in the same way.
+Each block knows which words it uses. A pass sends every block just those words' weights, and gets
+back one sum per word. So what is shuffled depends on the blocks' vocabularies and not on their
+examples. MLlib's ALS routes its factors in the same way.
+
+Within a block NumPy does the sums, so a term never becomes a row of its own. The functions that run
+in the workers use nothing of this package, which need not be installed there.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.lookup import broadcast_if_small, look_up
+from starsift.operators.lookup import broadcast_if_small, look_up, table_bytes
+from starsift.operators.ranking import with_row_ids
+from starsift.session import temporary_settings
 from starsift.sources.scratch import materialize_bucketed
 
-# A block is one row, with about this many terms of twelve bytes.
-BLOCK_TERMS = 2**19
+Batches = Iterator[pa.RecordBatch]
+
+# A number for each margin and its target.
+ByMargin = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+# A block is one row. It ends with the Arrow batch that brings it to this many terms.
+BLOCK_TERMS = 2**21
+
+# So many examples are summed at once, which keeps the working arrays in the processor's cache.
+_STRETCH = 256
 
 # Blocks fall into buckets by a hash, which several for each even out. So many make a file.
 _BLOCKS_PER_BUCKET = 4
@@ -30,57 +45,129 @@ class ExampleBlocks(NamedTuple):
     """The stored examples.
 
     Attributes:
-        blocks: Each ``block``'s ``examples``: their ``target``, their ``word_ids``, and the
-            ``places`` of those among the block's own ids in ascending order.
-        routes: A row for each ``word_id`` and ``block`` that uses it.
+        blocks: Each ``block``'s examples as packed numbers: their ``targets``, ``shares`` and
+            ``sizes``, and the ``places`` of their terms among the block's own words.
+        routes: The ``place`` of each ``word_id`` in each ``block`` that uses it.
         buckets: Into how many both are dealt, by ``block`` and by ``word_id``.
+        words: Each ``word``'s ``word_id``, its ``uses``, and their squared shares as ``mass``.
+        size: The bytes that ``words`` take when broadcast.
+        mean: The mean target.
     """
 
     blocks: DataFrame
     routes: DataFrame
     buckets: int
+    words: DataFrame
+    size: int
+    mean: float
 
     @classmethod
-    def of(cls, examples: DataFrame, words: DataFrame) -> ExampleBlocks:
-        """Code stored ``examples`` (``row``, ``target``, ``terms``) by each word's ``word_id``."""
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(examples.agg(F.sum(F.size("terms"))).first()[0] / BLOCK_TERMS)
-        buckets = min(max(cores, needed // _BLOCKS_PER_BUCKET), _MOST_BUCKETS)
-        block = F.pmod(F.xxhash64("row"), F.lit(max(needed, _BLOCKS_PER_BUCKET * buckets)))
-
-        uses = examples.select("row", "target", F.explode("terms").alias("word"))
-        coded = look_up(uses, words.select("word", "word_id"), ["word"]).withColumn("block", block)
-        place = F.dense_rank().over(Window.partitionBy("block").orderBy("word_id")) - 1
-        placed = coded.drop("word").repartition(buckets, "block").withColumn("place", place)
-        rows = placed.groupBy("block", "row", "target").agg(
-            F.collect_list("word_id").alias("word_ids"), F.collect_list("place").alias("places")
-        )
-        gathered = F.collect_list(F.struct("target", "word_ids", "places")).alias("examples")
-        blocks = rows.groupBy("block").agg(gathered)
-        blocks = materialize_bucketed(blocks, ["block"], buckets, _BLOCKS_PER_BUCKET)
+    def of(cls, examples: DataFrame) -> ExampleBlocks:
+        """Store examples with a ``target``, ``terms``, and the ``share`` that each term counts.
 
-        used = F.explode(F.array_distinct(F.flatten("examples.word_ids"))).alias("word_id")
-        routes = materialize_bucketed(blocks.select("block", used), ["word_id"], buckets)
-        return cls(blocks, routes, buckets)
-
-    def with_weights(self, weights: DataFrame, size: int) -> DataFrame:
-        """Each example's ``target``, ``word_ids``, and the ``total`` of its words' weights.
+        The last term is the same in every example. It stands for the intercept, and counts as 1.
+        """
+        spark = examples.sparkSession
+        with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": _BLOCKS_PER_BUCKET}):
+            packed = with_row_ids(_packed(examples, BLOCK_TERMS), "block")
+        count, mean = packed.selectExpr("count(*)", "sum(target_sum) / sum(example_count)").first()
+        cores = spark.sparkContext.defaultParallelism
+        buckets = min(max(cores, count // _BLOCKS_PER_BUCKET), _MOST_BUCKETS)
+
+        used = packed.select("block", F.posexplode("words").alias("place", "entry"))
+        used = used.select("block", "place", "entry.*")
+        totals = (F.sum(name).alias(name) for name in ("uses", "mass"))
+        words = with_row_ids(used.groupBy("word").agg(*totals), "word_id")
+        size = table_bytes(words)
+        routes = look_up(used, words.select("word", "word_id"), ["word"], size=size)
+        routes = routes.select("word_id", "block", "place")
+        routes = materialize_bucketed(routes, ["word_id"], buckets)
+
+        blocks = packed.select("block", "targets", "shares", "sizes", "places")
+        blocks = materialize_bucketed(blocks, ["block"], buckets, _BLOCKS_PER_BUCKET)
+        return cls(blocks, routes, buckets, words, size, mean)
 
-        ``first_weight`` is that of the least ``word_id`` of its block.
+    def losses(self, weights: DataFrame, loss: ByMargin, slope: ByMargin) -> DataFrame:
+        """The ``slope`` of the summed loss by each ``word_id``; the intercept's has the ``loss``.
 
         Args:
             weights: The ``weight`` of every ``word_id``.
-            size: The bytes that these take when broadcast.
+            loss: The loss of each example.
+            slope: Its derivative by the margin.
         """
-        weights = broadcast_if_small(weights.select("word_id", "weight"), size)
-        routed = self.routes.join(weights, "word_id").repartition(self.buckets, "block")
-        in_order = F.sort_array(F.collect_list(F.struct("word_id", "weight")))["weight"]
-        sent = routed.groupBy("block").agg(in_order.alias("weights")).hint("shuffle_hash")
-        own = F.col("weights")
 
-        def weighed(example: Column) -> Column:
-            total = F.aggregate(example.places, F.lit(0.0), lambda so_far, at: so_far + own[at])
-            return F.struct(example.target, example.word_ids, total, own[0])
+        def sums(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
+            place, word_id, weight = (field.to_numpy() for field in block["sent"].values.flatten())
+            targets = np.frombuffer(block["targets"].as_buffer(), np.float64)
+            shares = np.frombuffer(block["shares"].as_buffer(), np.float64)
+            sizes = np.frombuffer(block["sizes"].as_buffer(), np.int32)
+            places = np.frombuffer(block["places"].as_buffer(), np.min_scalar_type(len(place)))
+            own, last = np.empty(len(place)), places[-1]
+            own[place] = weight
+
+            edges, by_word = np.r_[0, np.cumsum(sizes)], np.zeros(len(own))
+            margins, slopes = np.empty((2, len(sizes)))
+            for first in range(0, len(sizes), _STRETCH):
+                rows, bounds = slice(first, first + _STRETCH), edges[first : first + _STRETCH + 1]
+                terms = places[bounds[0] : bounds[-1]].astype(np.intp)
+                totals = np.add.reduceat(own[terms], bounds[:-1] - bounds[0])
+                margins[rows] = own[last] + shares[rows] * (totals - own[last])
+                slopes[rows] = slope(margins[rows], targets[rows])
+                np.add.at(by_word, terms, np.repeat(slopes[rows] * shares[rows], sizes[rows]))
+            by_word[last] = slopes.sum()
+            summed = np.where(place == last, loss(margins, targets).sum(), 0.0)
+            return pa.record_batch({"word_id": word_id, "slope": by_word[place], "loss": summed})
+
+        def each_block(batches: Batches) -> Batches:
+            for batch in batches:
+                for row in zip(*batch.columns):
+                    yield sums(dict(zip(batch.column_names, row)))
+
+        weights = broadcast_if_small(weights.select("word_id", "weight"), self.size)
+        routed = self.routes.join(weights, "word_id").repartition(self.buckets, "block")
+        gathered = F.expr("collect_list(struct(place, word_id, weight)) AS sent")
+        sent = routed.groupBy("block").agg(gathered).hint("shuffle_hash")
+        weighed = self.blocks.join(sent, "block")
+        parts = weighed.mapInArrow(each_block, "word_id bigint, slope double, loss double")
+        totals = (F.expr(f"sum({name}) AS {name}") for name in ("slope", "loss"))
+        return parts.groupBy("word_id").agg(*totals)
+
+
+def _packed(examples: DataFrame, block_terms: int) -> DataFrame:
+    """A row for each block, made where its examples are read, with its ``words`` by place."""
+
+    def pack(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        targets, shares, terms = pa.concat_batches(batches).columns
+        targets, shares, sizes = (x.to_numpy() for x in (targets, shares, terms.value_lengths()))
+        coded = terms.flatten().dictionary_encode()
+        places = coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary)))
+        uses, mass = np.bincount(places), np.bincount(places, np.repeat(shares**2, sizes))
+        mass[places[-1]] = len(sizes)
+        words = pa.StructArray.from_arrays([coded.dictionary, uses, mass], ["word", "uses", "mass"])
+        numbers = {"targets": targets, "shares": shares, "sizes": sizes, "places": places}
+        return pa.record_batch(
+            {
+                **{name: [values.tobytes()] for name, values in numbers.items()},
+                "words": pa.ListArray.from_arrays([0, len(words)], words),
+                "target_sum": [targets.sum()],
+                "example_count": [len(sizes)],
+            }
+        )
 
-        listed = self.blocks.join(sent, "block").select(F.inline(F.transform("examples", weighed)))
-        return listed.toDF("target", "word_ids", "total", "first_weight")
+    def in_blocks(batches: Batches) -> Batches:
+        waiting, terms = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            terms += len(batch["terms"].flatten())
+            if terms >= block_terms:
+                yield pack(waiting)
+                waiting, terms = [], 0
+        if terms:
+            yield pack(waiting)
+
+    return examples.select("target", "share", "terms").mapInArrow(
+        in_blocks,
+        "targets binary, shares binary, sizes binary, places binary, "
+        "words array<struct<word string, uses bigint, mass double>>, "
+        "target_sum double, example_count bigint",
+    )

@@ -11,37 +11,33 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import measures, text
 from starsift.operators.counting import IS_MARK, REVIEW_MARK
 from starsift.operators.descent import minimize
-from starsift.operators.example_blocks import ExampleBlocks
-from starsift.operators.lookup import table_bytes
+from starsift.operators.example_blocks import ByMargin, ExampleBlocks
 from starsift.operators.profiles import NEGATIVE, POSITIVE, RATINGS
-from starsift.operators.ranking import with_row_ids
 from starsift.operators.weights import WordWeights
 
 TOLERANCE = 1e-4
 MAX_PASSES = 500
 
-# The review mark is in every example, and has a lower id than any word.
-_MARK_ID = -1
-
 
 class Loss(NamedTuple):
     """A loss and its slope by margin and target, its usual curvature, and the margin of a mean."""
 
-    value: Callable[[Column, Column], Column]
-    slope: Callable[[Column, Column], Column]
+    value: ByMargin
+    slope: ByMargin
     curvature: float
     link: Callable[[float], float]
 
 
 LOGISTIC = Loss(
-    value=lambda margin, target: measures.softplus(margin) - target * margin,
-    slope=lambda margin, target: measures.sigmoid(margin) - target,
+    value=lambda margin, target: np.logaddexp(0, margin) - target * margin,
+    slope=lambda margin, target: np.exp(-np.logaddexp(0, -margin)) - target,
     curvature=0.1,
     link=lambda mean: math.log(mean / (1 - mean)),
 )
@@ -86,35 +82,22 @@ def fit_linear(
     ``penalty`` weighs the squared weights against the summed loss, so it fades as the corpus grows.
     The examples are coded and stored once; a pass moves only weights and slopes.
     """
-    examples = with_row_ids(reviews.select(F.col("target").cast("double"), _terms()), "row")
-    mean = examples.agg(F.avg("target")).first()[0]
-    uses = examples.select(F.explode("terms").alias("word"), _share("terms").alias("share"))
-    mass = F.expr(f"sum(IF({IS_MARK}, 1D, share * share)) AS mass")
-    words = with_row_ids(uses.groupBy("word").agg(F.count("*").alias("uses"), mass), "word_id")
-    words = words.withColumn("word_id", F.expr(f"IF({IS_MARK}, {_MARK_ID}, word_id)"))
-    blocks, size = ExampleBlocks.of(examples, words), table_bytes(words)
+    examples = reviews.select(F.col("target").cast("double"), _terms()).dropna(subset="target")
+    blocks = ExampleBlocks.of(examples.withColumn("share", _share("terms")))
 
     def losses(weights: DataFrame) -> DataFrame:
-        share, intercept = _share("word_ids"), F.col("first_weight")
-        at = intercept + share * (F.col("total") - intercept), F.col("target")
-        parts = {"share": share, "slope": loss.slope(*at), "loss": loss.value(*at)}
-        fitted = blocks.with_weights(weights, size).withColumns(parts)
-        by_word = fitted.select(F.explode("word_ids").alias("word_id"), *parts).groupBy("word_id")
-        return by_word.agg(
-            F.expr(f"sum(slope * IF(word_id = {_MARK_ID}, 1D, share)) AS slope"),
-            F.expr(f"sum(IF(word_id = {_MARK_ID}, loss, 0D)) AS loss"),
-        )
+        return blocks.losses(weights, loss.value, loss.slope)
 
     penalties = F.when(F.expr(IS_MARK), 0.0).otherwise(float(penalty))
-    start = words.select(
+    start = blocks.words.select(
         "word",
         "word_id",
         "uses",
-        F.when(F.expr(IS_MARK), loss.link(mean)).otherwise(0.0).alias("weight"),
+        F.when(F.expr(IS_MARK), loss.link(blocks.mean)).otherwise(0.0).alias("weight"),
         penalties.alias("penalty"),
         (1 / F.sqrt(loss.curvature * F.col("mass") + penalties)).alias("scale"),
     )
-    return LinearModel(minimize(start, losses, tolerance, max_passes).words, size)
+    return LinearModel(minimize(start, losses, tolerance, max_passes).words, blocks.size)
 
 
 def logistic_sentiment(

@@ -7,13 +7,20 @@ from string import ascii_lowercase
 import numpy as np
 import pytest
 
-from starsift.operators import descent, linear
+from starsift.operators import descent, example_blocks, linear
 from starsift.operators.counting import REVIEW_MARK
 from starsift.operators.descent import NotConvergedError
 from starsift.operators.lookup import BROADCAST_SETTING
 from starsift.plans import classifiers
 from starsift.plans.batch_jobs_sql import FREQUENCY_ACCURACY
-from tests.support import assert_same_rows, frame, shuffled_columns, sql_rows, watching_plans
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_read,
+    shuffled_columns,
+    sql_rows,
+    watching_plans,
+)
 
 # Made up for the tests.
 TRAINING = [(key, 4 * (key % 2), "Great food" if key % 2 else "awful food") for key in range(40)]
@@ -128,3 +135,43 @@ def test_no_pass_moves_the_examples_even_without_broadcasts(spark, configure, mo
     linear.rating_regression(frame(spark, TRAINING), frame(spark, TESTS))
     assert len(passes) > 1 and all({"word_id", "block", "weight"} <= moved for moved in passes)
     assert not set().union(*passes) & {"examples", "word_ids", "places", "terms", "target", "row"}
+
+
+def test_training_reads_each_review_once_and_then_only_blocks(spark):
+    # Made up: many reviews over three words.
+    columns = "id % 2 AS target", "IF(id % 2 = 1, 'great food', 'awful food') AS text"
+    reviews = spark.range(0, 20_000, 1, 2).selectExpr(*columns)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "linear-fit")
+    try:
+        linear.fit_linear(reviews, linear.LOGISTIC, 100, tolerance=0.1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 20_000 <= rows_read(spark, "linear-fit") < 21_000
+
+
+@pytest.mark.parametrize("length", [9, 400, 70_000])
+def test_blocks_with_few_or_many_words_give_the_exact_loss_and_slopes(
+    spark, configure, monkeypatch, length
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    monkeypatch.setattr(example_blocks, "BLOCK_TERMS", 5)
+    monkeypatch.setattr(example_blocks, "_STRETCH", 2)
+    # Example i has the words i to i + length, if any. The word 0 stands for the intercept.
+    terms = f"array_append(IF(id % 3 = 0, array(), sequence(id, id + {length})), 0L)"
+    examples = spark.range(0, 9, 1, 2).selectExpr(
+        "double(id % 2) AS target", "1 / (id + 1) AS share", f"CAST({terms} AS array<string>) terms"
+    )
+    design, targets = np.zeros((9, 9 + length)), np.arange(9) % 2
+    for row in (1, 2, 4, 5, 7, 8):
+        design[row, row : row + length + 1] = 1 / (row + 1)
+    design[:, 0] = 1
+    margins = design @ np.cos(np.arange(9 + length))
+
+    blocks = example_blocks.ExampleBlocks.of(examples)
+    weights = blocks.words.selectExpr("*", "cos(int(word)) AS weight", "int(word) AS number")
+    found = blocks.losses(weights, linear.LOGISTIC.value, linear.LOGISTIC.slope)
+    found = found.join(weights, "word_id").toArrow().sort_by("number").to_pydict()
+    assert blocks.blocks.count() > 2 and blocks.mean == targets.mean()
+    assert np.allclose(found["mass"], (design**2).sum(0), rtol=1e-9)
+    assert np.allclose(found["slope"], (1 / (1 + np.exp(-margins)) - targets) @ design, rtol=1e-9)
+    assert sum(found["loss"]) == pytest.approx(sum(np.log1p(np.exp(margins)) - targets * margins))
